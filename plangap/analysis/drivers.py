@@ -6,14 +6,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import REVENUE
-from plangap.functions.money import as_total, grown, percent_of, rounded_ratio, total
-from plangap.functions.variance import is_beyond
+from plangap.functions.money import as_total, grown, percent_of, rounded_ratio, sum_lines, total
+from plangap.functions.variance import is_beyond, variance_pct
 from plangap.model import PLAN_YEAR, Model
+from plangap.operators.align import align_plan_driven, stack
 from plangap.operators.ranking import top_per_group
 from plangap.operators.running import running_totals
 from plangap.plans.derive import PLANNED_GROWTH
 
 
+def growth_against_plan(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+    """The growth that each region was planned to deliver, and the growth that it did deliver.
+
+    A region can miss an ambitious plan and still have grown. Regions need a plan, and positive
+    revenue in the prior year to grow from.
+    """
+    model = Model(spark, data_dir)
+    revenue = model.revenue(year)
+    prior = model.revenue(year - 1).actuals.selectExpr("unit_id", "actual AS prior_actual")
+    regions = align_plan_driven(
+        revenue.plan,
+        stack([revenue.actuals, prior]),
+        ["unit_id"],
+        sum_lines("prior_actual").alias("prior_actual"),
+    )
+    return revenue.labelled(regions.where("prior_actual > 0")).select(
+        F.expr("unit_id AS region_id"),
+        "prior_actual",
+        "budget",
+        "actual",
+        variance_pct("budget", "prior_actual").alias("planned_growth_pct"),
+        variance_pct("actual", "prior_actual").alias("actual_growth_pct"),
+        percent_of("actual - budget", "prior_actual").alias("gap_points"),
+    )
+
+
 def shortfall_concentration(
     spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
 ) -> DataFrame:
@@ -56,7 +83,12 @@ def variance_drivers(
     )
     drivers = top_per_group(products, ["region_id"], [F.abs("gap").desc(), "product_id"], k)
     return drivers.join(flagged.selectExpr("unit_id AS region_id"), "region_id").selectExpr(
-        "region_id", "position", "product_id", "baseline", "net_revenue_now AS product_actual", "gap"
+        "region_id",
+        "position",
+        "product_id",
+        "baseline",
+        "net_revenue_now AS product_actual",
+        "gap",
     )
 
 
@@ -107,8 +139,8 @@ def customer_revenue_bridge(
         model.sales(year - 1, year)
         .groupBy("customer_id")
         .agg(
-            F.expr(f"sum(net_revenue) FILTER (WHERE year < {year}) AS spent_before"),
-            F.expr(f"sum(net_revenue) FILTER (WHERE year = {year}) AS spent_now"),
+            sum_lines("net_revenue", f"year < {year}").alias("spent_before"),
+            sum_lines("net_revenue", f"year = {year}").alias("spent_now"),
         )
     )
     movement = F.expr(
@@ -137,6 +169,6 @@ def customer_revenue_bridge(
 def _before_and_now(amount: str, year: int) -> tuple[Column, Column]:
     """An amount summed for the prior year and for `year`, each 0 without lines."""
     return (
-        total(amount, f"year < {year}").alias(f"{amount}_before"),
-        total(amount, f"year = {year}").alias(f"{amount}_now"),
+        F.zeroifnull(sum_lines(amount, f"year < {year}")).alias(f"{amount}_before"),
+        F.zeroifnull(sum_lines(amount, f"year = {year}")).alias(f"{amount}_now"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.functions.money import as_total, percent_of, shown_percent, total
+from plangap.functions.money import as_total, percent_of, shown_percent, sum_lines, total
 from plangap.functions.periods import IS_CALENDAR_MONTH
 from plangap.functions.variance import variance_pct
 from plangap.model import PLAN_YEAR, Model
@@ -30,10 +30,11 @@ def actuals_by_grain(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEA
         Model(spark, data_dir)
         .sales(year)
         .groupBy("region_id", "month")
-        .agg(F.expr("count(*) AS n_lines"), total("net_revenue").alias("actual"))
+        .agg(F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual"))
     )
     grains = {name: REGION_GRAINS[name] for name in ("region", "month", "region_month")}
-    return at_grains(cells, grains, F.expr("sum(n_lines) AS n_lines"), total("actual").alias("actual"))
+    sums = F.expr("sum(n_lines) AS n_lines"), total("actual").alias("actual")
+    return at_grains(cells, grains, *sums)
 
 
 def country_quarter_variance(
@@ -64,13 +65,13 @@ def country_quarter_variance(
 
 
 def margin_and_mix(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
-    """Two years' revenue, gross margin and share of revenue for each region, product and channel."""
+    """Two years' revenue, gross margin and share of revenue by region, product and channel."""
     members = freeze(
         at_grains(
             Model(spark, data_dir).sales(year - 1, year),
             MIX_DIMENSIONS,
-            total("net_revenue").alias("revenue"),
-            total("gross_profit").alias("gross_profit"),
+            sum_lines("net_revenue").alias("revenue"),
+            sum_lines("gross_profit").alias("gross_profit"),
         )
     )
     channels = members.where("grain = 'channel'")
@@ -93,8 +94,8 @@ def channel_mix_shift(spark: SparkSession, data_dir: str, *, year: int = PLAN_YE
         .sales(year - 1, year)
         .groupBy("region_id", "channel_id")
         .agg(
-            total("net_revenue", f"year < {year}").alias("old"),
-            total("net_revenue", f"year = {year}").alias("new"),
+            F.zeroifnull(sum_lines("net_revenue", f"year < {year}")).alias("old"),
+            F.zeroifnull(sum_lines("net_revenue", f"year = {year}")).alias("new"),
         )
     )
     region_totals = {
@@ -130,9 +131,11 @@ def monthly_reporting_pack(
         model.sales(year - 1, year)
         .join(categories, "product_id", "left")
         .groupBy("customer_id", "year", "month", "category")
-        .agg(*sums)
-        .join(model.table("dim_customer"), "customer_id", "left")
+        .agg(*(sum_lines(name).alias(name) for name in amounts))
+        # One shuffle by customer serves both the window and the join.
+        .repartition("customer_id")
         .withColumn("is_first", is_first)
+        .join(model.table("dim_customer"), "customer_id", "left")
         .groupBy(*PACK_GRAINS["category_segment"])
         .agg(
             F.expr("count(customer_id) AS n_buyers"),

@@ -12,27 +12,29 @@ from plangap.operators.align import align
 def daily_pacing(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
     """Each planned region's month-to-date revenue and pro-rated budget, for every calendar day.
 
-    A cell carries its at most 31 daily sums in one row, and is only spread over the calendar
-    after the last shuffle.
+    The budget is entered on the first of the month, and running sums are taken over just the days
+    on which something happened. Each such day is then repeated up to the next one, so the quiet
+    days are never shuffled or sorted.
     """
     revenue = Model(spark, data_dir).revenue(year)
-    days = align(revenue.plan.where(IS_CALENDAR_MONTH), revenue.actuals, [*CELL, "day"])
-    cells = days.groupBy(*CELL).agg(
-        as_total("sum(budget)").alias("budget"),
-        F.expr(
-            "map_from_entries(collect_list(struct(day, actual)) FILTER (WHERE day IS NOT NULL))"
-        ).alias("sold_on"),
+    plan = revenue.plan.where(IS_CALENDAR_MONTH).withColumn("day", F.lit(1))
+    in_month = f"OVER (PARTITION BY {', '.join(CELL)} ORDER BY day)"
+    stretches = align(plan, revenue.actuals, [*CELL, "day"]).withColumns(
+        {
+            "budget": F.expr(f"max(budget) {in_month}"),
+            "mtd_actual": as_total(f"coalesce(sum(actual) {in_month}, 0)"),
+            "last_day": F.coalesce(F.expr(f"lead(day) {in_month} - 1"), days_in_month()),
+        }
     )
-    so_far = f"OVER (PARTITION BY {', '.join(CELL)} ORDER BY day ROWS UNBOUNDED PRECEDING)"
     return (
-        revenue.labelled(cells.where("budget IS NOT NULL"))
+        revenue.labelled(stretches.where("budget IS NOT NULL"))
+        .withColumn("day", F.expr("explode(sequence(day, last_day))"))
         .withColumn("n_days", days_in_month())
-        .withColumn("day", F.expr("explode(sequence(1, n_days))"))
         .select(
             F.expr("unit_id AS region_id"),
             F.expr("make_date(year, month, day) AS full_date"),
             as_total("budget * day / n_days").alias("mtd_budget"),
-            as_total(f"sum(coalesce(sold_on[day], 0)) {so_far}").alias("mtd_actual"),
+            "mtd_actual",
         )
         .withColumn("mtd_variance", as_total("mtd_actual - mtd_budget"))
     )

@@ -7,10 +7,10 @@ holds one row per month, however many lines the unit has.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.areas import POLARITY, TOLERANCE
+from plangap.areas import OPEX, POLARITY, TOLERANCE
 from plangap.functions.money import as_total, total
 from plangap.functions.periods import IS_CALENDAR_MONTH
-from plangap.functions.variance import is_beyond, variance_pct
+from plangap.functions.variance import is_above, is_beyond, variance_pct
 from plangap.model import PLAN_YEAR, Book, Model
 from plangap.operators.align import align_plan_driven, stack_variances
 from plangap.operators.running import month_runs
@@ -98,6 +98,38 @@ def persistent_variances(
     return breaching_runs(Model(spark, data_dir).cells(year), min_months).drop("n_months")
 
 
+def year_end_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = PLAN_YEAR,
+    from_month: int = 10,
+    threshold: float = 10,
+) -> DataFrame:
+    """The departments that were not overspent until the last quarter, and then well over budget.
+
+    A full-year figure dilutes such a spike with three quiet quarters.
+    """
+    parts = {"earlier": f"month < {from_month}", "year_end": f"month >= {from_month}"}
+    sums = (
+        total(side, months).alias(f"{part}_{side}")
+        for part, months in parts.items()
+        for side in ("budget", "actual")
+    )
+    departments = Model(spark, data_dir).opex(year).monthly_cells().groupBy("unit_id").agg(*sums)
+    return (
+        departments.where("earlier_budget > 0 AND year_end_budget > 0")
+        .where(~is_above(OPEX.tolerance, "earlier_actual", "earlier_budget"))
+        .where(is_above(threshold, "year_end_actual", "year_end_budget"))
+        .select(
+            F.expr("unit_id AS department_id"),
+            variance_pct("earlier_actual", "earlier_budget").alias("earlier_pct"),
+            variance_pct("year_end_actual", "year_end_budget").alias("year_end_pct"),
+            as_total("year_end_actual - year_end_budget").alias("year_end_overspend"),
+        )
+    )
+
+
 def period_growth(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
     """Each region's monthly revenue against the month before and the same month a year before."""
     sales = Model(spark, data_dir).sales(year - 1, year)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plangap.areas import OPEX, REVENUE
 from plangap.model import PLAN_YEAR, Model
@@ -11,6 +12,7 @@ from plangap.operators.constraints import count_violations, foreign_key, not_nul
 from plangap.operators.copies import later_copies
 from plangap.operators.facts import calendar_days
 from plangap.sources.schemas import SCHEMAS, STAR_TABLES
+from plangap.sources.workspace import concurrently
 
 OPTIONAL_COLUMNS = ("memo", "parent_id")
 
@@ -42,13 +44,7 @@ SALE_CONTENT = (
     "quantity",
     "net_revenue",
 )
-LEDGER_CONTENT = (
-    "department_id",
-    "year",
-    "month",
-    "actual_amount",
-    "lower(trim(coalesce(memo, '')))",
-)
+LEDGER_CONTENT = ("department_id", "year", "month", "actual_amount", "memo")
 
 
 def check_constraints(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
@@ -60,17 +56,22 @@ def check_constraints(spark: SparkSession, data_dir: str, *, year: int = PLAN_YE
 
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales and ledger lines that repeat an earlier line and so may inflate the actuals."""
+    """The sales and ledger lines that repeat an earlier line and so may inflate the actuals.
+
+    Memos are compared without regard to case and outer spaces, and a missing one counts as empty.
+    """
     model = Model(spark, data_dir)
-    sales = later_copies(model.table("fact_sales"), "transaction_id", SALE_CONTENT)
-    ledger = later_copies(model.table("actual_opex"), "actual_id", LEDGER_CONTENT)
-    return stack_variances(
-        {
-            REVENUE.name: sales.selectExpr(
-                "transaction_id AS row_id", "original_id", "net_revenue AS amount"
-            ),
-            OPEX.name: ledger.selectExpr(
-                "actual_id AS row_id", "original_id", "actual_amount AS amount"
-            ),
-        }
-    )
+    searches = {REVENUE.name: _repeated_sales, OPEX.name: _repeated_expenses}
+    found = concurrently(spark, lambda search: search(model), searches.values())
+    return stack_variances(dict(zip(searches, found)))
+
+
+def _repeated_sales(model: Model) -> DataFrame:
+    copies = later_copies(model.table("fact_sales"), "transaction_id", SALE_CONTENT)
+    return copies.selectExpr("transaction_id AS row_id", "original_id", "net_revenue AS amount")
+
+
+def _repeated_expenses(model: Model) -> DataFrame:
+    lines = model.table("actual_opex").withColumn("memo", F.expr("lower(trim(coalesce(memo, '')))"))
+    copies = later_copies(lines, "actual_id", LEDGER_CONTENT)
+    return copies.selectExpr("actual_id AS row_id", "original_id", "actual_amount AS amount")

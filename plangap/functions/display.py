@@ -5,30 +5,25 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plangap.functions.periods import month_name
-
 _FORMATS = {
-    "": lambda value: F.expr(f"string({value})"),
-    "count": lambda value: F.expr(f"format_number({value}, 0)"),
-    "dollars": lambda value: F.expr(f"concat('$', format_number(round(abs({value})), 0))"),
-    "pct": lambda value: F.expr(f"concat(format_number(round({value}, 1), 1), '%')"),
-    "change": lambda value: F.expr(
-        f"concat(if({value} < 0, '-', '+'), format_number(round(abs({value}), 1), 1), '%')"
-    ),
-    "month": month_name,
+    "": "string({0})",
+    "count": "format_number({0}, 0)",
+    "dollars": "'$' || format_number(round(abs({0})), 0)",
+    "points": "format_number(round({0}, 1), 1)",
+    "pct": "format_number(round({0}, 1), 1) || '%'",
+    "change": "if({0} < 0, '-', '+') || format_number(round(abs({0}), 1), 1) || '%'",
 }
 
 
 def phrase(template: str) -> Column:
     """Fill a template such as "{unit} is {variance:dollars} short" from a row's columns.
 
-    The formats are `count`, `dollars` (without a sign), `pct`, `change` (with a sign) and `month`.
+    The formats are `count`, `dollars` (unsigned), `points`, `pct` and `change` (a signed `pct`).
     The phrase is null if any of its values is, so `concat_ws` leaves out what cannot be said.
     """
     parts = []
     for text, value, style, _ in Formatter().parse(template):
-        if text:
-            parts.append(F.lit(text))
+        parts.append("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'")
         if value:
-            parts.append(_FORMATS[style](value))
-    return F.concat(*parts)
+            parts.append(_FORMATS[style].format(value))
+    return F.expr(f"concat({', '.join(parts)})")

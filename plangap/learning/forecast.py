@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.functions.money import grown, total
+from plangap.functions.money import grown, sum_lines, total
 from plangap.model import PLAN_YEAR, Model
 from plangap.plans.derive import PLANNED_GROWTH
 from plangap.sources.workspace import freeze
@@ -57,7 +57,7 @@ def forecast_revenue(
         raise ValueError("through_month must leave months on both sides of it")
     revenue, origin = Model(spark, data_dir).revenue(year - 1, year), 12 + through_month
     period = F.expr(f"(year - {year - 1}) * 12 + month - 1 AS period")
-    sums = F.expr("count(*) AS n_lines"), total("actual").alias("actual")
+    sums = F.expr("count(*) AS n_lines"), sum_lines("actual").alias("actual")
     history = revenue.actuals.groupBy("unit_id", period).agg(*sums)
     history = freeze(revenue.labelled(history).select(*history.columns))
     company = _company(history, origin)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plangap.functions.money import sum_lines
 from plangap.functions.periods import IS_CALENDAR_MONTH
 from plangap.model import PLAN_YEAR, Model
 
@@ -61,5 +62,5 @@ def fit_opex_formula(
     A month without ledger lines is missing, not zero.
     """
     lines = Model(spark, data_dir).table("actual_opex", year).where(IS_CALENDAR_MONTH)
-    spend = F.expr("double(sum(actual_amount)) AS spend")
+    spend = sum_lines("actual_amount").cast("double").alias("spend")
     return fit_formula(lines.groupBy("department_id", "month").agg(spend), step_month)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.controls.ledger import CLOSING_DAY
+from plangap.functions.money import sum_lines
 from plangap.functions.periods import utc_date
 from plangap.model import Model
 from plangap.operators.running import running_totals
@@ -21,6 +22,8 @@ REASONS = {
     "wording_surprise": "unusual memo",
 }
 
+_HABITS = ("timing", "wording")
+
 # The company's habits weigh as much as this many of a department's own lines.
 _PRIOR_LINES = 20
 
@@ -29,27 +32,21 @@ _ORDINARY_SURPRISE = 2
 
 
 def line_traits(ledger: DataFrame) -> DataFrame:
-    """Add a line's `size`, its `timing` against the period charged and its memo's `wording`.
+    """Reduce each line to its `amount` and `size`, its `timing` and its memo's `wording`.
 
-    Size is the cube root of the amount, which makes skewed amounts roughly normal. The wording is
-    a hash of the whole memo, without regard to case, spacing and the value of any numbers.
+    Size is the cube root of the amount, which makes skewed amounts roughly normal. Timing counts
+    the monthly closes that the line missed, and is -1 if it was posted before its month began.
+    Wording is a hash of the whole memo, without regard to case, spacing and numbers.
     """
     months_later = "(year(posted_on) - bigint(year)) * 12 + month(posted_on) - least(month, 12)"
-    timing = f"""
-        CASE
-            WHEN {months_later} < 0 THEN 'early'
-            WHEN {months_later} = 0 OR {months_later} = 1 AND day(posted_on) < {CLOSING_DAY}
-                THEN 'on time'
-            WHEN {months_later} <= 3 THEN 'late'
-            ELSE 'very late'
-        END
-    """
-    words = r"regexp_replace(regexp_replace(lower(coalesce(memo, '')), r'\s+', ' '), '[0-9]+', '0')"
+    closes_missed = f"greatest({months_later} - int(day(posted_on) < {CLOSING_DAY}), 0)"
     return ledger.withColumn("posted_on", utc_date("posted_at")).selectExpr(
-        "* EXCEPT (posted_on)",
-        "cbrt(abs(actual_amount)) AS size",
-        f"{timing} AS timing",
-        f"xxhash64(trim({words})) AS wording",
+        "actual_id",
+        "department_id",
+        "double(abs(actual_amount)) AS amount",
+        "cbrt(amount) AS size",
+        f"if({months_later} < 0, -1, {closes_missed}) AS timing",
+        r"xxhash64(regexp_replace(lower(coalesce(memo, '')), r'[\s0-9]+', '')) AS wording",
     )
 
 
@@ -57,12 +54,12 @@ def department_norms(lines: DataFrame, plan: DataFrame) -> DataFrame:
     """Per department, the moments of its lines' sizes and its average monthly budget."""
     moments = lines.groupBy("department_id").agg(
         F.expr("count(*) AS n_lines"),
-        F.expr("double(sum(CAST(size AS decimal(18, 6)))) AS size_sum"),
-        F.expr("double(sum(CAST(size * size AS decimal(18, 6)))) AS size_squares"),
+        sum_lines("size").cast("double").alias("size_sum"),
+        sum_lines("size * size").cast("double").alias("size_squares"),
     )
     budgets = (
         plan.groupBy("department_id", "year", "month")
-        .agg(F.expr("sum(budgeted_amount) AS budget"))
+        .agg(sum_lines("budgeted_amount").alias("budget"))
         .where("budget > 0")
         .groupBy("department_id")
         .agg(F.expr("double(avg(budget)) AS monthly_budget"))
@@ -70,65 +67,74 @@ def department_norms(lines: DataFrame, plan: DataFrame) -> DataFrame:
     return moments.join(budgets, "department_id", "left")
 
 
-def trait_surprises(lines: DataFrame, trait: str) -> DataFrame:
-    """The values of a trait that are rare for a department, with their surprise."""
-    counts = stage(lines.groupBy("department_id", trait).agg(F.expr("count(*) AS n")))
-    company = counts.groupBy(trait).agg(F.expr("sum(n) AS n_anywhere"))
-    company = company.withColumn("share", F.col("n_anywhere") / counts.agg(F.sum("n")).scalar())
-    company = stage(company)
-    average_surprise = company.agg(F.expr("-sum(share * ln(share))")).scalar()
-    departments = counts.groupBy("department_id").agg(F.expr("sum(n) AS n_lines"))
-    chance = F.expr(f"(n - 1 + {_PRIOR_LINES} * share) / (n_lines - 1 + {_PRIOR_LINES})")
-    # What is common in the company is not held against a large department that rarely uses it.
-    surprise = -F.log(F.greatest(chance, F.expr("share / 2"))) - average_surprise
+def habit_counts(lines: DataFrame) -> DataFrame:
+    """How often, `n`, each department shows each `value` of each `habit`."""
+    habits = lines.unpivot("department_id", list(_HABITS), "habit", "value")
+    return habits.groupBy("department_id", "habit", "value").agg(F.expr("count(*) AS n"))
+
+
+def rare_habits(counts: DataFrame, norms: DataFrame) -> DataFrame:
+    """The habit values that are rare in both a department and the company, with a `surprise`."""
+    n_company_lines = norms.agg(F.sum("n_lines")).scalar()
+    company = counts.groupBy("habit", "value").agg(F.sum("n").alias("n_anywhere"))
+    company = stage(company.withColumn("share", F.col("n_anywhere") / n_company_lines))
+    one_per_habit = company.groupBy("habit").agg(F.expr("-sum(share * ln(share)) AS entropy"))
+    own_share = f"(n - 1 + {_PRIOR_LINES} * share) / (n_lines - 1 + {_PRIOR_LINES})"
+    surprise = f"-ln(greatest({own_share}, share / 2)) - entropy - {_ORDINARY_SURPRISE}"
     return (
-        counts.join(company, trait)
-        .join(departments, "department_id")
-        .select("department_id", trait, (surprise - _ORDINARY_SURPRISE).alias(f"{trait}_surprise"))
-        .where(f"{trait}_surprise > 0")
+        counts.join(company, ["habit", "value"])
+        .join(F.broadcast(one_per_habit), "habit")
+        .join(norms, "department_id")
+        .selectExpr("department_id", "habit", "value", f"{surprise} AS surprise")
+        .where("surprise > 0")
     )
 
 
 def score_lines(ledger: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the four surprises of each ledger line, and their sum as `score`."""
-    lines = line_traits(ledger)
-    tasks = (
-        lambda: department_norms(lines, plan),
-        lambda: trait_surprises(lines, "timing"),
-        lambda: trait_surprises(lines, "wording"),
-    )
-    norms, timings, wordings = concurrently(ledger.sparkSession, lambda task: stage(task()), tasks)
-    return (
-        lines.join(norms, "department_id")
-        .join(timings, ["department_id", "timing"], "left")
-        .join(wordings, ["department_id", "wording"], "left")
-        .selectExpr(
-            "*",
-            "try_divide(size_sum - size, n_lines - 1) AS usual",
-            "try_divide(size_squares - size * size, n_lines - 1) - usual * usual AS variance",
-            # The second term keeps a few lines that happen to agree from making any other extreme.
-            "try_divide(size - usual, sqrt(greatest(variance, 0) + usual * usual / (2 * n_lines)))"
-            " AS z",
-            # The tail of a t distribution with four degrees of freedom.
-            f"greatest(2.5 * ln(1 + pow(greatest(z, 0), 2) / 4) - {_ORDINARY_SURPRISE}, 0)"
-            " AS size_surprise",
-            "2 * ln(greatest(abs(actual_amount) / monthly_budget, 1)) AS budget_surprise",
+    """Each line's `actual_id` with its four surprises, and their sum as `score`."""
+    lines = stage(line_traits(ledger))
+    summaries = department_norms(lines, plan), habit_counts(lines)
+    norms, counts = concurrently(ledger.sparkSession, stage, summaries)
+    rare = stage(rare_habits(counts, norms))
+    scored = _amount_surprises(lines.join(norms, "department_id"))
+    for habit in _HABITS:
+        surprises = rare.where(f"habit = '{habit}'").selectExpr(
+            "department_id", f"value AS {habit}", f"surprise AS {habit}_surprise"
         )
-        .withColumn("score", F.expr(f"round({' + '.join(f'nvl({r}, 0)' for r in REASONS)}, 6)"))
-    )
+        scored = scored.join(surprises, ["department_id", habit], "left")
+    score = " + ".join(f"coalesce({surprise}, 0)" for surprise in REASONS)
+    return scored.selectExpr("actual_id", *REASONS, f"round({score}, 6) AS score")
 
 
 def unusual_ledger_lines(
     spark: SparkSession, data_dir: str, *, min_score: float = 1.0
 ) -> DataFrame:
-    """The ledger lines worth a second look, most unusual first, each with the reasons why."""
+    """The ledger lines worth a second look, most unusual first, each with the reasons why.
+
+    Every line is scored; `min_score=0` returns the ranking of them all.
+    """
     model = Model(spark, data_dir)
     ledger = model.table("actual_opex")
-    reasons = ", ".join(f"if({name} >= score / 4, '{text}', NULL)" for name, text in REASONS.items())
+    reasons = ", ".join(f"if({name} > score / 5, '{why}', NULL)" for name, why in REASONS.items())
     unusual = (
         score_lines(ledger, model.table("budget_opex"))
-        .where(f"score > 0 AND score >= {min_score}")
-        .selectExpr(*ledger.columns, "score", f"concat_ws('; ', {reasons}) AS reasons")
+        .where(f"score >= {min_score}")
+        .selectExpr("actual_id", "score", f"concat_ws('; ', {reasons}) AS reasons")
+    )
+    ranked = running_totals(stage(unusual), [F.desc("score"), "actual_id"], {"position": "1"})
+    listed = ledger.join(stage(ranked), "actual_id")
+    return listed.selectExpr("position", *ledger.columns, "score", "reasons").orderBy("position")
+
+
+def _amount_surprises(lines: DataFrame) -> DataFrame:
+    """Judge a line's size by the tail of a t distribution with four degrees of freedom."""
+    # The second term keeps a few lines that happen to agree from making any other look extreme.
+    spread = "sqrt(greatest(variance, 0) + usual * usual / (2 * n_lines))"
+    return lines.selectExpr(
+        "*",
+        "try_divide(size_sum - size, n_lines - 1) AS usual",
+        "try_divide(size_squares - size * size, n_lines - 1) - usual * usual AS variance",
+        f"greatest(try_divide(size - usual, {spread}), 0) AS z",
+        f"greatest(2.5 * ln(1 + z * z / 4) - {_ORDINARY_SURPRISE}, 0) AS size_surprise",
+        "2 * ln(greatest(amount / monthly_budget, 1)) AS budget_surprise",
     )
-    ranked = running_totals(unusual, [F.desc("score"), "actual_id"], {"position": "1"})
-    return ranked.selectExpr("position", *unusual.columns).orderBy("position")

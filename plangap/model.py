@@ -81,6 +81,10 @@ class Model:
         self._data_dir = data_dir
         self._tables = tables
 
+    def replacing(self, **tables: DataFrame) -> "Model":
+        """The same model with other rows in place of some tables."""
+        return Model(self.spark, self._data_dir, **{**self._tables, **tables})
+
     def table(self, name: str, *years: int) -> DataFrame:
         """A table by name. If it has a `year` column or partition, only `years` are read."""
         if name in self._tables:

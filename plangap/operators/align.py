@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plangap.functions.money import as_total
+from plangap.functions.money import sum_lines
 
 
 def align(
@@ -24,7 +24,7 @@ def align(
     `measures` are further aggregates. They see the rows of both sides, on which the columns of
     the other side are null.
     """
-    sums = (as_total(f"sum({side})").alias(side) for side in ("budget", "actual"))
+    sums = sum_lines("budget").alias("budget"), sum_lines("actual").alias("actual")
     return stack([plan, actuals]).groupBy(*grain).agg(*sums, *measures)
 
 

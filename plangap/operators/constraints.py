@@ -74,8 +74,9 @@ def _probes(table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def probe(rule_id: str, is_parent: bool, key: Sequence[str]) -> str:
         padded = [*key, *["0"] * (width - len(key))]
-        parts = [f"bigint({column}) AS key_{index}" for index, column in enumerate(padded)]
-        return f"struct({', '.join([f'{rule_id} AS rule_id', f'{is_parent} AS is_parent', *parts])})"
+        fields = [f"{rule_id} AS rule_id", f"{is_parent} AS is_parent"]
+        fields += [f"bigint({column}) AS key_{index}" for index, column in enumerate(padded)]
+        return f"struct({', '.join(fields)})"
 
     probes = []
     for number, rule in enumerate(rules):

@@ -5,34 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 1024
+from plangap.sources.workspace import freeze, stage
+
+_SALTS = 1024
 
 
 def later_copies(lines: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
-    """Every line that is not the first with its content, with the first one's `original_id`.
+    """The `key` and `content` of every line that is not the first with that content.
 
-    `content` lists the expressions to compare, in which null equals null. The first line is the
-    one with the earliest `posted_at`, then the lowest `key`.
+    The first is the one with the earliest `posted_at`, then the lowest key, and is given as
+    `original_id`. In the content columns, null equals null.
 
     Originals are found by an aggregation that combines before it shuffles. The join back to the
     lines is salted, and an original is repeated only for the salts that its copies have, so even
     a posting that was repeated millions of times is spread over many tasks.
     """
-    tagged = lines.withColumns(
-        {
-            "_content": F.expr(f"struct({', '.join(content)})"),
-            "_salt": F.expr(f"int(pmod(xxhash64({key}), {SALTS}))"),
-        }
+    candidates = _with_shared_fingerprint(lines, content).selectExpr(
+        key,
+        "posted_at",
+        f"struct({', '.join(content)}) AS content",
+        f"int(pmod(xxhash64({key}), {_SALTS})) AS salt",
     )
+    candidates = freeze(candidates)
     originals = (
-        tagged.groupBy("_content")
+        candidates.groupBy("content")
         .agg(
             F.expr(f"min(struct(posted_at, {key})).{key} AS original_id"),
-            F.expr("collect_set(_salt) AS salts"),
-            F.expr("count(*) AS n_lines"),
+            F.expr("collect_set(salt) AS salts"),
         )
-        .where("n_lines > 1")
-        .selectExpr("_content", "explode(salts) AS _salt", "original_id")
+        .selectExpr("content", "explode(salts) AS salt", "original_id")
     )
-    matched = tagged.join(originals, ["_content", "_salt"])
-    return matched.where(f"{key} != original_id").drop("_content", "_salt")
+    copies = candidates.join(originals, ["content", "salt"]).where(f"{key} != original_id")
+    return copies.selectExpr(key, "original_id", "content.*")
+
+
+def _with_shared_fingerprint(lines: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Rule out most lines by shuffling only a hash of each. A chance match is harmless here."""
+    hashed = lines.withColumn("_fingerprint", F.xxhash64(*content))
+    shared = hashed.groupBy("_fingerprint").count().where("count > 1").drop("count")
+    return hashed.join(stage(shared), "_fingerprint", "left_semi")

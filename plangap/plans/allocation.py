@@ -8,6 +8,7 @@ from plangap.functions.periods import IS_CALENDAR_MONTH, every_month
 from plangap.model import PLAN_YEAR, Model
 from plangap.operators import allocation
 from plangap.operators.align import align, stack, zero_filled
+from plangap.sources.workspace import stage
 
 
 def usable_weights(region_weights: DataFrame, *grain: str) -> DataFrame:
@@ -26,7 +27,7 @@ def weight_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("sum(weight) AS total"))
         .select("year", F.zeroifnull(F.sum("total").over(earlier_years)).alias("year_start"))
     )
-    return buckets.join(year_starts, "year").selectExpr(
+    return buckets.join(stage(year_starts), "year").selectExpr(
         "year",
         "region_id",
         "weight",

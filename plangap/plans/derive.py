@@ -6,15 +6,15 @@ Plans are stored per year, so deriving one year again replaces it and leaves the
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plangap.functions.money import as_money, grown
+from plangap.functions.money import as_money, grown, sum_lines
 from plangap.functions.periods import every_month
 from plangap.model import PLAN_YEAR, Model
 from plangap.operators.ranking import latest_per_key
-from plangap.sources.parquet import write_table
-from plangap.sources.schemas import MONEY
-from plangap.sources.versions import publishing
+from plangap.sources.folders import names_in
+from plangap.sources.parquet import table_path, write_table
+from plangap.sources.schemas import MONEY, SCHEMAS
+from plangap.sources.versions import current_version, publishing
 
 PLANNED_GROWTH = Decimal("0.10")
 """The uniform growth over the prior year that the revenue plan assumes."""
@@ -27,9 +27,8 @@ def grow_prior_year(
     prior_sales: DataFrame, year: int, growth: Decimal | float = PLANNED_GROWTH
 ) -> DataFrame:
     """`budget_revenue` rows: each region's sales per month, grown and only then rounded."""
-    plan = prior_sales.groupBy("region_id", "month").agg(
-        grown("sum(net_revenue)", growth).cast(MONEY).alias("budgeted_revenue")
-    )
+    sold = prior_sales.groupBy("region_id", "month").agg(sum_lines("net_revenue").alias("sold"))
+    plan = sold.withColumn("budgeted_revenue", grown("sold", growth).cast(MONEY))
     return _as_plan_rows(plan, year, "region_id", "budgeted_revenue")
 
 
@@ -62,8 +61,7 @@ def plan_from_prior_year(
     A month in which the region sold nothing gets no plan row.
     """
     plan = grow_prior_year(Model(spark, data_dir).sales(year - 1), year, growth)
-    with publishing(spark, output_dir, f"revenue_plan/{year}") as folder:
-        return write_table(plan, folder, "budget_revenue")
+    return _publish(plan, output_dir, "budget_revenue", year)
 
 
 def formula_plan(
@@ -71,11 +69,22 @@ def formula_plan(
 ) -> DataFrame:
     """Store a cost plan of twelve months per department, expanded from its latest assumptions."""
     plan = expand_assumptions(Model(spark, data_dir).table("opex_assumptions"), year)
-    with publishing(spark, output_dir, f"opex_plan/{year}") as folder:
-        return write_table(plan, folder, "budget_opex")
+    return _publish(plan, output_dir, "budget_opex", year)
+
+
+def stored_plans(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """The current `budget_revenue` or `budget_opex` plan of every year that has been derived."""
+    location = f"{output_dir}/{table}"
+    versions = (current_version(spark, f"{location}/{year}") for year in names_in(spark, location))
+    return spark.read.schema(SCHEMAS[table]).parquet(*(table_path(v, table) for v in versions if v))
+
+
+def _publish(plan: DataFrame, output_dir: str | None, table: str, year: int) -> DataFrame:
+    with publishing(plan.sparkSession, output_dir, f"{table}/{year}") as folder:
+        return write_table(plan, folder, table)
 
 
 def _as_plan_rows(plan: DataFrame, year: int, unit: str, amount: str) -> DataFrame:
     """Number the rows without a global sort. The ids are only fixed once the plan is stored."""
-    budget_id = F.monotonically_increasing_id() + year * _IDS_PER_YEAR
-    return plan.select(budget_id.alias("budget_id"), unit, F.lit(year).alias("year"), "month", amount)
+    budget_id = f"monotonically_increasing_id() + {year * _IDS_PER_YEAR} AS budget_id"
+    return plan.selectExpr(budget_id, unit, f"{year} AS year", "month", amount)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.functions.money import as_total, rounded_ratio, total
+from plangap.functions.money import as_total, rounded_ratio, sum_lines, total
 from plangap.functions.periods import MONTHS, every_month
 from plangap.model import PLAN_YEAR, Model
 
@@ -14,8 +14,8 @@ def seasonality(sales: DataFrame) -> DataFrame:
     A month weighs its net revenue, or nothing if that is negative. If no month has any weight,
     they all weigh the same.
     """
-    monthly = sales.groupBy("month").agg(F.expr("greatest(sum(net_revenue), 0) AS weight"))
-    curve = F.array(*(total("weight", f"month <= {month}") for month in (0, *MONTHS)))
+    monthly = sales.groupBy("month").agg(sum_lines("net_revenue").alias("revenue"))
+    curve = F.array(*(total("greatest(revenue, 0)", f"month <= {month}") for month in (0, *MONTHS)))
     return monthly.agg(curve.alias("sold")).selectExpr(
         "if(sold[12] > 0, sold, sequence(0, 12)) AS curve"
     )

@@ -10,6 +10,7 @@ from plangap.functions.money import as_total, rounded_ratio, total
 from plangap.model import PLAN_YEAR, Model
 from plangap.operators.align import align_plan_driven
 from plangap.plans.derive import current_assumptions
+from plangap.sources.workspace import stage
 
 SCENARIOS = ("savings", "peak", "inflation")
 
@@ -70,7 +71,7 @@ def flexed_opex_variance(spark: SparkSession, data_dir: str, *, year: int = PLAN
     flexed = F.coalesce(rounded_ratio("budget * sales", "planned_sales", 2), "budget")
     return (
         opex.monthly_cells()
-        .join(activity, "month", "left")
+        .join(stage(activity), "month", "left")
         .withColumn("flexed", flexed)
         .select(
             F.expr("unit_id AS department_id"),

@@ -45,7 +45,7 @@ def type_lines(uploads: DataFrame) -> DataFrame:
 
 
 def plan_changes(plan: DataFrame, lines: DataFrame) -> DataFrame:
-    """The latest valid line for each `budget_id`, if it adds a row or differs from the stored one."""
+    """The latest valid line for each `budget_id`, unless the plan already says the same."""
     valid = lines.where("is_valid").select("received_at", "line_id", *FIELD_PATTERNS)
     latest = latest_per_key(valid, ["budget_id"], ["received_at", "line_id"])
     row = f"struct({', '.join(FIELD_PATTERNS)})"

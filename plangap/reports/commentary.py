@@ -1,29 +1,32 @@
 """The dashboard's findings in prose. They come from the monthly cells, so they tie to its KPIs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.analysis.trends import breaching_runs, rising_runs
-from plangap.areas import IS_OPEX, IS_REVENUE, POLARITY, TOLERANCE
+from plangap.areas import AREAS, IS_OPEX, IS_REVENUE, POLARITY, TOLERANCE
 from plangap.functions.display import phrase
 from plangap.functions.money import as_total, percent_of, total
+from plangap.functions.periods import month_name
 from plangap.functions.variance import is_beyond, variance_pct
 from plangap.model import PLAN_YEAR, Model
 from plangap.operators.align import stack_tagged
-from plangap.sources.workspace import stage
+from plangap.operators.ranking import top
+from plangap.sources.workspace import freeze
 
 MIN_RISES = 4
-"""A cost variance creeps if it rises this many months running."""
+"""A cost variance creeps if it rises this many months running, none of them by half the total."""
 
 MIN_SAVING_MONTHS = 6
 """A saving is steady if it lasts this many months."""
 
-_SIDE = "{if(actual < budget, 'below', 'above')}"
+NOISY_SHARE_PCT = 33
+"""With more than this share of cells flagged, a list of exceptions is of little use."""
 
-# What is said on each topic. A sentence is left out if one of its figures does not exist.
+# What is said on each topic, in reading order. A sentence is left out if a figure does not exist.
 WORDING = {
     "headline": (
-        "{area} came to {actual:dollars}, which is {variance:dollars} " + _SIDE + " plan.",
+        "{area} came to {actual:dollars}, which is {variance:dollars} {side} plan.",
         "That is a variance of {variance_pct:change}.",
         "Of {n_units:count} {kind}s, {n_worse:count} did worse than planned by {losses:dollars}"
         " and {n_better:count} did better by {gains:dollars}.",
@@ -31,67 +34,52 @@ WORDING = {
     "miss": (
         "{name} missed its revenue plan by {variance:dollars}.",
         "That is {variance_pct:change} on a plan of {budget:dollars}.",
-        "This miss alone cancels {cancelled_pct:pct} of what all regions above plan gained,"
-        " against the {best.variance:dollars} gained by the best of them, {best.name}.",
+        "This miss alone cancels {offset_pct:pct} of what the regions above plan gained; the best"
+        " of them, {company.best.name}, gained {company.best.variance:dollars}.",
     ),
     "gain": (
         "{name} beat its revenue plan by {variance:dollars}.",
         "That is {variance_pct:change} on a plan of {budget:dollars}.",
-        "It makes up for {cancelled_pct:pct} of all regions' misses.",
+        "It makes up for {offset_pct:pct} of the other regions' misses.",
     ),
     "creep": (
         "Costs crept up at {name}: its variance rose {rises} months running, from"
-        " {first_pct:change} in {first_month:month} to {last_pct:change} in {last_month:month},"
-        " never by more than {round(largest_rise, 1)} points in a month.",
+        " {first_pct:change} in {from_month} to {last_pct:change} in {to_month}, never by more"
+        " than {largest_rise:points} points in a month.",
         "It ends the year {variance:dollars} over budget.",
     ),
     "saving": (
-        "{name} stayed well under budget in every month from {first_month:month} to"
-        " {last_month:month}, saving {favorable_variance:dollars}.",
+        "{name} stayed well under budget in every month from {from_month} to {to_month}, saving"
+        " {favorable_variance:dollars}.",
     ),
     "noise": (
         "{n_flagged:count} of {n_cells:count} monthly {area} cells ({flagged_pct:pct}) are more"
         " than {tolerance}% off plan.",
-        "{if(flagged_pct > 33, 'That is too many to act on; rolling sums will say more.', NULL)}",
+        "That is {too_many} to act on one by one; a wider band or rolling sums will say more.",
     ),
 }
 
 
 def findings(cells: DataFrame, k: int) -> DataFrame:
-    """The findings in reading order, with at most `k` units named on each topic."""
-    cells = stage(cells)
-    units = stage(_unit_years(cells))
-    areas = _area_years(units)
-    regions = units.where(IS_REVENUE)
-    departments = units.where(IS_OPEX).drop("area")
-    costs = cells.where(IS_OPEX)
-
-    def against_the_rest(chosen: DataFrame, others: str) -> DataFrame:
-        compared = chosen.join(F.broadcast(areas.select("area", others, "best")), "area")
-        return compared.withColumn("cancelled_pct", percent_of("-variance", others))
-
-    creeping = (
-        rising_runs(costs, MIN_RISES)
-        .where("largest_rise <= (last_pct - first_pct) / 2")
-        .join(units.where(IS_OPEX), "unit_id")
-    )
-    saving = breaching_runs(costs, MIN_SAVING_MONTHS).join(departments, "unit_id")
+    """The findings on a year's stacked cells, with at most `k` units named on each topic."""
+    cells = freeze(cells)
+    units = freeze(_unit_years(cells))
+    areas = freeze(_area_years(units))
     subjects = {
         "headline": areas,
-        "miss": against_the_rest(_largest(regions, "-variance", k), "gains"),
-        "gain": against_the_rest(_largest(regions, "variance", k), "losses"),
-        "creep": _largest(creeping, "-variance", k, "first_month"),
-        "saving": _largest(saving, "favorable_variance", k, "first_month"),
+        **_revenue_subjects(units.where(IS_REVENUE), areas.where(IS_REVENUE), k),
+        **_cost_subjects(cells.where(IS_OPEX), units.where(IS_OPEX), k),
         "noise": areas,
     }
     said = stack_tagged("topic", {topic: _say(topic, rows) for topic, rows in subjects.items()})
-    reading_order = Window.orderBy(
+    reading_order = [
         F.array_position(F.lit(list(WORDING)), F.col("topic")),
         F.expr(IS_OPEX),
         F.abs("favorable_variance").desc(),
         "commentary",
-    )
-    return said.select(F.row_number().over(reading_order).alias("position"), "*")
+    ]
+    most_findings = len(WORDING) * max(k, len(AREAS))
+    return top(said, reading_order, most_findings).selectExpr("position", "* EXCEPT (position)")
 
 
 def variance_commentary(
@@ -112,7 +100,7 @@ def _unit_years(cells: DataFrame) -> DataFrame:
         F.count_if(is_beyond(TOLERANCE)).alias("n_flagged"),
     )
     # Names may be empty, shared or several lines long, so the id always goes with them.
-    name = F.expr(r"trim(concat(regexp_replace(unit, r'\s+', ' '), ' (no. ', unit_id, ')'))")
+    name = F.expr(r"trim(regexp_replace(concat(unit, ' (no. ', unit_id, ')'), r'\s+', ' '))")
     return _with_variance(units).withColumn("name", name)
 
 
@@ -132,20 +120,46 @@ def _area_years(units: DataFrame) -> DataFrame:
     return _with_variance(areas).selectExpr(
         "*",
         "bigint(NULL) AS unit_id",
+        "if(actual < budget, 'below', 'above') AS side",
         f"if({IS_REVENUE}, 'region', 'department') AS kind",
         f"{TOLERANCE} AS tolerance",
         "100 * n_flagged / n_cells AS flagged_pct",
+        f"if(flagged_pct > {NOISY_SHARE_PCT}, 'too many', NULL) AS too_many",
     )
 
 
 def _with_variance(sums: DataFrame) -> DataFrame:
+    """Add the `variance`, signed so that more is better, and the plain `variance_pct`."""
     return sums.withColumns(
         {"variance": as_total(f"{POLARITY} * (actual - budget)"), "variance_pct": variance_pct()}
     )
 
 
+def _revenue_subjects(regions: DataFrame, company: DataFrame, k: int) -> dict[str, DataFrame]:
+    totals = company.selectExpr("struct(gains, losses, best)")
+
+    def largest(amount: str, against: str) -> DataFrame:
+        chosen = _largest(regions, amount, k).withColumn("company", totals.scalar())
+        return chosen.withColumn("offset_pct", percent_of("-variance", f"company.{against}"))
+
+    return {"miss": largest("-variance", "gains"), "gain": largest("variance", "losses")}
+
+
+def _cost_subjects(cells: DataFrame, departments: DataFrame, k: int) -> dict[str, DataFrame]:
+    gradual = rising_runs(cells, MIN_RISES).where("largest_rise <= (last_pct - first_pct) / 2")
+    steady = breaching_runs(cells, MIN_SAVING_MONTHS).drop("area")
+    months = {"from_month": month_name("first_month"), "to_month": month_name("last_month")}
+
+    def largest(runs: DataFrame, amount: str) -> DataFrame:
+        named = runs.join(departments, "unit_id")
+        return _largest(named, amount, k, "first_month").withColumns(months)
+
+    return {"creep": largest(gradual, "-variance"), "saving": largest(steady, "favorable_variance")}
+
+
 def _largest(rows: DataFrame, amount: str, k: int, *tie_breaks: str) -> DataFrame:
-    return rows.where(f"{amount} > 0").orderBy(F.expr(amount).desc(), "unit_id", *tie_breaks).limit(k)
+    positive = rows.where(f"{amount} > 0")
+    return positive.orderBy(F.expr(amount).desc(), "unit_id", *tie_breaks).limit(k)
 
 
 def _say(topic: str, subjects: DataFrame) -> DataFrame:

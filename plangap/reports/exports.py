@@ -14,8 +14,8 @@ from plangap.model import PLAN_YEAR, Book, Model
 from plangap.operators.align import stack, stack_tagged, stack_variances
 from plangap.operators.measures import variance_measures
 from plangap.operators.merge import have_same_rows
-from plangap.reports.variance import monthly_opex_report
-from plangap.sources.csv import export_csv
+from plangap.reports.variance import monthly_opex_report, write_report
+from plangap.sources.csv import export_csv, read_typed_csv
 from plangap.sources.parquet import write_table
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import publishing
@@ -133,7 +133,8 @@ def export_opex_report(
     """Write the monthly cost report as CSV and return it as its recipients will read it."""
     report = monthly_opex_report(Model(spark, data_dir).opex(year))
     with publishing(spark, output_dir, "opex_variance_monthly") as folder:
-        return export_csv(report, folder)
+        write_report(report, folder)
+    return read_typed_csv(spark, folder, report.schema)
 
 
 def _summarised_books(spark: SparkSession, data_dir: str, year: int) -> list[Book]:

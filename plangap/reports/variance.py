@@ -94,6 +94,13 @@ def exceptions(revenue: Book, opex: Book, threshold: float = EXCEPTION_THRESHOLD
     )
 
 
+def write_report(report: DataFrame, path: str) -> None:
+    """Write a report as CSV, with even its largest percentages in plain digits."""
+    percentages = [name for name, kind in report.dtypes if kind == "double"]
+    plain = {name: F.expr(f"CAST({name} AS decimal(38, 1))") for name in percentages}
+    write_report_csv(report.withColumns(plain), path)
+
+
 def revenue_variance_annual(
     spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
@@ -168,5 +175,5 @@ def _publish(report: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write the report, and return it in a form that does not scan the facts a second time."""
     report = freeze(report)
     with publishing(report.sparkSession, output_dir, name) as folder:
-        write_report_csv(report, folder)
+        write_report(report, folder)
     return report

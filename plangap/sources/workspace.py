@@ -19,17 +19,17 @@ Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+    """The folder that the session names in `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Without that setting the context's checkpoint folder is used. Only a local session may have
+    neither, and then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plangap-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def output_location(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -68,4 +68,5 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/plangap-{application}/{purpose}-{uuid4().hex}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import IS_REVENUE
-from plangap.functions.money import total
+from plangap.functions.money import sum_lines
 from plangap.functions.variance import is_beyond, variance_pct
 from plangap.model import PLAN_YEAR, Model
 from plangap.operators.align import stack_variances
@@ -54,7 +54,9 @@ def stream_exception_alerts(
     books = Model(spark, data_dir, **streams).books(year)
     plan = stack_variances({book.area.name: planned_cells(book) for book in books})
     lines = stack_variances({book.area.name: book.actuals for book in books})
-    totals = lines.groupBy(_KEY).agg(total("actual").alias("actual"), F.expr("true AS has_lines"))
+    totals = lines.groupBy(_KEY).agg(
+        sum_lines("actual").alias("actual"), F.expr("true AS has_lines")
+    )
     alerts, log = open_alerts_table(spark, location), alert_log(spark, location)
     verdict = {
         "variance_pct": variance_pct(),

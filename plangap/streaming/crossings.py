@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import OPEX
-from plangap.functions.money import as_total, total
+from plangap.functions.money import as_total, sum_lines, total
 from plangap.functions.variance import is_above
 from plangap.operators.running import running_totals
 from plangap.sources.batches import BatchLog, KeyedTable
@@ -35,18 +35,30 @@ def first_crossings(lines: DataFrame, threshold: float) -> DataFrame:
 
     The line's columns are null for a cell that never does.
     """
-    running = running_totals(lines, ["posted_at", "actual_id"], {"spend": "actual_amount"}, by=_CELL)
-    crossing = F.when(is_above(threshold, "spend"), F.struct("posted_at", "actual_id", "spend"))
+    order = ["posted_at", "actual_id"]
+    crossing = F.when(is_above(threshold, "spend"), F.struct(*order, "spend"))
     return (
-        running.groupBy(*_CELL, "budget")
-        .agg(F.min(crossing).alias("first"), total("actual_amount").alias("final_actual"))
-        .withColumn("spend_at_crossing", as_total("first.spend"))
-        .selectExpr(
-            *_CELL, "budget", "first.actual_id", "first.posted_at", "spend_at_crossing", "final_actual"
+        running_totals(lines, order, {"spend": "actual_amount"}, by=_CELL)
+        .groupBy(*_CELL, "budget")
+        .agg(F.min(crossing).alias("first"), sum_lines("actual_amount").alias("final_actual"))
+        .select(
+            *_CELL,
+            "budget",
+            "first.actual_id",
+            "first.posted_at",
+            as_total("first.spend").alias("spend_at_crossing"),
+            "final_actual",
         )
     )
 
 
+def lines_of_cells(ledger: DataFrame, cells: DataFrame) -> DataFrame:
+    """Join the ledger with some cells, skipping the files of periods before the first of them."""
+    year, month = cells.selectExpr("min(struct(year, month))").first()[0] or (0, 0)
+    recent = ledger.where(f"year > {year} OR (year = {year} AND month >= {month})")
+    return recent.join(cells, _CELL)
+
+
 def stream_overspend_crossings(
     spark: SparkSession,
     data_dir: str,
@@ -72,7 +84,8 @@ def stream_overspend_crossings(
             return
         ledger.apply(lines.drop("memo"), batch_id)
         touched = stage(budgets.join(lines.select(_CELL).distinct(), _CELL))
-        crossings.apply(first_crossings(ledger.read().join(touched, _CELL), threshold), batch_id)
+        replayed = first_crossings(lines_of_cells(ledger.read(), touched), threshold)
+        crossings.apply(replayed, batch_id)
 
     drain(stream_table(spark, data_dir, "actual_opex", files_per_batch), location, replay)
     return crossings.read()

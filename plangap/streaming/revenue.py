@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.functions.money import as_total, total
+from plangap.functions.money import as_total, sum_lines, total
 from plangap.functions.periods import utc_date
 from plangap.functions.variance import variance_pct
 from plangap.model import PLAN_YEAR, Model
@@ -45,7 +45,7 @@ def stream_revenue_variance(
     revenue = Model(spark, data_dir, fact_sales=sales).revenue(year)
     table = cells_table(spark, location)
     totals = revenue.actuals.groupBy(*table.key).agg(
-        total("actual").alias("actual"),
+        sum_lines("actual").alias("actual"),
         F.expr("count(*) AS n_lines"),
         F.expr("max(posted_at) AS last_posted_at"),
     )
@@ -73,11 +73,11 @@ def stream_trailing_revenue(
     location = output_location(spark, output_dir, f"trailing_revenue/{days}_days")
     table = windows_table(spark, location)
     regions = read_table(spark, data_dir, "dim_region")
+    same_window = F.expr("batch.country <=> stored.country AND batch.last_day = stored.last_day")
 
     def add(lines: DataFrame, batch_id: int) -> None:
-        batch, stored = window_sums(lines, regions, days).alias("batch"), table.read().alias("stored")
-        same_window = F.expr("batch.country <=> stored.country AND batch.last_day = stored.last_day")
-        windows = batch.join(stored, same_window, "left").select(
+        batch = window_sums(lines, regions, days).alias("batch")
+        windows = batch.join(table.read().alias("stored"), same_window, "left").select(
             "batch.country",
             "batch.last_day",
             F.expr("batch.n_lines + coalesce(stored.n_lines, 0) AS n_lines"),
@@ -98,7 +98,7 @@ def window_sums(lines: DataFrame, regions: DataFrame, days: int) -> DataFrame:
     sums = F.expr("sum(n_lines) AS n_lines"), total("revenue").alias("revenue")
     return (
         lines.groupBy("region_id", utc_date("posted_at").alias("day"))
-        .agg(F.expr("count(*) AS n_lines"), total("net_revenue").alias("revenue"))
+        .agg(F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("revenue"))
         .join(regions, "region_id", "left")
         .groupBy("country", "day")
         .agg(*sums)

@@ -55,6 +55,11 @@ def check_events(feed: DataFrame, products: DataFrame, years: Sequence[int]) ->
     return attach_date_key(feed).join(catalogue, "product_id", "left").withColumn("fault", fault)
 
 
+def checked_feed(model: Model, year: int) -> DataFrame:
+    """The model's feed, checked against its catalogue and the calendar that ends with `year`."""
+    return check_events(model.table("sales_feed"), model.table("dim_product"), (year - 1, year))
+
+
 def rejected_events(checked: DataFrame) -> DataFrame:
     """The faulty events as they came, once each, with their fault as `reason`."""
     faulty = checked.where("fault IS NOT NULL")
@@ -80,7 +85,7 @@ def current_versions(checked: DataFrame) -> DataFrame:
 
 
 def date_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar key of each distinct feed event, null where its date is missing or impossible."""
+    """The calendar key of each distinct feed event, null for a missing or impossible date."""
     dates = Model(spark, data_dir).table("sales_feed")
     return attach_date_key(dates.select("event_id", "year", "month", "day_of_month").distinct())
 
@@ -92,7 +97,7 @@ def price_sales_feed(
 
     Returns each distinct event that is not a void, with a `status` of 'ok' or its fault.
     """
-    checked = _checked_feed(Model(spark, data_dir), year).where("is_void IS NOT TRUE")
+    checked = checked_feed(Model(spark, data_dir), year).where("is_void IS NOT TRUE")
     with publishing(spark, output_dir, "priced_feed") as folder:
         priced, rejected = write_tables(
             folder,
@@ -116,7 +121,7 @@ def merge_sales_feed(
     """
     model = Model(spark, data_dir)
     fact = model.table("fact_sales").selectExpr(*FACT_COLUMNS)
-    checked = _checked_feed(model, year)
+    checked = checked_feed(model, year)
     known = fact.selectExpr("transaction_id", "true AS was_stored")
     with publishing(spark, output_dir, "merged_sales") as folder:
         changes, _ = write_tables(
@@ -126,7 +131,8 @@ def merge_sales_feed(
         )
         merged = apply_changes(fact, changes, "transaction_id", deleted_when="is_void")
         merged = store_table(merged, folder, "fact_sales")
-    origins = changes.selectExpr("transaction_id", "if(was_stored, 'updated', 'inserted') AS origin")
+    origin = "if(was_stored, 'updated', 'inserted') AS origin"
+    origins = changes.selectExpr("transaction_id", origin)
     return merged.join(origins, "transaction_id", "left").selectExpr(
         "transaction_id",
         "date_key",
@@ -136,7 +142,3 @@ def merge_sales_feed(
         "net_revenue",
         "coalesce(origin, 'kept') AS origin",
     )
-
-
-def _checked_feed(model: Model, year: int) -> DataFrame:
-    return check_events(model.table("sales_feed"), model.table("dim_product"), (year - 1, year))

@@ -70,9 +70,8 @@ def write_reports(spark: SparkSession, revenue: Book, opex: Book, folder: str) -
         "net_variance_monthly": variance.net_report(revenue, opex),
         "exceptions_report": variance.exceptions(revenue, opex),
     }
-    concurrently(
-        spark, lambda name: write_report_csv(reports[name], f"{folder}/reports/{name}"), reports
-    )
+    paths = {f"{folder}/reports/{name}": report for name, report in reports.items()}
+    concurrently(spark, lambda path: variance.write_report(paths[path], path), paths)
 
 
 def write_dashboard_files(spark: SparkSession, revenue: Book, opex: Book, folder: str) -> None:

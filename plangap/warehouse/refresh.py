@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.functions.money import as_total, total
+from plangap.functions.money import as_total, sum_lines
 from plangap.model import PLAN_YEAR, Model
 from plangap.sources.batches import KeyedTable
 from plangap.sources.workspace import output_location
@@ -32,7 +32,7 @@ def fold_batch(table: KeyedTable, lines: DataFrame, batch_id: int) -> None:
     if table.has_batch(batch_id):
         return
     sums = lines.groupBy(_KEY).agg(
-        F.expr("count(*) AS n_lines"), total("net_revenue").alias("actual")
+        F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual")
     )
     if table.last_batch is None:
         cells = sums.selectExpr("*", "actual AS opening_actual", "0 AS n_refreshes")

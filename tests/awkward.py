@@ -38,7 +38,8 @@ NAMES = [
     "#hash",
     '""',
 ]
-AMOUNTS = [0, 0.01, 5, 10, 45, 50, 50, 55, 90, 95, 100, 100.5, 105, 110, 110.04, -50, -100, 987654.32]
+NEAR_BUDGET = [90, 95, 100, 100.5, 105, 110, 110.04]
+AMOUNTS = [0, 0.01, 5, 10, 45, 50, 50, 55, *NEAR_BUDGET, -50, -100, 987654.32]
 BUDGETS = [0, 0.03, 50, 100, 100, 100, 100, 100, 100.5, 200, -100, 123456.78]
 BAD_KEYS = [0, -20250101, 20250229, 20251131, 20251301, 20250100, 20231231, 20260101, 2147483647]
 MEMOS = [None, "", " ", "rent", " Rent ", "RENT", "café", "CAFÉ", "\trent", "two\nlines"]
@@ -139,7 +140,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     sales = [a_sale() for _ in range(900)]
     sales += [
-        {**line, "transaction_id": 10**12 + number, "posted_at": pick([line["posted_at"], instant()])}
+        dict(line, transaction_id=10**12 + number, posted_at=pick([line["posted_at"], instant()]))
         for number, line in enumerate(rng.choices(sales[:15], k=40))
     ]
     plan = [cost_plan(unit, month, pick(BUDGETS), year) for unit, month, year in periods()]

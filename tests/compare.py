@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,7 +40,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool
     assert_same_rows(rows_of(result, *columns), expected, ordered)
 
 
-def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence], ordered=False) -> None:
+def assert_same_rows(
+    found: Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False
+) -> None:
     """Doubles must agree to nine digits, and everything else exactly."""
     found, expected = ([tuple(map(_plain, row)) for row in rows] for rows in (found, expected))
     if not ordered:
@@ -61,3 +65,10 @@ def _agree(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-7)
     return one == other
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as `explain` prints it; after a `collect`, that includes what was really run."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -1,9 +1,13 @@
 import os
+import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from plangap.session import build_session
+from plangap.sources import folders
 from tests.awkward import awkward_tables
 from tests.tables import write_model
 
@@ -72,3 +76,26 @@ def data_dir(tmp_path) -> Path:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A context in which a run breaks off just as it is about to publish a matching folder."""
+
+    @contextmanager
+    def stopping(pattern: str = "", or_just_after: bool = False):
+        touch = folders.touch
+
+        def touch_or_stop(spark, location):
+            stops_here = re.search(pattern, location)
+            if or_just_after or not stops_here:
+                touch(spark, location)
+            if stops_here:
+                raise OSError("stopped by the test")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(folders, "touch", touch_or_stop)
+            with pytest.raises((OSError, StreamingQueryException), match="stopped by the test"):
+                yield
+
+    return stopping

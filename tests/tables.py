@@ -1,5 +1,8 @@
 """Building small input tables for tests. Every row here is made up."""
 
+import csv
+import os
+import time
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -28,7 +31,11 @@ def add_file(folder: str | Path, name: str, rows: Iterable[Mapping]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(data, table / f"part-{len(list(table.iterdir())):05d}.parquet")
+    number = len(list(table.iterdir()))
+    path = table / f"part-{number:05d}.parquet"
+    pq.write_table(data, path)
+    # Streams take files in the order of their times, which must not tie.
+    os.utime(path, (time.time(), time.time() + number))
 
 
 def write_model(folder: str | Path, **tables: Iterable[Mapping]) -> str:
@@ -42,6 +49,15 @@ def read_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def read_csv_records(folder: str | Path) -> list[dict]:
+    """The records of a folder of CSV files, in order, as a tool other than Spark reads them."""
+    records = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def sale(region_id: int, date_key: int, amount, **others) -> dict:
     return {
         "transaction_id": next(_ids),

@@ -1,11 +1,13 @@
 """Every job that SQL can state returns what that SQL returns."""
 
+import re
+
 import pytest
 
 from plangap.catalog import all_jobs
 from plangap.crosscheck import crosscheck_sql
 from plangap.reports import variance
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if crosscheck_sql(job)]
@@ -16,7 +18,9 @@ STATED = [name for name, job in JOBS.items() if crosscheck_sql(job)]
 def test_job_agrees_with_its_sql(spark, request, name, data):
     job, data_dir = JOBS[name], request.getfixturevalue(data)
     is_ordered_report = job.__module__ == variance.__name__
-    assert_matches_sql(job(spark, data_dir), data_dir, crosscheck_sql(job), is_ordered_report)
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, crosscheck_sql(job), is_ordered_report)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
