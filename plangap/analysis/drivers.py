@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from plangap.areas import REVENUE
 from plangap.functions.money import as_total, grown, percent_of, rounded_ratio, sum_lines, total
 from plangap.functions.variance import is_beyond, variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align_plan_driven, stack
 from plangap.operators.ranking import top_per_group
 from plangap.operators.running import running_totals
 from plangap.plans.derive import PLANNED_GROWTH
 
 
-def growth_against_plan(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def growth_against_plan(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The growth that each region was planned to deliver, and the growth that it did deliver.
 
     A region can miss an ambitious plan and still have grown. Regions need a plan, and positive
     revenue in the prior year to grow from.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     revenue = model.revenue(year)
     prior = model.revenue(year - 1).actuals.selectExpr("unit_id", "actual AS prior_actual")
     regions = align_plan_driven(
@@ -42,10 +42,10 @@ def growth_against_plan(spark: SparkSession, data_dir: str, *, year: int = PLAN_
 
 
 def shortfall_concentration(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Rank the regions below plan, with their running share of all misses and of all gains."""
-    regions = Model(spark, data_dir).revenue(year).annual_cells()
+    regions = open_model(spark, source).revenue(year).annual_cells()
     missed = "greatest(shortfall, 0)"
     ranked = running_totals(
         regions.select("unit_id", as_total("budget - actual").alias("shortfall")),
@@ -65,14 +65,14 @@ def shortfall_concentration(
 
 def variance_drivers(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     growth: Decimal | float = PLANNED_GROWTH,
     k: int = 5,
 ) -> DataFrame:
     """For each region flagged for the year, the products furthest from last year plus growth."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     flagged = model.revenue(year).annual_cells().where(is_beyond(REVENUE.tolerance))
     products = (
         model.sales(year - 1, year)
@@ -92,7 +92,7 @@ def variance_drivers(
     )
 
 
-def price_volume_bridge(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def price_volume_bridge(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Split each region's change in revenue into volume, mix, price and range effects.
 
     Products with a positive quantity in both years take last year's revenue to this year's in
@@ -100,7 +100,7 @@ def price_volume_bridge(spark: SparkSession, data_dir: str, *, year: int = PLAN_
     product's own old price (mix), then at the new prices (price). All other products make up the
     range effect. The steps share their end points, so the effects add up to the cent.
     """
-    sales = Model(spark, data_dir).sales(year - 1, year)
+    sales = open_model(spark, source).sales(year - 1, year)
     products = sales.groupBy("region_id", "product_id").agg(
         *_before_and_now("net_revenue", year),
         F.expr(f"sum(if(year < {year}, quantity, 0)) AS quantity_before"),
@@ -131,10 +131,10 @@ def price_volume_bridge(spark: SparkSession, data_dir: str, *, year: int = PLAN_
 
 
 def customer_revenue_bridge(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Both years' revenue by segment and by new, lost, grown, shrunk, flat or anonymous buyers."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     customers = (
         model.sales(year - 1, year)
         .groupBy("customer_id")

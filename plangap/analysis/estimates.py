@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align_plan_driven
 from plangap.operators.grains import REGION_GRAINS, at_grains
 
@@ -18,14 +18,14 @@ _QUANTILE_ACCURACY = 4000
 
 
 def approx_active_customers(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """About how many customers bought in each region and month, and in each total of those.
 
     Totals merge the cells' sketches, so a customer who is active in many cells counts once.
     """
     cells = (
-        Model(spark, data_dir)
+        open_model(spark, source)
         .sales(year)
         .groupBy("region_id", "month")
         .agg(
@@ -42,10 +42,10 @@ def approx_active_customers(
 
 
 def approx_line_quantiles(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """The median, 90th and 99th percentile of line revenue per country and channel."""
-    revenue = Model(spark, data_dir).revenue(year)
+    revenue = open_model(spark, source).revenue(year)
     quantiles = f"percentile_approx(actual, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
         revenue.labelled(revenue.actuals)
@@ -56,7 +56,7 @@ def approx_line_quantiles(
 
 
 def approx_frequent_customers(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, min_share: float = 0.002
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, min_share: float = 0.002
 ) -> DataFrame:
     """The accounts that placed at least `min_share` of a year's lines, for two years.
 
@@ -66,7 +66,7 @@ def approx_frequent_customers(
     """
     n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
     return (
-        Model(spark, data_dir)
+        open_model(spark, source)
         .sales(year - 1, year)
         .where("customer_id IS NOT NULL")
         .groupBy("year")
@@ -80,13 +80,13 @@ def approx_frequent_customers(
 
 
 def flash_revenue_estimate(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, one_in: int = 10, seed: int = 0
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
     """Monthly company revenue estimated from a sample of lines, with its standard error.
 
     A hash of the transaction id picks the sample, so it is the same in any run and row order.
     """
-    revenue = Model(spark, data_dir).revenue(year)
+    revenue = open_model(spark, source).revenue(year)
     cutoff = -(2**63) + (2**64 - 1) // one_in
     sample = revenue.actuals.where(f"xxhash64(bigint({seed}), transaction_id) <= {cutoff}")
     variance = f"{one_in * (one_in - 1)} * coalesce(sum(actual * actual), 0)"

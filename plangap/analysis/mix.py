@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plangap.functions.money import as_total, percent_of, shown_percent, sum_lines, total
 from plangap.functions.periods import IS_CALENDAR_MONTH
 from plangap.functions.variance import variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align
 from plangap.operators.grains import REGION_GRAINS, at_grains
 from plangap.sources.workspace import freeze
@@ -24,10 +24,10 @@ PACK_GRAINS = {
 }
 
 
-def actuals_by_grain(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def actuals_by_grain(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The year's sales lines counted and summed by region, by month and by both."""
     cells = (
-        Model(spark, data_dir)
+        open_model(spark, source)
         .sales(year)
         .groupBy("region_id", "month")
         .agg(F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual"))
@@ -38,13 +38,13 @@ def actuals_by_grain(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEA
 
 
 def country_quarter_variance(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Revenue against plan by country and quarter over two years, for every planned quarter.
 
     All of a country's sales count, also those of regions and months without a plan of their own.
     """
-    revenue = Model(spark, data_dir).revenue(year - 1, year)
+    revenue = open_model(spark, source).revenue(year - 1, year)
     quarter = F.expr("int((month + 2) div 3)")
     regions = align(
         revenue.plan.where(IS_CALENDAR_MONTH).withColumn("quarter", quarter),
@@ -64,11 +64,11 @@ def country_quarter_variance(
     )
 
 
-def margin_and_mix(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def margin_and_mix(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Two years' revenue, gross margin and share of revenue by region, product and channel."""
     members = freeze(
         at_grains(
-            Model(spark, data_dir).sales(year - 1, year),
+            open_model(spark, source).sales(year - 1, year),
             MIX_DIMENSIONS,
             sum_lines("net_revenue").alias("revenue"),
             sum_lines("gross_profit").alias("gross_profit"),
@@ -87,10 +87,10 @@ def margin_and_mix(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR)
     )
 
 
-def channel_mix_shift(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def channel_mix_shift(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Each channel's share of its region's revenue in both years, and the shift in points."""
     channels = (
-        Model(spark, data_dir)
+        open_model(spark, source)
         .sales(year - 1, year)
         .groupBy("region_id", "channel_id")
         .agg(
@@ -112,7 +112,7 @@ def channel_mix_shift(spark: SparkSession, data_dir: str, *, year: int = PLAN_YE
 
 
 def monthly_reporting_pack(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Monthly buyers, revenue, discount and margin by category and segment, with subtotals.
 
@@ -120,7 +120,7 @@ def monthly_reporting_pack(
     so counts add up across segments; across categories, only the first of a customer's
     categories in the month counts.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     amounts = ("net_revenue", "gross_revenue", "discount_amt", "gross_profit")
     sums = [total(name).alias(name) for name in amounts]
     categories = model.table("dim_product").select("product_id", "category")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plangap.areas import REVENUE
 from plangap.functions.money import total
 from plangap.functions.variance import is_above, variance_pct
-from plangap.model import CELL, PLAN_YEAR, Model
+from plangap.model import CELL, PLAN_YEAR, Source, open_model
 from plangap.operators.ranking import top_per_group
 
 BAND = (0.05, 0.95)
@@ -20,12 +20,15 @@ BAND = (0.05, 0.95)
 _RESAMPLED_LINES = 12
 _RESAMPLES = 512
 
+# So many cells are resampled at a time, which keeps their outcomes in the processor's cache.
+_CELLS_PER_BLOCK = 64
+
 
 def large_order_sensitivity(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """For each cell over 10% above plan, whether it still would be without its two best lines."""
-    revenue = Model(spark, data_dir).revenue(year)
+    revenue = open_model(spark, source).revenue(year)
     above_plan = revenue.monthly_cells(F.expr("count(actual) AS n_lines")).where(
         F.expr("budget > 0") & is_above(REVENUE.tolerance)
     )
@@ -43,7 +46,7 @@ def large_order_sensitivity(
 
 
 def variance_noise_bands(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, seed: int = 0
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, seed: int = 0
 ) -> DataFrame:
     """A band around each monthly revenue variance within which chance alone could move it.
 
@@ -52,7 +55,7 @@ def variance_noise_bands(
     beside those, enter through their exact mean and variance, so that a cell of any size is one
     short row. A cell is beyond noise if its whole band lies outside the tolerance.
     """
-    revenue = Model(spark, data_dir).revenue(year)
+    revenue = open_model(spark, source).revenue(year)
     cells = revenue.monthly_cells(F.expr("sum(actual * actual) AS squares")).where("budget > 0")
     largest = (
         top_per_group(revenue.actuals, CELL, [F.abs("actual").desc(), "actual"], _RESAMPLED_LINES)
@@ -93,7 +96,9 @@ def _bootstrap_band(seed: int) -> Callable[[Column, Column, Column], Column]:
         for row, amounts in zip(terms, largest):
             row[: len(amounts)] = amounts
         terms[:, -1] = rest_spread
-        ends = np.sort(terms @ multipliers, axis=1)[:, ranks] + rest_mean.to_numpy()[:, None]
+        blocks = np.array_split(terms, len(terms) // _CELLS_PER_BLOCK + 1)
+        ends = np.vstack([np.sort(block @ multipliers)[:, ranks] for block in blocks])
+        ends += rest_mean.to_numpy()[:, None]
         return pd.DataFrame(ends.round(2), columns=["low", "high"])
 
     return band

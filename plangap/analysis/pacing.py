@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total
 from plangap.functions.periods import IS_CALENDAR_MONTH, days_in_month
-from plangap.model import CELL, PLAN_YEAR, Model
+from plangap.model import CELL, PLAN_YEAR, Source, open_model
 from plangap.operators.align import align
 
 
-def daily_pacing(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def daily_pacing(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Each planned region's month-to-date revenue and pro-rated budget, for every calendar day.
 
     The budget is entered on the first of the month, and running sums are taken over just the days
     on which something happened. Each such day is then repeated up to the next one, so the quiet
     days are never shuffled or sorted.
     """
-    revenue = Model(spark, data_dir).revenue(year)
+    revenue = open_model(spark, source).revenue(year)
     plan = revenue.plan.where(IS_CALENDAR_MONTH).withColumn("day", F.lit(1))
     in_month = f"OVER (PARTITION BY {', '.join(CELL)} ORDER BY day)"
     stretches = align(plan, revenue.actuals, [*CELL, "day"]).withColumns(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plangap.areas import REVENUE, TOLERANCE
 from plangap.functions.money import total
 from plangap.functions.variance import is_beyond, tolerance_needed, variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.grains import REGION_GRAINS, at_grains
 
 CANDIDATE_THRESHOLDS = range(5, 101, 5)
@@ -20,14 +20,14 @@ CANDIDATE_THRESHOLDS = range(5, 101, 5)
 
 def grain_aware_flags(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     cell_threshold: int = 25,
     total_threshold: int = REVENUE.tolerance,
 ) -> DataFrame:
     """Flag revenue with a wide band for single cells and a tight one for sums of them."""
-    cells = Model(spark, data_dir).revenue(year).monthly_cells()
+    cells = open_model(spark, source).revenue(year).monthly_cells()
     groups = at_grains(
         cells.withColumnRenamed("unit_id", "region_id"),
         REGION_GRAINS,
@@ -46,7 +46,7 @@ def grain_aware_flags(
 
 def threshold_sweep(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     thresholds: Sequence[int] = CANDIDATE_THRESHOLDS,
@@ -58,7 +58,7 @@ def threshold_sweep(
     """
     needed = F.least(F.zeroifnull(tolerance_needed()), F.lit(max(thresholds) + 1)).cast("int")
     histogram = (
-        Model(spark, data_dir)
+        open_model(spark, source)
         .cells(year)
         .groupBy("area", needed.alias("needed"))
         .agg(F.expr("count(*) AS n"), total("abs(actual - budget)").alias("variance"))
@@ -99,13 +99,13 @@ def fit_thresholds(cells: DataFrame, coverage_pct: int) -> DataFrame:
 
 
 def learn_flag_thresholds(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, coverage_pct: int = 90
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, coverage_pct: int = 90
 ) -> DataFrame:
     """Flag each cell by the band that held nine in ten of last year's cells of its size.
 
     A size that did not occur last year keeps its area's usual tolerance.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     # At most one row for each of two areas and the 26 digits that a budget can have.
     learned = F.broadcast(fit_thresholds(size_banded(model.cells(year - 1)), coverage_pct))
     return (

@@ -1,53 +1,21 @@
-"""Variances over time.
-
-Lines are summed to cells before any window, and every window covers one unit. A window therefore
-holds one row per month, however many lines the unit has.
-"""
+"""Variances over time: which build up, persist or spike, and where the year is heading."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import OPEX, POLARITY, TOLERANCE
-from plangap.functions.money import as_total, total
+from plangap.functions.money import as_total, sum_lines, total
 from plangap.functions.periods import IS_CALENDAR_MONTH
 from plangap.functions.variance import is_above, is_beyond, variance_pct
-from plangap.model import PLAN_YEAR, Book, Model
+from plangap.model import PLAN_YEAR, Book, Source, open_model
 from plangap.operators.align import align_plan_driven, stack_variances
-from plangap.operators.running import month_runs
-
-# Windows range over this count of months, so a missing month leaves a gap and shifts nothing.
-_MONTH_INDEX = "year * 12 + month"
-
-
-def rising_runs(cells: DataFrame, min_rises: int) -> DataFrame:
-    """Each unit's runs of months in which the variance percentage rose, for cells of one year.
-
-    A run starts in the month before its first rise. A missing month or a zero budget ends it.
-    """
-    previous = "lag(struct(month, budget, actual)) OVER (PARTITION BY unit_id ORDER BY month)"
-    # Cross-multiplied, so that equal percentages are exactly equal.
-    change = "actual * before.budget - before.actual * budget"
-    rises = (
-        cells.where("budget != 0")
-        .withColumn("before", F.expr(previous))
-        .where("bigint(month) - before.month = 1")
-        .where(f"sign({change}) * sign(budget) * sign(before.budget) > 0")
-        .withColumns(
-            {"pct": variance_pct(), "pct_before": variance_pct("before.actual", "before.budget")}
-        )
-    )
-    runs = month_runs(
-        rises,
-        ["unit_id"],
-        F.expr("min(pct_before) AS first_pct"),
-        F.expr("max(pct) AS last_pct"),
-        F.expr("max(pct - pct_before) AS largest_rise"),
-    )
-    return (
-        runs.where(f"n_months >= {min_rises}")
-        .withColumn("first_month", F.expr("first_month - 1"))
-        .withColumnRenamed("n_months", "rises")
-    )
+from plangap.operators.series import (
+    growth_rates,
+    month_runs,
+    rising_runs,
+    trailing_sums,
+    year_to_date,
+)
 
 
 def breaching_runs(cells: DataFrame, min_months: int) -> DataFrame:
@@ -58,30 +26,17 @@ def breaching_runs(cells: DataFrame, min_months: int) -> DataFrame:
     return runs.where(f"n_months >= {min_months}").drop("is_over")
 
 
-def ytd_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ytd_variance(spark: SparkSession, source: Source) -> DataFrame:
     """Each department's cost cells summed from January on, where slow overspend builds up."""
-    so_far = "OVER (PARTITION BY unit_id, year ORDER BY month)"
-    cells = Model(spark, data_dir).opex().monthly_cells()
-    sums = cells.select(
-        F.expr("unit_id AS department_id"),
-        "year",
-        "month",
-        as_total(f"sum(budget) {so_far}").alias("ytd_budget"),
-        as_total(f"sum(actual) {so_far}").alias("ytd_actual"),
-    )
-    return sums.withColumns(
-        {
-            "ytd_variance": as_total("ytd_actual - ytd_budget"),
-            "ytd_variance_pct": variance_pct("ytd_actual", "ytd_budget"),
-        }
-    )
+    cells = open_model(spark, source).opex().monthly_cells()
+    return year_to_date(cells, "unit_id").withColumnRenamed("unit_id", "department_id")
 
 
 def creep_detection(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, min_rises: int = 3
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, min_rises: int = 3
 ) -> DataFrame:
     """The departments whose cost variance climbed month after month, even if still below plan."""
-    runs = rising_runs(Model(spark, data_dir).opex(year).monthly_cells(), min_rises)
+    runs = rising_runs(open_model(spark, source).opex(year).monthly_cells(), min_rises)
     return runs.selectExpr(
         "unit_id AS department_id",
         "first_month",
@@ -92,15 +47,15 @@ def creep_detection(
 
 
 def persistent_variances(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, min_months: int = 3
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, min_months: int = 3
 ) -> DataFrame:
     """The units that stayed off plan in one direction for months, good news included."""
-    return breaching_runs(Model(spark, data_dir).cells(year), min_months).drop("n_months")
+    return breaching_runs(open_model(spark, source).cells(year), min_months).drop("n_months")
 
 
 def year_end_spikes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     from_month: int = 10,
@@ -116,7 +71,7 @@ def year_end_spikes(
         for part, months in parts.items()
         for side in ("budget", "actual")
     )
-    departments = Model(spark, data_dir).opex(year).monthly_cells().groupBy("unit_id").agg(*sums)
+    departments = open_model(spark, source).opex(year).monthly_cells().groupBy("unit_id").agg(*sums)
     return (
         departments.where("earlier_budget > 0 AND year_end_budget > 0")
         .where(~is_above(OPEX.tolerance, "earlier_actual", "earlier_budget"))
@@ -130,46 +85,27 @@ def year_end_spikes(
     )
 
 
-def period_growth(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def period_growth(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Each region's monthly revenue against the month before and the same month a year before."""
-    sales = Model(spark, data_dir).sales(year - 1, year)
-    monthly = sales.groupBy("region_id", "year", "month").agg(total("net_revenue").alias("actual"))
-    earlier = {
-        name: F.expr(
-            f"max(actual) OVER (PARTITION BY region_id ORDER BY {_MONTH_INDEX}"
-            f" RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING)"
-        )
-        for name, months in (("last_month", 1), ("last_year", 12))
-    }
-    growth = {
-        "mom_pct": variance_pct("actual", "last_month"),
-        "yoy_pct": variance_pct("actual", "last_year"),
-    }
-    return monthly.withColumns(earlier).withColumns(growth).drop(*earlier)
+    sales = open_model(spark, source).sales(year - 1, year)
+    actual = sum_lines("net_revenue").alias("actual")
+    return growth_rates(sales.groupBy("region_id", "year", "month").agg(actual), "region_id")
 
 
 def rolling_variance(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, months: int = 3
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, months: int = 3
 ) -> DataFrame:
     """Revenue variance of trailing sums, across the year end, which calms small regions' noise."""
-    trailing = f"OVER (PARTITION BY unit_id ORDER BY {_MONTH_INDEX} RANGE {months - 1} PRECEDING)"
-    cells = Model(spark, data_dir).revenue(year - 1, year).monthly_cells()
-    sums = cells.where(IS_CALENDAR_MONTH).select(
-        F.expr("unit_id AS region_id"),
-        "year",
-        "month",
-        F.expr(f"int(count(*) {trailing}) AS n_months"),
-        as_total(f"sum(budget) {trailing}").alias("rolling_budget"),
-        as_total(f"sum(actual) {trailing}").alias("rolling_actual"),
-    )
-    return sums.withColumn("rolling_variance_pct", variance_pct("rolling_actual", "rolling_budget"))
+    cells = open_model(spark, source).revenue(year - 1, year).monthly_cells()
+    sums = trailing_sums(cells.where(IS_CALENDAR_MONTH), "unit_id", months)
+    return sums.withColumnRenamed("unit_id", "region_id")
 
 
 def full_year_outlook(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, through_month: int = 9
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, through_month: int = 9
 ) -> DataFrame:
     """Where each unit's year will land if the rest goes to plan, or goes on as it has so far."""
-    books = Model(spark, data_dir).books(year)
+    books = open_model(spark, source).books(year)
     units = stack_variances({book.area.name: _year_so_far(book, through_month) for book in books})
     return units.select(
         "area",

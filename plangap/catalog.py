@@ -1,4 +1,8 @@
-"""Every job by name. A job is a public function of `(spark, data_dir)` with keyword options."""
+"""Every job by name.
+
+A job is a public function of `(spark, source)` with keyword options. Those that need the input
+files themselves, to copy or to stream them, take `(spark, data_dir)` instead.
+"""
 
 import inspect
 import pkgutil
@@ -17,7 +21,8 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (import_module(f"plangap.{name}") for name in JOB_PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(import_module(found.name), _is_job))
+            functions = inspect.getmembers(import_module(found.name), inspect.isfunction)
+            jobs.update((name, job) for name, job in functions if _is_job(job, found.name))
     return jobs
 
 
@@ -26,9 +31,9 @@ def job_options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _is_job(member: object) -> bool:
+def _is_job(function: Callable, module_name: str) -> bool:
     return (
-        inspect.isfunction(member)
-        and not member.__name__.startswith("_")
-        and inspect.getfullargspec(member).args == ["spark", "data_dir"]
+        function.__module__ == module_name
+        and not function.__name__.startswith("_")
+        and inspect.getfullargspec(function).args in (["spark", "source"], ["spark", "data_dir"])
     )

@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = build_session()
-    result = job(spark, **options)
+    result = job(spark, options.pop("data_dir"), **options)
     if save:
         with new_version(spark, save) as folder:
             result.write.parquet(folder)

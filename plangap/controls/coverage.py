@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import total
 from plangap.functions.periods import date_key_parts, is_real_day
-from plangap.model import PLAN_YEAR, Book, Model
+from plangap.model import PLAN_YEAR, Book, Source, open_model
 from plangap.operators.align import align, stack, stack_variances
 
 # Where a sales line can end up. The first that applies is the one that counts.
@@ -33,24 +33,24 @@ def one_sided_cells(book: Book) -> DataFrame:
     )
 
 
-def plan_coverage_gaps(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def plan_coverage_gaps(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The cells that are planned but not booked, or booked but not planned.
 
     It is the presence of rows that decides, so rows that sum to zero are no gap.
     """
-    books = Model(spark, data_dir).books(year)
+    books = open_model(spark, source).books(year)
     return stack_variances({book.area.name: one_sided_cells(book) for book in books})
 
 
 def reconcile_revenue_reports(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Account for every sales line: it is either reported or left out for one of five reasons.
 
     'reported' is the total of the monthly revenue report, and with 'unplanned_month' added that
     of the annual one. All six buckets add up to the whole fact table.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     revenue = model.revenue(year)
     lines = model.table("fact_sales").withColumns(date_key_parts())
     excluded_as = F.when(

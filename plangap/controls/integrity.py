@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import OPEX, REVENUE
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Model, Source, open_model
 from plangap.operators.align import stack_variances
 from plangap.operators.constraints import count_violations, foreign_key, not_null, unique
 from plangap.operators.copies import later_copies
@@ -47,20 +47,20 @@ SALE_CONTENT = (
 LEDGER_CONTENT = ("department_id", "year", "month", "actual_amount", "memo")
 
 
-def check_constraints(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def check_constraints(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Count the rows that break each key, not-null rule, foreign key and one-row-per-cell rule."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     tables = {name: model.table(name) for name in STAR_TABLES}
     tables["dim_date"] = calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31))
     return count_violations(tables, MODEL_RULES)
 
 
-def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_postings(spark: SparkSession, source: Source) -> DataFrame:
     """The sales and ledger lines that repeat an earlier line and so may inflate the actuals.
 
     Memos are compared without regard to case and outer spaces, and a missing one counts as empty.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     searches = {REVENUE.name: _repeated_sales, OPEX.name: _repeated_expenses}
     found = concurrently(spark, lambda search: search(model), searches.values())
     return stack_variances(dict(zip(searches, found)))

@@ -9,7 +9,7 @@ from plangap.areas import OPEX
 from plangap.functions.money import as_total, total
 from plangap.functions.periods import IS_CALENDAR_MONTH, utc_date
 from plangap.functions.variance import is_above
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.ranking import top_per_group
 
 CLOSING_DAY = 6
@@ -17,10 +17,10 @@ CLOSING_DAY = 6
 
 
 def restatements_after_close(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, closing_day: int = CLOSING_DAY
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, closing_day: int = CLOSING_DAY
 ) -> DataFrame:
     """The cost cells that got postings after their month closed, with the label then and now."""
-    opex = Model(spark, data_dir).opex(year)
+    opex = open_model(spark, source).opex(year)
     closed_on = F.expr(f"add_months(make_date({year}, 1, {closing_day}), month)")
     lines = opex.actuals.where(IS_CALENDAR_MONTH)
     lines = lines.withColumn("is_late", utc_date("posted_at") >= closed_on)
@@ -41,10 +41,10 @@ def restatements_after_close(
 
 
 def ledger_lines_behind_overspend(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, k: int = 3
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, k: int = 3
 ) -> DataFrame:
     """The largest ledger lines of every cell that is more than 5% over a positive budget."""
-    opex, cell = Model(spark, data_dir).opex(year), ["unit_id", "month"]
+    opex, cell = open_model(spark, source).opex(year), ["unit_id", "month"]
     overspent = (
         opex.monthly_cells()
         .where(F.expr("budget > 0") & is_above(OPEX.tolerance))

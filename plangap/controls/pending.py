@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plangap.areas import OPEX, REVENUE
 from plangap.functions.money import sum_lines
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align, stack, zero_filled
 from plangap.operators.merge import apply_changes
 from plangap.plans.uploads import plan_changes, type_lines
@@ -16,12 +16,12 @@ from plangap.sources.workspace import stage
 from plangap.warehouse.feed import checked_feed, current_versions
 
 
-def upload_impact(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def upload_impact(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The departments whose annual budget the uploads would change, labelled before and after.
 
     This shows up an owner who makes an overspend disappear by raising the budget.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     plan = model.table("budget_opex")
     changes = stage(plan_changes(plan, type_lines(model.table("budget_uploads"))))
     after = model.replacing(budget_opex=apply_changes(plan, changes, "budget_id")).opex(year)
@@ -43,9 +43,9 @@ def upload_impact(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR)
     )
 
 
-def feed_impact(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def feed_impact(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The monthly revenue cells that the sales feed would change, flagged before and after."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     fact = model.table("fact_sales", year).selectExpr(*FACT_COLUMNS)
     changes = stage(current_versions(checked_feed(model, year)))
     merged = apply_changes(fact, changes, "transaction_id", deleted_when="is_void")

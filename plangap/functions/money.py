@@ -46,9 +46,10 @@ def percent_of(part: str, whole: str) -> Column:
     """100 * part / whole as a double, null where `whole` is zero.
 
     Both amounts become whole cents before they become doubles, so the division is the only
-    rounding step: equal ratios give equal doubles, and ties in a ranking are real ties.
+    rounding step: equal ratios give equal doubles, and ties in a ranking are real ties. Adding
+    zero turns the -0.0 that a negative `whole` can give into 0.0.
     """
-    return F.expr(f"try_divide(double(({part}) * 10000), double(({whole}) * 100))")
+    return F.expr(f"try_divide(double(({part}) * 10000), double(({whole}) * 100)) + 0")
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.variance import variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.median import exact_medians
 from plangap.sources.workspace import freeze
 
@@ -33,7 +33,7 @@ def median_polish(cells: DataFrame, sweeps: int) -> DataFrame:
 
 
 def region_month_effects(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, sweeps: int = 5
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, sweeps: int = 5
 ) -> DataFrame:
     """Split each revenue percentage into its region's effect, its month's effect and a residual.
 
@@ -41,7 +41,7 @@ def region_month_effects(
     """
     if sweeps < 1:
         raise ValueError("median polish takes at least one sweep")
-    cells = Model(spark, data_dir).revenue(year).monthly_cells().where("budget > 0")
+    cells = open_model(spark, source).revenue(year).monthly_cells().where("budget > 0")
     parts = {
         "variance_pct": "variance_pct",
         "region_effect": "unit_effect",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import grown, sum_lines, total
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.plans.derive import PLANNED_GROWTH
 from plangap.sources.workspace import freeze
 
@@ -47,7 +47,7 @@ class _Company:
 
 
 def forecast_revenue(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, through_month: int = 9
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, through_month: int = 9
 ) -> DataFrame:
     """Forecast each region's remaining months, beside the uniform-growth plan and the outcome.
 
@@ -55,7 +55,7 @@ def forecast_revenue(
     """
     if not 1 <= through_month <= 11:
         raise ValueError("through_month must leave months on both sides of it")
-    revenue, origin = Model(spark, data_dir).revenue(year - 1, year), 12 + through_month
+    revenue, origin = open_model(spark, source).revenue(year - 1, year), 12 + through_month
     period = F.expr(f"(year - {year - 1}) * 12 + month - 1 AS period")
     sums = F.expr("count(*) AS n_lines"), sum_lines("actual").alias("actual")
     history = revenue.actuals.groupBy("unit_id", period).agg(*sums)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import sum_lines
 from plangap.functions.periods import IS_CALENDAR_MONTH
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 
 NEGLIGIBLE_AMOUNT = 0.001
 """Fitted amounts of a smaller magnitude are rounding noise, and are reported as 0."""
@@ -55,12 +55,12 @@ def fit_formula(spend: DataFrame, step_month: int) -> DataFrame:
 
 
 def fit_opex_formula(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, step_month: int = 10
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, step_month: int = 10
 ) -> DataFrame:
     """Fit a base, a monthly slope and a fourth-quarter step per department, for the next plan.
 
     A month without ledger lines is missing, not zero.
     """
-    lines = Model(spark, data_dir).table("actual_opex", year).where(IS_CALENDAR_MONTH)
+    lines = open_model(spark, source).table("actual_opex", year).where(IS_CALENDAR_MONTH)
     spend = sum_lines("actual_amount").cast("double").alias("spend")
     return fit_formula(lines.groupBy("department_id", "month").agg(spend), step_month)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plangap.areas import OPEX
 from plangap.functions.money import total
 from plangap.functions.variance import is_above
-from plangap.model import PLAN_YEAR, Book, Model
+from plangap.model import PLAN_YEAR, Book, Source, open_model
 from plangap.sources.workspace import freeze
 
 FEATURES = ("gap_so_far", "typical_variance", "trend", "unplanned_months")
@@ -71,13 +71,13 @@ def fit_probability(cases: DataFrame) -> Column:
 
 
 def predict_year_end_overspend(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, through_month: int = 6
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, through_month: int = 6
 ) -> DataFrame:
     """Each department's chance of ending the year over 5% above budget, learned from last year.
 
     The true outcome stands beside it, so that the warning can be scored once the year is over.
     """
-    cases = freeze(mid_year_cases(Model(spark, data_dir).opex(year - 1, year), through_month))
+    cases = freeze(mid_year_cases(open_model(spark, source).opex(year - 1, year), through_month))
     probability = fit_probability(cases.where(f"year < {year}"))
     return cases.where(f"year = {year}").select(
         F.expr("unit_id AS department_id"), probability.alias("probability"), "is_overspent"

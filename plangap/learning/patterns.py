@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plangap.functions.periods import IS_CALENDAR_MONTH, MONTHS
 from plangap.functions.variance import variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.sources.workspace import freeze
 
 PROFILE_LIMIT = 30
@@ -72,10 +72,10 @@ def cluster_profiles(profiles: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def cluster_spend_patterns(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, k: int = 5, seed: int = 0
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, k: int = 5, seed: int = 0
 ) -> DataFrame:
     """Sort departments into patterns of spending, such as steady, creeping, spiking or saving."""
-    profiles = spend_profiles(Model(spark, data_dir).opex(year).monthly_cells())
+    profiles = spend_profiles(open_model(spark, source).opex(year).monthly_cells())
     clustered = cluster_profiles(profiles, k, seed)
     return clustered.selectExpr("unit_id AS department_id", "n_months", "cluster", "distance")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plangap.controls.ledger import CLOSING_DAY
 from plangap.functions.money import sum_lines
 from plangap.functions.periods import utc_date
-from plangap.model import Model
+from plangap.model import Source, open_model
 from plangap.operators.running import running_totals
 from plangap.sources.workspace import concurrently, stage
 
@@ -107,13 +107,13 @@ def score_lines(ledger: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def unusual_ledger_lines(
-    spark: SparkSession, data_dir: str, *, min_score: float = 1.0
+    spark: SparkSession, source: Source, *, min_score: float = 1.0
 ) -> DataFrame:
     """The ledger lines worth a second look, most unusual first, each with the reasons why.
 
     Every line is scored; `min_score=0` returns the ranking of them all.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     ledger = model.table("actual_opex")
     reasons = ", ".join(f"if({name} > score / 5, '{why}', NULL)" for name, why in REASONS.items())
     unusual = (

@@ -136,6 +136,15 @@ class Model:
         return stacked_cells(self.books(*years))
 
 
+Source = str | Model
+"""What a job reads: the folder that holds the tables, or a model that the caller put together."""
+
+
+def open_model(spark: SparkSession, source: Source) -> Model:
+    """The model that a job's `source` stands for."""
+    return source if isinstance(source, Model) else Model(spark, source)
+
+
 def stacked_cells(books: Iterable[Book]) -> DataFrame:
     """Monthly cells as `area`, `unit_id`, `year`, `month`, `unit`, `budget` and `actual`."""
     cells = stack_variances({book.area.name: book.monthly_cells() for book in books})

@@ -1,4 +1,4 @@
-"""Running totals over groups of any size, and runs of adjacent months."""
+"""Running totals over groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
@@ -52,22 +52,3 @@ def running_totals(
         .withColumns({name: F.expr(f"{name} + coalesce(_before.{name}, 0)") for name in running})
         .drop("_slice", "_before")
     )
-
-
-def month_runs(cells: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
-    """Merge each group's adjacent months into runs: `first_month`, `last_month`, `n_months`.
-
-    A group holds one row per month, so its window is as small as the calendar.
-    """
-    run = F.expr(f"bigint(month) - row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY month)")
-    return (
-        cells.withColumn("_run", run)
-        .groupBy(*by, "_run")
-        .agg(
-            F.expr("min(month) AS first_month"),
-            F.expr("max(month) AS last_month"),
-            F.expr("int(count(*)) AS n_months"),
-            *measures,
-        )
-        .drop("_run")
-    )

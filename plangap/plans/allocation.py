@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total
 from plangap.functions.periods import IS_CALENDAR_MONTH, every_month
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators import allocation
 from plangap.operators.align import align, stack, zero_filled
 from plangap.sources.workspace import stage
@@ -17,9 +17,9 @@ def usable_weights(region_weights: DataFrame, *grain: str) -> DataFrame:
     return usable.groupBy(*grain).agg(F.expr("sum(weight) AS weight"))
 
 
-def weight_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Lay the region weights end to end as half-open intervals, within each year and overall."""
-    weights = usable_weights(Model(spark, data_dir).table("region_weights"), "year", "region_id")
+    weights = usable_weights(open_model(spark, source).table("region_weights"), "year", "region_id")
     buckets = allocation.weight_buckets(weights, ["region_id"], by=["year"])
     earlier_years = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     year_starts = (
@@ -39,19 +39,19 @@ def weight_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weighted_assign(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def weighted_assign(spark: SparkSession, source: Source, *, seed: int = 0) -> DataFrame:
     """Charge each ledger line to one region, drawn in proportion to its weights of all years."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     lines = model.table("actual_opex").select("actual_id", "actual_amount")
     weights = usable_weights(model.table("region_weights"), "region_id")
     return allocation.weighted_assign(lines, weights, "actual_id", "region_id", seed)
 
 
 def weighted_assign_grouped(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, seed: int = 0
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, seed: int = 0
 ) -> DataFrame:
     """Redraw the region of every sales line by the weights of its year: a territory what-if."""
-    model, years = Model(spark, data_dir), (year - 1, year)
+    model, years = open_model(spark, source), (year - 1, year)
     weights = usable_weights(model.table("region_weights"), "year", "region_id")
     return allocation.weighted_assign_grouped(
         model.sales(*years).select("transaction_id", "year"),
@@ -65,10 +65,10 @@ def weighted_assign_grouped(
 
 
 def allocate_opex_to_regions(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Each region's monthly net variance after it has carried its weight's share of all OpEx."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     revenue, opex = model.books(year)
     weights = model.table("region_weights", year)
     share = F.col("weight") / usable_weights(weights).scalar()

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from plangap.areas import TOLERANCE
 from plangap.functions.money import percent_of, sum_lines, total
 from plangap.functions.variance import is_beyond
-from plangap.model import CELL, PLAN_YEAR, Book, Model
+from plangap.model import CELL, PLAN_YEAR, Book, Source, open_model
 from plangap.operators.align import align, stack, stack_variances
 from plangap.plans.derive import expand_assumptions, grow_prior_year
 
 
-def plan_accuracy(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def plan_accuracy(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Score the approved plans and the mechanically derived ones against the year's actuals.
 
     Both are judged on the same cells: those of known units that have both plans and an actual.
     `bias_pct` is how far the plan's total is above the actual total, and `error_pct` is the sum
     of the cells' absolute misses, both in percent of the actual total.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     derived = model.replacing(
         budget_revenue=grow_prior_year(model.sales(year - 1), year),
         budget_opex=expand_assumptions(model.table("opex_assumptions"), year),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import total
 from plangap.functions.periods import IS_CALENDAR_MONTH
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align
 from plangap.sources.workspace import freeze
 
@@ -37,14 +37,14 @@ class _Guess:
 
 
 def balance_plan_to_targets(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Give each region its own prior-year pattern, keeping every regional and monthly total.
 
     Only positive plan rows set targets. Prior revenue is raised to 1.00 where it is lower, so
     that every cell can take a share.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     plan = model.revenue(year).plan.where(f"budget > 0 AND {IS_CALENDAR_MONTH}")
     balanced = balance(plan, model.revenue(year - 1).actuals)
     return balanced.withColumnRenamed("unit_id", "region_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plangap.functions.money import as_money, grown, sum_lines
 from plangap.functions.periods import every_month
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.ranking import latest_per_key
 from plangap.sources.folders import names_in
 from plangap.sources.parquet import table_path, write_table
@@ -50,7 +50,7 @@ def expand_assumptions(assumptions: DataFrame, year: int) -> DataFrame:
 
 def plan_from_prior_year(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     growth: Decimal | float = PLANNED_GROWTH,
@@ -60,15 +60,15 @@ def plan_from_prior_year(
 
     A month in which the region sold nothing gets no plan row.
     """
-    plan = grow_prior_year(Model(spark, data_dir).sales(year - 1), year, growth)
+    plan = grow_prior_year(open_model(spark, source).sales(year - 1), year, growth)
     return _publish(plan, output_dir, "budget_revenue", year)
 
 
 def formula_plan(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Store a cost plan of twelve months per department, expanded from its latest assumptions."""
-    plan = expand_assumptions(Model(spark, data_dir).table("opex_assumptions"), year)
+    plan = expand_assumptions(open_model(spark, source).table("opex_assumptions"), year)
     return _publish(plan, output_dir, "budget_opex", year)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total, rounded_ratio, sum_lines, total
 from plangap.functions.periods import MONTHS, every_month
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 
 
 def seasonality(sales: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ def phase_targets(targets: DataFrame, curve: DataFrame) -> DataFrame:
     )
 
 
-def phase_annual_plan(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def phase_annual_plan(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Spread each region's annual target by last year's company seasonality, losing no cent."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     plan = model.table("budget_revenue", year)
     targets = plan.groupBy("region_id").agg(total("budgeted_revenue").alias("annual_budget"))
     return phase_targets(targets, seasonality(model.sales(year - 1)))

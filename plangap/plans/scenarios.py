@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total, rounded_ratio, total
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align_plan_driven
 from plangap.plans.derive import current_assumptions
 from plangap.sources.workspace import stage
@@ -43,26 +43,28 @@ def scenario_amounts(cells: DataFrame, rules: DataFrame, scenarios: Sequence[str
 
 def apply_scenario(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     scenarios: Sequence[str] = SCENARIOS,
 ) -> DataFrame:
     """The cost plan under each department's own rules for savings, a peak and inflation."""
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     plan = model.table("budget_opex", year)
     cells = plan.groupBy("department_id", "month").agg(total("budgeted_amount").alias("budget"))
     rules = current_assumptions(model.table("opex_assumptions", year))
     return scenario_amounts(cells, rules, scenarios)
 
 
-def flexed_opex_variance(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def flexed_opex_variance(
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
+) -> DataFrame:
     """Split each cost variance into what the level of sales explains and what it does not.
 
     The flexed budget scales with the company's revenue against its plan in that month. A month
     without a positive revenue plan is not flexed.
     """
-    revenue, opex = Model(spark, data_dir).books(year)
+    revenue, opex = open_model(spark, source).books(year)
     activity = (
         align_plan_driven(revenue.plan, revenue.actuals, ["month"])
         .where("budget > 0")

@@ -7,7 +7,7 @@ its place in its file instead of stopping the job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.model import Model
+from plangap.model import Source, open_model
 from plangap.operators.align import stack
 from plangap.operators.merge import apply_changes
 from plangap.operators.ranking import latest_per_key
@@ -63,10 +63,10 @@ def plan_changes(plan: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def type_budget_uploads(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the uploaded plan lines as a typed table, and quarantine those that do not fit it."""
-    lines = type_lines(Model(spark, data_dir).table("budget_uploads"))
+    lines = type_lines(open_model(spark, source).table("budget_uploads"))
     with publishing(spark, output_dir, "typed_uploads") as folder:
         valid, invalid = write_tables(
             folder,
@@ -82,14 +82,14 @@ def type_budget_uploads(
 
 
 def merge_budget_uploads(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the cost plan with the uploads applied, and say what became of each row.
 
     Of several lines for one `budget_id`, the one received last decides. The merged plan, the
     changes that were made and the quarantined lines are published together.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     plan = model.table("budget_opex").select(*FIELD_PATTERNS)
     lines = type_lines(model.table("budget_uploads"))
     with publishing(spark, output_dir, "merged_opex_plan") as folder:

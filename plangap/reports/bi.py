@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plangap.areas import AREAS, Area
 from plangap.functions.money import as_total, total
 from plangap.functions.variance import variance_pct
-from plangap.model import PLAN_YEAR, Book, Model
+from plangap.model import PLAN_YEAR, Book, Source, open_model
 from plangap.operators.align import align, stack, stack_variances, zero_filled
 from plangap.operators.grains import REGION_GRAINS, at_grains
 from plangap.operators.measures import variance_measures
@@ -22,13 +22,13 @@ GRAINS = {
 }
 
 
-def measures_at_grain(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def measures_at_grain(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The eleven BI measures for the company, each month, each unit and each unit's months.
 
     A region has no cost measures and a department no revenue measures, so the net variance exists
     only for the company and its months.
     """
-    cells = stack(_side_by_side(book) for book in Model(spark, data_dir).books(year))
+    cells = stack(_side_by_side(book) for book in open_model(spark, source).books(year))
     sums = (
         total(name).alias(name) for area in AREAS for name in (_budget_of(area), _actual_of(area))
     )
@@ -45,7 +45,7 @@ def measures_at_grain(spark: SparkSession, data_dir: str, *, year: int = PLAN_YE
 
 def drill_through(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     region: int | str | None = None,
@@ -56,7 +56,7 @@ def drill_through(
     Either can be chosen by id or by name. Names are not unique: of several units with the given
     name, the one with the worst full-year variance in dollars is shown.
     """
-    books = zip(Model(spark, data_dir).books(year), (region, department))
+    books = zip(open_model(spark, source).books(year), (region, department))
     detail = stack_variances({book.area.name: unit_detail(book, unit) for book, unit in books})
     return variance_measures(detail, on_zero=0.0).drop("variance_dollar")
 
@@ -79,9 +79,9 @@ def unit_detail(book: Book, member: int | str | None = None) -> DataFrame:
     return worst.selectExpr("unit_id", "unit", "inline(sort_array(months))")
 
 
-def monthly_trend(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def monthly_trend(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Company revenue and its plan by month. A side without rows is null: a gap in the chart."""
-    revenue = Model(spark, data_dir).revenue(year)
+    revenue = open_model(spark, source).revenue(year)
     return align(revenue.plan, revenue.actuals, ["month"])
 
 

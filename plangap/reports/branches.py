@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total
 from plangap.functions.variance import variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align
 from plangap.operators.hierarchy import branch_totals
 
 
 def department_tree_rollup(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:
     """The year's budget and spend of each department together with all that report to it.
 
     The hierarchy may be of any depth. Where its links loop, each department still counts once.
     """
-    opex = Model(spark, data_dir).opex(year)
+    opex = open_model(spark, source).opex(year)
     own = opex.units.join(align(opex.plan, opex.actuals, ["unit_id"]), "unit_id", "left")
     departments = own.selectExpr(
         "unit_id AS id",

@@ -3,62 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plangap.areas import OPEX, POLARITY, REVENUE, TOLERANCE
-from plangap.model import CELL, PLAN_YEAR, Model
+from plangap.model import CELL, PLAN_YEAR, Source, open_model
 from plangap.operators import align, measures
 
 
-def matched_opex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_opex_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Cost budget and spend for every department and month, of any year, that has both."""
-    opex = Model(spark, data_dir).opex()
+    opex = open_model(spark, source).opex()
     cells = align.align_matched(opex.plan, opex.actuals, CELL)
     return cells.withColumnRenamed("unit_id", "department_id")
 
 
-def planned_revenue_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def planned_revenue_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue budget and sales for every planned region and month of any year; no sales is 0."""
-    revenue = Model(spark, data_dir).revenue()
+    revenue = open_model(spark, source).revenue()
     cells = align.align_plan_driven(revenue.plan, revenue.actuals, CELL)
     return cells.withColumnRenamed("unit_id", "region_id")
 
 
-def labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The named monthly cells of both areas and all years in one table."""
-    return Model(spark, data_dir).cells()
+    return open_model(spark, source).cells()
 
 
-def cell_variances(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def cell_variances(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The unrounded variance and percentage of every monthly cell."""
-    return measures.variance_measures(Model(spark, data_dir).cells(year)).drop("year", "unit")
+    return measures.variance_measures(open_model(spark, source).cells(year)).drop("year", "unit")
 
 
 def flagged_revenue_cells(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     threshold: float = REVENUE.tolerance,
 ) -> DataFrame:
     """Monthly revenue cells under the annual report's rule: FLAG beyond the threshold, else OK."""
-    cells = measures.flag_symmetric(Model(spark, data_dir).revenue(year).monthly_cells(), threshold)
-    return cells.selectExpr("unit_id AS region_id", "month", "budget", "actual", "exception_flag")
+    cells = open_model(spark, source).revenue(year).monthly_cells()
+    return measures.flag_symmetric(cells, threshold).selectExpr(
+        "unit_id AS region_id", "month", "budget", "actual", "exception_flag"
+    )
 
 
 def classed_opex_cells(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     upper: float = OPEX.tolerance,
     lower: float = -OPEX.tolerance,
 ) -> DataFrame:
     """Monthly cost cells under the annual report's rule: overspent, underspent or on plan."""
-    cells = measures.flag_banded(Model(spark, data_dir).opex(year).monthly_cells(), upper, lower)
-    return cells.selectExpr(
+    cells = open_model(spark, source).opex(year).monthly_cells()
+    return measures.flag_banded(cells, upper, lower).selectExpr(
         "unit_id AS department_id", "month", "budget", "actual", "exception_flag"
     )
 
 
-def favorability(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def favorability(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """A traffic light for every monthly cell, with its variance signed so that more is better."""
-    cells = measures.favorability(Model(spark, data_dir).cells(year), POLARITY, TOLERANCE)
+    cells = measures.favorability(open_model(spark, source).cells(year), POLARITY, TOLERANCE)
     return cells.drop("year", "unit", "budget", "actual")

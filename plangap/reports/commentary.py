@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.analysis.trends import breaching_runs, rising_runs
+from plangap.analysis.trends import breaching_runs
 from plangap.areas import AREAS, IS_OPEX, IS_REVENUE, POLARITY, TOLERANCE
 from plangap.functions.display import phrase
 from plangap.functions.money import as_total, percent_of, total
 from plangap.functions.periods import month_name
 from plangap.functions.variance import is_beyond, variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import stack_tagged
 from plangap.operators.ranking import top
+from plangap.operators.series import rising_runs
 from plangap.sources.workspace import freeze
 
+UNITS_PER_TOPIC = 3
+
 MIN_RISES = 4
 """A cost variance creeps if it rises this many months running, none of them by half the total."""
 
@@ -60,7 +63,7 @@ WORDING = {
 }
 
 
-def findings(cells: DataFrame, k: int) -> DataFrame:
+def findings(cells: DataFrame, k: int = UNITS_PER_TOPIC) -> DataFrame:
     """The findings on a year's stacked cells, with at most `k` units named on each topic."""
     cells = freeze(cells)
     units = freeze(_unit_years(cells))
@@ -83,13 +86,13 @@ def findings(cells: DataFrame, k: int) -> DataFrame:
 
 
 def variance_commentary(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, k: int = 3
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, k: int = UNITS_PER_TOPIC
 ) -> DataFrame:
     """Say in words which misses cancel which gains, which costs creep and who quietly saves.
 
     Each finding carries its subject and that subject's full-year variance, so it can be checked.
     """
-    return findings(Model(spark, data_dir).cells(year), k)
+    return findings(open_model(spark, source).cells(year), k)
 
 
 def _unit_years(cells: DataFrame) -> DataFrame:

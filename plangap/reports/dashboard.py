@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from plangap.areas import IS_OPEX, IS_REVENUE, POLARITY, TOLERANCE, area_flag
 from plangap.functions.money import as_total, total
 from plangap.functions.variance import is_beyond, variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.ranking import top
 
+TOP_VARIANCES = 10
+
 
 def headline_figures(cells: DataFrame) -> DataFrame:
     """One row: each area's variance and percentage, and how many of the cells are flagged."""
@@ -39,43 +41,50 @@ def roll_up_months(cells: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def count_exceptions(cells: DataFrame) -> DataFrame:
+    """Count the cells per area and exception label."""
+    labelled = cells.withColumn("exception_flag", area_flag())
+    return labelled.groupBy("area", "exception_flag").agg(F.expr("count(*) AS n_cells"))
+
+
+def most_severe(cells: DataFrame, k: int = TOP_VARIANCES) -> DataFrame:
+    """The `k` largest percentages. Ties go to revenue, the lower unit and the earlier month."""
+    judged = cells.where("budget != 0").withColumn("variance_pct", variance_pct())
+    severity = [F.abs("variance_pct").desc(), F.expr(IS_REVENUE).desc(), "unit_id", "month"]
+    return top(judged, severity, k).selectExpr(
+        "position",
+        "area",
+        "unit_id",
+        "unit",
+        "month",
+        "variance_pct",
+        f"{POLARITY} * (actual - budget) >= 0 AS is_favorable",
+    )
+
+
+def kpi_summary(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The five KPI cards and the number of cells behind them.
 
     The OpEx amount is signed so that a saving is positive; the OpEx percentage is not.
     """
-    return headline_figures(Model(spark, data_dir).cells(year))
+    return headline_figures(open_model(spark, source).cells(year))
 
 
-def annual_from_monthly(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def annual_from_monthly(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The dashboard's full-year table: the monthly cells summed per region and department.
 
     Amounts outside any cell are not in it, so it can differ from the annual reports.
     """
-    return roll_up_months(Model(spark, data_dir).cells(year))
+    return roll_up_months(open_model(spark, source).cells(year))
 
 
-def exception_counts(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def exception_counts(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """How many monthly cells carry each exception label; the empty label counts the rest."""
-    cells = Model(spark, data_dir).cells(year).withColumn("exception_flag", area_flag())
-    return cells.groupBy("area", "exception_flag").agg(F.expr("count(*) AS n_cells"))
+    return count_exceptions(open_model(spark, source).cells(year))
 
 
 def top_variances(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, k: int = 10
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, k: int = TOP_VARIANCES
 ) -> DataFrame:
-    """The monthly cells that are furthest from plan in percent, for better or worse.
-
-    Ties go to revenue, then to the lower unit and the earlier month.
-    """
-    cells = Model(spark, data_dir).cells(year).where("budget != 0")
-    severity = [F.abs("variance_pct").desc(), F.expr(IS_REVENUE).desc(), "unit_id", "month"]
-    return top(cells.withColumn("variance_pct", variance_pct()), severity, k).selectExpr(
-        "position",
-        "area",
-        "unit_id",
-        "unit",
-        "month",
-        "variance_pct",
-        f"{POLARITY} * (actual - budget) >= 0 AS is_favorable",
-    )
+    """The monthly cells that are furthest from plan in percent, for better or worse."""
+    return most_severe(open_model(spark, source).cells(year), k)

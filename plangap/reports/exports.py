@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plangap.areas import Area
 from plangap.functions.money import as_total, total
-from plangap.model import PLAN_YEAR, Book, Model
+from plangap.model import PLAN_YEAR, Book, Model, Source, open_model
 from plangap.operators.align import stack, stack_tagged, stack_variances
 from plangap.operators.measures import variance_measures
 from plangap.operators.merge import have_same_rows
@@ -68,25 +68,25 @@ def export_extracts(spark: SparkSession, extracts: Extracts, folder: str) -> Ext
     return dict(zip(extracts, stored))
 
 
-def variance_extract(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def variance_extract(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The four dashboard extracts as one table, for consumers that need no files."""
-    return _stacked(dashboard_extracts(_summarised_books(spark, data_dir, year)))
+    return _stacked(dashboard_extracts(_summarised_books(spark, source, year)))
 
 
 def export_variance_extracts(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Export budget and actual by region and by department, annual and monthly, as CSV."""
-    extracts = dashboard_extracts(_summarised_books(spark, data_dir, year))
+    extracts = dashboard_extracts(_summarised_books(spark, source, year))
     with publishing(spark, output_dir, "extracts") as folder:
         return _stacked(export_extracts(spark, extracts, folder))
 
 
 def workbook_variance_sheets(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Build the workbook's region and department sheets from the two monthly CSV extracts."""
-    books = Model(spark, data_dir).books(year)
+    books = open_model(spark, source).books(year)
     with publishing(spark, output_dir, "workbook") as folder:
 
         def write_sheet(book: Book) -> tuple[str, DataFrame]:
@@ -98,14 +98,14 @@ def workbook_variance_sheets(
 
 
 def export_bi_model(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Export the BI model: two dimensions, and budgets and actuals as four separate tables.
 
     Keeping them apart is what lets the BI tool slice them without multiplying a budget. Nothing
     is published unless the dimensions' names read back unchanged.
     """
-    tables = _bi_tables(Model(spark, data_dir), year)
+    tables = _bi_tables(open_model(spark, source), year)
     with publishing(spark, output_dir, "bi_model") as folder:
 
         def export(name: str) -> DataFrame:
@@ -128,17 +128,17 @@ def export_bi_model(
 
 
 def export_opex_report(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Write the monthly cost report as CSV and return it as its recipients will read it."""
-    report = monthly_opex_report(Model(spark, data_dir).opex(year))
+    report = monthly_opex_report(open_model(spark, source).opex(year))
     with publishing(spark, output_dir, "opex_variance_monthly") as folder:
         write_report(report, folder)
     return read_typed_csv(spark, folder, report.schema)
 
 
-def _summarised_books(spark: SparkSession, data_dir: str, year: int) -> list[Book]:
-    return concurrently(spark, Book.summarised, Model(spark, data_dir).books(year))
+def _summarised_books(spark: SparkSession, source: Source, year: int) -> list[Book]:
+    return concurrently(spark, Book.summarised, open_model(spark, source).books(year))
 
 
 def _stacked(extracts: Extracts) -> DataFrame:

@@ -7,41 +7,54 @@ from plangap.areas import HEAT_SPAN, IS_REVENUE, POLARITY, REVENUE
 from plangap.functions.heat import fixed_scale, relative_scale
 from plangap.functions.periods import IS_CALENDAR_MONTH, MONTH_NAMES, MONTHS
 from plangap.functions.variance import variance_pct
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.median import exact_medians
 from plangap.sources.workspace import freeze
 
 
-def variance_grid(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
-    """Variance percentages with a row per unit and a column per month, null where there is none."""
-    cells = Model(spark, data_dir).cells(year).where(IS_CALENDAR_MONTH)
+def percentage_grid(cells: DataFrame) -> DataFrame:
+    """Turn a year's stacked cells into a row per unit, with columns `pct_jan` to `pct_dec`."""
     columns = (
         F.expr(f"max(if(month = {month}, pct, NULL)) AS pct_{name[:3].lower()}")
         for month, name in zip(MONTHS, MONTH_NAMES)
     )
-    return cells.withColumn("pct", variance_pct()).groupBy("area", "unit_id", "unit").agg(*columns)
+    months = cells.where(IS_CALENDAR_MONTH).withColumn("pct", variance_pct())
+    return months.groupBy("area", "unit_id", "unit").agg(*columns)
 
 
-def heat_fixed(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
-    """Each cell's heat and colour on a scale that ends at 50% for revenue and 30% for costs."""
-    cells = Model(spark, data_dir).cells(year).withColumns(fixed_scale(HEAT_SPAN, POLARITY))
-    return cells.drop("year", "unit", "budget", "actual")
+def fixed_heatmap(cells: DataFrame) -> DataFrame:
+    """Score and colour stacked cells on their area's fixed scale."""
+    scale = (column.alias(name) for name, column in fixed_scale(HEAT_SPAN, POLARITY).items())
+    return cells.select("area", "unit_id", "month", *scale)
 
 
-def heat_relative(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
-    """Each cell's heat on a scale that ends at its area's best and worst percentage.
-
-    The neutral point is the median for revenue, and exactly on plan for costs.
-    """
-    cells = Model(spark, data_dir).cells(year)
+def relative_heatmap(cells: DataFrame) -> DataFrame:
+    """Score stacked cells between their area's lowest, neutral and highest percentage."""
     cells = freeze(cells.select("area", "unit_id", "month", variance_pct().alias("variance_pct")))
     median = exact_medians(cells.where(IS_REVENUE), "area", "variance_pct").get(REVENUE.name, 0.0)
-    anchors = cells.groupBy("area").agg(
+    one_per_area = cells.groupBy("area").agg(
         F.expr("min(variance_pct) AS low"),
         F.when(F.expr(IS_REVENUE), median).otherwise(0.0).alias("mid"),
         F.expr("max(variance_pct) AS high"),
     )
     heat = relative_scale("variance_pct", "low", "mid", "high", POLARITY)
-    # There is one row of anchors for each of the two areas.
-    scored = cells.join(F.broadcast(anchors), "area").withColumn("heat", heat)
+    scored = cells.join(F.broadcast(one_per_area), "area").withColumn("heat", heat)
     return scored.drop("low", "mid", "high")
+
+
+def variance_grid(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
+    """Variance percentages with a row per unit and a column per month, null where there is none."""
+    return percentage_grid(open_model(spark, source).cells(year))
+
+
+def heat_fixed(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
+    """Each cell's heat and colour on a scale that ends at 50% for revenue and 30% for costs."""
+    return fixed_heatmap(open_model(spark, source).cells(year))
+
+
+def heat_relative(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
+    """Each cell's heat on a scale that ends at its area's best and worst percentage.
+
+    The neutral point is the median for revenue, and exactly on plan for costs.
+    """
+    return relative_heatmap(open_model(spark, source).cells(year))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plangap.areas import OPEX, REVENUE
 from plangap.functions.money import shown_percent, whole_dollars
 from plangap.functions.variance import SYMMETRIC_LABELS, is_beyond, variance_pct
-from plangap.model import PLAN_YEAR, Book, Model, stacked_cells
+from plangap.model import PLAN_YEAR, Book, Source, open_model, stacked_cells
 from plangap.operators.align import align_matched
 from plangap.operators.measures import flag_banded, flag_symmetric
 from plangap.sources.csv import write_report_csv
@@ -102,61 +102,61 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def revenue_variance_annual(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """The headline report: each region's full-year revenue against plan, flagged beyond 10%.
 
     Sales in months that the region did not plan for count towards its year.
     """
-    report = annual_revenue_report(Model(spark, data_dir).revenue(year))
+    report = annual_revenue_report(open_model(spark, source).revenue(year))
     return _publish(report, output_dir, "revenue_variance_annual")
 
 
 def revenue_variance_monthly(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Revenue against plan by region and month; a planned month without sales shows -100%."""
-    report = monthly_revenue_report(Model(spark, data_dir).revenue(year))
+    report = monthly_revenue_report(open_model(spark, source).revenue(year))
     return _publish(report, output_dir, "revenue_variance_monthly")
 
 
 def opex_variance_annual(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Each department's full-year spend against plan, classed by a band of 5% either way.
 
     Unplanned months and year-end adjustments count towards the year.
     """
-    report = annual_opex_report(Model(spark, data_dir).opex(year))
+    report = annual_opex_report(open_model(spark, source).opex(year))
     return _publish(report, output_dir, "opex_variance_annual")
 
 
 def opex_variance_monthly(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Spend against plan by department and month, flagged beyond 10% either way."""
-    report = monthly_opex_report(Model(spark, data_dir).opex(year))
+    report = monthly_opex_report(open_model(spark, source).opex(year))
     return _publish(report, output_dir, "opex_variance_monthly")
 
 
 def net_variance_monthly(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """How the company did each month: revenue above plan plus spend below plan."""
-    report = net_report(*Model(spark, data_dir).books(year))
+    report = net_report(*open_model(spark, source).books(year))
     return _publish(report, output_dir, "net_variance_monthly")
 
 
 def exceptions_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     threshold: float = EXCEPTION_THRESHOLD,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Every monthly cell of either area that is beyond the threshold, most severe first."""
-    report = exceptions(*Model(spark, data_dir).books(year), threshold)
+    report = exceptions(*open_model(spark, source).books(year), threshold)
     return _publish(report, output_dir, "exceptions_report")
 
 

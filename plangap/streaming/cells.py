@@ -6,7 +6,7 @@ from plangap.functions.money import total
 from plangap.model import Book
 from plangap.operators.align import zero_filled
 from plangap.sources.batches import KeyedTable
-from plangap.streaming.runner import BatchHandler, drain_totals
+from plangap.streaming.runner import BatchHandler, cached, drain_totals
 
 
 def planned_cells(book: Book) -> DataFrame:
@@ -30,6 +30,7 @@ def follow_cells(
             cells = plan.join(changed, table.key, "left" if table.last_batch is None else "inner")
             store(zero_filled(cells, "actual"), batch_id)
 
-    drain_totals(totals, location, handle)
+    with cached(plan):
+        drain_totals(totals, location, handle)
     if table.last_batch is None:
         handle(plan.sparkSession.createDataFrame([], totals.schema), 0)

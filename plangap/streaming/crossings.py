@@ -10,7 +10,7 @@ from plangap.operators.running import running_totals
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.parquet import read_table, stream_table
 from plangap.sources.workspace import output_location, stage
-from plangap.streaming.runner import FILES_PER_BATCH, drain
+from plangap.streaming.runner import FILES_PER_BATCH, cached, drain
 
 _CELL = ["department_id", "year", "month"]
 _LINE_SCHEMA = (
@@ -87,5 +87,6 @@ def stream_overspend_crossings(
         replayed = first_crossings(lines_of_cells(ledger.read(), touched), threshold)
         crossings.apply(replayed, batch_id)
 
-    drain(stream_table(spark, data_dir, "actual_opex", files_per_batch), location, replay)
+    with cached(budgets):
+        drain(stream_table(spark, data_dir, "actual_opex", files_per_batch), location, replay)
     return crossings.read()

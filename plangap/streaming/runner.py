@@ -1,6 +1,7 @@
 """Running a stream into tables that apply each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,16 @@ FILES_PER_BATCH = 1000
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@contextmanager
+def cached(static_rows: DataFrame) -> Iterator[None]:
+    """Keep rows that every batch needs, so that they are computed once per run."""
+    static_rows.persist()
+    try:
+        yield
+    finally:
+        static_rows.unpersist()
+
+
 def drain(stream: DataFrame, location: str, handle: BatchHandler) -> None:
     """Hand every batch that has not been committed under `location` to `handle`, then stop.
 

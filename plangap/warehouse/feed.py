@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Model, Source, open_model
 from plangap.operators.align import stack
 from plangap.operators.facts import attach_date_key, line_economics
 from plangap.operators.merge import apply_changes
@@ -84,20 +84,20 @@ def current_versions(checked: DataFrame) -> DataFrame:
     return latest_per_key(priced_events(checked), ["transaction_id"], NEWEST_VERSION)
 
 
-def date_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_feed_events(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar key of each distinct feed event, null for a missing or impossible date."""
-    dates = Model(spark, data_dir).table("sales_feed")
+    dates = open_model(spark, source).table("sales_feed")
     return attach_date_key(dates.select("event_id", "year", "month", "day_of_month").distinct())
 
 
 def price_sales_feed(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Price every version of every order line from the catalogue, and quarantine faulty ones.
 
     Returns each distinct event that is not a void, with a `status` of 'ok' or its fault.
     """
-    checked = checked_feed(Model(spark, data_dir), year).where("is_void IS NOT TRUE")
+    checked = checked_feed(open_model(spark, source), year).where("is_void IS NOT TRUE")
     with publishing(spark, output_dir, "priced_feed") as folder:
         priced, rejected = write_tables(
             folder,
@@ -113,13 +113,13 @@ def price_sales_feed(
 
 
 def merge_sales_feed(
-    spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the sales fact with the feed applied, and say where each of its lines came from.
 
     The merged fact, the events that decided it and the quarantined events are published together.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     fact = model.table("fact_sales").selectExpr(*FACT_COLUMNS)
     checked = checked_feed(model, year)
     known = fact.selectExpr("transaction_id", "true AS was_stored")

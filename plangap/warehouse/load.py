@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.periods import date_key_parts
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import stack_tagged, zero_filled
 from plangap.operators.facts import calendar_days
 from plangap.sources.parquet import check_schema, read_table, write_table
@@ -59,7 +59,7 @@ def write_model_tables(
 
 def calendar_dim(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     first_day: date = date(PLAN_YEAR - 1, 1, 1),
     last_day: date = date(PLAN_YEAR, 12, 31),
@@ -69,7 +69,7 @@ def calendar_dim(
     with publishing(spark, output_dir, "calendar") as folder:
         calendar = write_table(calendar_days(spark, first_day, last_day), folder, "dim_date")
     daily_lines = (
-        Model(spark, data_dir)
+        open_model(spark, source)
         .table("fact_sales")
         .where(f"date_key BETWEEN {first_day:%Y%m%d} AND {last_day:%Y%m%d}")
         .groupBy("date_key")

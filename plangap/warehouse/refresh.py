@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total, sum_lines
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.sources.batches import KeyedTable
 from plangap.sources.workspace import output_location
 
@@ -53,7 +53,7 @@ def fold_batch(table: KeyedTable, lines: DataFrame, batch_id: int) -> None:
 
 def refresh_actuals_incremental(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     cutoffs: Sequence[datetime] | None = None,
@@ -63,13 +63,16 @@ def refresh_actuals_incremental(
 
     `cutoffs` divide the lines into batches by `posted_at`. By default the table opens with what
     was posted before October, followed by each month of the last quarter and then all the rest.
+    A cutoff without a time zone is in UTC. Lines that come after a finished run are added with
+    `fold_batch`, under the next batch number.
     """
     if cutoffs is None:
         starts = (year, 10), (year, 11), (year, 12), (year + 1, 1)
-        cutoffs = [datetime(*month, 1, tzinfo=UTC) for month in starts]
+        cutoffs = [datetime(*month, 1) for month in starts]
+    instants = sorted(cutoff.replace(tzinfo=cutoff.tzinfo or UTC) for cutoff in cutoffs)
     table = monthly_actuals_table(spark, output_location(spark, output_dir, "monthly_actuals"))
-    sales = Model(spark, data_dir).sales(year - 1, year)
-    for batch_id, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None])):
+    sales = open_model(spark, source).sales(year - 1, year)
+    for batch_id, (start, end) in enumerate(pairwise([None, *instants, None])):
         fold_batch(table, _posted_between(sales, start, end), batch_id)
     return table.read()
 

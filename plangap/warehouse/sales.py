@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_money, rounded_ratio
-from plangap.model import PLAN_YEAR, Model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators import facts
 from plangap.sources.versions import publishing
 from plangap.warehouse.load import store_table
@@ -17,13 +17,13 @@ FOURTH_QUARTER = (10, 11, 12)
 
 def filter_period(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     year: int = PLAN_YEAR,
     months: Sequence[int] | None = FOURTH_QUARTER,
 ) -> DataFrame:
     """The sales lines of one reporting period, by sale date. `months=None` is the whole year."""
-    lines = facts.filter_period(Model(spark, data_dir).table("fact_sales", year), [year], months)
+    lines = facts.filter_period(open_model(spark, source).table("fact_sales", year), [year], months)
     return lines.selectExpr(
         "transaction_id",
         "make_date(year, month, day) AS sale_date",
@@ -33,12 +33,12 @@ def filter_period(
     )
 
 
-def enrich_star(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) -> DataFrame:
+def enrich_star(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """Two years of sales lines with their calendar, region, product and customer attributes.
 
     A line needs a known day, region and product. The customer is optional.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     two_years = facts.calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31))
     labelled = facts.enrich_star(
         model.sales(year - 1, year),
@@ -64,13 +64,13 @@ def enrich_star(spark: SparkSession, data_dir: str, *, year: int = PLAN_YEAR) ->
     )
 
 
-def reprice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprice_sales(spark: SparkSession, source: Source) -> DataFrame:
     """What each sales line would earn at today's catalogue price and cost.
 
     The line keeps its quantity and its discount rate, taken to three decimals as in the feed.
     `profit_change` is against the profit as booked. Lines of unknown products are left out.
     """
-    model = Model(spark, data_dir)
+    model = open_model(spark, source)
     lines = model.table("fact_sales").select(
         "transaction_id",
         "product_id",
@@ -91,13 +91,13 @@ def reprice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_line_economics(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the sales fact with net revenue, cost and profit recomputed; list what changed.
 
     Each line's gross revenue, discount, quantity and unit cost are trusted as stored.
     """
-    lines = Model(spark, data_dir).table("fact_sales")
+    lines = open_model(spark, source).table("fact_sales")
     with publishing(spark, output_dir, "repaired_sales") as folder:
         store_table(facts.settle_lines(lines), folder, "fact_sales")
     derived = ("net_revenue", "total_cost", "gross_profit")

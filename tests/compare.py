@@ -37,7 +37,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns in (columns, ["budget_id", *columns])
-    assert_same_rows(rows_of(result, *columns), expected, ordered)
+    try:
+        assert_same_rows(rows_of(result, *columns), expected, ordered)
+    except AssertionError as difference:
+        difference.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def assert_same_rows(

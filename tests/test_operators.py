@@ -17,7 +17,8 @@ from plangap.operators.facts import calendar_days, filter_period
 from plangap.operators.hierarchy import branch_totals
 from plangap.operators.median import exact_medians
 from plangap.operators.merge import apply_changes, have_same_rows
-from plangap.operators.running import month_runs, running_totals
+from plangap.operators.running import running_totals
+from plangap.operators.series import month_runs
 from tests.compare import assert_same_rows, rows_of
 
 

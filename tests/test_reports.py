@@ -4,7 +4,7 @@ import pytest
 
 from plangap import Model
 from plangap.controls.coverage import reconcile_revenue_reports
-from plangap.reports import bi, dashboard, exports, variance
+from plangap.reports import bi, dashboard, exports, heatmaps, pages, variance
 from plangap.reports.commentary import variance_commentary
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import current_version
@@ -195,7 +195,7 @@ def test_a_model_can_be_made_of_dataframes(spark):
         "dim_region": [region(1, "North")],
     }
     model = Model(spark, **{n: spark.createDataFrame(r, SCHEMAS[n]) for n, r in rows.items()})
-    report = variance.annual_revenue_report(model.revenue(2025))
+    report = variance.revenue_variance_annual(spark, model)
     assert rows_of(report) == [(1, "North", 100, 150, 50, 50.0, "FLAG")]
     with pytest.raises(ValueError, match="budget_opex"):
         model.opex(2025)
@@ -260,3 +260,24 @@ def test_the_commentary_names_the_misses_the_creep_and_the_saving(spark, data_di
     assert "cancels 75.0% of what the regions above plan gained" in text
     assert "rose 11 months running, from +2.0% in January to +24.0% in December" in text
     assert "from January to December, saving $120." in text
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_the_published_panels_equal_the_separate_jobs(spark, request, output_dir, data):
+    data_dir = request.getfixturevalue(data)
+    jobs = {
+        "kpis": dashboard.kpi_summary,
+        "findings": variance_commentary,
+        "full_year": dashboard.annual_from_monthly,
+        "grid": heatmaps.variance_grid,
+        "colours": heatmaps.heat_fixed,
+        "exception_counts": dashboard.exception_counts,
+        "top_variances": dashboard.top_variances,
+    }
+    counts = dict(rows_of(pages.publish_dashboard(spark, data_dir, output_dir=output_dir)))
+    folder = current_version(spark, f"{output_dir}/dashboard")
+    assert counts.keys() == jobs.keys()
+    for panel, job in jobs.items():
+        stored = [tuple(row.values()) for row in read_rows(folder, panel)]
+        assert len(stored) == counts[panel]
+        assert_same_rows(stored, job(spark, data_dir).collect())

@@ -20,7 +20,7 @@ CSV_SCHEMA = "name string, amount decimal(18, 2)"
 
 def test_any_text_survives_a_csv_round_trip(spark, output_dir):
     # Made-up text: every short sequence of the characters that CSV dialects treat specially.
-    characters = 'a ",\n\r\\#\t\ufeff北'
+    characters = 'a ",\n\r\\#\t\0\ufeff北'
     texts = [None, "", "NULL", "null", "\\N", "x" * 100_000]
     texts += ["".join(text) for size in (1, 2, 3) for text in product(characters, repeat=size)]
     rows = [(text, number, text) for number, text in enumerate(texts)]
