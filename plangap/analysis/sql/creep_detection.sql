@@ -1,5 +1,5 @@
 WITH steps AS (
-    SELECT unit_id, month, pct, (lag(month) OVER w = month - 1 AND pct > lag(pct) OVER w) IS TRUE AS rose
+    SELECT unit_id, month, pct, (lag(month) OVER w = month::BIGINT - 1 AND pct > lag(pct) OVER w) IS TRUE AS rose
     FROM cells WHERE area = 'OpEx' WINDOW w AS (PARTITION BY unit_id ORDER BY month)
 ),
 runs AS (

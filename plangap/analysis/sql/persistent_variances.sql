@@ -2,7 +2,7 @@ WITH sides AS (
     SELECT *, if(abs(pct) > tolerance, sign(gap_cents), 0) AS side FROM cells
 ),
 steps AS (
-    SELECT *, (lag(month) OVER w = month - 1 AND lag(side) OVER w = side) IS TRUE AS goes_on
+    SELECT *, (lag(month) OVER w = month::BIGINT - 1 AND lag(side) OVER w = side) IS TRUE AS goes_on
     FROM sides WINDOW w AS (PARTITION BY area, unit_id ORDER BY month)
 ),
 runs AS (

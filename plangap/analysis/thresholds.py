@@ -56,6 +56,8 @@ def threshold_sweep(
     The cells are counted once into a histogram of whole percentages, and only that small
     histogram is compared with every candidate.
     """
+    if not thresholds or any(threshold < 0 or threshold % 1 for threshold in thresholds):
+        raise ValueError("thresholds must be whole percentages of 0 or more")
     needed = F.least(F.zeroifnull(tolerance_needed()), F.lit(max(thresholds) + 1)).cast("int")
     histogram = (
         open_model(spark, source)

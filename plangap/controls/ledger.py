@@ -1,7 +1,5 @@
 """From a cost variance back to the ledger lines that caused it."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ def restatements_after_close(
     closed_on = F.expr(f"add_months(make_date({year}, 1, {closing_day}), month)")
     lines = opex.actuals.where(IS_CALENDAR_MONTH)
     lines = lines.withColumn("is_late", utc_date("posted_at") >= closed_on)
-    cells = replace(opex, actuals=lines).monthly_cells(
+    cells = opex.with_actuals(lines).monthly_cells(
         total("actual", "NOT is_late").alias("actual_at_close"),
         F.expr("count_if(is_late) AS n_late"),
     )

@@ -1,7 +1,5 @@
 """What the changes that are waiting to be merged would do to the reports. Nothing is merged."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +49,7 @@ def feed_impact(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -
     merged = apply_changes(fact, changes, "transaction_id", deleted_when="is_void")
     after = model.replacing(fact_sales=merged).revenue(year)
     before = model.revenue(year).actuals.withColumnRenamed("actual", "actual_before")
-    cells = replace(after, actuals=stack([after.actuals, before])).monthly_cells(
+    cells = after.with_actuals(stack([after.actuals, before])).monthly_cells(
         F.zeroifnull(sum_lines("actual_before")).alias("actual_before")
     )
     return cells.where("actual != actual_before").select(

@@ -1,13 +1,19 @@
 """The star schema, and each area's plan and actuals under common column names."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import OPEX, REVENUE, Area
-from plangap.operators.align import align, align_matched, align_plan_driven, stack_variances
+from plangap.operators.align import (
+    align,
+    align_matched,
+    keep_matched,
+    keep_planned,
+    stack_variances,
+)
 from plangap.operators.facts import filter_period
 from plangap.sources.parquet import read_table
 from plangap.sources.schemas import SCHEMAS
@@ -29,12 +35,14 @@ class Book:
         plan: Rows of `unit_id`, `year`, `month` and `budget`; rows for the same cell add up.
         actuals: Lines with `unit_id`, `year`, `month`, `actual` and whatever else was booked.
         units: One row per `unit_id`, with its name as `unit` and its other attributes.
+        summary: The result of `all_cells`, if it has been computed already.
     """
 
     area: Area
     plan: DataFrame
     actuals: DataFrame
     units: DataFrame
+    summary: DataFrame | None = None
 
     def monthly_cells(self, *measures: Column) -> DataFrame:
         """Budget and actual per known unit and month, with any further `measures` of the lines.
@@ -42,8 +50,8 @@ class Book:
         A planned month without sales is a total miss, so it stays with an actual of 0. A planned
         month without costs has not been booked yet, so it is left out.
         """
-        aligned = align_matched if self.area.is_cost else align_plan_driven
-        return self.labelled(aligned(self.plan, self.actuals, CELL, *measures))
+        keep = keep_matched if self.area.is_cost else keep_planned
+        return self.labelled(keep(self.all_cells(*measures)))
 
     def annual_cells(self) -> DataFrame:
         """Budget and actual per known unit and year that has both, unmatched months included."""
@@ -51,6 +59,8 @@ class Book:
 
     def all_cells(self, *measures: Column) -> DataFrame:
         """Every unit and month with rows on either side, known or not; a missing side is null."""
+        if self.summary is not None and not measures:
+            return self.summary
         return align(self.plan, self.actuals, CELL, *measures)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
@@ -60,11 +70,13 @@ class Book:
     def summarised(self) -> "Book":
         """The same book summed to cells and staged, so that many reports share one scan."""
         cells = stage(self.all_cells())
-        return replace(
-            self,
-            plan=cells.where("budget IS NOT NULL").drop("actual"),
-            actuals=cells.where("actual IS NOT NULL").drop("budget"),
-        )
+        plan = cells.where("budget IS NOT NULL").drop("actual")
+        actuals = cells.where("actual IS NOT NULL").drop("budget")
+        return Book(self.area, plan, actuals, self.units, summary=cells)
+
+    def with_actuals(self, actuals: DataFrame) -> "Book":
+        """The same plan and units with other lines."""
+        return Book(self.area, self.plan, actuals, self.units)
 
 
 class Model:

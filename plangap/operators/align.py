@@ -31,15 +31,25 @@ def align(
 def align_matched(
     plan: DataFrame, actuals: DataFrame, grain: Sequence[str], *measures: Column
 ) -> DataFrame:
-    """Keep the cells that have rows on both sides."""
-    return align(plan, actuals, grain, *measures).where("budget IS NOT NULL AND actual IS NOT NULL")
+    """Align, and keep the cells that have rows on both sides."""
+    return keep_matched(align(plan, actuals, grain, *measures))
 
 
 def align_plan_driven(
     plan: DataFrame, actuals: DataFrame, grain: Sequence[str], *measures: Column
 ) -> DataFrame:
-    """Keep every planned cell, with an actual of 0 where nothing was booked."""
-    return zero_filled(align(plan, actuals, grain, *measures).where("budget IS NOT NULL"), "actual")
+    """Align, and keep every planned cell, with an actual of 0 where nothing was booked."""
+    return keep_planned(align(plan, actuals, grain, *measures))
+
+
+def keep_matched(cells: DataFrame) -> DataFrame:
+    """Drop the cells that lack a side."""
+    return cells.where("budget IS NOT NULL AND actual IS NOT NULL")
+
+
+def keep_planned(cells: DataFrame) -> DataFrame:
+    """Drop the cells that lack a budget, and read a missing actual as 0."""
+    return zero_filled(cells.where("budget IS NOT NULL"), "actual")
 
 
 def zero_filled(cells: DataFrame, *amounts: str) -> DataFrame:

@@ -36,6 +36,8 @@ def year_to_date(cells: DataFrame, unit: str) -> DataFrame:
 
 def trailing_sums(cells: DataFrame, unit: str, months: int) -> DataFrame:
     """Each cell summed with those of the calendar months before it, `months` in all."""
+    if months < 1:
+        raise ValueError("a window must cover at least one month")
     trailing = f"OVER (PARTITION BY {unit} ORDER BY {_MONTH_INDEX} RANGE {months - 1} PRECEDING)"
     sums = cells.select(
         unit,

@@ -1,4 +1,4 @@
-"""CSV hand-overs to the workbook, the web dashboard and the BI tool.
+"""CSV hand-overs to the workbook and the dashboards.
 
 Each job publishes all of its files together, and returns what it reads back from them.
 """
@@ -9,33 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import Area
-from plangap.functions.money import as_total, total
-from plangap.model import PLAN_YEAR, Book, Model, Source, open_model
-from plangap.operators.align import stack, stack_tagged, stack_variances
+from plangap.model import PLAN_YEAR, Book, Source, open_model
+from plangap.operators.align import stack, stack_variances
 from plangap.operators.measures import variance_measures
-from plangap.operators.merge import have_same_rows
 from plangap.reports.variance import monthly_opex_report, write_report
 from plangap.sources.csv import export_csv, read_typed_csv
 from plangap.sources.parquet import write_table
-from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import publishing
 from plangap.sources.workspace import concurrently
 
 Extracts = Mapping[tuple[Area, str], DataFrame]
 """Extracts by area and grain, which is 'annual' or 'monthly'."""
 
-# For each amount export of the BI model: what identifies a record, its unit and its amount.
-_BI_RECORDS = {
-    "budget_revenue": ("budget_id", "region_id", "budgeted_revenue"),
-    "actual_revenue_by_region_month": ("0L", "region_id", "actual_revenue"),
-    "budget_opex": ("budget_id", "department_id", "budgeted_amount"),
-    "actual_opex": ("actual_id", "department_id", "actual_amount"),
-}
-
-
-class ExportMismatch(RuntimeError):
-    """An export does not read back as the rows that were written."""
-
 
 def monthly_extract(book: Book) -> DataFrame:
     """The name, month, budget and actual of each monthly cell, to the cent."""
@@ -97,36 +82,6 @@ def workbook_variance_sheets(
         return stack_variances(dict(concurrently(spark, write_sheet, books)))
 
 
-def export_bi_model(
-    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
-) -> DataFrame:
-    """Export the BI model: two dimensions, and budgets and actuals as four separate tables.
-
-    Keeping them apart is what lets the BI tool slice them without multiplying a budget. Nothing
-    is published unless the dimensions' names read back unchanged.
-    """
-    tables = _bi_tables(open_model(spark, source), year)
-    with publishing(spark, output_dir, "bi_model") as folder:
-
-        def export(name: str) -> DataFrame:
-            stored = export_csv(tables[name], f"{folder}/{name}")
-            if name not in _BI_RECORDS and not have_same_rows(tables[name], stored):
-                raise ExportMismatch(f"{name} changed on its way through CSV")
-            return stored
-
-        exported = dict(zip(tables, concurrently(spark, export, tables)))
-    records = {
-        name: exported[name].select(
-            F.expr(f"{row_id} AS row_id"),
-            F.expr(f"{unit_id} AS unit_id"),
-            "month",
-            as_total(amount).alias("amount"),
-        )
-        for name, (row_id, unit_id, amount) in _BI_RECORDS.items()
-    }
-    return stack_tagged("export_name", records)
-
-
 def export_opex_report(
     spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, output_dir: str | None = None
 ) -> DataFrame:
@@ -147,15 +102,3 @@ def _stacked(extracts: Extracts) -> DataFrame:
         for (area, grain), rows in extracts.items()
     )
     return rows.selectExpr("area", "grain", "unit", "cost_center", "month", "budget", "actual")
-
-
-def _bi_tables(model: Model, year: int) -> dict[str, DataFrame]:
-    copied = ("dim_region", "dim_department", "budget_revenue", "budget_opex", "actual_opex")
-    tables = {name: model.table(name, year).selectExpr(*SCHEMAS[name].names) for name in copied}
-    tables["actual_opex"] = tables["actual_opex"].drop("posted_at", "memo")
-    tables["actual_revenue_by_region_month"] = (
-        model.sales(year)
-        .groupBy("region_id", "month")
-        .agg(total("net_revenue").alias("actual_revenue"))
-    )
-    return tables

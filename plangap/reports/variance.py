@@ -37,11 +37,9 @@ def annual_revenue_report(revenue: Book) -> DataFrame:
 
 def monthly_revenue_report(revenue: Book) -> DataFrame:
     """Every planned region and month, by name and month."""
-    return (
-        _shown(revenue.monthly_cells())
-        .selectExpr("unit_id AS region_id", "unit AS region_name", "month", *_FIGURES)
-        .orderBy("region_name", "month", "region_id")
-    )
+    cells = revenue.monthly_cells().orderBy("unit", "month", "unit_id")
+    names = "unit_id AS region_id", "unit AS region_name"
+    return _shown(cells).selectExpr(*names, "month", *_FIGURES)
 
 
 def annual_opex_report(opex: Book) -> DataFrame:
@@ -57,13 +55,10 @@ def annual_opex_report(opex: Book) -> DataFrame:
 
 def monthly_opex_report(opex: Book) -> DataFrame:
     """Every department and month with both a plan and spend, by name and month."""
-    flagged = flag_symmetric(opex.monthly_cells(), EXCEPTION_THRESHOLD, SYMMETRIC_LABELS)
+    cells = opex.monthly_cells().orderBy("unit", "month", "unit_id")
+    flagged = flag_symmetric(cells, EXCEPTION_THRESHOLD, SYMMETRIC_LABELS)
     names = "unit_id AS department_id", "unit AS department_name"
-    return (
-        _shown(flagged)
-        .selectExpr(*names, "month", *_FIGURES, "exception_flag")
-        .orderBy("department_name", "month", "department_id")
-    )
+    return _shown(flagged).selectExpr(*names, "month", *_FIGURES, "exception_flag")
 
 
 def net_report(revenue: Book, opex: Book) -> DataFrame:

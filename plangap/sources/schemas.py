@@ -8,15 +8,17 @@ TEXT = T.StringType()
 BOOLEAN = T.BooleanType()
 INSTANT = T.TimestampType()
 MONEY = T.DecimalType(18, 2)
+TOTAL = T.DecimalType(28, 2)
 FACTOR = T.DecimalType(8, 4)
 
 
-def _columns(**types: T.DataType) -> T.StructType:
+def columns(**types: T.DataType) -> T.StructType:
+    """A schema with the given columns, in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
 SCHEMAS = {
-    "fact_sales": _columns(
+    "fact_sales": columns(
         transaction_id=ID,
         date_key=INT,
         product_id=ID,
@@ -33,13 +35,13 @@ SCHEMAS = {
         gross_profit=MONEY,
         posted_at=INSTANT,
     ),
-    "budget_revenue": _columns(
+    "budget_revenue": columns(
         budget_id=ID, region_id=ID, year=INT, month=INT, budgeted_revenue=MONEY
     ),
-    "budget_opex": _columns(
+    "budget_opex": columns(
         budget_id=ID, department_id=ID, year=INT, month=INT, budgeted_amount=MONEY
     ),
-    "actual_opex": _columns(
+    "actual_opex": columns(
         actual_id=ID,
         department_id=ID,
         year=INT,
@@ -48,15 +50,15 @@ SCHEMAS = {
         posted_at=INSTANT,
         memo=TEXT,
     ),
-    "dim_region": _columns(region_id=ID, region_name=TEXT, country=TEXT),
-    "dim_department": _columns(
+    "dim_region": columns(region_id=ID, region_name=TEXT, country=TEXT),
+    "dim_department": columns(
         department_id=ID, department_name=TEXT, cost_center=TEXT, parent_id=ID
     ),
-    "dim_customer": _columns(customer_id=ID, customer_name=TEXT, segment=TEXT, region_id=ID),
-    "dim_product": _columns(
+    "dim_customer": columns(customer_id=ID, customer_name=TEXT, segment=TEXT, region_id=ID),
+    "dim_product": columns(
         product_id=ID, product_name=TEXT, category=TEXT, unit_cost=MONEY, unit_price=MONEY
     ),
-    "sales_feed": _columns(
+    "sales_feed": columns(
         event_id=ID,
         sent_at=INSTANT,
         transaction_id=ID,
@@ -72,7 +74,7 @@ SCHEMAS = {
         discount_rate=T.DecimalType(6, 3),
         note=TEXT,
     ),
-    "opex_assumptions": _columns(
+    "opex_assumptions": columns(
         assumption_id=ID,
         department_id=ID,
         year=INT,
@@ -81,11 +83,11 @@ SCHEMAS = {
         step_amount=MONEY,
         step_month=INT,
         scenarios=T.ArrayType(
-            _columns(scenario=TEXT, first_month=INT, last_month=INT, factor=FACTOR, drift=FACTOR)
+            columns(scenario=TEXT, first_month=INT, last_month=INT, factor=FACTOR, drift=FACTOR)
         ),
     ),
-    "region_weights": _columns(region_id=ID, year=INT, weight=INT),
-    "budget_uploads": _columns(
+    "region_weights": columns(region_id=ID, year=INT, weight=INT),
+    "budget_uploads": columns(
         line_id=ID, file_name=TEXT, line_no=INT, received_at=INSTANT, raw_line=TEXT
     ),
 }

@@ -6,7 +6,8 @@ from plangap.functions.money import total
 from plangap.model import Book
 from plangap.operators.align import zero_filled
 from plangap.sources.batches import KeyedTable
-from plangap.streaming.runner import BatchHandler, cached, drain_totals
+from plangap.sources.workspace import stage
+from plangap.streaming.runner import BatchHandler, drain_totals
 
 
 def planned_cells(book: Book) -> DataFrame:
@@ -24,13 +25,14 @@ def follow_cells(
     counted twice. While the table is empty every planned cell counts as changed, because one
     that never gets a line must be there too.
     """
+    plan = stage(plan)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
             cells = plan.join(changed, table.key, "left" if table.last_batch is None else "inner")
-            store(zero_filled(cells, "actual"), batch_id)
+            # Without this, every batch would write a small file for each state partition.
+            store(zero_filled(cells, "actual").hint("rebalance", *table.key), batch_id)
 
-    with cached(plan):
-        drain_totals(totals, location, handle)
+    drain_totals(totals, location, handle)
     if table.last_batch is None:
         handle(plan.sparkSession.createDataFrame([], totals.schema), 0)

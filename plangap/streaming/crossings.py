@@ -10,7 +10,7 @@ from plangap.operators.running import running_totals
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.parquet import read_table, stream_table
 from plangap.sources.workspace import output_location, stage
-from plangap.streaming.runner import FILES_PER_BATCH, cached, drain
+from plangap.streaming.runner import FILES_PER_BATCH, drain
 
 _CELL = ["department_id", "year", "month"]
 _LINE_SCHEMA = (
@@ -77,7 +77,8 @@ def stream_overspend_crossings(
     ledger = BatchLog(spark, f"{location}/lines", _LINE_SCHEMA)
     crossings = crossings_table(spark, location)
     plan = read_table(spark, data_dir, "budget_opex")
-    budgets = plan.groupBy(_CELL).agg(total("budgeted_amount").alias("budget")).where("budget > 0")
+    budgets = plan.groupBy(_CELL).agg(total("budgeted_amount").alias("budget"))
+    budgets = stage(budgets.where("budget > 0"))
 
     def replay(lines: DataFrame, batch_id: int) -> None:
         if crossings.has_batch(batch_id):
@@ -87,6 +88,5 @@ def stream_overspend_crossings(
         replayed = first_crossings(lines_of_cells(ledger.read(), touched), threshold)
         crossings.apply(replayed, batch_id)
 
-    with cached(budgets):
-        drain(stream_table(spark, data_dir, "actual_opex", files_per_batch), location, replay)
+    drain(stream_table(spark, data_dir, "actual_opex", files_per_batch), location, replay)
     return crossings.read()

@@ -70,6 +70,8 @@ def stream_trailing_revenue(
 
     Days are UTC days of `posted_at`. Unknown regions and missing countries form one null group.
     """
+    if days < 1:
+        raise ValueError("a window must cover at least one day")
     location = output_location(spark, output_dir, f"trailing_revenue/{days}_days")
     table = windows_table(spark, location)
     regions = read_table(spark, data_dir, "dim_region")

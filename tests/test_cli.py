@@ -50,3 +50,19 @@ def test_every_job_is_in_the_help_and_in_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
     usage = cli.build_parser().format_help()
     assert [name for name in all_jobs() if name not in usage or f"`{name}`" not in readme] == []
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "forecast_revenue --through-month 12",
+        "region_month_effects --sweeps 0",
+        "rolling_variance --months 0",
+        "stream_trailing_revenue --days 0",
+        "threshold_sweep --thresholds -5",
+    ],
+)
+def test_options_that_make_no_sense_are_refused(small, arguments):
+    job, *options = arguments.split()
+    with pytest.raises(ValueError):
+        cli.main([job, small, *options])

@@ -5,6 +5,7 @@ import pytest
 from plangap import Model
 from plangap.controls.coverage import reconcile_revenue_reports
 from plangap.reports import bi, dashboard, exports, heatmaps, pages, variance
+from plangap.reports.bi_model import export_bi_model, import_bi_model
 from plangap.reports.commentary import variance_commentary
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import current_version
@@ -234,13 +235,20 @@ def test_the_workbook_sheets_are_stored(spark, edges, output_dir):
 
 
 def test_the_bi_model_keeps_names_as_they_are(spark, awkward, output_dir):
-    exports.export_bi_model(spark, awkward, output_dir=output_dir)
+    export_bi_model(spark, awkward, output_dir=output_dir)
     folder = current_version(spark, f"{output_dir}/bi_model")
     for unit in ("region", "department"):
-        records = read_csv_records(f"{folder}/dim_{unit}")
+        records = read_csv_records(f"{folder}/dim_{unit}.csv")
         assert [record[f"{unit}_name"] for record in records] == NAMES
 
 
+def test_the_bi_model_is_enough_to_reproduce_the_reports(spark, awkward, output_dir):
+    export_bi_model(spark, awkward, output_dir=output_dir)
+    imported = import_bi_model(spark, current_version(spark, f"{output_dir}/bi_model"), 2025)
+    for report in (variance.revenue_variance_annual, variance.exceptions_report):
+        assert rows_of(report(spark, imported)) == rows_of(report(spark, awkward))
+
+
 def test_the_commentary_names_the_misses_the_creep_and_the_saving(spark, data_dir):
     revenue = [(1, 1, [1000], [400]), (2, 1, [1000], [1500]), (3, 1, [0], [300])]
     costs = [(1, month, [100], [100 + 2 * month]) for month in range(1, 13)]
