@@ -9,6 +9,7 @@ from plangap.functions.money import as_total
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align_plan_driven
 from plangap.operators.grains import REGION_GRAINS, at_grains
+from plangap.operators.lookup import join_lines
 
 # 2**14 registers give a standard error of 0.8%. Small cells keep a short, nearly exact list.
 _DISTINCT_SKETCH_BITS = 14
@@ -48,7 +49,7 @@ def approx_line_quantiles(
     revenue = open_model(spark, source).revenue(year)
     quantiles = f"percentile_approx(actual, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
-        revenue.labelled(revenue.actuals)
+        join_lines(revenue.actuals, revenue.units, ["unit_id"], "transaction_id")
         .groupBy("country", "channel_id")
         .agg(F.expr("count(*) AS n_lines"), F.expr(f"{quantiles} AS q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")

@@ -1,5 +1,6 @@
 """Telling real revenue exceptions from the luck of a few large orders."""
 
+import math
 from collections.abc import Callable
 from statistics import NormalDist
 
@@ -66,11 +67,9 @@ def variance_noise_bands(
             F.expr("sum(actual * actual) AS largest_squares"),
         )
     )
-    band = _bootstrap_band(seed)(
-        F.expr("coalesce(largest, array())"),
-        F.expr("double(coalesce(actual - largest_sum, 0))"),
-        F.expr("sqrt(coalesce(squares - largest_squares, 0))"),
-    )
+    terms = [f"get(largest, {index})" for index in range(_RESAMPLED_LINES)]
+    terms += ["sqrt(squares - largest_squares)", "double(actual - largest_sum)"]
+    band = _bootstrap_band(seed)(F.struct(*(F.expr(f"coalesce({term}, 0)") for term in terms)))
     return (
         cells.join(largest, list(CELL), "left")
         .withColumns({"band": band, "variance_pct": variance_pct()})
@@ -85,34 +84,30 @@ def variance_noise_bands(
     )
 
 
-def _bootstrap_band(seed: int) -> Callable[[Column, Column, Column], Column]:
-    """A vectorised function from a cell's summary to the `low` and `high` ends of its revenue."""
+def _bootstrap_band(seed: int) -> Callable[[Column], Column]:
+    """A vectorised function from a cell's terms to the `low` and `high` ends of its revenue."""
     multipliers = _resampling_multipliers(seed)
     ranks = [int(quantile * _RESAMPLES) for quantile in BAND]
 
     @F.pandas_udf("low double, high double")
-    def band(largest: pd.Series, rest_mean: pd.Series, rest_spread: pd.Series) -> pd.DataFrame:
-        terms = np.zeros((len(largest), len(multipliers)))
-        for row, amounts in zip(terms, largest):
-            row[: len(amounts)] = amounts
-        terms[:, -1] = rest_spread
-        blocks = np.array_split(terms, len(terms) // _CELLS_PER_BLOCK + 1)
+    def band(terms: pd.DataFrame) -> pd.DataFrame:
+        blocks = np.array_split(terms.to_numpy(), len(terms) // _CELLS_PER_BLOCK + 1)
         ends = np.vstack([np.sort(block @ multipliers)[:, ranks] for block in blocks])
-        ends += rest_mean.to_numpy()[:, None]
         return pd.DataFrame(ends.round(2), columns=["low", "high"])
 
     return band
 
 
 def _resampling_multipliers(seed: int) -> np.ndarray:
-    """A row of Poisson counts for each resampled line, and one of normal scores for the rest.
+    """What each term is multiplied by in each resample.
 
-    Each row holds evenly spaced quantiles in a shuffled order (a Latin hypercube), which pins the
-    tails down far better than as many independent draws would.
+    That is a Poisson count for each large line, a normal score for the spread of the other lines,
+    and 1 for their sum. Each row holds evenly spaced quantiles in a shuffled order (a Latin
+    hypercube), which pins the tails down far better than as many independent draws would.
     """
     levels = (np.arange(_RESAMPLES) + 0.5) / _RESAMPLES
-    factorials = np.cumprod([1, *range(1, 12)])
-    counts = np.searchsorted(np.cumsum(np.exp(-1) / factorials), levels)
+    poisson_chances = [math.exp(-1) / math.factorial(count) for count in range(10)]
+    counts = np.searchsorted(np.cumsum(poisson_chances), levels)
     scores = [NormalDist().inv_cdf(level) for level in levels]
-    rows = np.array([*[counts] * _RESAMPLED_LINES, scores])
+    rows = np.array([*[counts] * _RESAMPLED_LINES, scores, np.ones(_RESAMPLES)])
     return np.random.default_rng(seed).permuted(rows, axis=1)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -37,12 +38,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("plangap").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, options.pop("data_dir"), **options)
     if save:
         with new_version(spark, save) as folder:
             result.write.parquet(folder)
-        print(f"published {folder}")
     else:
         result.show(show, truncate=False)
 

@@ -12,6 +12,7 @@ from plangap.controls.ledger import CLOSING_DAY
 from plangap.functions.money import sum_lines
 from plangap.functions.periods import utc_date
 from plangap.model import Source, open_model
+from plangap.operators.lookup import join_lines
 from plangap.operators.running import running_totals
 from plangap.sources.workspace import concurrently, stage
 
@@ -96,12 +97,13 @@ def score_lines(ledger: DataFrame, plan: DataFrame) -> DataFrame:
     summaries = department_norms(lines, plan), habit_counts(lines)
     norms, counts = concurrently(ledger.sparkSession, stage, summaries)
     rare = stage(rare_habits(counts, norms))
-    scored = _amount_surprises(lines.join(norms, "department_id"))
+    scored = _amount_surprises(join_lines(lines, norms, ["department_id"], "actual_id"))
     for habit in _HABITS:
         surprises = rare.where(f"habit = '{habit}'").selectExpr(
             "department_id", f"value AS {habit}", f"surprise AS {habit}_surprise"
         )
-        scored = scored.join(surprises, ["department_id", habit], "left")
+        key = ["department_id", habit]
+        scored = join_lines(scored, surprises, key, "actual_id", "left", origin=lines)
     score = " + ".join(f"coalesce({surprise}, 0)" for surprise in REASONS)
     return scored.selectExpr("actual_id", *REASONS, f"round({score}, 6) AS score")
 
@@ -121,9 +123,9 @@ def unusual_ledger_lines(
         .where(f"score >= {min_score}")
         .selectExpr("actual_id", "score", f"concat_ws('; ', {reasons}) AS reasons")
     )
-    ranked = running_totals(stage(unusual), [F.desc("score"), "actual_id"], {"position": "1"})
-    listed = ledger.join(stage(ranked), "actual_id")
-    return listed.selectExpr("position", *ledger.columns, "score", "reasons").orderBy("position")
+    listed = ledger.join(stage(unusual), "actual_id")
+    ranked = running_totals(listed, [F.desc("score"), "actual_id"], {"position": "1"})
+    return ranked.selectExpr("position", *listed.columns).orderBy("position")
 
 
 def _amount_surprises(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plangap.operators.lookup import join_lines
 from plangap.sources.workspace import freeze, stage
 
 _SALTS = 1024
@@ -20,7 +21,7 @@ def later_copies(lines: DataFrame, key: str, content: Sequence[str]) -> DataFram
     lines is salted, and an original is repeated only for the salts that its copies have, so even
     a posting that was repeated millions of times is spread over many tasks.
     """
-    candidates = _with_shared_fingerprint(lines, content).selectExpr(
+    candidates = _with_shared_fingerprint(lines, key, content).selectExpr(
         key,
         "posted_at",
         f"struct({', '.join(content)}) AS content",
@@ -39,8 +40,8 @@ def later_copies(lines: DataFrame, key: str, content: Sequence[str]) -> DataFram
     return copies.selectExpr(key, "original_id", "content.*")
 
 
-def _with_shared_fingerprint(lines: DataFrame, content: Sequence[str]) -> DataFrame:
+def _with_shared_fingerprint(lines: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """Rule out most lines by shuffling only a hash of each. A chance match is harmless here."""
     hashed = lines.withColumn("_fingerprint", F.xxhash64(*content))
     shared = hashed.groupBy("_fingerprint").count().where("count > 1").drop("count")
-    return hashed.join(stage(shared), "_fingerprint", "left_semi")
+    return join_lines(hashed, stage(shared), ["_fingerprint"], key, "left_semi")

@@ -1,6 +1,6 @@
 """Dating, valuing and labelling transaction lines."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plangap.functions.money import as_money
 from plangap.functions.periods import date_key, date_key_parts, is_real_day, month_name
+from plangap.operators.lookup import join_lines
 
 
 def filter_period(
@@ -82,16 +83,17 @@ def settle_lines(lines: DataFrame) -> DataFrame:
 
 def enrich_star(
     fact: DataFrame,
-    required: Mapping[str, DataFrame],
-    optional: Mapping[str, DataFrame] | None = None,
+    dimensions: Mapping[str, DataFrame],
+    optional: Collection[str] = (),
+    line_id: str = "transaction_id",
 ) -> DataFrame:
     """Join dimensions, given by their key column, to a fact.
 
-    A line drops if a `required` dimension lacks its key, and keeps nulls for an `optional` one.
-    Spark broadcasts the dimensions that are small enough, and splits hot keys for the others.
+    A line drops if a dimension lacks its key, unless that key is `optional`. List the largest
+    dimension first, so that the lines are still narrow if they have to be shuffled.
     """
-    for key, dimension in required.items():
-        fact = fact.join(dimension, key)
-    for key, dimension in (optional or {}).items():
-        fact = fact.join(dimension, key, "left")
-    return fact
+    lines = fact
+    for key, dimension in dimensions.items():
+        how = "left" if key in optional else "inner"
+        lines = join_lines(lines, dimension, [key], line_id, how, origin=fact)
+    return lines

@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins of lines with large dimensions rely on adaptive execution to split hot keys.
+    # Adaptive execution sizes the shuffle partitions, and evens out what skew salting leaves.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so filters on posted_at skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -4,16 +4,13 @@ A batch is one published folder whose name carries its number, so its rows and t
 was applied appear together. Each table has one writer, which applies batches in ascending order.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.operators.ranking import latest_per_key
-from plangap.sources.versions import new_version, published_versions
-
-_SUFFIX = re.compile(r"-(batch|through)-(\d+)$")
+from plangap.sources.versions import INCREMENT, live_versions, new_version
 
 
 class BatchLog:
@@ -23,16 +20,12 @@ class BatchLog:
         self._spark = spark
         self._location = location
         self._schema = f"{schema}, batch_id bigint"
-        self._folders: list[str] = []
-        for folder in published_versions(spark, location):
-            self._folders.insert(0, folder)
-            if _SUFFIX.search(folder)[1] == "through":
-                break
+        self._folders = live_versions(spark, location)
 
     @property
     def last_batch(self) -> int | None:
         """The number of the latest batch applied, if any."""
-        return int(_SUFFIX.search(self._folders[-1])[2]) if self._folders else None
+        return int(self._folders[-1].rpartition("-")[2]) if self._folders else None
 
     def has_batch(self, batch_id: int) -> bool:
         return self.last_batch is not None and batch_id <= self.last_batch
@@ -41,7 +34,7 @@ class BatchLog:
         """Add a batch's rows, unless that batch is already in."""
         if not self.has_batch(batch_id):
             numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self._folders.append(self._publish(numbered, f"-batch-{batch_id}"))
+            self._folders.append(self._publish(numbered, f"{INCREMENT}{batch_id}"))
 
     def read(self) -> DataFrame:
         """All rows, each with the `batch_id` that brought it."""

@@ -6,6 +6,7 @@ output in force. Nothing is renamed or deleted, which makes this safe on object
 job read the very version that it replaces.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,7 +18,12 @@ from plangap.sources import folders
 from plangap.sources.workspace import output_location
 
 PUBLISHED_MARKER = "_PUBLISHED"
+
+INCREMENT = "-batch-"
+"""In a folder's name, this marks a version that adds to earlier ones instead of replacing them."""
+
 _VERSION = re.compile(r"v(\d{8})-")
+_log = logging.getLogger(__name__)
 
 
 @contextmanager
@@ -27,6 +33,7 @@ def new_version(spark: SparkSession, location: str, suffix: str = "") -> Iterato
     folder = f"{location}/v{max(taken, default=0) + 1:08d}-{uuid4().hex[:8]}{suffix}"
     yield folder
     folders.touch(spark, f"{folder}/{PUBLISHED_MARKER}")
+    _log.info("published %s", folder)
 
 
 @contextmanager
@@ -48,5 +55,22 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return next(published_versions(spark, location), None)
 
 
+def live_versions(spark: SparkSession, location: str) -> list[str]:
+    """The latest whole version followed by the increments since, which together are the output."""
+    live = []
+    for folder in published_versions(spark, location):
+        live.append(folder)
+        if INCREMENT not in folder.rpartition("/")[2]:
+            break
+    return live[::-1]
+
+
+def superseded_versions(spark: SparkSession, location: str) -> list[str]:
+    """The replaced or abandoned folders, which no new reader needs. A run in progress is spared."""
+    live = live_versions(spark, location)
+    everything = (f"{location}/{name}" for name in _version_names(spark, location))
+    return [folder for folder in everything if live and folder < live[-1] and folder not in live]
+
+
 def _version_names(spark: SparkSession, location: str) -> list[str]:
     return [name for name in folders.names_in(spark, location) if _VERSION.match(name)]

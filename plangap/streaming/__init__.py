@@ -1,6 +1,9 @@
 """Structured Streaming jobs that keep a stored table current as files arrive.
 
-A job works through the files that are there and returns its table. Run again with the same
-`output_dir`, it takes up where it stopped. There are no watermarks, because in accounting a late
-line still counts; state is kept per cell, so it does not grow with the number of lines.
+A job works through the files that are there and returns its table; with `poll_seconds` it keeps
+running until it is stopped. Started again with the same `output_dir`, it takes up where it left
+off. There are no watermarks, because in accounting a late line still counts. State is kept per
+cell, so it does not grow with the number of lines.
+
+Plans and dimensions are taken to be fixed. After revising them, start with a new `output_dir`.
 """

@@ -41,6 +41,7 @@ def stream_exception_alerts(
     threshold: float = EXCEPTION_THRESHOLD,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the open exception alerts current from the sales and ledger streams, and log changes.
 
@@ -69,7 +70,7 @@ def stream_exception_alerts(
         log.apply(changes.where("event IS NOT NULL").drop("is_open"), batch_id)
         alerts.apply(changes.drop("event"), batch_id)
 
-    follow_cells(plan, totals, alerts, location, store)
+    follow_cells(plan, totals, alerts, location, store, poll_seconds)
     return alerts.read().drop("is_open")
 
 

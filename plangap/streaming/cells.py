@@ -6,8 +6,8 @@ from plangap.functions.money import total
 from plangap.model import Book
 from plangap.operators.align import zero_filled
 from plangap.sources.batches import KeyedTable
-from plangap.sources.workspace import stage
-from plangap.streaming.runner import BatchHandler, drain_totals
+from plangap.sources.workspace import freeze, stage
+from plangap.streaming.runner import BatchHandler, run_stream
 
 
 def planned_cells(book: Book) -> DataFrame:
@@ -17,7 +17,12 @@ def planned_cells(book: Book) -> DataFrame:
 
 
 def follow_cells(
-    plan: DataFrame, totals: DataFrame, table: KeyedTable, location: str, store: BatchHandler
+    plan: DataFrame,
+    totals: DataFrame,
+    table: KeyedTable,
+    location: str,
+    store: BatchHandler,
+    poll_seconds: int | None,
 ) -> None:
     """Have `store` bring `table` up to date with the planned cells whose `actual` changed.
 
@@ -28,11 +33,13 @@ def follow_cells(
     plan = stage(plan)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
+        # The state advances only when the batch is computed, so even a repeated one must be.
+        changed = freeze(changed)
         if not table.has_batch(batch_id):
             cells = plan.join(changed, table.key, "left" if table.last_batch is None else "inner")
-            # Without this, every batch would write a small file for each state partition.
+            # Without the hint, every batch would write a small file for each state partition.
             store(zero_filled(cells, "actual").hint("rebalance", *table.key), batch_id)
 
-    drain_totals(totals, location, handle)
+    run_stream(totals, location, handle, poll_seconds)
     if table.last_batch is None:
         handle(plan.sparkSession.createDataFrame([], totals.schema), 0)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from plangap.areas import OPEX
 from plangap.functions.money import as_total, sum_lines, total
 from plangap.functions.variance import is_above
+from plangap.operators.lookup import join_lines
 from plangap.operators.running import running_totals
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.parquet import read_table, stream_table
 from plangap.sources.workspace import output_location, stage
-from plangap.streaming.runner import FILES_PER_BATCH, drain
+from plangap.streaming.runner import FILES_PER_BATCH, run_stream
 
 _CELL = ["department_id", "year", "month"]
 _LINE_SCHEMA = (
@@ -56,7 +57,7 @@ def lines_of_cells(ledger: DataFrame, cells: DataFrame) -> DataFrame:
     """Join the ledger with some cells, skipping the files of periods before the first of them."""
     year, month = cells.selectExpr("min(struct(year, month))").first()[0] or (0, 0)
     recent = ledger.where(f"year > {year} OR (year = {year} AND month >= {month})")
-    return recent.join(cells, _CELL)
+    return join_lines(recent, cells, _CELL, "actual_id")
 
 
 def stream_overspend_crossings(
@@ -66,6 +67,7 @@ def stream_overspend_crossings(
     threshold: float = OPEX.tolerance,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep track of the posting that first took each cost cell more than 5% over its budget.
 
@@ -88,5 +90,6 @@ def stream_overspend_crossings(
         replayed = first_crossings(lines_of_cells(ledger.read(), touched), threshold)
         crossings.apply(replayed, batch_id)
 
-    drain(stream_table(spark, data_dir, "actual_opex", files_per_batch), location, replay)
+    postings = stream_table(spark, data_dir, "actual_opex", files_per_batch)
+    run_stream(postings, location, replay, poll_seconds)
     return crossings.read()

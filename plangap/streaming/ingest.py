@@ -7,7 +7,7 @@ from plangap.sources.batches import KeyedTable
 from plangap.sources.parquet import read_table, stream_table
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.workspace import concurrently, output_location
-from plangap.streaming.runner import FILES_PER_BATCH, drain
+from plangap.streaming.runner import FILES_PER_BATCH, run_stream
 from plangap.warehouse.feed import NEWEST_VERSION, check_events, current_versions, rejected_events
 
 
@@ -36,6 +36,7 @@ def stream_sales_ingest(
     year: int = PLAN_YEAR,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Check and price feed events as they arrive, keeping each transaction's current version.
 
@@ -53,6 +54,7 @@ def stream_sales_ingest(
         checked = check_events(events, products, (year - 1, year))
         concurrently(spark, lambda table: table.apply(targets[table](checked), batch_id), targets)
 
-    drain(stream_table(spark, data_dir, "sales_feed", files_per_batch), location, ingest)
+    feed = stream_table(spark, data_dir, "sales_feed", files_per_batch)
+    run_stream(feed, location, ingest, poll_seconds)
     current = transactions_table(spark, location).read()
     return current.selectExpr("transaction_id", "event_id", "date_key", "region_id", "net_revenue")

@@ -12,7 +12,7 @@ from plangap.sources.batches import KeyedTable
 from plangap.sources.parquet import read_table, stream_table
 from plangap.sources.workspace import output_location
 from plangap.streaming.cells import follow_cells, planned_cells
-from plangap.streaming.runner import FILES_PER_BATCH, drain
+from plangap.streaming.runner import FILES_PER_BATCH, run_stream
 
 _CELL_SCHEMA = (
     "unit_id bigint, month int, budget decimal(28, 2), actual decimal(28, 2), n_lines bigint,"
@@ -38,6 +38,7 @@ def stream_revenue_variance(
     year: int = PLAN_YEAR,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each planned region and month's revenue variance current as sales lines arrive."""
     location = output_location(spark, output_dir, f"revenue_variance/{year}")
@@ -54,7 +55,7 @@ def stream_revenue_variance(
         cells = zero_filled(cells, "n_lines").withColumn("variance_pct", variance_pct())
         table.apply(cells, batch_id)
 
-    follow_cells(planned_cells(revenue), totals, table, location, store)
+    follow_cells(planned_cells(revenue), totals, table, location, store, poll_seconds)
     return table.read().withColumnRenamed("unit_id", "region_id")
 
 
@@ -65,6 +66,7 @@ def stream_trailing_revenue(
     days: int = 7,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the revenue posted per country in every trailing week, to spot a market or feed stall.
 
@@ -87,7 +89,8 @@ def stream_trailing_revenue(
         )
         table.apply(windows, batch_id)
 
-    drain(stream_table(spark, data_dir, "fact_sales", files_per_batch), location, add)
+    sales = stream_table(spark, data_dir, "fact_sales", files_per_batch)
+    run_stream(sales, location, add, poll_seconds)
     return table.read()
 
 

@@ -4,37 +4,33 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from plangap.sources.workspace import freeze
-
 FILES_PER_BATCH = 1000
 """A backlog is worked off in batches of this many files, so that a restart repeats little."""
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def drain(stream: DataFrame, location: str, handle: BatchHandler) -> None:
-    """Hand every batch that has not been committed under `location` to `handle`, then stop.
+def run_stream(
+    stream: DataFrame, location: str, handle: BatchHandler, poll_seconds: int | None
+) -> None:
+    """Hand every batch that has not been committed under `location` to `handle`.
+
+    Without `poll_seconds` this returns when the input that was there is done. With it, the stream
+    keeps looking for more until it is stopped.
 
     Batches are numbered from 1, which leaves 0 for a table's opening state. After a stop the last
     batch may be handed over again, with the same rows and number.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
         .option("checkpointLocation", f"{location}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
+    if poll_seconds is None:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def drain_totals(totals: DataFrame, location: str, handle: BatchHandler) -> None:
-    """Like `drain`, for an aggregation: `handle` gets the new totals of the groups that changed.
-
-    They are computed exactly once, so the aggregation's state advances whether the handler reads
-    them twice or, having seen the batch before, not at all.
-    """
-    drain(totals, location, lambda rows, batch_id: handle(freeze(rows), batch_id))

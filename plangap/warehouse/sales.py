@@ -39,16 +39,13 @@ def enrich_star(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -
     A line needs a known day, region and product. The customer is optional.
     """
     model = open_model(spark, source)
-    two_years = facts.calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31))
-    labelled = facts.enrich_star(
-        model.sales(year - 1, year),
-        required={
-            "date_key": F.broadcast(two_years),
-            "product_id": model.table("dim_product"),
-            "region_id": model.table("dim_region"),
-        },
-        optional={"customer_id": model.table("dim_customer").drop("region_id")},
-    )
+    dimensions = {
+        "customer_id": model.table("dim_customer").drop("region_id"),
+        "region_id": model.table("dim_region"),
+        "product_id": model.table("dim_product"),
+        "date_key": facts.calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31)),
+    }
+    labelled = facts.enrich_star(model.sales(year - 1, year), dimensions, optional=["customer_id"])
     return labelled.selectExpr(
         "transaction_id",
         "full_date",

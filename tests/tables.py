@@ -32,10 +32,11 @@ def add_file(folder: str | Path, name: str, rows: Iterable[Mapping]) -> None:
     table.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
     number = len(list(table.iterdir()))
-    path = table / f"part-{number:05d}.parquet"
-    pq.write_table(data, path)
-    # Streams take files in the order of their times, which must not tie.
-    os.utime(path, (time.time(), time.time() + number))
+    # A stream must see only whole files, and takes them in the order of their times.
+    hidden = table / ".arriving"
+    pq.write_table(data, hidden)
+    os.utime(hidden, (time.time(), time.time() + number))
+    hidden.rename(table / f"part-{number:05d}.parquet")
 
 
 def write_model(folder: str | Path, **tables: Iterable[Mapping]) -> str:

@@ -6,6 +6,7 @@ import pytest
 
 from plangap.catalog import all_jobs
 from plangap.crosscheck import crosscheck_sql
+from plangap.operators import lookup
 from plangap.reports import variance
 from plangap.sources.workspace import concurrently
 from tests.compare import assert_matches_sql, physical_plan
@@ -28,6 +29,15 @@ def test_job_agrees_with_its_sql(spark, medium, awkward, empty, name):
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
+@pytest.mark.parametrize(
+    "name", ["duplicate_postings", "enrich_star", "reprice_sales", "stream_overspend_crossings"]
+)
+def test_salted_joins_give_the_same_rows(spark, settings, monkeypatch, awkward, name):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(JOBS[name](spark, awkward), awkward, crosscheck_sql(JOBS[name]))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {*STATED, "publish_dashboard"}))
 def test_other_jobs_return_nothing_for_empty_tables(spark, empty, name):
     assert JOBS[name](spark, empty).collect() == []

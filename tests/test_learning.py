@@ -14,6 +14,7 @@ from plangap.learning.formula_fit import fit_opex_formula
 from plangap.learning.overspend import predict_year_end_overspend
 from plangap.learning.patterns import cluster_spend_patterns
 from plangap.learning.unusual import unusual_ledger_lines
+from plangap.operators import lookup
 from plangap.plans.allocation import weighted_assign, weighted_assign_grouped
 from plangap.plans.phasing import phase_annual_plan
 from plangap.sources.schemas import SCHEMAS
@@ -58,8 +59,11 @@ def reordered(medium, tmp_path_factory) -> str:
         weighted_assign_grouped,
     ],
 )
-def test_row_order_and_partitioning_change_nothing(spark, settings, medium, reordered, job):
+def test_row_order_and_partitioning_change_nothing(
+    spark, settings, monkeypatch, medium, reordered, job
+):
     expected = sorted(rows_of(job(spark, medium)))
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
     settings(
         {
             "spark.sql.shuffle.partitions": "5",

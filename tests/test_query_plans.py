@@ -3,13 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plangap import Model
 from plangap.analysis.noise import large_order_sensitivity, variance_noise_bands
 from plangap.controls.integrity import check_constraints
 from plangap.controls.ledger import ledger_lines_behind_overspend
-from plangap.operators.facts import enrich_star
-from plangap.sources.workspace import stage
+from plangap.operators.lookup import MAX_BROADCAST_ROWS, join_lines
 from plangap.warehouse.load import store_table
 from tests.compare import physical_plan
 
@@ -56,16 +56,12 @@ def test_the_largest_lines_of_a_cell_are_picked_before_the_shuffle(spark, small,
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
-def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        }
-    )
-    lines = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    labelled = enrich_star(lines, {"key": stage(spark.range(90_000).selectExpr("id AS key"))})
-    assert len(labelled.collect()) == 90_000
-    assert "skew=true" in physical_plan(labelled)
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_is_spread_when_its_table_is_too_large_to_broadcast(spark, settings, hot_key):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    n = 3 * MAX_BROADCAST_ROWS
+    lines = spark.range(n).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    table = spark.range(n).selectExpr("int(id) AS key", "-id AS label")
+    joined = join_lines(lines, table, ["key"], "id", "left").where("-label <=> key")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and max(sizes) < 1.25 * n / 8

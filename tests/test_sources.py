@@ -10,7 +10,12 @@ from pyspark.errors import PySparkException
 
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.csv import export_csv, read_typed_csv, write_report_csv
-from plangap.sources.versions import current_version, new_version, published_versions
+from plangap.sources.versions import (
+    current_version,
+    new_version,
+    published_versions,
+    superseded_versions,
+)
 from plangap.sources.workspace import shared_folder, stage
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import money, read_csv_records
@@ -72,8 +77,11 @@ def test_only_a_finished_version_becomes_current(spark, output_dir, stop_before_
     with stop_before_publishing():
         write()
     assert current_version(spark, output_dir) == first
+    assert superseded_versions(spark, output_dir) == []
     third = write()
     assert list(published_versions(spark, output_dir)) == [third, first]
+    replaced, abandoned = superseded_versions(spark, output_dir)
+    assert replaced == first < abandoned < third
 
 
 def test_a_repeated_batch_changes_nothing(spark, output_dir):
@@ -110,6 +118,9 @@ def test_a_keyed_table_keeps_the_newest_rows(spark, output_dir, max_folders, new
     assert_same_rows(reopened().read().collect(), expected)
     folders_read = {Path(file).parent for file in reopened().read().inputFiles()}
     assert len(folders_read) == min(max_folders, len(batches))
+    superseded = {Path(folder).name for folder in superseded_versions(spark, output_dir)}
+    everything = {folder.name for folder in Path(output_dir).iterdir()}
+    assert everything - superseded == {folder.name for folder in folders_read}
 
 
 def test_staged_rows_go_to_the_folder_that_the_session_names(spark):

@@ -1,6 +1,8 @@
 """The streams give the batch answer however their input is cut up, and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +10,7 @@ from plangap.crosscheck import crosscheck_sql
 from plangap.streaming.alerts import alert_log, stream_exception_alerts
 from plangap.streaming.crossings import stream_overspend_crossings
 from plangap.streaming.ingest import quarantine_table, stream_sales_ingest
-from plangap.streaming.revenue import stream_revenue_variance, stream_trailing_revenue
+from plangap.streaming.revenue import cells_table, stream_revenue_variance, stream_trailing_revenue
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import (
@@ -138,3 +140,25 @@ def test_a_late_line_moves_or_cancels_a_crossing(spark, data_dir, output_dir):
         add_file(data, "actual_opex", [line])
         crossings = stream_overspend_crossings(spark, data, output_dir=output_dir)
         assert rows_of(crossings, "actual_id", "spend_at_crossing", "final_actual") == expected
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, data_dir, output_dir):
+    data = write_model(data_dir, budget_revenue=[revenue_plan(1, 1, 100)], dim_region=[region(1)])
+
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not cells_table(spark, f"{output_dir}/revenue_variance/2025").has_batch(batch_id):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"output_dir": output_dir, "poll_seconds": 1}
+        running = pool.submit(stream_revenue_variance, spark, data, **options)
+        try:
+            wait_for_batch(1)
+            add_file(data, "fact_sales", [sale(1, 20250110, 30)])
+            wait_for_batch(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "budget", "actual") == [(100, 30)]
