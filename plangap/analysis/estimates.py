@@ -48,8 +48,9 @@ def approx_line_quantiles(
     """The median, 90th and 99th percentile of line revenue per country and channel."""
     revenue = open_model(spark, source).revenue(year)
     quantiles = f"percentile_approx(actual, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    countries = revenue.units.select("unit_id", "country")
     return (
-        join_lines(revenue.actuals, revenue.units, ["unit_id"], "transaction_id")
+        join_lines(revenue.actuals, countries, ["unit_id"], "transaction_id")
         .groupBy("country", "channel_id")
         .agg(F.expr("count(*) AS n_lines"), F.expr(f"{quantiles} AS q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")

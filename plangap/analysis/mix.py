@@ -9,6 +9,7 @@ from plangap.functions.variance import variance_pct
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align
 from plangap.operators.grains import REGION_GRAINS, at_grains
+from plangap.operators.lookup import join_lines
 from plangap.sources.workspace import freeze
 
 MIX_DIMENSIONS = {
@@ -123,13 +124,13 @@ def monthly_reporting_pack(
     model = open_model(spark, source)
     amounts = ("net_revenue", "gross_revenue", "discount_amt", "gross_profit")
     sums = [total(name).alias(name) for name in amounts]
+    sales = model.sales(year - 1, year)
     categories = model.table("dim_product").select("product_id", "category")
     is_first = F.expr(
         "row_number() OVER (PARTITION BY customer_id, year, month ORDER BY category) = 1"
     )
     finest = (
-        model.sales(year - 1, year)
-        .join(categories, "product_id", "left")
+        join_lines(sales, categories, ["product_id"], "transaction_id", "left")
         .groupBy("customer_id", "year", "month", "category")
         .agg(*(sum_lines(name).alias(name) for name in amounts))
         # One shuffle by customer serves both the window and the join.

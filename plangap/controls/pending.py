@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from plangap.areas import OPEX, REVENUE
 from plangap.functions.money import sum_lines
-from plangap.model import PLAN_YEAR, Source, open_model
+from plangap.model import CELL, PLAN_YEAR, Source, open_model
 from plangap.operators.align import align, stack, zero_filled
 from plangap.operators.merge import apply_changes
 from plangap.plans.uploads import plan_changes, type_lines
-from plangap.sources.schemas import FACT_COLUMNS
 from plangap.sources.workspace import stage
 from plangap.warehouse.feed import checked_feed, current_versions
 
@@ -44,12 +43,14 @@ def upload_impact(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR)
 def feed_impact(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The monthly revenue cells that the sales feed would change, flagged before and after."""
     model = open_model(spark, source)
-    fact = model.table("fact_sales", year).selectExpr(*FACT_COLUMNS)
+    revenue = model.revenue(year)
     changes = stage(current_versions(checked_feed(model, year)))
-    merged = apply_changes(fact, changes, "transaction_id", deleted_when="is_void")
-    after = model.replacing(fact_sales=merged).revenue(year)
-    before = model.revenue(year).actuals.withColumnRenamed("actual", "actual_before")
-    cells = after.with_actuals(stack([after.actuals, before])).monthly_cells(
+    replaced = changes.selectExpr("transaction_id", "true AS is_replaced")
+    stored = revenue.actuals.join(replaced, "transaction_id", "left").selectExpr(
+        *CELL, "actual AS actual_before", "if(is_replaced, NULL, actual) AS actual"
+    )
+    arriving = model.replacing(fact_sales=changes.where("NOT is_void")).revenue(year).actuals
+    cells = revenue.with_actuals(stack([stored, arriving])).monthly_cells(
         F.zeroifnull(sum_lines("actual_before")).alias("actual_before")
     )
     return cells.where("actual != actual_before").select(

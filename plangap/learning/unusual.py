@@ -82,10 +82,11 @@ def rare_habits(counts: DataFrame, norms: DataFrame) -> DataFrame:
     one_per_habit = company.groupBy("habit").agg(F.expr("-sum(share * ln(share)) AS entropy"))
     own_share = f"(n - 1 + {_PRIOR_LINES} * share) / (n_lines - 1 + {_PRIOR_LINES})"
     surprise = f"-ln(greatest({own_share}, share / 2)) - entropy - {_ORDINARY_SURPRISE}"
+    # Nearly all departments share the commonest values, and one department may have most memos.
+    compared = join_lines(counts, company, ["habit", "value"], "department_id")
     return (
-        counts.join(company, ["habit", "value"])
+        join_lines(compared, norms, ["department_id"], "value", origin=counts)
         .join(F.broadcast(one_per_habit), "habit")
-        .join(norms, "department_id")
         .selectExpr("department_id", "habit", "value", f"{surprise} AS surprise")
         .where("surprise > 0")
     )

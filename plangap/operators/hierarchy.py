@@ -2,7 +2,8 @@
 
 The method is pointer doubling. After pass k, each node knows the ancestor 2**k steps above it and
 the sums of the nodes fewer than 2**k steps below it. A chain of a million nodes takes twenty
-passes, each over one row per node; pairs of ancestors and descendants are never listed.
+passes, each over one row per node; pairs of ancestors and descendants are never listed. Very many
+nodes may share one ancestor or one loop, so they meet it through `join_lines`.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangap.operators.align import stack
+from plangap.operators.lookup import join_lines
 from plangap.sources.workspace import stage
 
 
@@ -45,9 +47,8 @@ def _double(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     climbing = state.where("ancestor IS NOT NULL")
     own = state.selectExpr("id", "chain_length", "lowest_id", "lowest_id AS old_lowest", *amounts)
     from_below = climbing.selectExpr("ancestor AS id", "true AS is_reached", *amounts)
-    from_above = climbing.selectExpr("id", "ancestor AS via").join(
-        state.selectExpr("id AS via", "ancestor", "chain_length", "lowest_id"), "via"
-    )
+    chains = state.selectExpr("id AS via", "ancestor", "chain_length", "lowest_id")
+    from_above = join_lines(climbing.selectExpr("id", "ancestor AS via"), chains, ["via"], "id")
     merged = stack([own, from_below, from_above]).groupBy("id")
     return merged.agg(
         F.expr("max(ancestor) AS ancestor"),
@@ -65,9 +66,9 @@ def _close_loops(state: DataFrame, start: DataFrame, amounts: Sequence[str]) ->
     Such a node's branch is everything that leads into its loop, which its lowest id identifies.
     """
     on_loop = state.where("is_reached").selectExpr("id", "lowest_id AS loop")
-    loop_totals = (
-        state.select("id", "ancestor")
-        .join(on_loop.withColumnRenamed("id", "ancestor"), "ancestor")
+    entries = on_loop.withColumnRenamed("id", "ancestor")
+    loop_totals = stage(
+        join_lines(state.select("id", "ancestor"), entries, ["ancestor"], "id")
         .join(start.select("id", *amounts), "id")
         .groupBy("loop")
         .agg(*_sums(amounts))
@@ -75,7 +76,7 @@ def _close_loops(state: DataFrame, start: DataFrame, amounts: Sequence[str]) ->
     elsewhere = state.where("NOT is_reached").selectExpr(
         "id", "if(ancestor IS NULL, int(chain_length - 1), NULL) AS depth", *amounts
     )
-    return stack([elsewhere, on_loop.join(loop_totals, "loop").drop("loop")])
+    return stack([elsewhere, join_lines(on_loop, loop_totals, ["loop"], "id").drop("loop")])
 
 
 def _sums(amounts: Sequence[str]) -> list[Column]:

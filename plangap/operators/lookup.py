@@ -9,12 +9,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# In memory, a row takes this much for its header and for each field, apart from any text.
+_WORD_BYTES = 8
 
 # A key is hot if it holds more than one in this many lines, and is then cut into this many parts.
 _SALTS = 256
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table of flat columns is small enough to send to every executor.
+
+    Neither a row count nor a file size would tell, because names can be long and compress well.
+    """
+    texts = (f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{_WORD_BYTES * (len(table.columns) + 1)}L", *texts])
+    return table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it fits. For joins in which no key can be hot."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lines(
     lines: DataFrame,
     table: DataFrame,
@@ -23,13 +41,13 @@ def join_lines(
     how: str = "inner",
     origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Join lines with a table that has one row per `key`.
+    """Join lines with a table that has one row per `key`, made of whole numbers or text.
 
     The table is broadcast if it is found to be small. Otherwise the lines of hot keys are salted
     by their `line_id`, and the table's rows for just those keys are repeated for every salt.
     `origin` is where to count the keys, if that is cheaper than computing `lines` twice.
     """
-    if table.offset(MAX_BROADCAST_ROWS).isEmpty():
+    if fits_broadcast(table):
         return lines.join(F.broadcast(table), list(key), how)
     is_hot = _is_hot(lines if origin is None else origin, key)
     salt = F.expr(f"if({is_hot}, pmod(hash({line_id}), {_SALTS}), 0)")
@@ -39,8 +57,11 @@ def join_lines(
 
 
 def _is_hot(lines: DataFrame, key: Sequence[str]) -> str:
-    """A condition that holds for the hot values of a whole-number key, found by a sketch."""
-    hashed = f"xxhash64({', '.join(f'bigint({column})' for column in key)})"
+    """A condition that holds for the hot values of a key, found by a sketch."""
+    # The two sides may hold the same number in different widths, which would hash differently.
+    kinds = dict(lines.dtypes)
+    parts = (name if kinds[name] == "string" else f"bigint({name})" for name in key)
+    hashed = f"xxhash64({', '.join(parts)})"
     n_lines, leaders = lines.selectExpr("count(*)", f"approx_top_k({hashed}, {_SALTS})").first()
     hot = [f"{value}L" for value, count in leaders if count * _SALTS > n_lines]
     return f"{hashed} IN ({', '.join(hot)})" if hot else "false"

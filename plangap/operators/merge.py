@@ -18,6 +18,13 @@ def apply_changes(
     return upserts.unionByName(untouched)
 
 
+def change_origins(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Each changed `key` with its `origin`: 'updated' if the table has it, else 'inserted'."""
+    changed = changes.select(key)
+    known = table.join(changed, key, "left_semi").selectExpr(key, "'updated' AS origin")
+    return changed.join(known, key, "left").fillna({"origin": "inserted"})
+
+
 def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether two tables hold exactly the same rows, equally often."""
     signed = stack([one.withColumn("_sign", F.lit(1)), other.withColumn("_sign", F.lit(-1))])

@@ -18,37 +18,55 @@ def running_totals(
     """Add running sums, each up to and including its row, and sums of the whole group.
 
     A plain window would sort each group in one task. Instead the ordered rows are cut into even
-    slices; each slice runs its own sums, starting from the subtotals of the slices before it.
-    Only those subtotals, one per shuffle partition, are ever brought together.
+    slices, and each slice runs its own sums. A group that a cut went through then adds the
+    subtotals of its pieces in the other slices.
 
     Args:
         order_by: An order in which no two rows of a group tie.
-        running: The name of each running sum, with the expression that it adds up.
-        totals: The name of each group total, with the expression that it adds up.
+        running: The name of each running sum, with the non-null expression that it adds up.
+        totals: The name of each group total, with the non-null expression that it adds up.
         by: The non-null columns at which the sums restart.
     """
-    totals = totals or {}
+    terms = {**running, **(totals or {})}
     ranged = rows.repartitionByRange(*by, *order_by)
     # The cuts come from a sample, so both uses below must read one and the same outcome.
     sliced = freeze(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*by, "_slice"]
 
+    in_order = Window.partitionBy(*piece).orderBy(*order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_piece = {
+        name: F.expr(f"sum({term})").over(so_far if name in running else whole)
+        for name, term in terms.items()
+    }
     subtotals = sliced.groupBy(*piece).agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in {**running, **totals}.items())
+        *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
     )
-    slices = Window.partitionBy(*by).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = subtotals.select(
-        *piece,
-        F.struct(*(F.sum(name).over(earlier).alias(name) for name in running)).alias("_before"),
-        *(F.sum(name).over(every).alias(name) for name in totals),
+    return (
+        sliced.withColumns(within_piece)
+        .join(F.broadcast(_carried(subtotals, by, running, totals or {})), piece, "left")
+        .withColumns({name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in terms})
+        .drop("_slice", "_carried")
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+
+def _carried(
+    subtotals: DataFrame, by: Sequence[str], running: Mapping[str, str], totals: Mapping[str, str]
+) -> DataFrame:
+    """What each piece of a group that was cut takes over from the group's other pieces.
+
+    A slice has only two ends, so there are at most two such pieces per shuffle partition.
+    """
+    pieces = Window.partitionBy(*by).orderBy("_slice")
+    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    every = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in running),
+        *((F.sum(name).over(every) - F.col(name)).alias(name) for name in totals),
+    )
     return (
-        sliced.withColumns({n: F.expr(f"sum({term})").over(so_far) for n, term in running.items()})
-        .join(carried, piece)
-        .withColumns({name: F.expr(f"{name} + coalesce(_before.{name}, 0)") for name in running})
-        .drop("_slice", "_before")
+        subtotals.withColumns({"_carried": carried, "_pieces": F.count("*").over(every)})
+        .where("_pieces > 1")
+        .select(*by, "_slice", "_carried")
     )

@@ -79,15 +79,27 @@ class KeyedTable(BatchLog):
         """Upsert a batch's rows, unless that batch is already in."""
         super().apply(rows, batch_id)
         if len(self._folders) > self._max_folders:
-            kept = self._newest() if self._newest_by else self._newest().where(self._is_live)
+            newest = self._newest(super().read())
+            kept = newest if self._newest_by else newest.where(self._is_live)
             self._folders = [self._publish(kept, f"-through-{self.last_batch}")]
 
     def read(self) -> DataFrame:
         """The current row of every key that is not deleted."""
-        return self._newest().where(self._is_live).drop("batch_id")
+        return self._current(super().read())
 
-    def _newest(self) -> DataFrame:
-        rows = super().read()
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of just the keys that occur in `keys`, in which null equals null.
+
+        If those can be broadcast, a batch shuffles as much as it changes, not the whole table.
+        """
+        same_key = F.expr(" AND ".join(f"stored.{name} <=> wanted.{name}" for name in self.key))
+        wanted = keys.select(*self.key).alias("wanted")
+        return self._current(super().read().alias("stored").join(wanted, same_key, "left_semi"))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._newest(rows).where(self._is_live).drop("batch_id")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         if len(self._folders) <= 1:
             return rows
         return latest_per_key(rows, self.key, self._newest_by or ["batch_id"])

@@ -8,9 +8,11 @@ from plangap.functions.money import sum_lines
 from plangap.functions.variance import is_beyond, variance_pct
 from plangap.model import PLAN_YEAR, Model
 from plangap.operators.align import stack_variances
+from plangap.operators.lookup import broadcast_if_small
 from plangap.reports.variance import EXCEPTION_THRESHOLD
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.parquet import stream_table
+from plangap.sources.pins import pin_terms
 from plangap.sources.workspace import freeze, output_location
 from plangap.streaming.cells import follow_cells, planned_cells
 from plangap.streaming.runner import FILES_PER_BATCH
@@ -48,6 +50,7 @@ def stream_exception_alerts(
     A planned revenue cell is an alert until it sells. A cost cell is judged from its first line.
     """
     location = output_location(spark, output_dir, f"exception_alerts/{year}")
+    pin_terms(spark, location, threshold=float(threshold))
     streams = {
         name: stream_table(spark, data_dir, name, files_per_batch)
         for name in ("fact_sales", "actual_opex")
@@ -65,7 +68,8 @@ def stream_exception_alerts(
     }
 
     def store(cells: DataFrame, batch_id: int) -> None:
-        changes = freeze(alert_changes(cells.withColumns(verdict).drop("has_lines"), alerts.read()))
+        judged = freeze(cells.withColumns(verdict).drop("has_lines"))
+        changes = alert_changes(judged, alerts.look_up(broadcast_if_small(judged.select(_KEY))))
         # The log goes first: until the alerts are updated, a restart finds the same changes again.
         log.apply(changes.where("event IS NOT NULL").drop("is_open"), batch_id)
         alerts.apply(changes.drop("event"), batch_id)

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from plangap.functions.money import total
 from plangap.model import Book
 from plangap.operators.align import zero_filled
+from plangap.operators.lookup import broadcast_if_small
 from plangap.sources.batches import KeyedTable
+from plangap.sources.pins import fingerprint, pin_terms
 from plangap.sources.workspace import freeze, stage
 from plangap.streaming.runner import BatchHandler, run_stream
 
@@ -31,14 +33,19 @@ def follow_cells(
     that never gets a line must be there too.
     """
     plan = stage(plan)
+    pin_terms(plan.sparkSession, location, plan=fingerprint(plan))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         # The state advances only when the batch is computed, so even a repeated one must be.
         changed = freeze(changed)
-        if not table.has_batch(batch_id):
-            cells = plan.join(changed, table.key, "left" if table.last_batch is None else "inner")
-            # Without the hint, every batch would write a small file for each state partition.
-            store(zero_filled(cells, "actual").hint("rebalance", *table.key), batch_id)
+        if table.has_batch(batch_id):
+            return
+        if table.last_batch is None:
+            cells = plan.join(changed, table.key, "left")
+        else:
+            cells = plan.join(broadcast_if_small(changed), table.key)
+        # Without the hint, every batch would write a small file for each state partition.
+        store(zero_filled(cells, "actual").hint("rebalance", *table.key), batch_id)
 
     run_stream(totals, location, handle, poll_seconds)
     if table.last_batch is None:

@@ -10,7 +10,8 @@ from plangap.operators.lookup import join_lines
 from plangap.operators.running import running_totals
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.parquet import read_table, stream_table
-from plangap.sources.workspace import output_location, stage
+from plangap.sources.pins import fingerprint, pin_terms
+from plangap.sources.workspace import freeze, output_location, stage
 from plangap.streaming.runner import FILES_PER_BATCH, run_stream
 
 _CELL = ["department_id", "year", "month"]
@@ -53,11 +54,29 @@ def first_crossings(lines: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def lines_of_cells(ledger: DataFrame, cells: DataFrame) -> DataFrame:
-    """Join the ledger with some cells, skipping the files of periods before the first of them."""
-    year, month = cells.selectExpr("min(struct(year, month))").first()[0] or (0, 0)
+def lines_to_replay(
+    ledger: DataFrame, budgets: DataFrame, threshold: float, batch_id: int
+) -> DataFrame:
+    """All lines, with their `budget`, of the cells whose crossing the batch may have changed.
+
+    A cell whose charges stay within the limit even without any of its reversals has no crossing
+    in any order, and never had one. Files of periods before the batch's earliest are skipped.
+    """
+    batch = ledger.where(f"batch_id = {batch_id}")
+    year, month = batch.selectExpr("min(struct(year, month))").first()[0] or (0, 0)
     recent = ledger.where(f"year > {year} OR (year = {year} AND month >= {month})")
-    return join_lines(recent, cells, _CELL, "actual_id")
+    at_risk = (
+        recent.groupBy(_CELL)
+        .agg(
+            sum_lines("actual_amount", "actual_amount > 0").alias("charges"),
+            F.expr("max(batch_id) AS last_batch"),
+        )
+        .where(f"last_batch = {batch_id}")
+        .join(budgets, _CELL)
+        .where(is_above(threshold, "charges"))
+        .select(*_CELL, "budget")
+    )
+    return join_lines(recent.drop("batch_id"), freeze(at_risk), _CELL, "actual_id")
 
 
 def stream_overspend_crossings(
@@ -73,7 +92,7 @@ def stream_overspend_crossings(
 
     A late line takes its place by `posted_at`, and can move or cancel a crossing. No summary of a
     cell can answer that, so its lines are kept, in a table and not in memory, and each batch
-    replays only the cells that it touches.
+    replays only the cells that it touches and that can be over the limit.
     """
     location = output_location(spark, output_dir, "overspend_crossings")
     ledger = BatchLog(spark, f"{location}/lines", _LINE_SCHEMA)
@@ -81,14 +100,14 @@ def stream_overspend_crossings(
     plan = read_table(spark, data_dir, "budget_opex")
     budgets = plan.groupBy(_CELL).agg(total("budgeted_amount").alias("budget"))
     budgets = stage(budgets.where("budget > 0"))
+    pin_terms(spark, location, plan=fingerprint(budgets), threshold=float(threshold))
 
     def replay(lines: DataFrame, batch_id: int) -> None:
         if crossings.has_batch(batch_id):
             return
         ledger.apply(lines.drop("memo"), batch_id)
-        touched = stage(budgets.join(lines.select(_CELL).distinct(), _CELL))
-        replayed = first_crossings(lines_of_cells(ledger.read(), touched), threshold)
-        crossings.apply(replayed, batch_id)
+        replayed = lines_to_replay(ledger.read(), budgets, threshold, batch_id)
+        crossings.apply(first_crossings(replayed, threshold), batch_id)
 
     postings = stream_table(spark, data_dir, "actual_opex", files_per_batch)
     run_stream(postings, location, replay, poll_seconds)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plangap.model import PLAN_YEAR
 from plangap.sources.batches import KeyedTable
 from plangap.sources.parquet import read_table, stream_table
+from plangap.sources.pins import pin_terms
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.workspace import concurrently, output_location
 from plangap.streaming.runner import FILES_PER_BATCH, run_stream
@@ -44,6 +45,7 @@ def stream_sales_ingest(
     an event that is late or delivered again cannot overwrite a newer one.
     """
     location = output_location(spark, output_dir, "sales_ingest")
+    pin_terms(spark, location, year=year)
     targets = {
         transactions_table(spark, location): current_versions,
         quarantine_table(spark, location): rejected_events,

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from plangap.model import PLAN_YEAR, Model, Source, open_model
 from plangap.operators.align import stack
 from plangap.operators.facts import attach_date_key, line_economics
-from plangap.operators.merge import apply_changes
+from plangap.operators.lookup import join_lines
+from plangap.operators.merge import apply_changes, change_origins
 from plangap.operators.ranking import latest_per_key
 from plangap.sources.schemas import FACT_COLUMNS, SCHEMAS
 from plangap.sources.versions import publishing
-from plangap.sources.workspace import write_tables
+from plangap.sources.workspace import stage, write_tables
 from plangap.warehouse.load import store_table
 
 NEWEST_VERSION = ("posted_at", "event_id")
@@ -52,7 +53,8 @@ def check_events(feed: DataFrame, products: DataFrame, years: Sequence[int]) ->
         END
         """
     )
-    return attach_date_key(feed).join(catalogue, "product_id", "left").withColumn("fault", fault)
+    catalogued = join_lines(feed, catalogue, ["product_id"], "event_id", "left")
+    return attach_date_key(catalogued).withColumn("fault", fault)
 
 
 def checked_feed(model: Model, year: int) -> DataFrame:
@@ -118,21 +120,18 @@ def merge_sales_feed(
     """Publish the sales fact with the feed applied, and say where each of its lines came from.
 
     The merged fact, the events that decided it and the quarantined events are published together.
+    The fact only ever meets the changed ids, so a feed of ordinary size does not shuffle it.
     """
     model = open_model(spark, source)
     fact = model.table("fact_sales").selectExpr(*FACT_COLUMNS)
     checked = checked_feed(model, year)
-    known = fact.selectExpr("transaction_id", "true AS was_stored")
     with publishing(spark, output_dir, "merged_sales") as folder:
         changes, _ = write_tables(
-            folder,
-            changes=current_versions(checked).join(known, "transaction_id", "left"),
-            quarantine=rejected_events(checked),
+            folder, changes=current_versions(checked), quarantine=rejected_events(checked)
         )
         merged = apply_changes(fact, changes, "transaction_id", deleted_when="is_void")
         merged = store_table(merged, folder, "fact_sales")
-    origin = "if(was_stored, 'updated', 'inserted') AS origin"
-    origins = changes.selectExpr("transaction_id", origin)
+    origins = stage(change_origins(fact, changes.where("NOT is_void"), "transaction_id"))
     return merged.join(origins, "transaction_id", "left").selectExpr(
         "transaction_id",
         "date_key",

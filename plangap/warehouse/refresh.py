@@ -1,6 +1,6 @@
 """Keeping the monthly revenue actuals current without summing the whole fact again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
 
@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from plangap.functions.money import as_total, sum_lines
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.sources.batches import KeyedTable
-from plangap.sources.workspace import output_location
+from plangap.sources.pins import pin_terms
+from plangap.sources.workspace import output_location, stage
+
+Period = tuple[datetime | None, datetime | None]
+"""From a start up to but excluding an end; None leaves that side open."""
 
 _KEY = ["region_id", "year", "month"]
 _SCHEMA = (
@@ -37,9 +41,10 @@ def fold_batch(table: KeyedTable, lines: DataFrame, batch_id: int) -> None:
     if table.last_batch is None:
         cells = sums.selectExpr("*", "actual AS opening_actual", "0 AS n_refreshes")
     else:
+        sums = stage(sums)
         cells = (
             sums.alias("batch")
-            .join(table.read().alias("stored"), _KEY, "left")
+            .join(table.look_up(sums).alias("stored"), _KEY, "left")
             .select(
                 *_KEY,
                 F.expr("batch.n_lines + coalesce(stored.n_lines, 0) AS n_lines"),
@@ -57,26 +62,40 @@ def refresh_actuals_incremental(
     *,
     year: int = PLAN_YEAR,
     cutoffs: Sequence[datetime] | None = None,
+    until: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the monthly revenue actuals batch by batch, resuming where an earlier run stopped.
 
     `cutoffs` divide the lines into batches by `posted_at`. By default the table opens with what
     was posted before October, followed by each month of the last quarter and then all the rest.
-    A cutoff without a time zone is in UTC. Lines that come after a finished run are added with
-    `fold_batch`, under the next batch number.
+    Times without a time zone are in UTC.
+
+    A scheduled run ends its last batch at `until`, a time up to which all lines have arrived. The
+    next run adds that time to the cutoffs, and reads only what was posted since.
     """
     if cutoffs is None:
         starts = (year, 10), (year, 11), (year, 12), (year + 1, 1)
         cutoffs = [datetime(*month, 1) for month in starts]
-    instants = sorted(cutoff.replace(tzinfo=cutoff.tzinfo or UTC) for cutoff in cutoffs)
-    table = monthly_actuals_table(spark, output_location(spark, output_dir, "monthly_actuals"))
+    location = output_location(spark, output_dir, "monthly_actuals")
+    table = monthly_actuals_table(spark, location)
     sales = open_model(spark, source).sales(year - 1, year)
-    for batch_id, (start, end) in enumerate(pairwise([None, *instants, None])):
+    for batch_id, (start, end) in enumerate(_posting_periods(cutoffs, until)):
+        pin_terms(spark, location, year=year, **{f"period_{batch_id}": f"{start} to {end}"})
         fold_batch(table, _posted_between(sales, start, end), batch_id)
     return table.read()
 
 
+def _posting_periods(cutoffs: Sequence[datetime], until: datetime | None) -> Iterator[Period]:
+    end = until and _in_utc(until)
+    starts = sorted(start for start in map(_in_utc, cutoffs) if end is None or start < end)
+    return pairwise([None, *starts, end])
+
+
+def _in_utc(time: datetime) -> datetime:
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _posted_between(lines: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     if start is not None:
         lines = lines.where(F.col("posted_at") >= start)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plangap.functions.money import as_money, rounded_ratio
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators import facts
+from plangap.sources.parquet import write_table
 from plangap.sources.versions import publishing
 from plangap.warehouse.load import store_table
 
@@ -92,11 +93,17 @@ def repair_line_economics(
 ) -> DataFrame:
     """Publish the sales fact with net revenue, cost and profit recomputed; list what changed.
 
-    Each line's gross revenue, discount, quantity and unit cost are trusted as stored.
+    Each line's gross revenue, discount, quantity and unit cost are trusted as stored. The list is
+    published beside the fact as `corrections`, so that the repair can be audited later.
     """
     lines = open_model(spark, source).table("fact_sales")
     with publishing(spark, output_dir, "repaired_sales") as folder:
         store_table(facts.settle_lines(lines), folder, "fact_sales")
+        return write_table(line_corrections(lines), folder, "corrections")
+
+
+def line_corrections(lines: DataFrame) -> DataFrame:
+    """The right amounts of each line that has a wrong one, and the change in its net revenue."""
     derived = ("net_revenue", "total_cost", "gross_profit")
     amounts = f"struct({', '.join(derived)})"
     net_change = as_money("net_revenue - stored.net_revenue")

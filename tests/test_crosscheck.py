@@ -30,10 +30,19 @@ def test_job_agrees_with_its_sql(spark, medium, awkward, empty, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["duplicate_postings", "enrich_star", "reprice_sales", "stream_overspend_crossings"]
+    "name",
+    [
+        "department_tree_rollup",
+        "duplicate_postings",
+        "enrich_star",
+        "merge_sales_feed",
+        "monthly_reporting_pack",
+        "reprice_sales",
+        "stream_overspend_crossings",
+    ],
 )
 def test_salted_joins_give_the_same_rows(spark, settings, monkeypatch, awkward, name):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(JOBS[name](spark, awkward), awkward, crosscheck_sql(JOBS[name]))
 

@@ -63,7 +63,7 @@ def test_row_order_and_partitioning_change_nothing(
     spark, settings, monkeypatch, medium, reordered, job
 ):
     expected = sorted(rows_of(job(spark, medium)))
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     settings(
         {
             "spark.sql.shuffle.partitions": "5",

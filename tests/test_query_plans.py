@@ -9,7 +9,9 @@ from plangap import Model
 from plangap.analysis.noise import large_order_sensitivity, variance_noise_bands
 from plangap.controls.integrity import check_constraints
 from plangap.controls.ledger import ledger_lines_behind_overspend
-from plangap.operators.lookup import MAX_BROADCAST_ROWS, join_lines
+from plangap.operators.lookup import MAX_BROADCAST_BYTES, fits_broadcast, join_lines
+from plangap.operators.merge import apply_changes, change_origins
+from plangap.sources.batches import KeyedTable
 from plangap.warehouse.load import store_table
 from tests.compare import physical_plan
 
@@ -59,9 +61,29 @@ def test_the_largest_lines_of_a_cell_are_picked_before_the_shuffle(spark, small,
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_hot_key_is_spread_when_its_table_is_too_large_to_broadcast(spark, settings, hot_key):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    n = 3 * MAX_BROADCAST_ROWS
+    n = MAX_BROADCAST_BYTES // 16
     lines = spark.range(n).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
     table = spark.range(n).selectExpr("int(id) AS key", "-id AS label")
     joined = join_lines(lines, table, ["key"], "id", "left").where("-label <=> key")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == n and max(sizes) < 1.25 * n / 8
+
+
+def test_a_few_rows_of_long_text_are_not_broadcast(spark):
+    names = spark.range(64).selectExpr("id", f"repeat('x', {MAX_BROADCAST_BYTES // 32}) AS name")
+    assert not fits_broadcast(names)
+    assert fits_broadcast(names.limit(8))
+
+
+@pytest.mark.parametrize("merge", [apply_changes, change_origins])
+def test_a_few_changes_are_sent_to_the_table_before_any_shuffle(spark, merge):
+    plan = physical_plan(merge(spark.range(10**12), spark.range(10), "id"))
+    assert re.search(r"BroadcastHashJoin Left(Anti|Semi) BuildRight.*\n[ :]*- Range", plan)
+
+
+def test_a_small_batch_shuffles_only_its_own_keys_of_a_stored_table(spark, output_dir):
+    table = KeyedTable(spark, output_dir, "id bigint, version int", ["id"])
+    for batch_id in range(2):
+        table.apply(spark.range(1000).withColumn("version", F.lit(batch_id)), batch_id)
+    steps = operators(table.look_up(spark.range(3)))
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")

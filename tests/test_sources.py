@@ -123,6 +123,16 @@ def test_a_keyed_table_keeps_the_newest_rows(spark, output_dir, max_folders, new
     assert everything - superseded == {folder.name for folder in folders_read}
 
 
+def test_a_look_up_finds_current_rows_null_keys_included(spark, output_dir):
+    schema = "id int, text string"
+    table = KeyedTable(spark, output_dir, schema, ["id"], deleted_when="text IS NULL")
+    keys = spark.createDataFrame([(None,), (1,), (1,), (2,), (9,)], "id int")
+    assert table.look_up(keys).collect() == []
+    table.apply(spark.createDataFrame([(None, "n"), (1, "a"), (2, "b"), (3, "c")], schema), 0)
+    table.apply(spark.createDataFrame([(1, "A"), (2, None)], schema), 1)
+    assert_same_rows(table.look_up(keys).collect(), [(None, "n"), (1, "A")])
+
+
 def test_staged_rows_go_to_the_folder_that_the_session_names(spark):
     staged = stage(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in file for file in staged.inputFiles())

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from plangap.crosscheck import crosscheck_sql
+from plangap.sources.pins import TermsChanged
 from plangap.streaming.alerts import alert_log, stream_exception_alerts
 from plangap.streaming.crossings import stream_overspend_crossings
 from plangap.streaming.ingest import quarantine_table, stream_sales_ingest
@@ -66,6 +67,22 @@ def test_a_stream_that_stops_and_resumes_gives_the_batch_answer(
     assert_matches_sql(run(), data, crosscheck_sql(job))
 
 
+@pytest.mark.parametrize("job", [stream_exception_alerts, stream_overspend_crossings])
+def test_a_stream_does_not_resume_with_another_threshold_or_plan(spark, data_dir, output_dir, job):
+    data = write_model(
+        data_dir,
+        dim_department=[department(1)],
+        budget_opex=[cost_plan(1, 1, 100)],
+        actual_opex=[expense(1, 1, 150)],
+    )
+    assert job(spark, data, output_dir=output_dir, threshold=20).count() == 1
+    with pytest.raises(TermsChanged, match="another threshold;"):
+        job(spark, data, output_dir=output_dir, threshold=60)
+    add_file(data, "budget_opex", [cost_plan(1, 1, 50)])
+    with pytest.raises(TermsChanged, match="another plan;"):
+        job(spark, data, output_dir=output_dir, threshold=20.0)
+
+
 def test_an_old_event_never_revives_a_voided_transaction(spark, data_dir, output_dir):
     faulty = event(9, None, utc(2025, 3, 1))
     data = write_model(data_dir, dim_product=[product(1, 10, 4)])

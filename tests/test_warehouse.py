@@ -14,6 +14,7 @@ from plangap.plans.uploads import merge_budget_uploads
 from plangap.reports import variance
 from plangap.reports.dashboard import kpi_summary
 from plangap.sources.parquet import SchemaMismatch
+from plangap.sources.pins import TermsChanged
 from plangap.sources.schemas import FACT_COLUMNS, SCHEMAS, STAR_TABLES
 from plangap.sources.versions import current_version, published_versions
 from plangap.warehouse.feed import merge_sales_feed, price_sales_feed
@@ -29,6 +30,7 @@ from tests.tables import (
     product,
     read_csv_records,
     read_rows,
+    sale,
     utc,
     write_model,
 )
@@ -94,8 +96,9 @@ def test_priced_lines_are_complete_and_rejected_events_unchanged(spark, data_dir
 
 
 def test_repairing_again_changes_nothing(spark, awkward, output_dir):
-    assert repair_line_economics(spark, awkward, output_dir=output_dir).count() > 0
+    n_changed = repair_line_economics(spark, awkward, output_dir=output_dir).count()
     repaired = current_version(spark, f"{output_dir}/repaired_sales")
+    assert len(read_rows(repaired, "corrections")) == n_changed > 0
     derived = ("net_revenue", "total_cost", "gross_profit")
     assert same_table(spark, "fact_sales", awkward, repaired, ignoring=derived)
     assert repair_line_economics(spark, repaired).count() == 0
@@ -151,6 +154,22 @@ def test_a_refresh_resumes_with_the_first_batch_not_applied(
         assert len(list(published_versions(spark, location))) == 5
 
 
+def test_a_scheduled_refresh_adds_what_was_posted_since_its_last_run(spark, data_dir, output_dir):
+    april, may = utc(2025, 4, 1), utc(2025, 5, 1)
+    data = write_model(data_dir, fact_sales=[sale(1, 20250310, 100, posted_at=utc(2025, 3, 10))])
+
+    def refresh(cutoffs, until):
+        options = {"cutoffs": cutoffs, "until": until, "output_dir": output_dir}
+        return rows_of(refresh_actuals_incremental(spark, data, **options))
+
+    assert refresh([], april) == [(1, 2025, 3, 1, 100, 100, 0)]
+    add_file(data, "fact_sales", [sale(1, 20250331, 20, posted_at=time) for time in (april, may)])
+    assert refresh([april], may) == [(1, 2025, 3, 2, 120, 100, 1)]
+    with pytest.raises(TermsChanged, match="period_1"):
+        refresh([april], None)
+    assert refresh([april, may], None) == [(1, 2025, 3, 3, 140, 100, 2)]
+
+
 def test_a_rebuild_writes_reports_that_agree_with_its_own_model(spark, small, output_dir):
     full_rebuild(spark, small, output_dir=output_dir)
     folder = Path(current_version(spark, f"{output_dir}/rebuild"))
