@@ -4,7 +4,8 @@ WITH channels AS (
     FROM two_years_of_sales GROUP BY region_id, channel_id
 ),
 regions AS (
-    SELECT region_id, nullif(sum(c0), 0) AS t0, nullif(sum(c1), 0) AS t1 FROM channels GROUP BY region_id
+    SELECT region_id, nullif(sum(c0), 0) AS t0, nullif(sum(c1), 0) AS t1
+    FROM channels GROUP BY region_id
 )
 SELECT region_id, channel_id, round(10000 * c0 // t0, -1) / 100 AS share_2024,
        round(10000 * c1 // t1, -1) / 100 AS share_2025,

@@ -2,7 +2,8 @@ WITH customers AS (
     SELECT customer_id, sum(if(year = 2024, net_revenue, 0)) AS old,
            sum(if(year = 2025, net_revenue, 0)) AS new,
            CASE WHEN customer_id IS NULL THEN 'anonymous' WHEN min(year) = 2025 THEN 'new'
-                WHEN max(year) = 2024 THEN 'lost' ELSE ['shrunk', 'flat', 'grown'][sign(new - old) + 2]
+                WHEN max(year) = 2024 THEN 'lost'
+                ELSE ['shrunk', 'flat', 'grown'][sign(new - old) + 2]
            END AS movement
     FROM two_years_of_sales GROUP BY customer_id
 )

@@ -4,7 +4,8 @@ WITH members AS (
     FROM two_years_of_sales
 ),
 sums AS (
-    SELECT dimension, year, member_id, sum(net_revenue) AS revenue, sum(gross_profit) AS gross_profit
+    SELECT dimension, year, member_id, sum(net_revenue) AS revenue,
+           sum(gross_profit) AS gross_profit
     FROM members GROUP BY ALL
 )
 SELECT *, 100 * gross_profit / nullif(revenue, 0) AS margin_pct,

@@ -1,4 +1,5 @@
-SELECT ['category_segment', 'category', 'segment', 'total'][grouping(category, segment) + 1] AS grain,
+SELECT ['category_segment', 'category', 'segment', 'total'][grouping(category, segment) + 1]
+       AS grain,
        year, month, category, segment, count(DISTINCT customer_id) AS n_customers,
        sum(net_revenue) AS revenue,
        100 * sum(discount_amt) / nullif(sum(gross_revenue), 0) AS discount_pct,

@@ -6,6 +6,7 @@ WITH products AS (
     GROUP BY region_id, product_id
 )
 SELECT region_id,
-       row_number() OVER (PARTITION BY region_id ORDER BY abs(gap) DESC, product_id)::INT AS position,
+       row_number() OVER (PARTITION BY region_id ORDER BY abs(gap) DESC, product_id)::INT
+           AS position,
        product_id, baseline, product_actual, gap
 FROM products QUALIFY position <= 5

@@ -17,6 +17,12 @@ from plangap.operators.series import (
     year_to_date,
 )
 
+YEAR_END_MONTH = 10
+"""The month with which the year's last quarter begins."""
+
+SPIKE_THRESHOLD = 10
+"""How far over budget, in percent, the last quarter must be to count as a spike."""
+
 
 def breaching_runs(cells: DataFrame, min_months: int) -> DataFrame:
     """Runs of months beyond the area's tolerance in one direction, for stacked cells of a year."""
@@ -26,6 +32,29 @@ def breaching_runs(cells: DataFrame, min_months: int) -> DataFrame:
     return runs.where(f"n_months >= {min_months}").drop("is_over")
 
 
+def late_spikes(cells: DataFrame, from_month: int, threshold: float) -> DataFrame:
+    """The units within the cost tolerance before `from_month` and above `threshold` from then."""
+    parts = {"earlier": f"month < {from_month}", "year_end": f"month >= {from_month}"}
+    sums = (
+        total(side, months).alias(f"{part}_{side}")
+        for part, months in parts.items()
+        for side in ("budget", "actual")
+    )
+    return (
+        cells.groupBy("unit_id")
+        .agg(*sums)
+        .where("earlier_budget > 0 AND year_end_budget > 0")
+        .where(~is_above(OPEX.tolerance, "earlier_actual", "earlier_budget"))
+        .where(is_above(threshold, "year_end_actual", "year_end_budget"))
+        .select(
+            "unit_id",
+            variance_pct("earlier_actual", "earlier_budget").alias("earlier_pct"),
+            variance_pct("year_end_actual", "year_end_budget").alias("year_end_pct"),
+            as_total("year_end_actual - year_end_budget").alias("year_end_overspend"),
+        )
+    )
+
+
 def ytd_variance(spark: SparkSession, source: Source) -> DataFrame:
     """Each department's cost cells summed from January on, where slow overspend builds up."""
     cells = open_model(spark, source).opex().monthly_cells()
@@ -58,31 +87,15 @@ def year_end_spikes(
     source: Source,
     *,
     year: int = PLAN_YEAR,
-    from_month: int = 10,
-    threshold: float = 10,
+    from_month: int = YEAR_END_MONTH,
+    threshold: float = SPIKE_THRESHOLD,
 ) -> DataFrame:
     """The departments that were not overspent until the last quarter, and then well over budget.
 
     A full-year figure dilutes such a spike with three quiet quarters.
     """
-    parts = {"earlier": f"month < {from_month}", "year_end": f"month >= {from_month}"}
-    sums = (
-        total(side, months).alias(f"{part}_{side}")
-        for part, months in parts.items()
-        for side in ("budget", "actual")
-    )
-    departments = open_model(spark, source).opex(year).monthly_cells().groupBy("unit_id").agg(*sums)
-    return (
-        departments.where("earlier_budget > 0 AND year_end_budget > 0")
-        .where(~is_above(OPEX.tolerance, "earlier_actual", "earlier_budget"))
-        .where(is_above(threshold, "year_end_actual", "year_end_budget"))
-        .select(
-            F.expr("unit_id AS department_id"),
-            variance_pct("earlier_actual", "earlier_budget").alias("earlier_pct"),
-            variance_pct("year_end_actual", "year_end_budget").alias("year_end_pct"),
-            as_total("year_end_actual - year_end_budget").alias("year_end_overspend"),
-        )
-    )
+    cells = open_model(spark, source).opex(year).monthly_cells()
+    return late_spikes(cells, from_month, threshold).withColumnRenamed("unit_id", "department_id")
 
 
 def period_growth(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:

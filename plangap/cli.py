@@ -10,6 +10,7 @@ from typing import Any, get_args, get_origin
 
 from plangap.catalog import all_jobs, job_options
 from plangap.session import build_session
+from plangap.sources.parquet import check_inputs
 from plangap.sources.versions import new_version
 
 
@@ -25,6 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="DIR", help="publish the result here as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        command.add_argument("--check", action="store_true", help="check the input columns first")
         for option in job_options(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -40,8 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("plangap").setLevel(logging.INFO)
-    spark = build_session()
-    result = job(spark, options.pop("data_dir"), **options)
+    spark, data_dir = build_session(), options.pop("data_dir")
+    if options.pop("check"):
+        check_inputs(spark, data_dir)
+    result = job(spark, data_dir, **options)
     if save:
         with new_version(spark, save) as folder:
             result.write.parquet(folder)

@@ -7,8 +7,7 @@ from plangap.areas import OPEX, REVENUE
 from plangap.functions.money import sum_lines
 from plangap.model import CELL, PLAN_YEAR, Source, open_model
 from plangap.operators.align import align, stack, zero_filled
-from plangap.operators.merge import apply_changes
-from plangap.plans.uploads import plan_changes, type_lines
+from plangap.plans.uploads import with_uploads_applied
 from plangap.sources.workspace import stage
 from plangap.warehouse.feed import checked_feed, current_versions
 
@@ -19,9 +18,7 @@ def upload_impact(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR)
     This shows up an owner who makes an overspend disappear by raising the budget.
     """
     model = open_model(spark, source)
-    plan = model.table("budget_opex")
-    changes = stage(plan_changes(plan, type_lines(model.table("budget_uploads"))))
-    after = model.replacing(budget_opex=apply_changes(plan, changes, "budget_id")).opex(year)
+    after = with_uploads_applied(model).opex(year)
     before = model.opex(year).plan.withColumnRenamed("budget", "budget_before")
     years = align(
         stack([after.plan, before]),

@@ -1,13 +1,16 @@
 SELECT 'fact_sales' AS table_name, 'primary_key' AS rule,
        count(*) - count(DISTINCT transaction_id) AS violations FROM fact_sales
-UNION ALL SELECT 'budget_revenue', 'primary_key', count(*) - count(DISTINCT budget_id) FROM budget_revenue
+UNION ALL SELECT 'budget_revenue', 'primary_key', count(*) - count(DISTINCT budget_id)
+    FROM budget_revenue
 UNION ALL SELECT 'budget_opex', 'primary_key', count(*) - count(DISTINCT budget_id) FROM budget_opex
 UNION ALL SELECT 'actual_opex', 'primary_key', count(*) - count(DISTINCT actual_id) FROM actual_opex
 UNION ALL SELECT 'dim_region', 'primary_key', count(*) - count(DISTINCT region_id) FROM dim_region
 UNION ALL SELECT 'dim_department', 'primary_key', count(*) - count(DISTINCT department_id)
     FROM dim_department
-UNION ALL SELECT 'dim_customer', 'primary_key', count(*) - count(DISTINCT customer_id) FROM dim_customer
-UNION ALL SELECT 'dim_product', 'primary_key', count(*) - count(DISTINCT product_id) FROM dim_product
+UNION ALL SELECT 'dim_customer', 'primary_key', count(*) - count(DISTINCT customer_id)
+    FROM dim_customer
+UNION ALL SELECT 'dim_product', 'primary_key', count(*) - count(DISTINCT product_id)
+    FROM dim_product
 
 UNION ALL SELECT 'fact_sales', 'not_null', (SELECT count(*) FROM fact_sales) - count(*)
     FROM fact_sales WHERE COLUMNS(*) IS NOT NULL

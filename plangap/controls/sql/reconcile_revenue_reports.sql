@@ -8,7 +8,8 @@ placed AS (
                WHEN s.year = 2024 THEN 'other_year'
                WHEN f.region_id NOT IN (SELECT region_id FROM dim_region) THEN 'unknown_region'
                WHEN f.region_id NOT IN (SELECT region_id FROM plan) THEN 'unplanned_region'
-               WHEN NOT EXISTS (FROM plan WHERE plan.region_id = f.region_id AND plan.month = s.month)
+               WHEN NOT EXISTS (FROM plan WHERE plan.region_id = f.region_id
+                   AND plan.month = s.month)
                    THEN 'unplanned_month'
                ELSE 'reported'
            END AS bucket

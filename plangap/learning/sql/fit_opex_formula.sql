@@ -18,6 +18,7 @@ errors AS (
     FROM months JOIN fits USING (department_id) GROUP BY ALL
 )
 SELECT department_id, n_months, if(abs(base) < 0.001, 0, base) AS base_amount,
-       if(abs(slope) < 0.001, 0, slope) AS monthly_slope, if(abs(step) < 0.001, 0, step) AS step_amount,
+       if(abs(slope) < 0.001, 0, slope) AS monthly_slope,
+       if(abs(step) < 0.001, 0, step) AS step_amount,
        if(error < 0.001, 0, error) AS rmse
 FROM errors

@@ -12,19 +12,27 @@ from plangap.controls.ledger import CLOSING_DAY
 from plangap.functions.money import sum_lines
 from plangap.functions.periods import utc_date
 from plangap.model import Source, open_model
+from plangap.operators.align import align
 from plangap.operators.lookup import join_lines
 from plangap.operators.running import running_totals
 from plangap.sources.workspace import concurrently, stage
 
 REASONS = {
     "size_surprise": "far larger than the department usually posts",
-    "budget_surprise": "larger than a whole month of budget",
+    "budget_surprise": "takes its month far over budget",
     "timing_surprise": "posted at an unusual time",
     "wording_surprise": "unusual memo",
 }
 
+_CELL = ["department_id", "year", "month"]
 _HABITS = ("timing", "wording")
 
+# A late posting or a new memo is only circumstantial, so it counts less than a wrong amount.
+_HABIT_WEIGHT = 0.5
+
+# The fraction by which a month's spend ordinarily strays from its budget, seasonal peaks included.
+_MONTHLY_SPREAD = 0.15
+
 # The company's habits weigh as much as this many of a department's own lines.
 _PRIOR_LINES = 20
 
@@ -43,29 +51,29 @@ def line_traits(ledger: DataFrame) -> DataFrame:
     closes_missed = f"greatest({months_later} - int(day(posted_on) < {CLOSING_DAY}), 0)"
     return ledger.withColumn("posted_on", utc_date("posted_at")).selectExpr(
         "actual_id",
-        "department_id",
-        "double(abs(actual_amount)) AS amount",
-        "cbrt(amount) AS size",
+        *_CELL,
+        "actual_amount AS amount",
+        "cbrt(abs(actual_amount)) AS size",
         f"if({months_later} < 0, -1, {closes_missed}) AS timing",
         r"xxhash64(regexp_replace(lower(coalesce(memo, '')), r'[\s0-9]+', '')) AS wording",
     )
 
 
-def department_norms(lines: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per department, the moments of its lines' sizes and its average monthly budget."""
-    moments = lines.groupBy("department_id").agg(
+def department_norms(lines: DataFrame) -> DataFrame:
+    """Per department, the moments of its lines' sizes."""
+    return lines.groupBy("department_id").agg(
         F.expr("count(*) AS n_lines"),
         sum_lines("size").cast("double").alias("size_sum"),
         sum_lines("size * size").cast("double").alias("size_squares"),
     )
-    budgets = (
-        plan.groupBy("department_id", "year", "month")
-        .agg(sum_lines("budgeted_amount").alias("budget"))
-        .where("budget > 0")
-        .groupBy("department_id")
-        .agg(F.expr("double(avg(budget)) AS monthly_budget"))
-    )
-    return moments.join(budgets, "department_id", "left")
+
+
+def overruns(lines: DataFrame, plan: DataFrame) -> DataFrame:
+    """The cells that spent more than a positive `budget`, with their `overrun` in dollars."""
+    budgets = plan.withColumnRenamed("budgeted_amount", "budget")
+    cells = align(budgets, lines.withColumnRenamed("amount", "actual"), _CELL)
+    overspent = cells.where("budget > 0 AND actual > budget")
+    return overspent.selectExpr(*_CELL, "budget", "actual - budget AS overrun")
 
 
 def habit_counts(lines: DataFrame) -> DataFrame:
@@ -81,7 +89,8 @@ def rare_habits(counts: DataFrame, norms: DataFrame) -> DataFrame:
     company = stage(company.withColumn("share", F.col("n_anywhere") / n_company_lines))
     one_per_habit = company.groupBy("habit").agg(F.expr("-sum(share * ln(share)) AS entropy"))
     own_share = f"(n - 1 + {_PRIOR_LINES} * share) / (n_lines - 1 + {_PRIOR_LINES})"
-    surprise = f"-ln(greatest({own_share}, share / 2)) - entropy - {_ORDINARY_SURPRISE}"
+    rarity = f"-ln(greatest({own_share}, share / 2)) - entropy"
+    surprise = f"{_HABIT_WEIGHT} * ({rarity} - {_ORDINARY_SURPRISE})"
     # Nearly all departments share the commonest values, and one department may have most memos.
     compared = join_lines(counts, company, ["habit", "value"], "department_id")
     return (
@@ -93,12 +102,14 @@ def rare_habits(counts: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def score_lines(ledger: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each line's `actual_id` with its four surprises, and their sum as `score`."""
+    """Each line's `actual_id` and `usual_amount`, its four surprises and their sum, `score`."""
     lines = stage(line_traits(ledger))
-    summaries = department_norms(lines, plan), habit_counts(lines)
-    norms, counts = concurrently(ledger.sparkSession, stage, summaries)
+    summaries = department_norms(lines), habit_counts(lines), overruns(lines, plan)
+    norms, counts, overspent = concurrently(ledger.sparkSession, stage, summaries)
     rare = stage(rare_habits(counts, norms))
-    scored = _amount_surprises(join_lines(lines, norms, ["department_id"], "actual_id"))
+    scored = join_lines(lines, norms, ["department_id"], "actual_id")
+    scored = join_lines(scored, overspent, _CELL, "actual_id", "left", origin=lines)
+    scored = _amount_surprises(scored)
     for habit in _HABITS:
         surprises = rare.where(f"habit = '{habit}'").selectExpr(
             "department_id", f"value AS {habit}", f"surprise AS {habit}_surprise"
@@ -106,7 +117,7 @@ def score_lines(ledger: DataFrame, plan: DataFrame) -> DataFrame:
         key = ["department_id", habit]
         scored = join_lines(scored, surprises, key, "actual_id", "left", origin=lines)
     score = " + ".join(f"coalesce({surprise}, 0)" for surprise in REASONS)
-    return scored.selectExpr("actual_id", *REASONS, f"round({score}, 6) AS score")
+    return scored.selectExpr("actual_id", "usual_amount", *REASONS, f"round({score}, 6) AS score")
 
 
 def unusual_ledger_lines(
@@ -114,15 +125,18 @@ def unusual_ledger_lines(
 ) -> DataFrame:
     """The ledger lines worth a second look, most unusual first, each with the reasons why.
 
-    Every line is scored; `min_score=0` returns the ranking of them all.
+    `usual_amount` is what the department's other lines typically come to. Every line is scored,
+    and `min_score=0` returns the ranking of them all.
     """
     model = open_model(spark, source)
     ledger = model.table("actual_opex")
-    reasons = ", ".join(f"if({name} > score / 5, '{why}', NULL)" for name, why in REASONS.items())
+    reasons = ", ".join(
+        f"if({surprise} > least(score / 5, 1), '{why}', NULL)" for surprise, why in REASONS.items()
+    )
     unusual = (
         score_lines(ledger, model.table("budget_opex"))
         .where(f"score >= {min_score}")
-        .selectExpr("actual_id", "score", f"concat_ws('; ', {reasons}) AS reasons")
+        .selectExpr("actual_id", "usual_amount", "score", f"concat_ws('; ', {reasons}) AS reasons")
     )
     listed = ledger.join(stage(unusual), "actual_id")
     ranked = running_totals(listed, [F.desc("score"), "actual_id"], {"position": "1"})
@@ -130,14 +144,24 @@ def unusual_ledger_lines(
 
 
 def _amount_surprises(lines: DataFrame) -> DataFrame:
-    """Judge a line's size by the tail of a t distribution with four degrees of freedom."""
+    """Judge a line's size, and how much less surprising its month would be without it."""
     # The second term keeps a few lines that happen to agree from making any other look extreme.
     spread = "sqrt(greatest(variance, 0) + usual * usual / (2 * n_lines))"
+    with_line, without_line = (
+        _tail_surprise(f"double(greatest({overrun}, 0)) / ({_MONTHLY_SPREAD} * budget)")
+        for overrun in ("overrun", "overrun - amount")
+    )
     return lines.selectExpr(
         "*",
         "try_divide(size_sum - size, n_lines - 1) AS usual",
         "try_divide(size_squares - size * size, n_lines - 1) - usual * usual AS variance",
         f"greatest(try_divide(size - usual, {spread}), 0) AS z",
-        f"greatest(2.5 * ln(1 + z * z / 4) - {_ORDINARY_SURPRISE}, 0) AS size_surprise",
-        "2 * ln(greatest(amount / monthly_budget, 1)) AS budget_surprise",
+        "CAST(pow(usual, 3) AS decimal(28, 2)) AS usual_amount",
+        f"greatest({_tail_surprise('z')} - {_ORDINARY_SURPRISE}, 0) AS size_surprise",
+        f"greatest({with_line} - {without_line} - {_ORDINARY_SURPRISE}, 0) AS budget_surprise",
     )
+
+
+def _tail_surprise(z: str) -> str:
+    """The surprise of a standardised value under a t distribution with four degrees of freedom."""
+    return f"2.5 * ln(1 + pow({z}, 2) / 4)"

@@ -1,7 +1,6 @@
 """The star schema, and each area's plan and actuals under common column names."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +24,68 @@ PLAN_YEAR = 2025
 CELL = ("unit_id", "year", "month")
 """The grain at which plans are made: one region or department in one month."""
 
+_COMMON_NAMES = {
+    "region_id": "unit_id",
+    "department_id": "unit_id",
+    "region_name": "unit",
+    "department_name": "unit",
+    "budgeted_revenue": "budget",
+    "budgeted_amount": "budget",
+    "net_revenue": "actual",
+    "actual_amount": "actual",
+}
+
 
-@dataclass(frozen=True)
 class Book:
     """One area's plan and actuals, still apart and at the grain at which they were booked.
 
-    Attributes:
-        area: The rules that apply.
-        plan: Rows of `unit_id`, `year`, `month` and `budget`; rows for the same cell add up.
-        actuals: Lines with `unit_id`, `year`, `month`, `actual` and whatever else was booked.
-        units: One row per `unit_id`, with its name as `unit` and its other attributes.
+    Each table is opened when it is first used, so a job needs only those that it reads.
+
+    Args:
+        years: The years to cover; all of them if there are none.
+        plan: Rows to use in place of the model's plan.
+        actuals: Rows to use in place of the model's lines.
         summary: The result of `all_cells`, if it has been computed already.
     """
 
-    area: Area
-    plan: DataFrame
-    actuals: DataFrame
-    units: DataFrame
-    summary: DataFrame | None = None
+    def __init__(
+        self,
+        model: "Model",
+        area: Area,
+        years: Sequence[int] = (),
+        *,
+        plan: DataFrame | None = None,
+        actuals: DataFrame | None = None,
+        summary: DataFrame | None = None,
+    ):
+        self.area = area
+        self._model = model
+        self._years = years
+        self._plan = plan
+        self._actuals = actuals
+        self._summary = summary
+
+    @property
+    def plan(self) -> DataFrame:
+        """Rows of `unit_id`, `year`, `month` and `budget`; rows for the same cell add up."""
+        if self._plan is None:
+            rows = self._model.table(self.area.plan_table, *self._years)
+            self._plan = rows.withColumnsRenamed(_COMMON_NAMES)
+        return self._plan
+
+    @property
+    def actuals(self) -> DataFrame:
+        """Lines with `unit_id`, `year`, `month`, `actual` and whatever else was booked."""
+        if self._actuals is None:
+            model, years = self._model, self._years
+            lines = model.table("actual_opex", *years) if self.area.is_cost else model.sales(*years)
+            self._actuals = lines.withColumnsRenamed(_COMMON_NAMES)
+        return self._actuals
+
+    @property
+    def units(self) -> DataFrame:
+        """One row per `unit_id`, with its name as `unit` and its other attributes."""
+        return self._model.table(f"dim_{self.area.unit}").withColumnsRenamed(_COMMON_NAMES)
 
     def monthly_cells(self, *measures: Column) -> DataFrame:
         """Budget and actual per known unit and month, with any further `measures` of the lines.
@@ -59,8 +102,8 @@ class Book:
 
     def all_cells(self, *measures: Column) -> DataFrame:
         """Every unit and month with rows on either side, known or not; a missing side is null."""
-        if self.summary is not None and not measures:
-            return self.summary
+        if self._summary is not None and not measures:
+            return self._summary
         return align(self.plan, self.actuals, CELL, *measures)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
@@ -72,11 +115,20 @@ class Book:
         cells = stage(self.all_cells())
         plan = cells.where("budget IS NOT NULL").drop("actual")
         actuals = cells.where("actual IS NOT NULL").drop("budget")
-        return Book(self.area, plan, actuals, self.units, summary=cells)
+        return Book(self._model, self.area, plan=plan, actuals=actuals, summary=cells)
+
+    def sliced(self, unit_ids: Sequence[int] | None, months: Sequence[int] | None) -> "Book":
+        """The plan and lines of some units and months. Selecting none leaves all of them in."""
+        plan, actuals = self.plan, self.actuals
+        for name, selected in (("unit_id", unit_ids), ("month", months)):
+            if selected:
+                is_selected = F.col(name).isin(*selected)
+                plan, actuals = plan.where(is_selected), actuals.where(is_selected)
+        return Book(self._model, self.area, plan=plan, actuals=actuals)
 
     def with_actuals(self, actuals: DataFrame) -> "Book":
         """The same plan and units with other lines."""
-        return Book(self.area, self.plan, actuals, self.units)
+        return Book(self._model, self.area, plan=self.plan, actuals=actuals)
 
 
 class Model:
@@ -84,6 +136,9 @@ class Model:
 
     A DataFrame passed under a table's name takes that table's place. This is how to report
     against a draft plan, a stream or tables that live in a catalog.
+
+    A table's files are listed once, so everything computed from one model rests on the same lines
+    even while more are arriving.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame):
@@ -99,12 +154,11 @@ class Model:
 
     def table(self, name: str, *years: int) -> DataFrame:
         """A table by name. If it has a `year` column or partition, only `years` are read."""
-        if name in self._tables:
-            rows = self._tables[name]
-        elif self._data_dir is not None:
-            rows = read_table(self.spark, self._data_dir, name)
-        else:
-            raise ValueError(f"the model has neither a {name} table nor a folder to read it from")
+        if name not in self._tables:
+            if self._data_dir is None:
+                raise ValueError(f"the model has neither a {name} table nor a folder that holds it")
+            self._tables.setdefault(name, read_table(self.spark, self._data_dir, name))
+        rows = self._tables[name]
         if years and "year" in rows.columns:
             rows = rows.where(F.col("year").isin(*years))
         return rows
@@ -115,29 +169,11 @@ class Model:
 
     def revenue(self, *years: int) -> Book:
         """The revenue plan and the sales lines of `years`, or of all years."""
-        names = {
-            "region_id": "unit_id",
-            "region_name": "unit",
-            "budgeted_revenue": "budget",
-            "net_revenue": "actual",
-        }
-        tables = self.table("budget_revenue", *years), self.sales(*years), self.table("dim_region")
-        return Book(REVENUE, *(table.withColumnsRenamed(names) for table in tables))
+        return Book(self, REVENUE, years)
 
     def opex(self, *years: int) -> Book:
         """The cost plan and the ledger lines of `years`, or of all years."""
-        names = {
-            "department_id": "unit_id",
-            "department_name": "unit",
-            "budgeted_amount": "budget",
-            "actual_amount": "actual",
-        }
-        tables = (
-            self.table("budget_opex", *years),
-            self.table("actual_opex", *years),
-            self.table("dim_department"),
-        )
-        return Book(OPEX, *(table.withColumnsRenamed(names) for table in tables))
+        return Book(self, OPEX, years)
 
     def books(self, *years: int) -> tuple[Book, Book]:
         """The revenue book and the OpEx book."""

@@ -55,7 +55,8 @@ def _assign(
     """Match draws with intervals through equal-width bins.
 
     That makes the range condition an equi-join in which a draw meets two intervals on average.
-    Draws are uniform over the bins, so the join is even however lopsided the weights are.
+    Draws are uniform over the bins, so the join is even however lopsided the weights are. Rows
+    without a draw are scattered over negative bins, where they meet nothing.
     """
     weights = weights.where("weight > 0")
     scales = weights.groupBy(*by).agg(F.expr(_SCALE))
@@ -67,10 +68,11 @@ def _assign(
         return table.withColumn("_scale", scales.scalar())
 
     bins = stage(_bins(with_scale(weight_buckets(weights, [member], by)), [*by, member]))
+    hashed = f"xxhash64(bigint({seed}), {key})"
     draws = (
         with_scale(rows)
-        .withColumn("draw", F.expr(f"pmod(xxhash64(bigint({seed}), {key}), _scale.total)"))
-        .withColumn("_bin", F.expr("draw div _scale.width"))
+        .withColumn("draw", F.expr(f"pmod({hashed}, _scale.total)"))
+        .withColumn("_bin", F.expr(f"coalesce(draw div _scale.width, -1 - ({hashed} >>> 1))"))
     )
     same_bin = [draws[name] == bins[name] for name in (*by, "_bin")]
     holds_draw = F.expr("lower_bound <= draw AND draw < upper_bound")

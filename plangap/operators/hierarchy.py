@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plangap.operators.align import stack
-from plangap.operators.lookup import join_lines
+from plangap.operators.lookup import fits_broadcast, join_lines
 from plangap.sources.workspace import stage
 
 
@@ -28,9 +28,10 @@ def branch_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
             "id", "parent_id AS ancestor", "1L AS chain_length", "id AS lowest_id", *amounts
         )
     )
+    is_small = fits_broadcast(start)
     state, n_reached_before = start, None
     while True:
-        state = stage(_double(state, amounts))
+        state = stage(_double(state, amounts, is_small))
         n_climbing, n_reached, n_relabelled = state.selectExpr(
             "count(ancestor)", "count_if(is_reached)", "count_if(is_reached AND is_relabelled)"
         ).first()
@@ -38,17 +39,19 @@ def branch_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
             return state.selectExpr("id", "int(chain_length - 1) AS depth", *amounts)
         # When twice the steps still reach the same nodes, those nodes all lie on loops.
         if n_reached == n_reached_before and n_relabelled == 0:
-            return _close_loops(state, start, amounts)
+            return _close_loops(state, start, amounts, is_small)
         n_reached_before = n_reached
 
 
-def _double(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
+def _double(state: DataFrame, amounts: Sequence[str], is_small: bool) -> DataFrame:
     """Hand each node's sums to its ancestor, and extend its chain by that ancestor's chain."""
     climbing = state.where("ancestor IS NOT NULL")
     own = state.selectExpr("id", "chain_length", "lowest_id", "lowest_id AS old_lowest", *amounts)
     from_below = climbing.selectExpr("ancestor AS id", "true AS is_reached", *amounts)
     chains = state.selectExpr("id AS via", "ancestor", "chain_length", "lowest_id")
-    from_above = join_lines(climbing.selectExpr("id", "ancestor AS via"), chains, ["via"], "id")
+    from_above = join_lines(
+        climbing.selectExpr("id", "ancestor AS via"), chains, ["via"], "id", is_small=is_small
+    )
     merged = stack([own, from_below, from_above]).groupBy("id")
     return merged.agg(
         F.expr("max(ancestor) AS ancestor"),
@@ -60,15 +63,17 @@ def _double(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     ).where("chain_length IS NOT NULL")
 
 
-def _close_loops(state: DataFrame, start: DataFrame, amounts: Sequence[str]) -> DataFrame:
+def _close_loops(
+    state: DataFrame, start: DataFrame, amounts: Sequence[str], is_small: bool
+) -> DataFrame:
     """Replace the sums of nodes on a loop, which have gone round it more than once.
 
     Such a node's branch is everything that leads into its loop, which its lowest id identifies.
     """
     on_loop = state.where("is_reached").selectExpr("id", "lowest_id AS loop")
     entries = on_loop.withColumnRenamed("id", "ancestor")
-    loop_totals = stage(
-        join_lines(state.select("id", "ancestor"), entries, ["ancestor"], "id")
+    loop_totals = (
+        join_lines(state.select("id", "ancestor"), entries, ["ancestor"], "id", is_small=is_small)
         .join(start.select("id", *amounts), "id")
         .groupBy("loop")
         .agg(*_sums(amounts))
@@ -76,7 +81,8 @@ def _close_loops(state: DataFrame, start: DataFrame, amounts: Sequence[str]) ->
     elsewhere = state.where("NOT is_reached").selectExpr(
         "id", "if(ancestor IS NULL, int(chain_length - 1), NULL) AS depth", *amounts
     )
-    return stack([elsewhere, join_lines(on_loop, loop_totals, ["loop"], "id").drop("loop")])
+    looping = join_lines(on_loop, loop_totals, ["loop"], "id", is_small=is_small)
+    return stack([elsewhere, looping.drop("loop")])
 
 
 def _sums(amounts: Sequence[str]) -> list[Column]:

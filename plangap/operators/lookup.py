@@ -39,15 +39,18 @@ def join_lines(
     key: Sequence[str],
     line_id: str,
     how: str = "inner",
+    *,
     origin: DataFrame | None = None,
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join lines with a table that has one row per `key`, made of whole numbers or text.
 
     The table is broadcast if it is found to be small. Otherwise the lines of hot keys are salted
     by their `line_id`, and the table's rows for just those keys are repeated for every salt.
-    `origin` is where to count the keys, if that is cheaper than computing `lines` twice.
+    `origin` is where to count the keys, if that is cheaper than computing `lines` twice, and
+    `is_small` is what `fits_broadcast` said of a table at least as large, if that is known.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if is_small is None else is_small:
         return lines.join(F.broadcast(table), list(key), how)
     is_hot = _is_hot(lines if origin is None else origin, key)
     salt = F.expr(f"if({is_hot}, pmod(hash({line_id}), {_SALTS}), 0)")

@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.functions.money import as_total, rounded_ratio, total
+from plangap.functions.money import as_total, percent_of, rounded_ratio, total
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import align_plan_driven
 from plangap.plans.derive import current_assumptions
@@ -30,7 +30,7 @@ def scenario_amounts(cells: DataFrame, rules: DataFrame, scenarios: Sequence[str
     multiplier = "coalesce(rule.factor + coalesce(rule.drift, 0) * month, 1)"
     return (
         cells.join(rules.select("department_id", "scenarios"), "department_id", "left")
-        .withColumn("scenario", F.explode(F.lit(list(scenarios))))
+        .withColumn("scenario", F.explode(F.lit(list(dict.fromkeys(scenarios)))))
         .withColumn("rule", F.expr(f"get({applicable}, 0)"))
         .select(
             "scenario",
@@ -56,6 +56,42 @@ def apply_scenario(
     return scenario_amounts(cells, rules, scenarios)
 
 
+def closest_scenario(
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int = PLAN_YEAR,
+    scenarios: Sequence[str] = SCENARIOS,
+) -> DataFrame:
+    """Which of its what-if plans each department's spend followed, and how much that explains.
+
+    A plan's error is the sum of its absolute misses in the monthly cost cells. `scenario` is null
+    where none does better than the approved plan, and ties go to the first in the alphabet.
+    """
+    model = open_model(spark, source)
+    cells = model.opex(year).monthly_cells().withColumnRenamed("unit_id", "department_id")
+    rules = current_assumptions(model.table("opex_assumptions", year))
+    return (
+        scenario_amounts(cells, rules, scenarios)
+        .groupBy("department_id", "scenario")
+        .agg(
+            F.expr("int(count(*)) AS n_months"),
+            total("abs(actual - budget)").alias("plan_error"),
+            total("abs(actual - scenario_amount)").alias("error"),
+        )
+        .groupBy("department_id", "n_months", "plan_error")
+        .agg(F.expr("min(struct(error, scenario)) AS best"))
+        .selectExpr(
+            "department_id",
+            "n_months",
+            "if(best.error < plan_error, best.scenario, NULL) AS scenario",
+            "plan_error",
+            "least(best.error, plan_error) AS remaining_error",
+        )
+        .withColumn("explained_pct", percent_of("plan_error - remaining_error", "plan_error"))
+    )
+
+
 def flexed_opex_variance(
     spark: SparkSession, source: Source, *, year: int = PLAN_YEAR
 ) -> DataFrame:

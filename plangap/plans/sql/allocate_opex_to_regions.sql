@@ -11,6 +11,7 @@ costs AS (
     FROM both_sides WHERE area = 'OpEx' AND year = 2025 GROUP BY month
 )
 SELECT region_id, month, coalesce(gap, 0) AS revenue_variance,
-       share * coalesce(budget, 0) AS allocated_budget, share * coalesce(actual, 0) AS allocated_actual,
+       share * coalesce(budget, 0) AS allocated_budget,
+       share * coalesce(actual, 0) AS allocated_actual,
        revenue_variance + allocated_budget - allocated_actual AS net_variance
 FROM shares LEFT JOIN income USING (region_id, month) LEFT JOIN costs USING (month)

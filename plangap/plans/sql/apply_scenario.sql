@@ -1,15 +1 @@
-WITH entries AS (
-    SELECT department_id AS owner, unnest(scenarios) AS e, generate_subscripts(scenarios, 1) AS place
-    FROM current_assumptions
-),
-cases AS (
-    SELECT unnest(['savings', 'peak', 'inflation']) AS scenario, unit_id, month, budget
-    FROM planned WHERE area = 'OpEx' AND year = 2025
-)
-SELECT scenario, unit_id AS department_id, month, budget,
-       coalesce(round(budget * (e.factor + coalesce(e.drift, 0) * month), 2), budget) AS scenario_amount,
-       place IS NOT NULL AS is_covered
-FROM cases LEFT JOIN entries
-    ON owner = unit_id AND lower(e.scenario) = scenario AND strlen(e.scenario) = strlen(scenario)
-    AND e.factor IS NOT NULL AND month BETWEEN e.first_month AND e.last_month
-QUALIFY row_number() OVER (PARTITION BY scenario, unit_id, month ORDER BY place) = 1
+SELECT scenario, department_id, month, budget, scenario_amount, is_covered FROM scenario_plans

@@ -1,5 +1,6 @@
 WITH activity AS (
-    SELECT month, (100 * coalesce(sum(actual), 0))::HUGEINT AS sold, (100 * sum(budget))::HUGEINT AS aimed
+    SELECT month, (100 * coalesce(sum(actual), 0))::HUGEINT AS sold,
+           (100 * sum(budget))::HUGEINT AS aimed
     FROM both_sides WHERE area = 'Revenue' AND year = 2025 GROUP BY month HAVING sum(budget) > 0
 )
 SELECT unit_id AS department_id, month, budget, actual,

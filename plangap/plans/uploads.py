@@ -7,14 +7,14 @@ its place in its file instead of stopping the job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.model import Source, open_model
+from plangap.model import Model, Source, open_model
 from plangap.operators.align import stack
 from plangap.operators.merge import apply_changes
 from plangap.operators.ranking import latest_per_key
 from plangap.sources.parquet import write_table
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import publishing
-from plangap.sources.workspace import write_tables
+from plangap.sources.workspace import stage, write_tables
 
 # What each field of a line may hold, in the order of the fields.
 FIELD_PATTERNS = {
@@ -62,6 +62,13 @@ def plan_changes(plan: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def with_uploads_applied(model: Model) -> Model:
+    """The model as it would be once its uploads were merged into the cost plan."""
+    plan = model.table("budget_opex").select(*FIELD_PATTERNS)
+    changes = stage(plan_changes(plan, type_lines(model.table("budget_uploads"))))
+    return model.replacing(budget_opex=apply_changes(plan, changes, "budget_id"))
+
+
 def type_budget_uploads(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,8 @@ A BI model keeps whatever either side holds, so unlike in the standard reports a
 actual counts as 0 here, and a zero budget gives a percentage of 0.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,23 @@ GRAINS = {
 }
 
 
-def measures_at_grain(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
+def measures_at_grain(
+    spark: SparkSession,
+    source: Source,
+    *,
+    year: int = PLAN_YEAR,
+    months: Sequence[int] | None = None,
+    regions: Sequence[int] | None = None,
+    departments: Sequence[int] | None = None,
+) -> DataFrame:
     """The eleven BI measures for the company, each month, each unit and each unit's months.
 
     A region has no cost measures and a department no revenue measures, so the net variance exists
-    only for the company and its months.
+    only for the company and its months. `months`, `regions` and `departments` act as the report's
+    slicers do: every total covers just the selection, and units narrow only their own area.
     """
-    cells = stack(_side_by_side(book) for book in open_model(spark, source).books(year))
+    books = zip(open_model(spark, source).books(year), (regions, departments))
+    cells = stack(_side_by_side(book.sliced(units, months)) for book, units in books)
     sums = (
         total(name).alias(name) for area in AREAS for name in (_budget_of(area), _actual_of(area))
     )
@@ -62,7 +74,10 @@ def drill_through(
 
 
 def unit_detail(book: Book, member: int | str | None = None) -> DataFrame:
-    """The months of the worst unit among those that `member`, an id or a name, selects."""
+    """The months of the worst unit among those that `member`, an id or a name, selects.
+
+    Each unit's dozen summed months travel in its row, which spares a second scan of the lines.
+    """
     years = (
         zero_filled(book.all_cells(), "budget", "actual")
         .groupBy("unit_id")

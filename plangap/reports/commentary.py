@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.analysis.trends import breaching_runs
+from plangap.analysis.trends import SPIKE_THRESHOLD, YEAR_END_MONTH, breaching_runs, late_spikes
 from plangap.areas import AREAS, IS_OPEX, IS_REVENUE, POLARITY, TOLERANCE
 from plangap.functions.display import phrase
 from plangap.functions.money import as_total, percent_of, total
@@ -11,7 +11,7 @@ from plangap.functions.periods import month_name
 from plangap.functions.variance import is_beyond, variance_pct
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import stack_tagged
-from plangap.operators.ranking import top
+from plangap.operators.ranking import top, top_per_group
 from plangap.operators.series import rising_runs
 from plangap.sources.workspace import freeze
 
@@ -33,16 +33,23 @@ WORDING = {
         "That is a variance of {variance_pct:change}.",
         "Of {n_units:count} {kind}s, {n_worse:count} did worse than planned by {losses:dollars}"
         " and {n_better:count} did better by {gains:dollars}.",
+        "The first group cancels {cancelled_pct:pct} of what the second gained.",
+    ),
+    "net": (
+        "With revenue {revenue:dollars} {revenue_side} plan and costs {costs:dollars} {cost_side}"
+        " plan, the company is {variance:dollars} {outcome} than planned.",
     ),
     "miss": (
         "{name} missed its revenue plan by {variance:dollars}.",
         "That is {variance_pct:change} on a plan of {budget:dollars}.",
+        "It booked {no_revenue} in its planned months, so check that its sales are being posted.",
         "This miss alone cancels {offset_pct:pct} of what the regions above plan gained; the best"
         " of them, {company.best.name}, gained {company.best.variance:dollars}.",
     ),
     "gain": (
         "{name} beat its revenue plan by {variance:dollars}.",
         "That is {variance_pct:change} on a plan of {budget:dollars}.",
+        "Its plan is {no_plan}, so this says more about the plan than about its sales.",
         "It makes up for {offset_pct:pct} of the other regions' misses.",
     ),
     "creep": (
@@ -51,6 +58,10 @@ WORDING = {
         " than {largest_rise:points} points in a month.",
         "It ends the year {variance:dollars} over budget.",
     ),
+    "spike": (
+        "{name} stood at {earlier_pct:change} against budget until the last quarter, which it"
+        " overspent by {year_end_overspend:dollars}, or {year_end_pct:pct}.",
+    ),
     "saving": (
         "{name} stayed well under budget in every month from {from_month} to {to_month}, saving"
         " {favorable_variance:dollars}.",
@@ -70,6 +81,7 @@ def findings(cells: DataFrame, k: int = UNITS_PER_TOPIC) -> DataFrame:
     areas = freeze(_area_years(units))
     subjects = {
         "headline": areas,
+        "net": _company_year(areas),
         **_revenue_subjects(units.where(IS_REVENUE), areas.where(IS_REVENUE), k),
         **_cost_subjects(cells.where(IS_OPEX), units.where(IS_OPEX), k),
         "noise": areas,
@@ -125,12 +137,30 @@ def _area_years(units: DataFrame) -> DataFrame:
         "bigint(NULL) AS unit_id",
         "if(actual < budget, 'below', 'above') AS side",
         f"if({IS_REVENUE}, 'region', 'department') AS kind",
+        "if(losses < 0 AND -losses <= gains, -100 * losses / gains, NULL) AS cancelled_pct",
         f"{TOLERANCE} AS tolerance",
         "100 * n_flagged / n_cells AS flagged_pct",
         f"if(flagged_pct > {NOISY_SHARE_PCT}, 'too many', NULL) AS too_many",
     )
 
 
+def _company_year(areas: DataFrame) -> DataFrame:
+    """Both areas' variances and their net, in one row if both have cells."""
+    company = areas.agg(
+        F.expr(f"max(variance) FILTER (WHERE {IS_REVENUE}) AS revenue"),
+        F.expr(f"max(variance) FILTER (WHERE {IS_OPEX}) AS costs"),
+        total("variance").alias("variance"),
+    )
+    return company.dropna().selectExpr(
+        "*",
+        "string(NULL) AS area",
+        "bigint(NULL) AS unit_id",
+        "if(revenue < 0, 'below', 'above') AS revenue_side",
+        "if(costs < 0, 'above', 'below') AS cost_side",
+        "if(variance < 0, 'worse off', 'better off') AS outcome",
+    )
+
+
 def _with_variance(sums: DataFrame) -> DataFrame:
     """Add the `variance`, signed so that more is better, and the plain `variance_pct`."""
     return sums.withColumns(
@@ -139,10 +169,14 @@ def _with_variance(sums: DataFrame) -> DataFrame:
 
 
 def _revenue_subjects(regions: DataFrame, company: DataFrame, k: int) -> dict[str, DataFrame]:
-    totals = company.selectExpr("struct(gains, losses, best)")
+    context = {
+        "company": company.selectExpr("struct(gains, losses, best)").scalar(),
+        "no_revenue": F.expr("if(actual = 0, 'no revenue', NULL)"),
+        "no_plan": F.expr("CASE WHEN budget = 0 THEN 'zero' WHEN budget < 0 THEN 'negative' END"),
+    }
 
     def largest(amount: str, against: str) -> DataFrame:
-        chosen = _largest(regions, amount, k).withColumn("company", totals.scalar())
+        chosen = _largest(regions, amount, k).withColumns(context)
         return chosen.withColumn("offset_pct", percent_of("-variance", f"company.{against}"))
 
     return {"miss": largest("-variance", "gains"), "gain": largest("variance", "losses")}
@@ -150,19 +184,26 @@ def _revenue_subjects(regions: DataFrame, company: DataFrame, k: int) -> dict[st
 
 def _cost_subjects(cells: DataFrame, departments: DataFrame, k: int) -> dict[str, DataFrame]:
     gradual = rising_runs(cells, MIN_RISES).where("largest_rise <= (last_pct - first_pct) / 2")
-    steady = breaching_runs(cells, MIN_SAVING_MONTHS).drop("area")
+    steady = breaching_runs(cells, MIN_SAVING_MONTHS).where("favorable_variance > 0").drop("area")
     months = {"from_month": month_name("first_month"), "to_month": month_name("last_month")}
 
     def largest(runs: DataFrame, amount: str) -> DataFrame:
-        named = runs.join(departments, "unit_id")
-        return _largest(named, amount, k, "first_month").withColumns(months)
-
-    return {"creep": largest(gradual, "-variance"), "saving": largest(steady, "favorable_variance")}
+        """A department with several runs is named once, for its longest."""
+        by_length = [F.expr("first_month - last_month"), "first_month"]
+        longest = top_per_group(runs, ["unit_id"], by_length, 1).drop("position")
+        return _largest(longest.join(departments, "unit_id"), amount, k).withColumns(months)
+
+    spikes = late_spikes(cells, YEAR_END_MONTH, SPIKE_THRESHOLD).join(departments, "unit_id")
+    return {
+        "creep": largest(gradual, "-variance"),
+        "spike": _largest(spikes, "year_end_overspend", k),
+        "saving": largest(steady, "favorable_variance"),
+    }
 
 
-def _largest(rows: DataFrame, amount: str, k: int, *tie_breaks: str) -> DataFrame:
+def _largest(rows: DataFrame, amount: str, k: int) -> DataFrame:
     positive = rows.where(f"{amount} > 0")
-    return positive.orderBy(F.expr(amount).desc(), "unit_id", *tie_breaks).limit(k)
+    return positive.orderBy(F.expr(amount).desc(), "unit_id").limit(k)
 
 
 def _say(topic: str, subjects: DataFrame) -> DataFrame:

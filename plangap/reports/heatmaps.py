@@ -9,6 +9,7 @@ from plangap.functions.periods import IS_CALENDAR_MONTH, MONTH_NAMES, MONTHS
 from plangap.functions.variance import variance_pct
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.median import exact_medians
+from plangap.reports.dashboard import roll_up_months
 from plangap.sources.workspace import freeze
 
 
@@ -29,8 +30,8 @@ def fixed_heatmap(cells: DataFrame) -> DataFrame:
 
 
 def relative_heatmap(cells: DataFrame) -> DataFrame:
-    """Score stacked cells between their area's lowest, neutral and highest percentage."""
-    cells = freeze(cells.select("area", "unit_id", "month", variance_pct().alias("variance_pct")))
+    """Add the `heat` of each `variance_pct` between its area's lowest, neutral and highest."""
+    cells = freeze(cells)
     median = exact_medians(cells.where(IS_REVENUE), "area", "variance_pct").get(REVENUE.name, 0.0)
     one_per_area = cells.groupBy("area").agg(
         F.expr("min(variance_pct) AS low"),
@@ -57,4 +58,10 @@ def heat_relative(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR)
 
     The neutral point is the median for revenue, and exactly on plan for costs.
     """
-    return relative_heatmap(open_model(spark, source).cells(year))
+    cells = open_model(spark, source).cells(year).withColumn("variance_pct", variance_pct())
+    return relative_heatmap(cells.select("area", "unit_id", "month", "variance_pct"))
+
+
+def heat_annual(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
+    """The workbook's full-year tables, each on a colour scale between its best and worst unit."""
+    return relative_heatmap(roll_up_months(open_model(spark, source).cells(year)))

@@ -5,7 +5,8 @@ WITH months AS (
 ),
 worst AS (
     SELECT area, unit_id FROM months GROUP BY area, unit_id
-    QUALIFY row_number() OVER (PARTITION BY area ORDER BY sum(polarity * (actual - budget)), unit_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY area
+        ORDER BY sum(polarity * (actual - budget)), unit_id) = 1
 )
 SELECT area, unit_id, unit, month, budget, actual,
        if(budget = 0, 0, 100 * (actual - budget) / budget) AS variance_pct

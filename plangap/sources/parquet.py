@@ -16,6 +16,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return folders.exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
@@ -48,8 +52,25 @@ def check_schema(spark: SparkSession, folder: str, name: str) -> None:
     if name == "fact_sales":
         # A stored model keeps the sales lines in one folder per year.
         found.discard(("year", "int"))
-    declared = {(field.name, field.dataType.simpleString()) for field in SCHEMAS[name]}
+    declared = _declared(name)
     if found != declared:
         raise SchemaMismatch(
             f"{name} lacks {sorted(declared - found)} and has {sorted(found - declared)} instead"
         )
+
+
+def check_inputs(spark: SparkSession, folder: str) -> None:
+    """Raise `SchemaMismatch` if one of the tables in a folder lacks a declared column.
+
+    Spark would read such a column as null, and a report would then show total misses. This looks
+    at a single file of each table, and lets further columns pass.
+    """
+    for name in SCHEMAS:
+        if has_table(spark, folder, name) and not read_table(spark, folder, name).isEmpty():
+            found = spark.read.parquet(table_path(folder, name)).dtypes
+            if missing := _declared(name).difference(found):
+                raise SchemaMismatch(f"{name} lacks {sorted(missing)}")
+
+
+def _declared(name: str) -> set[tuple[str, str]]:
+    return {(field.name, field.dataType.simpleString()) for field in SCHEMAS[name]}

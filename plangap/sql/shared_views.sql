@@ -3,7 +3,8 @@
 WITH sales AS (
     SELECT *, year(sale_date)::INT AS year, month(sale_date)::INT AS month
     FROM (
-        SELECT *, TRY(make_date(date_key // 10000, date_key // 100 % 100, date_key % 100)) AS sale_date
+        SELECT *, TRY(make_date(date_key // 10000, date_key // 100 % 100, date_key % 100))
+               AS sale_date
         FROM fact_sales
     )
     WHERE year(sale_date) BETWEEN 1 AND 9999
@@ -38,7 +39,8 @@ both_sides AS (
     SELECT * FROM planned FULL JOIN booked USING (area, unit_id, year, month)
 ),
 cells_of_all_years AS (
-    SELECT *, (100 * budget)::HUGEINT AS budget_cents, (100 * (actual - budget))::HUGEINT AS gap_cents,
+    SELECT *, (100 * budget)::HUGEINT AS budget_cents,
+           (100 * (actual - budget))::HUGEINT AS gap_cents,
            100 * gap_cents / nullif(budget_cents, 0) AS pct
     FROM (
         SELECT * REPLACE (coalesce(actual, 0) AS actual, coalesce(n_lines, 0) AS n_lines)
@@ -51,7 +53,8 @@ cells AS (
     FROM cells_of_all_years WHERE year = 2025
 ),
 unit_years AS (
-    SELECT *, (100 * budget)::HUGEINT AS budget_cents, (100 * (actual - budget))::HUGEINT AS gap_cents,
+    SELECT *, (100 * budget)::HUGEINT AS budget_cents,
+           (100 * (actual - budget))::HUGEINT AS gap_cents,
            100 * gap_cents / nullif(budget_cents, 0) AS pct,
            round(10000 * gap_cents // nullif(budget_cents, 0), -1) / 100 AS shown_pct
     FROM (SELECT area, unit_id, sum(budget) AS budget FROM planned WHERE year = 2025 GROUP BY ALL)
@@ -75,14 +78,35 @@ derived_revenue_plan AS (
 derived_opex_plan AS (
     SELECT department_id, year, month,
            base_amount + month * coalesce(monthly_slope, 0)
-           + CASE WHEN month >= step_month THEN coalesce(step_amount, 0) ELSE 0 END AS budgeted_amount
+           + CASE WHEN month >= step_month THEN coalesce(step_amount, 0)
+           ELSE 0 END AS budgeted_amount
     FROM (SELECT *, unnest(range(1, 13))::INT AS month FROM current_assumptions)
 ),
+scenario_rules AS (
+    SELECT department_id AS owner, unnest(scenarios) AS entry,
+           generate_subscripts(scenarios, 1) AS place
+    FROM current_assumptions
+),
+scenario_plans AS (
+    SELECT scenario, unit_id AS department_id, month, budget, place IS NOT NULL AS is_covered,
+           coalesce(round(budget * (entry.factor + coalesce(entry.drift, 0) * month), 2), budget)
+               AS scenario_amount
+    FROM (
+        SELECT unnest(['savings', 'peak', 'inflation']) AS scenario, unit_id, month, budget
+        FROM planned WHERE area = 'OpEx' AND year = 2025
+    )
+    LEFT JOIN scenario_rules
+        ON owner = unit_id AND entry.factor IS NOT NULL
+        AND lower(entry.scenario) = scenario AND strlen(entry.scenario) = strlen(scenario)
+        AND month BETWEEN entry.first_month AND entry.last_month
+    QUALIFY row_number() OVER (PARTITION BY scenario, unit_id, month ORDER BY place) = 1
+),
 checked_events AS (
     SELECT *,
            TRY(make_date(year, month, day_of_month)) AS sale_date,
            CASE
-               WHEN transaction_id IS NULL OR region_id IS NULL OR quantity IS NULL THEN 'missing_field'
+               WHEN transaction_id IS NULL OR region_id IS NULL OR quantity IS NULL
+                   THEN 'missing_field'
                WHEN sale_date IS NULL OR year NOT IN (2024, 2025) THEN 'bad_date'
                WHEN product_name IS NULL THEN 'unknown_product'
                WHEN coalesce(discount_rate, 0) NOT BETWEEN 0 AND 1 THEN 'bad_discount'
@@ -114,7 +138,8 @@ upload_fields AS (
 ),
 valid_uploads AS (
     SELECT line_id, received_at,
-           TRY_CAST(fields[1] AS BIGINT) AS budget_id, TRY_CAST(fields[2] AS BIGINT) AS department_id,
+           TRY_CAST(fields[1] AS BIGINT) AS budget_id,
+           TRY_CAST(fields[2] AS BIGINT) AS department_id,
            TRY_CAST(fields[3] AS INT) AS year, TRY_CAST(fields[4] AS INT) AS month,
            TRY_CAST(fields[5] AS DECIMAL(18, 2)) AS budgeted_amount
     FROM upload_fields

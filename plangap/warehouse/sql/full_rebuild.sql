@@ -11,6 +11,7 @@ SELECT area, unit_id, budget, actual,
        (10000 * (actual - budget)) / nullif(100 * budget, 0) AS variance_pct,
        if(area = 'Revenue',
           if(abs(variance_pct) > 10, 'FLAG', 'OK'),
-          if(abs(variance_pct) > 5, if(variance_pct > 0, 'OVERSPEND - FLAG', 'UNDERSPEND'), 'ON PLAN'))
+          if(abs(variance_pct) > 5, if(variance_pct > 0, 'OVERSPEND - FLAG', 'UNDERSPEND'),
+              'ON PLAN'))
            AS exception_flag
 FROM budgets JOIN actuals USING (area, unit_id) JOIN units USING (area, unit_id)

@@ -7,7 +7,8 @@ WITH lines AS (
     FROM fact_sales f JOIN dim_product p USING (product_id)
 )
 SELECT transaction_id, gross AS gross_revenue,
-       round(gross * round(coalesce(basis_points, 0)::DECIMAL(28, 0) * 0.0001, 3), 2) AS discount_amt,
+       round(gross * round(coalesce(basis_points, 0)::DECIMAL(28, 0) * 0.0001, 3), 2)
+           AS discount_amt,
        gross - discount_amt AS net_revenue, cost AS total_cost, net_revenue - cost AS gross_profit,
        gross_profit - booked_profit AS profit_change
 FROM lines

@@ -1,6 +1,7 @@
 SELECT table_name, year, count(*) AS n_rows, sum(amount) AS amount
 FROM (
-    SELECT 'fact_sales' AS table_name, date_key // 10000 AS year, net_revenue AS amount FROM fact_sales
+    SELECT 'fact_sales' AS table_name, date_key // 10000 AS year, net_revenue AS amount
+    FROM fact_sales
     UNION ALL SELECT 'budget_revenue', year, budgeted_revenue FROM budget_revenue
     UNION ALL SELECT 'budget_opex', year, budgeted_amount FROM budget_opex
     UNION ALL SELECT 'actual_opex', year, actual_amount FROM actual_opex

@@ -4,13 +4,15 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from plangap import cli
 from plangap.catalog import all_jobs
+from plangap.sources.parquet import SchemaMismatch
 from plangap.sources.versions import current_version
-from tests.tables import read_csv_records
+from tests.tables import add_file, read_csv_records, revenue_plan, sale
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +43,18 @@ def test_a_job_prints_its_result_and_writes_its_output(small, output_dir, capsys
     assert read_csv_records(version)
 
 
+def test_a_check_finds_a_renamed_column(data_dir, capsys):
+    add_file(data_dir, "fact_sales", [sale(1, 20250110, 30)])
+    add_file(data_dir, "budget_revenue", [revenue_plan(1, 1, 100)])
+    (data_dir / "sales_feed.parquet").mkdir()
+    cli.main(["monthly_trend", str(data_dir), "--check"])
+    assert "30.00" in capsys.readouterr().out
+    regions = pa.table({"region_id": [1], "name": ["North"], "country": ["Arland"]})
+    pq.write_table(regions, data_dir / "dim_region.parquet")
+    with pytest.raises(SchemaMismatch, match="dim_region lacks .*region_name"):
+        cli.main(["monthly_trend", str(data_dir), "--check"])
+
+
 def test_any_result_can_be_saved(spark, small, output_dir):
     cli.main(["monthly_trend", small, "--save", output_dir])
     assert pq.read_table(current_version(spark, output_dir)).num_rows == 12

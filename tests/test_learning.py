@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from plangap import Model
 from plangap.analysis.estimates import flash_revenue_estimate
 from plangap.analysis.noise import variance_noise_bands
+from plangap.functions.money import as_money
 from plangap.learning.effects import region_month_effects
 from plangap.learning.forecast import forecast_revenue
 from plangap.learning.formula_fit import fit_opex_formula
@@ -223,7 +225,9 @@ def test_planted_oddities_lead_the_unusual_lines(spark, data_dir):
     ]
     # The three oddities and the memo are made up for the test.
     planted = {
-        "far larger than the department usually posts": expense(1, 3, 1000, memo="A 1"),
+        "far larger than the department usually posts; takes its month far over budget": expense(
+            1, 3, 1000, memo="A 1"
+        ),
         "posted at an unusual time": expense(2, 3, 5000, memo="A 1", posted_at=utc(2025, 9, 9)),
         "unusual memo": expense(2, 3, 5000, memo="A 1 and a holiday for the family"),
     }
@@ -236,3 +240,13 @@ def test_planted_oddities_lead_the_unusual_lines(spark, data_dir):
     everything = unusual_ledger_lines(spark, data, min_score=0).collect()
     assert [row.position for row in everything] == list(range(1, len(usual) + 4))
     assert everything[:3] == found
+
+
+def test_tenfold_slips_in_a_sample_ledger_come_near_the_top(spark, large):
+    # The slips are made up for the test: one charge in two hundred gets a zero too many.
+    model, is_slip = Model(spark, large), "pmod(hash(actual_id), 200) = 0 AND actual_amount > 0"
+    ledger = model.table("actual_opex")
+    slipped = ledger.withColumn("actual_amount", as_money(f"if({is_slip}, 10, 1) * actual_amount"))
+    ranked = unusual_ledger_lines(spark, model.replacing(actual_opex=slipped))
+    n_slips = ledger.where(is_slip).count()
+    assert ranked.where(f"{is_slip} AND position <= {2 * n_slips}").count() >= 0.8 * n_slips

@@ -14,6 +14,7 @@ from plangap import Model
 from plangap.plans import allocation, derive, uploads
 from plangap.plans.balancing import balance_plan_to_targets
 from plangap.plans.phasing import phase_annual_plan
+from plangap.plans.revisions import plan_version_changes
 from plangap.plans.scenarios import scenario_amounts
 from plangap.sources.versions import current_version
 from tests.compare import assert_same_rows, query, rows_of
@@ -222,3 +223,21 @@ def test_merging_uploads_again_changes_nothing(spark, data_dir, output_dir):
     assert_same_rows(
         rows_of(second, *columns), [(1, 150, 150, "kept"), (2, 100, 100, "kept"), (3, 5, 5, "kept")]
     )
+
+
+def test_a_derived_plan_is_compared_with_the_approved_one_by_cell(spark, data_dir, output_dir):
+    approved = [(1, 60), (1, 50), (2, 100), (3, 200), (4, 0)]
+    data = write_model(
+        data_dir,
+        budget_revenue=[revenue_plan(1, 1, 9, 2024), *(revenue_plan(1, *row) for row in approved)],
+        fact_sales=[sale(1, 20240001 + 100 * month, 100) for month in (1, 2, 3, 5)],
+    )
+    derive.plan_from_prior_year(spark, data, output_dir=output_dir)
+    draft = current_version(spark, f"{output_dir}/budget_revenue/2025")
+    changes = plan_version_changes(spark, data, revised_dir=draft, years=[2025])
+    assert_same_rows(
+        rows_of(changes, "month", "difference", "change"),
+        [(2, 10, "raised"), (3, -90, "cut"), (4, 0, "removed"), (5, 110, "added")],
+    )
+    with pytest.raises(ValueError, match="holds neither"):
+        plan_version_changes(spark, data, revised_dir=output_dir)

@@ -12,6 +12,7 @@ from plangap.sources.versions import current_version
 from tests.awkward import NAMES, awkward_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import (
+    add_file,
     cost_plan,
     department,
     expense,
@@ -189,6 +190,16 @@ def test_splitting_sales_lines_changes_no_report(spark, awkward, data_dir):
         assert rows_of(report(spark, split)) == rows_of(report(spark, awkward))
 
 
+def test_a_model_opens_only_what_is_used_and_keeps_to_the_files_it_first_saw(spark, data_dir):
+    add_file(data_dir, "budget_revenue", [revenue_plan(1, 1, 100)])
+    add_file(data_dir, "fact_sales", [sale(1, 20250110, 30)])
+    model = Model(spark, str(data_dir))
+    assert rows_of(bi.monthly_trend(spark, model)) == [(1, 100, 30)]
+    add_file(data_dir, "fact_sales", [sale(1, 20250111, 5)])
+    assert rows_of(bi.monthly_trend(spark, model)) == [(1, 100, 30)]
+    assert rows_of(bi.monthly_trend(spark, str(data_dir))) == [(1, 100, 35)]
+
+
 def test_a_model_can_be_made_of_dataframes(spark):
     rows = {
         "fact_sales": [sale(1, 20250101, 150)],
@@ -215,6 +226,13 @@ def test_drill_through_takes_an_id_or_a_name(spark, worked_year, chosen, expecte
     assert tuple(row.unit_id for row in detail.collect()) == expected
 
 
+def test_slicers_narrow_the_totals_of_their_own_area(spark, edges):
+    measures = bi.measures_at_grain(spark, edges, months=[1], regions=[1, 5])
+    amounts = "budget_revenue", "actual_revenue", "budget_opex", "actual_opex"
+    assert rows_of(measures.where("grain = 'total'"), *amounts) == [(200, 205, 201.5, 1213)]
+    assert {row.unit_id for row in measures.where("grain = 'region'").collect()} == {1, 5}
+
+
 def test_a_new_export_replaces_the_earlier_one(spark, edges, worked_year, output_dir):
     exports.export_variance_extracts(spark, edges, output_dir=output_dir)
     exports.export_variance_extracts(spark, worked_year, output_dir=output_dir)
@@ -261,6 +279,7 @@ def test_the_commentary_names_the_misses_the_creep_and_the_saving(spark, data_di
         ("gain", 2),
         ("gain", 3),
         ("creep", 1),
+        ("spike", 3),
         ("saving", 2),
     ]
     text = " ".join(row.commentary for row in said)
@@ -268,6 +287,15 @@ def test_the_commentary_names_the_misses_the_creep_and_the_saving(spark, data_di
     assert "cancels 75.0% of what the regions above plan gained" in text
     assert "rose 11 months running, from +2.0% in January to +24.0% in December" in text
     assert "from January to December, saving $120." in text
+    assert "revenue $200 above plan and costs $87 above plan, the company is $113 better" in text
+    assert "which it overspent by $50, or 16.8%." in text
+    assert text.count("Its plan is zero") == 1 and "no revenue" not in text
+
+
+def test_the_commentary_tells_a_silent_region_from_a_weak_one(spark, data_dir):
+    said = variance_commentary(spark, write_cells(data_dir, [(1, 1, [1000], [])], [])).collect()
+    assert [row.topic for row in said] == ["headline", "miss", "noise"]
+    assert "It booked no revenue in its planned months" in said[1].commentary
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])
