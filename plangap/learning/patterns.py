@@ -19,6 +19,9 @@ from plangap.sources.workspace import freeze
 PROFILE_LIMIT = 30
 """Monthly percentages are clipped to this size, so that one slip does not make a pattern."""
 
+NOTABLE_POINTS = 5
+"""By how many percentage points a profile must stand out for its pattern to be named after that."""
+
 _PROFILE = [f"pct_{month}" for month in MONTHS]
 _SAMPLE_SIZE = 256
 _SEEDING_TRIES = 32
@@ -80,6 +83,50 @@ def cluster_spend_patterns(
     return clustered.selectExpr("unit_id AS department_id", "n_months", "cluster", "distance")
 
 
+def describe_spend_patterns(
+    spark: SparkSession, source: Source, *, year: int = PLAN_YEAR, k: int = 5, seed: int = 0
+) -> DataFrame:
+    """A name and the outline of the mean profile for each group of `cluster_spend_patterns`.
+
+    A pattern is 'creeping' if it climbs from January to December with its median month about half
+    way up, and 'spiking' if its peak stands well above that month. Otherwise the median month makes
+    it 'overspending', 'saving' or 'steady'.
+    """
+    profiles = spend_profiles(open_model(spark, source).opex(year).monthly_cells())
+    means = ", ".join(f"double(round(avg(CAST({name} AS decimal(9, 6))), 1))" for name in _PROFILE)
+    pattern = f"""
+        CASE
+            WHEN climb > {2 * NOTABLE_POINTS} AND off_half_way < climb / 4 THEN 'creeping'
+            WHEN peak_pct - median_pct > {2 * NOTABLE_POINTS} THEN 'spiking'
+            WHEN median_pct > {NOTABLE_POINTS} THEN 'overspending'
+            WHEN median_pct < -{NOTABLE_POINTS} THEN 'saving'
+            ELSE 'steady'
+        END AS pattern
+    """
+    return (
+        cluster_profiles(profiles, k, seed)
+        .groupBy("cluster")
+        .agg(F.expr("count(*) AS n_departments"), F.expr(f"array({means}) AS mean"))
+        .selectExpr(
+            "*",
+            "mean[11] - mean[0] AS climb",
+            "round((sort_array(mean)[5] + sort_array(mean)[6]) / 2, 2) AS median_pct",
+            "abs(median_pct - mean[0] - climb / 2) AS off_half_way",
+            "array_max(mean) AS peak_pct",
+        )
+        .selectExpr(
+            "cluster",
+            pattern,
+            "n_departments",
+            "mean[0] AS january_pct",
+            "median_pct",
+            "mean[11] AS december_pct",
+            "peak_pct",
+            "int(array_position(mean, peak_pct)) AS peak_month",
+        )
+    )
+
+
 def _starting_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """The best of several k-means++ draws; fewer than `k` if the sample has fewer profiles."""
 

@@ -2,6 +2,9 @@
 
 A batch is one published folder whose name carries its number, so its rows and the record that it
 was applied appear together. Each table has one writer, which applies batches in ascending order.
+
+Every 8 batches are folded into one folder, every 64 again, and so on. That keeps the folders few
+while a row is rewritten only a handful of times, however long a stream runs.
 """
 
 from collections.abc import Sequence
@@ -10,22 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.operators.ranking import latest_per_key
-from plangap.sources.versions import INCREMENT, live_versions, new_version
+from plangap.sources.versions import batches_in, live_versions, new_version
+
+FOLD_EVERY = 8
 
 
 class BatchLog:
     """A table that only grows. `schema` lists its columns in SQL."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, fold_every: int = FOLD_EVERY
+    ):
+        if fold_every < 2:
+            raise ValueError("it takes at least two batches to fold them")
         self._spark = spark
         self._location = location
         self._schema = f"{schema}, batch_id bigint"
+        self._fold_every = fold_every
         self._folders = live_versions(spark, location)
 
     @property
     def last_batch(self) -> int | None:
         """The number of the latest batch applied, if any."""
-        return int(self._folders[-1].rpartition("-")[2]) if self._folders else None
+        return batches_in(self._folders[-1])[-1] if self._folders else None
 
     def has_batch(self, batch_id: int) -> bool:
         return self.last_batch is not None and batch_id <= self.last_batch
@@ -34,14 +44,32 @@ class BatchLog:
         """Add a batch's rows, unless that batch is already in."""
         if not self.has_batch(batch_id):
             numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self._folders.append(self._publish(numbered, f"{INCREMENT}{batch_id}"))
+            self._folders.append(self._publish(numbered, range(batch_id, batch_id + 1)))
+            self._fold(batch_id + 1)
 
     def read(self) -> DataFrame:
         """All rows, each with the `batch_id` that brought it."""
-        return self._spark.read.schema(self._schema).parquet(*self._folders)
-
-    def _publish(self, rows: DataFrame, suffix: str) -> str:
-        with new_version(self._spark, self._location, suffix) as folder:
+        return self._rows_in(self._folders)
+
+    def _fold(self, end: int) -> None:
+        """Fold the largest block of batches that is complete just before batch `end`."""
+        size = 1
+        while size < end and end % (size * self._fold_every) == 0:
+            size *= self._fold_every
+        block = range(end - size, end)
+        earlier = [folder for folder in self._folders if batches_in(folder).start not in block]
+        if len(folded := self._folders[len(earlier) :]) > 1:
+            kept = self._worth_keeping(self._rows_in(folded), is_whole_table=not earlier)
+            self._folders = [*earlier, self._publish(kept, block)]
+
+    def _worth_keeping(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        return rows
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _publish(self, rows: DataFrame, batches: range) -> str:
+        with new_version(self._spark, self._location, batches) as folder:
             rows.write.parquet(folder)
         return folder
 
@@ -50,7 +78,7 @@ class KeyedTable(BatchLog):
     """A table in which a batch's rows replace or delete those with the same key.
 
     A batch writes only its own rows, at most one per key, and reading picks the newest row of
-    each key. Once there are more than `max_folders`, they are folded into one.
+    each key.
 
     Args:
         key: The columns that identify a row.
@@ -67,21 +95,12 @@ class KeyedTable(BatchLog):
         key: Sequence[str],
         deleted_when: str = "false",
         newest_by: Sequence[str] = (),
-        max_folders: int = 16,
+        fold_every: int = FOLD_EVERY,
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, fold_every)
         self.key = list(key)
         self._is_live = f"({deleted_when}) IS NOT TRUE"
         self._newest_by = newest_by
-        self._max_folders = max_folders
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert a batch's rows, unless that batch is already in."""
-        super().apply(rows, batch_id)
-        if len(self._folders) > self._max_folders:
-            newest = self._newest(super().read())
-            kept = newest if self._newest_by else newest.where(self._is_live)
-            self._folders = [self._publish(kept, f"-through-{self.last_batch}")]
 
     def read(self) -> DataFrame:
         """The current row of every key that is not deleted."""
@@ -97,9 +116,13 @@ class KeyedTable(BatchLog):
         return self._current(super().read().alias("stored").join(wanted, same_key, "left_semi"))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        return self._newest(rows).where(self._is_live).drop("batch_id")
+        newest = self._newest(rows) if len(self._folders) > 1 else rows
+        return newest.where(self._is_live).drop("batch_id")
+
+    def _worth_keeping(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        """A deletion can go once there is no older row left for it to hide, and none to come."""
+        newest = self._newest(rows)
+        return newest.where(self._is_live) if is_whole_table and not self._newest_by else newest
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        if len(self._folders) <= 1:
-            return rows
         return latest_per_key(rows, self.key, self._newest_by or ["batch_id"])

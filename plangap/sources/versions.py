@@ -19,16 +19,18 @@ from plangap.sources.workspace import output_location
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
-INCREMENT = "-batch-"
-"""In a folder's name, this marks a version that adds to earlier ones instead of replacing them."""
-
 _VERSION = re.compile(r"v(\d{8})-")
+_BATCHES = re.compile(r"-batch-(\d+)-to-(\d+)$")
 _log = logging.getLogger(__name__)
 
 
 @contextmanager
-def new_version(spark: SparkSession, location: str, suffix: str = "") -> Iterator[str]:
-    """Give an unused folder to write into, and publish it if the block ends without an error."""
+def new_version(spark: SparkSession, location: str, batches: range | None = None) -> Iterator[str]:
+    """Give an unused folder to write into, and publish it if the block ends without an error.
+
+    A version that holds only some `batches` of the output replaces only those.
+    """
+    suffix = f"-batch-{batches[0]}-to-{batches[-1]}" if batches else ""
     taken = [int(_VERSION.match(name)[1]) for name in _version_names(spark, location)]
     folder = f"{location}/v{max(taken, default=0) + 1:08d}-{uuid4().hex[:8]}{suffix}"
     yield folder
@@ -45,9 +47,7 @@ def publishing(spark: SparkSession, output_dir: str | None, name: str) -> Iterat
 
 def published_versions(spark: SparkSession, location: str) -> Iterator[str]:
     """The folders of the finished versions, newest first."""
-    for name in reversed(_version_names(spark, location)):
-        if folders.exists(spark, f"{location}/{name}/{PUBLISHED_MARKER}"):
-            yield f"{location}/{name}"
+    return (folder for folder in _newest_first(spark, location) if _is_published(spark, folder))
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
@@ -55,22 +55,36 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return next(published_versions(spark, location), None)
 
 
+def batches_in(folder: str) -> range:
+    """The numbers of the batches that a version holds; an output written in one go is batch 0."""
+    numbers = _BATCHES.search(folder)
+    return range(int(numbers[1]), int(numbers[2]) + 1) if numbers else range(1)
+
+
 def live_versions(spark: SparkSession, location: str) -> list[str]:
-    """The latest whole version followed by the increments since, which together are the output."""
+    """The finished versions that no later one replaces, which together are the output."""
     live = []
-    for folder in published_versions(spark, location):
-        live.append(folder)
-        if INCREMENT not in folder.rpartition("/")[2]:
-            break
+    for folder in _newest_first(spark, location):
+        is_replaced = live and batches_in(folder).stop > batches_in(live[-1]).start
+        if not is_replaced and _is_published(spark, folder):
+            live.append(folder)
     return live[::-1]
 
 
 def superseded_versions(spark: SparkSession, location: str) -> list[str]:
     """The replaced or abandoned folders, which no new reader needs. A run in progress is spared."""
     live = live_versions(spark, location)
-    everything = (f"{location}/{name}" for name in _version_names(spark, location))
+    everything = reversed(_newest_first(spark, location))
     return [folder for folder in everything if live and folder < live[-1] and folder not in live]
 
 
+def _is_published(spark: SparkSession, folder: str) -> bool:
+    return folders.exists(spark, f"{folder}/{PUBLISHED_MARKER}")
+
+
+def _newest_first(spark: SparkSession, location: str) -> list[str]:
+    return [f"{location}/{name}" for name in reversed(_version_names(spark, location))]
+
+
 def _version_names(spark: SparkSession, location: str) -> list[str]:
     return [name for name in folders.names_in(spark, location) if _VERSION.match(name)]

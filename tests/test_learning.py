@@ -14,7 +14,7 @@ from plangap.learning.effects import region_month_effects
 from plangap.learning.forecast import forecast_revenue
 from plangap.learning.formula_fit import fit_opex_formula
 from plangap.learning.overspend import predict_year_end_overspend
-from plangap.learning.patterns import cluster_spend_patterns
+from plangap.learning.patterns import cluster_spend_patterns, describe_spend_patterns
 from plangap.learning.unusual import unusual_ledger_lines
 from plangap.operators import lookup
 from plangap.plans.allocation import weighted_assign, weighted_assign_grouped
@@ -180,6 +180,31 @@ def test_equal_profiles_share_a_cluster(spark, data_dir):
     assert_same_rows(cluster_spend_patterns(spark, data).collect(), expected)
 
 
+def test_planted_patterns_get_their_names(spark, data_dir):
+    shapes = {
+        "steady": [1, -1] * 6,
+        "creeping": [2 * month for month in range(1, 13)],
+        "spiking": [0] * 9 + [10, 20, 900],
+        "saving": [-10] * 12,
+        "overspending": [8] * 12,
+    }
+    units = dict(enumerate([*shapes.values()] * 2))
+    cells = [(unit, month, pct) for unit in units for month, pct in enumerate(units[unit], 1)]
+    data = write_model(
+        data_dir,
+        dim_department=[department(unit) for unit in (*units, 99)],
+        budget_opex=[cost_plan(99, 1, 0), *(cost_plan(unit, m, 100) for unit, m, _ in cells)],
+        actual_opex=[expense(99, 1, 5), *(expense(unit, m, 100 + pct) for unit, m, pct in cells)],
+    )
+    assert sorted(rows_of(describe_spend_patterns(spark, data))) == [
+        (1, "steady", 2, 1, 0, -1, 1, 1),
+        (2, "creeping", 2, 2, 13, 24, 24, 12),
+        (3, "spiking", 2, 0, 0, 30, 30, 12),
+        (4, "saving", 2, -10, -10, -10, -10, 1),
+        (5, "overspending", 2, 8, 8, 8, 8, 1),
+    ]
+
+
 def test_the_overspend_warning_ranks_and_is_calibrated(spark, large):
     result = predict_year_end_overspend(spark, large)
     outcomes = query(

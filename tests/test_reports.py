@@ -3,6 +3,7 @@
 import pytest
 
 from plangap import Model
+from plangap.analysis.trends import ytd_variance
 from plangap.controls.coverage import reconcile_revenue_reports
 from plangap.reports import bi, dashboard, exports, heatmaps, pages, variance
 from plangap.reports.bi_model import export_bi_model, import_bi_model
@@ -190,6 +191,13 @@ def test_splitting_sales_lines_changes_no_report(spark, awkward, data_dir):
         assert rows_of(report(spark, split)) == rows_of(report(spark, awkward))
 
 
+def test_the_last_year_to_date_equals_the_full_year(spark, awkward):
+    by_month = ytd_variance(spark, awkward).where("year = 2025").orderBy("month").collect()
+    last = {row.department_id: (row.ytd_budget, row.ytd_actual) for row in by_month}
+    years = dashboard.annual_from_monthly(spark, awkward).where("area = 'OpEx'").collect()
+    assert last and last == {row.unit_id: (row.budget, row.actual) for row in years}
+
+
 def test_a_model_opens_only_what_is_used_and_keeps_to_the_files_it_first_saw(spark, data_dir):
     add_file(data_dir, "budget_revenue", [revenue_plan(1, 1, 100)])
     add_file(data_dir, "fact_sales", [sale(1, 20250110, 30)])

@@ -11,7 +11,9 @@ from pyspark.errors import PySparkException
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.csv import export_csv, read_typed_csv, write_report_csv
 from plangap.sources.versions import (
+    batches_in,
     current_version,
+    live_versions,
     new_version,
     published_versions,
     superseded_versions,
@@ -92,7 +94,7 @@ def test_a_repeated_batch_changes_nothing(spark, output_dir):
     assert_same_rows(BatchLog(spark, output_dir, "id bigint").read().collect(), [(0, 0), (0, 1)])
 
 
-@pytest.mark.parametrize("max_folders", [1, 16])
+@pytest.mark.parametrize(("fold_every", "n_folders"), [(2, 2), (3, 1), (16, 3)])
 @pytest.mark.parametrize(
     ("newest_by", "expected"),
     [
@@ -101,11 +103,13 @@ def test_a_repeated_batch_changes_nothing(spark, output_dir):
     ],
     ids=["by arrival", "by version"],
 )
-def test_a_keyed_table_keeps_the_newest_rows(spark, output_dir, max_folders, newest_by, expected):
+def test_a_keyed_table_keeps_the_newest_rows(
+    spark, output_dir, fold_every, n_folders, newest_by, expected
+):
     schema = "id int, version int, text string"
 
     def reopened() -> KeyedTable:
-        return KeyedTable(spark, output_dir, schema, ["id"], "text IS NULL", newest_by, max_folders)
+        return KeyedTable(spark, output_dir, schema, ["id"], "text IS NULL", newest_by, fold_every)
 
     batches = [
         [(1, 1, "a"), (2, 1, "b"), (3, 1, "c")],
@@ -117,12 +121,42 @@ def test_a_keyed_table_keeps_the_newest_rows(spark, output_dir, max_folders, new
     assert reopened().last_batch == 2
     assert_same_rows(reopened().read().collect(), expected)
     folders_read = {Path(file).parent for file in reopened().read().inputFiles()}
-    assert len(folders_read) == min(max_folders, len(batches))
+    assert len(folders_read) == n_folders
     superseded = {Path(folder).name for folder in superseded_versions(spark, output_dir)}
     everything = {folder.name for folder in Path(output_dir).iterdir()}
     assert everything - superseded == {folder.name for folder in folders_read}
 
 
+def test_folding_recent_batches_keeps_deletions_and_survives_a_stop(
+    spark, output_dir, stop_before_publishing
+):
+    schema = "id int, text string"
+    changes = [(1, "a"), (2, "b"), (3, "c"), (2, None), (1, None), (4, "d"), (3, "C"), (2, "B")]
+
+    def reopened() -> KeyedTable:
+        return KeyedTable(spark, output_dir, schema, ["id"], "text IS NULL", fold_every=2)
+
+    layouts = []
+    for batch_id, change in enumerate(changes):
+        rows = spark.createDataFrame([change], schema).coalesce(1)
+        if batch_id == 3:
+            with stop_before_publishing("batch-0-to-3"):
+                reopened().apply(rows, batch_id)
+        reopened().apply(rows, batch_id)
+        expected = [row for row in dict(changes[: batch_id + 1]).items() if row[1]]
+        assert_same_rows(reopened().read().collect(), expected)
+        layouts.append([len(batches_in(folder)) for folder in live_versions(spark, output_dir)])
+    assert layouts[5:] == [[2, 1, 1, 2], [2, 1, 1, 2, 1], [8]]
+
+
+def test_a_folded_log_keeps_every_row_with_its_batch(spark, output_dir):
+    log = BatchLog(spark, output_dir, "id bigint", fold_every=2)
+    for batch_id in (1, 2, 3):
+        log.apply(spark.range(1), batch_id)
+    assert len(live_versions(spark, output_dir)) == 1
+    assert_same_rows(log.read().collect(), [(0, 1), (0, 2), (0, 3)])
+
+
 def test_a_look_up_finds_current_rows_null_keys_included(spark, output_dir):
     schema = "id int, text string"
     table = KeyedTable(spark, output_dir, schema, ["id"], deleted_when="text IS NULL")
