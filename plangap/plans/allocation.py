@@ -21,6 +21,7 @@ def weight_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Lay the region weights end to end as half-open intervals, within each year and overall."""
     weights = usable_weights(open_model(spark, source).table("region_weights"), "year", "region_id")
     buckets = allocation.weight_buckets(weights, ["region_id"], by=["year"])
+    # This window has no partitions, and sees one row per year.
     earlier_years = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     year_starts = (
         weights.groupBy("year")

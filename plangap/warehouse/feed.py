@@ -17,8 +17,8 @@ from plangap.operators.merge import apply_changes, change_origins
 from plangap.operators.ranking import latest_per_key
 from plangap.sources.schemas import FACT_COLUMNS, SCHEMAS
 from plangap.sources.versions import publishing
-from plangap.sources.workspace import stage, write_tables
-from plangap.warehouse.load import store_table
+from plangap.sources.workspace import write_tables
+from plangap.warehouse.load import store_tables
 
 NEWEST_VERSION = ("posted_at", "event_id")
 """What orders the versions of a transaction, once their `sent_at` has become `posted_at`."""
@@ -119,8 +119,9 @@ def merge_sales_feed(
 ) -> DataFrame:
     """Publish the sales fact with the feed applied, and say where each of its lines came from.
 
-    The merged fact, the events that decided it and the quarantined events are published together.
-    The fact only ever meets the changed ids, so a feed of ordinary size does not shuffle it.
+    The merged fact is published together with the events that decided it, whether each updated or
+    inserted a line, and the quarantined events. The fact only ever meets the changed ids, so it is
+    not shuffled as long as those can be broadcast.
     """
     model = open_model(spark, source)
     fact = model.table("fact_sales").selectExpr(*FACT_COLUMNS)
@@ -129,9 +130,11 @@ def merge_sales_feed(
         changes, _ = write_tables(
             folder, changes=current_versions(checked), quarantine=rejected_events(checked)
         )
-        merged = apply_changes(fact, changes, "transaction_id", deleted_when="is_void")
-        merged = store_table(merged, folder, "fact_sales")
-    origins = stage(change_origins(fact, changes.where("NOT is_void"), "transaction_id"))
+        merged, origins = store_tables(
+            folder,
+            fact_sales=apply_changes(fact, changes, "transaction_id", deleted_when="is_void"),
+            origins=change_origins(fact, changes.where("NOT is_void"), "transaction_id"),
+        )
     return merged.join(origins, "transaction_id", "left").selectExpr(
         "transaction_id",
         "date_key",

@@ -23,14 +23,18 @@ def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(rows, folder, name, partition_by=["year"] if name in AMOUNT_COLUMNS else [])
 
 
+def store_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """Store several tables side by side, and return them as read back, in the order given."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda name: store_table(tables[name], folder, name), tables)
+
+
 def copy_tables(
     spark: SparkSession, data_dir: str, folder: str, names: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Store input tables unchanged. Nothing is written unless all have their declared schema."""
     concurrently(spark, lambda name: check_schema(spark, data_dir, name), names)
-    copies = concurrently(
-        spark, lambda name: store_table(read_table(spark, data_dir, name), folder, name), names
-    )
+    copies = store_tables(folder, **{name: read_table(spark, data_dir, name) for name in names})
     return dict(zip(names, copies))
 
 

@@ -18,7 +18,7 @@ from plangap.sources.csv import write_report_csv
 from plangap.sources.parquet import read_table
 from plangap.sources.versions import publishing
 from plangap.sources.workspace import concurrently
-from plangap.warehouse.load import copy_tables, store_table
+from plangap.warehouse.load import copy_tables, store_tables
 
 _COPIED_TABLES = ("fact_sales", "actual_opex", "dim_region", "dim_department")
 
@@ -51,12 +51,12 @@ def build_model(spark: SparkSession, data_dir: str, folder: str, year: int) -> M
     """Store the actuals and their dimensions, the calendar and the two derived plans."""
     copy_tables(spark, data_dir, folder, _COPIED_TABLES)
     model = Model(spark, folder)
-    derived = {
-        "dim_date": calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31)),
-        "budget_revenue": grow_prior_year(model.sales(year - 1), year),
-        "budget_opex": expand_assumptions(read_table(spark, data_dir, "opex_assumptions"), year),
-    }
-    concurrently(spark, lambda name: store_table(derived[name], folder, name), derived)
+    store_tables(
+        folder,
+        dim_date=calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31)),
+        budget_revenue=grow_prior_year(model.sales(year - 1), year),
+        budget_opex=expand_assumptions(read_table(spark, data_dir, "opex_assumptions"), year),
+    )
     return model
 
 

@@ -11,7 +11,7 @@ from plangap.functions.money import as_total, sum_lines
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.sources.batches import KeyedTable
 from plangap.sources.pins import pin_terms
-from plangap.sources.workspace import output_location, stage
+from plangap.sources.workspace import concurrently, output_location, stage
 
 Period = tuple[datetime | None, datetime | None]
 """From a start up to but excluding an end; None leaves that side open."""
@@ -28,20 +28,20 @@ def monthly_actuals_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, _SCHEMA, _KEY)
 
 
-def fold_batch(table: KeyedTable, lines: DataFrame, batch_id: int) -> None:
-    """Add dated sales lines to the months in which they were sold, however long ago that was.
+def monthly_sums(lines: DataFrame) -> DataFrame:
+    """Dated sales lines by region and month of sale, staged so that a small batch is broadcast."""
+    sums = F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual")
+    return stage(lines.groupBy(_KEY).agg(*sums))
+
+
+def add_batch(table: KeyedTable, sums: DataFrame, batch_id: int) -> None:
+    """Add a batch's `monthly_sums` to the stored months, however long ago those were.
 
     The first batch opens the table. A batch that is already in changes nothing.
     """
-    if table.has_batch(batch_id):
-        return
-    sums = lines.groupBy(_KEY).agg(
-        F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual")
-    )
     if table.last_batch is None:
         cells = sums.selectExpr("*", "actual AS opening_actual", "0 AS n_refreshes")
     else:
-        sums = stage(sums)
         cells = (
             sums.alias("batch")
             .join(table.look_up(sums).alias("stored"), _KEY, "left")
@@ -80,9 +80,13 @@ def refresh_actuals_incremental(
     location = output_location(spark, output_dir, "monthly_actuals")
     table = monthly_actuals_table(spark, location)
     sales = open_model(spark, source).sales(year - 1, year)
+    pending = {}
     for batch_id, (start, end) in enumerate(_posting_periods(cutoffs, until)):
         pin_terms(spark, location, year=year, **{f"period_{batch_id}": f"{start} to {end}"})
-        fold_batch(table, _posted_between(sales, start, end), batch_id)
+        if not table.has_batch(batch_id):
+            pending[batch_id] = _posted_between(sales, start, end)
+    for batch_id, sums in zip(pending, concurrently(spark, monthly_sums, pending.values())):
+        add_batch(table, sums, batch_id)
     return table.read()
 
 

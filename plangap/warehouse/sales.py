@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from plangap.functions.money import as_money, rounded_ratio
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators import facts
-from plangap.sources.parquet import write_table
 from plangap.sources.versions import publishing
-from plangap.warehouse.load import store_table
+from plangap.warehouse.load import store_tables
 
 FOURTH_QUARTER = (10, 11, 12)
 
@@ -98,8 +97,10 @@ def repair_line_economics(
     """
     lines = open_model(spark, source).table("fact_sales")
     with publishing(spark, output_dir, "repaired_sales") as folder:
-        store_table(facts.settle_lines(lines), folder, "fact_sales")
-        return write_table(line_corrections(lines), folder, "corrections")
+        _, corrections = store_tables(
+            folder, fact_sales=facts.settle_lines(lines), corrections=line_corrections(lines)
+        )
+    return corrections
 
 
 def line_corrections(lines: DataFrame) -> DataFrame:
