@@ -218,7 +218,7 @@ def test_a_model_can_be_made_of_dataframes(spark):
     report = variance.revenue_variance_annual(spark, model)
     assert rows_of(report) == [(1, "North", 100, 150, 50, 50.0, "FLAG")]
     with pytest.raises(ValueError, match="budget_opex"):
-        model.opex(2025)
+        variance.opex_variance_annual(spark, model)
 
 
 @pytest.mark.parametrize(
