@@ -7,7 +7,8 @@ from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from plangap.sources.parquet import write_table
 
@@ -46,6 +47,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_table(rows, _new_folder(rows.sparkSession, "stage"), "rows")
 
 
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage rows and count them while they are written, which saves a job."""
+    written = Observation()
+    staged = stage(rows.observe(written, F.expr("count(*) AS n_rows")))
+    return staged, written.get["n_rows"]
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a reliable checkpoint, which keeps their order."""
     shared_folder(rows.sparkSession)
