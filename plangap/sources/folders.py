@@ -13,6 +13,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in the full form in which Spark lists it, with its scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def names_in(spark: SparkSession, location: str) -> list[str]:
     """The sorted names in a folder, or none if it does not exist."""
     file_system, path = _resolve(spark, location)
