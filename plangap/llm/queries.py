@@ -1,23 +1,40 @@
 """Each operator with its production parameters, applied to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.llm.decontamination import find_contamination
 from plangap.llm.embedding_dedup import embedding_groups
+from plangap.llm.language import identify_languages
+from plangap.llm.licenses import scan_licenses
 from plangap.llm.packing import pack_documents
 from plangap.llm.simhash import simhash_groups
 from plangap.llm.token_store import read_token_store, write_token_store
+from plangap.llm.toxicity import score_toxicity
+from plangap.llm.url_filter import judge_urls, rule_table
 from plangap.sources.parquet import table_path
 from plangap.sources.workspace import output_location
 
 TOKENIZER = "word_bpe_49k.json"
 
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out() -> Column:
+    """True for the quarter of all documents whose labels are kept back to measure accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a token store, and give each one's place and checksum as read back."""
     folder = output_location(spark, None, "tokens")
@@ -60,6 +77,45 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own address or by that of an alias."""
+    judged = judge_urls(corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    return judged.drop("url")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses of each document, and the places of the three commonest license names."""
+    return (
+        scan_licenses(corpus_table(spark, data_dir, "documents"))
+        .withColumn("base", F.expr("filter(detections, found -> found.is_base)"))
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "bigint(size(base)) AS n_base",
+            "array_min(base.first_word) AS first_word",
+            "array_max(base.first_word) AS last_word",
+            "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+            "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
+            "score",
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged both at 0.3 and at the threshold of its language."""
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out())
+    scored = score_toxicity(corpus_table(spark, data_dir, "documents"), labels)
+    predicted = F.expr("int(score >= 0.3D) AS predicted")
+    return scored.select("doc_id", held_out(), "score", predicted, "threshold", "rejected")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, and whether that is too uncertain to accept."""
+    docs = corpus_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, F.when(~held_out(), F.col("lang")))
+    return identified.select("doc_id", held_out(), "lang_pred", "score", "threshold", "rejected")
+
+
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.93 within its label, and whether it is the one kept."""
     return embedding_groups(corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
