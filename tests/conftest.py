@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plangap.operators import lookup
 from plangap.session import build_session
 from plangap.sources import folders
 from tests.awkward import awkward_tables
@@ -43,19 +44,32 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(settings, monkeypatch):
+    """Take the plans of large data, in which no table that grows is small enough to broadcast."""
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds the sample data {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
