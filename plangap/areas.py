@@ -16,6 +16,7 @@ class Area:
         name: The label in the `area` column of results.
         unit: What the area is planned by.
         plan_table: The table that holds its plan.
+        revisions_table: The table of the messages that revise that plan.
         polarity: 1 where more than planned is good news, -1 where it is bad news.
         tolerance: The variance, in percent, up to which a cell counts as on plan.
         heat_span: The variance, in percent, at which the fixed colour scale saturates.
@@ -24,6 +25,7 @@ class Area:
     name: str
     unit: str
     plan_table: str
+    revisions_table: str
     polarity: int
     tolerance: int
     heat_span: int
@@ -39,8 +41,18 @@ class Area:
         return symmetric_flag(self.tolerance, actual=actual, budget=budget)
 
 
-REVENUE = Area("Revenue", "region", "budget_revenue", polarity=1, tolerance=10, heat_span=50)
-OPEX = Area("OpEx", "department", "budget_opex", polarity=-1, tolerance=5, heat_span=30)
+REVENUE = Area(
+    "Revenue",
+    "region",
+    "budget_revenue",
+    "revenue_revisions",
+    polarity=1,
+    tolerance=10,
+    heat_span=50,
+)
+OPEX = Area(
+    "OpEx", "department", "budget_opex", "opex_revisions", polarity=-1, tolerance=5, heat_span=30
+)
 AREAS = (REVENUE, OPEX)
 
 # SQL expressions for rows of both areas, which tell them apart by the `area` column.

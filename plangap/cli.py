@@ -4,14 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from plangap.catalog import all_jobs, job_options
 from plangap.session import build_session
-from plangap.sources.parquet import check_inputs
 from plangap.sources.versions import new_version
+from plangap.sources.workspace import cleaning_up
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="DIR", help="publish the result here as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        command.add_argument("--check", action="store_true", help="check the input columns first")
+        command.add_argument("--clean-up", action="store_true", help="remove staged tables after")
         for option in job_options(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -43,14 +44,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("plangap").setLevel(logging.INFO)
     spark, data_dir = build_session(), options.pop("data_dir")
-    if options.pop("check"):
-        check_inputs(spark, data_dir)
-    result = job(spark, data_dir, **options)
-    if save:
-        with new_version(spark, save) as folder:
-            result.write.parquet(folder)
-    else:
-        result.show(show, truncate=False)
+    with cleaning_up(spark) if options.pop("clean_up") else nullcontext():
+        result = job(spark, data_dir, **options)
+        if save:
+            with new_version(spark, save) as folder:
+                result.write.parquet(folder)
+        else:
+            result.show(show, truncate=False)
 
 
 def _parsing(annotation: Any) -> dict[str, Any]:

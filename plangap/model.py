@@ -82,6 +82,11 @@ class Book:
             self._actuals = lines.withColumnsRenamed(_COMMON_NAMES)
         return self._actuals
 
+    @property
+    def revisions(self) -> DataFrame:
+        """The messages that replace, add or remove a plan row, for whatever year."""
+        return self._model.table(self.area.revisions_table).withColumnsRenamed(_COMMON_NAMES)
+
     @property
     def units(self) -> DataFrame:
         """One row per `unit_id`, with its name as `unit` and its other attributes."""

@@ -1,5 +1,9 @@
 """The few folder operations that the jobs need, on whatever file system Spark itself can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +23,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When a file, or the list of names in a folder, last changed, in milliseconds."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def names_in(spark: SparkSession, location: str) -> list[str]:
     """The sorted names in a folder, or none if it does not exist."""
     file_system, path = _resolve(spark, location)
@@ -33,6 +43,18 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove that one folder when the block ends."""
+    location = f"{parent}/temporary-{uuid4().hex}"
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,11 +1,13 @@
 """Parquet tables. A folder holds each as `<name>.parquet`, which is a file or a folder of files."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from plangap.sources import folders
-from plangap.sources.schemas import SCHEMAS
+from plangap.sources.schemas import SCHEMAS, STORAGE_COLUMNS
 
 
 class SchemaMismatch(ValueError):
@@ -21,13 +23,15 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema."""
+    """Read an input table under its declared schema, unless it lacks one of those columns."""
+    _require_columns(spark, table_path(folder, name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that arrive in it."""
     path = table_path(folder, name)
+    _require_columns(spark, path, name)
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain path of one file.
         path = f"{folder}/{{{name}}}.parquet"
@@ -48,29 +52,28 @@ def write_table(
 def check_schema(spark: SparkSession, folder: str, name: str) -> None:
     """Raise `SchemaMismatch` unless the table's files have exactly the declared columns."""
     stored = spark.read.parquet(table_path(folder, name), mergeSchema=True)
-    found = set(stored.dtypes)
-    if name == "fact_sales":
-        # A stored model keeps the sales lines in one folder per year.
-        found.discard(("year", "int"))
-    declared = _declared(name)
+    found = set(stored.drop(*STORAGE_COLUMNS.get(name, ())).dtypes)
+    declared = {(field.name, field.dataType.simpleString()) for field in SCHEMAS[name]}
     if found != declared:
         raise SchemaMismatch(
             f"{name} lacks {sorted(declared - found)} and has {sorted(found - declared)} instead"
         )
 
 
-def check_inputs(spark: SparkSession, folder: str) -> None:
-    """Raise `SchemaMismatch` if one of the tables in a folder lacks a declared column.
+def _require_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Spark would read a missing column as null, and a report would then show total misses."""
+    if folders.exists(spark, path):
+        found = _stored_columns(spark, path, folders.modified_at(spark, path))
+        if found and (missing := [column for column in SCHEMAS[name].names if column not in found]):
+            raise SchemaMismatch(f"{name} lacks {missing}")
 
-    Spark would read such a column as null, and a report would then show total misses. This looks
-    at a single file of each table, and lets further columns pass.
-    """
-    for name in SCHEMAS:
-        if has_table(spark, folder, name) and not read_table(spark, folder, name).isEmpty():
-            found = spark.read.parquet(table_path(folder, name)).dtypes
-            if missing := _declared(name).difference(found):
-                raise SchemaMismatch(f"{name} lacks {sorted(missing)}")
 
-
-def _declared(name: str) -> set[tuple[str, str]]:
-    return {(field.name, field.dataType.simpleString()) for field in SCHEMAS[name]}
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, modified_at: int) -> frozenset[str]:
+    """The columns in one file of a table as of that time, or none if it has no files yet."""
+    try:
+        return frozenset(map(str.lower, spark.read.parquet(path).columns))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return frozenset()

@@ -17,6 +17,11 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+def _revisions(unit_id: str, amount: str) -> T.StructType:
+    message = columns(revision_id=ID, revised_at=INSTANT, budget_id=ID, is_removed=BOOLEAN)
+    return message.add(unit_id, ID).add("year", INT).add("month", INT).add(amount, MONEY)
+
+
 SCHEMAS = {
     "fact_sales": columns(
         transaction_id=ID,
@@ -90,8 +95,13 @@ SCHEMAS = {
     "budget_uploads": columns(
         line_id=ID, file_name=TEXT, line_no=INT, received_at=INSTANT, raw_line=TEXT
     ),
+    "revenue_revisions": _revisions("region_id", "budgeted_revenue"),
+    "opex_revisions": _revisions("department_id", "budgeted_amount"),
 }
 
+# What loads and merges add to a table when they store it.
+STORAGE_COLUMNS = {"fact_sales": ("year", "origin"), "budget_opex": ("previous_amount", "origin")}
+
 FACT_COLUMNS = SCHEMAS["fact_sales"].fieldNames()
 
 # The star schema: its facts and plans with the amount that reports read, and its dimensions.

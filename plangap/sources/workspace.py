@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -10,11 +12,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plangap.sources import folders
 from plangap.sources.parquet import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_ACTIONS = 8
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,23 +40,46 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_location(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job keeps its output `name`: under `output_dir`, or else in a new shared folder."""
-    return f"{output_dir or _new_folder(spark, 'output')}/{name}"
+    folder = output_dir or f"{_application_folder(spark)}/output-{uuid4().hex}"
+    return f"{folder}/{name}"
+
+
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this block stages when it ends, so use up its results inside it.
+
+    Inputs, outputs and what other threads or runs have staged are never touched.
+    """
+    with folders.temporary(spark, _application_folder(spark)) as folder:
+        outer = _staging_folder.set(folder)
+        try:
+            yield
+        finally:
+            _staging_folder.reset(outer)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and continue from a written table.
 
     Spark then knows their real size: as one side of a join, they are broadcast if they are small
     enough, and otherwise shuffled in a form in which adaptive execution can split hot keys.
     """
-    return write_table(rows, _new_folder(rows.sparkSession, "stage"), "rows")
+    folder = _staging_folder.get() or _application_folder(rows.sparkSession)
+    return write_table(rows, folder, f"stage-{uuid4().hex}", partition_by)
 
 
-def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Stage rows and count them while they are written, which saves a job."""
+def stage_observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Stage rows, and take aggregates of them while they are written, which saves a job."""
     written = Observation()
-    staged = stage(rows.observe(written, F.expr("count(*) AS n_rows")))
-    return staged, written.get["n_rows"]
+    named = (F.expr(aggregate).alias(aggregate) for aggregate in aggregates)
+    staged = stage(rows.observe(written, *named))
+    return staged, [written.get[aggregate] for aggregate in aggregates]
+
+
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage rows, and count them on the way."""
+    staged, [n_rows] = stage_observed(rows, "count(*)")
+    return staged, n_rows
 
 
 def freeze(rows: DataFrame) -> DataFrame:
@@ -65,7 +93,10 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 
@@ -75,6 +106,5 @@ def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> str:
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/plangap-{application}/{purpose}-{uuid4().hex}"
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/plangap-{spark.sparkContext.applicationId}"

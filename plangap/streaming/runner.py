@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from plangap.sources.workspace import cleaning_up
+
 FILES_PER_BATCH = 1000
 """A backlog is worked off in batches of this many files, so that a restart repeats little."""
 
@@ -19,11 +21,17 @@ def run_stream(
     keeps looking for more until it is stopped.
 
     Batches are numbered from 1, which leaves 0 for a table's opening state. After a stop the last
-    batch may be handed over again, with the same rows and number.
+    batch may be handed over again, with the same rows and number. What a batch stages is removed
+    after it, so a stream's scratch space does not grow.
     """
+
+    def handle_batch(rows: DataFrame, batch_id: int) -> None:
+        with cleaning_up(rows.sparkSession):
+            handle(rows, batch_id + 1)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{location}/checkpoint")
     )
     if poll_seconds is None:

@@ -17,6 +17,7 @@ from tests.tables import (
     product,
     region,
     revenue_plan,
+    revision,
     sale,
     upload,
     utc,
@@ -138,6 +139,22 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
         return pick([rule] * 9 + [None])
 
+    def revisions(rows: list[dict], unit_id: str, amount: str) -> list[dict]:
+        revised = [*rng.sample(rows, 40), *({"budget_id": number} for number in (-1, -2, -3, None))]
+        messages = [
+            revision(
+                pick(revised),
+                rng.randint(1, 3),
+                is_removed=pick([False, False, None, True]),
+                year=pick([2025] * 8 + [2024, None]),
+                month=pick([*range(0, 14), None]),
+                **{unit_id: pick([busy_unit()] * 9 + [None])},
+                **{amount: pick([money(pick(BUDGETS))] * 9 + [None])},
+            )
+            for _ in range(150)
+        ]
+        return messages + rng.choices(messages, k=30)
+
     sales = [a_sale() for _ in range(900)]
     sales += [
         dict(line, transaction_id=10**12 + number, posted_at=pick([line["posted_at"], instant()]))
@@ -158,7 +175,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         line.format(id=pick([pick(plan[:12])["budget_id"], 10**9 + rng.randint(1, 6)]))
         for line in UPLOAD_LINES * 6
     ]
-    return {
+    tables = {
         "fact_sales": sales,
         "sales_feed": events + rng.choices(events, k=60),
         "budget_revenue": [
@@ -215,3 +232,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ]
         + [upload(unchanged)],
     }
+    return tables | {
+        "revenue_revisions": revisions(tables["budget_revenue"], "region_id", "budgeted_revenue"),
+        "opex_revisions": revisions(plan, "department_id", "budgeted_amount"),
+    }

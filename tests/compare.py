@@ -2,9 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -73,6 +71,5 @@ def _agree(one, other) -> bool:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan as `explain` prints it; after a `collect`, that includes what was really run."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")

@@ -10,6 +10,7 @@ from plangap.operators import lookup
 from plangap.session import build_session
 from plangap.sources import folders
 from tests.awkward import awkward_tables
+from tests.compare import physical_plan
 from tests.tables import write_model
 
 
@@ -51,6 +52,23 @@ def no_broadcasts(settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all rows that are written or checkpointed, which a job's result hides."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(method):
+        def record(rows):
+            plans.append(physical_plan(rows))
+            return method(rows)
+
+        return record
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    return plans
+
+
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip(f"set TEST_DATA_DIR to the folder that holds the sample data {name}")

@@ -46,6 +46,21 @@ def write_model(folder: str | Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_cells(folder, revenue_cells, cost_cells, year: int = 2025) -> str:
+    """Write five regions and departments, and cells of (unit, month, plan rows, actual rows)."""
+    return write_model(
+        folder,
+        dim_region=[region(unit) for unit in range(1, 6)],
+        dim_department=[department(unit) for unit in range(1, 6)],
+        budget_revenue=[revenue_plan(u, m, x, year) for u, m, xs, _ in revenue_cells for x in xs],
+        fact_sales=[
+            sale(u, year * 10000 + m * 100 + 1, x) for u, m, _, xs in revenue_cells for x in xs
+        ],
+        budget_opex=[cost_plan(u, m, x, year) for u, m, xs, _ in cost_cells for x in xs],
+        actual_opex=[expense(u, m, x, year) for u, m, _, xs in cost_cells for x in xs],
+    )
+
+
 def read_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
@@ -158,3 +173,8 @@ def upload(raw_line: str | None, line_no: int = 2, **others) -> dict:
         "raw_line": raw_line,
         **others,
     }
+
+
+def revision(row: Mapping, day: int, **others) -> dict:
+    """A message, sent on a day of June, that gives a plan row these values."""
+    return {**row, "revision_id": next(_ids), "revised_at": utc(2025, 6, day), **others}

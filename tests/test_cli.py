@@ -12,6 +12,7 @@ from plangap import cli
 from plangap.catalog import all_jobs
 from plangap.sources.parquet import SchemaMismatch
 from plangap.sources.versions import current_version
+from plangap.sources.workspace import shared_folder
 from tests.tables import add_file, read_csv_records, revenue_plan, sale
 
 
@@ -43,16 +44,23 @@ def test_a_job_prints_its_result_and_writes_its_output(small, output_dir, capsys
     assert read_csv_records(version)
 
 
-def test_a_check_finds_a_renamed_column(data_dir, capsys):
+def test_a_table_that_lacks_a_column_is_refused_by_the_jobs_that_read_it(data_dir, capsys):
     add_file(data_dir, "fact_sales", [sale(1, 20250110, 30)])
     add_file(data_dir, "budget_revenue", [revenue_plan(1, 1, 100)])
-    (data_dir / "sales_feed.parquet").mkdir()
-    cli.main(["monthly_trend", str(data_dir), "--check"])
-    assert "30.00" in capsys.readouterr().out
     regions = pa.table({"region_id": [1], "name": ["North"], "country": ["Arland"]})
     pq.write_table(regions, data_dir / "dim_region.parquet")
+    cli.main(["monthly_trend", str(data_dir)])
+    assert "30.00" in capsys.readouterr().out
     with pytest.raises(SchemaMismatch, match="dim_region lacks .*region_name"):
-        cli.main(["monthly_trend", str(data_dir), "--check"])
+        cli.main(["revenue_variance_monthly", str(data_dir)])
+
+
+def test_a_job_can_clean_up_what_it_staged(spark, small, output_dir):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    staged_before = set(scratch.rglob("stage-*"))
+    cli.main(["softening_regions", small, "--save", output_dir, "--clean-up"])
+    assert pq.read_table(current_version(spark, output_dir)).num_rows > 0
+    assert set(scratch.rglob("stage-*")) == staged_before
 
 
 def test_any_result_can_be_saved(spark, small, output_dir):
