@@ -1,14 +1,14 @@
 """Grouping departments by the shape of their monthly cost variance, with k-means.
 
-The starting centres come from a small sample chosen by a hash of the id, and the centres are
-summed in decimals. Neither depends on how the rows are ordered or partitioned, so a department
-does not change its group merely because the job ran on another cluster.
+The starting centres are drawn from all departments, with a hash of the id as the random number, and
+sums are kept in decimals. Neither depends on how the rows are ordered or partitioned, so a
+department does not change its group merely because the job ran on another cluster.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.periods import IS_CALENDAR_MONTH, MONTHS
@@ -23,9 +23,10 @@ NOTABLE_POINTS = 5
 """By how many percentage points a profile must stand out for its pattern to be named after that."""
 
 _PROFILE = [f"pct_{month}" for month in MONTHS]
-_SAMPLE_SIZE = 256
-_SEEDING_TRIES = 32
-_MAX_PASSES = 50
+_CANDIDATES_PER_CENTRE = 6
+
+# A squared distance up to this is only rounding, so such a profile cannot become a further centre.
+_SAME_PROFILE = 1e-18
 
 # The passes end once another would lower the summed squared distance by less than this share.
 _MIN_GAIN = 0.002
@@ -44,9 +45,8 @@ def spend_profiles(cells: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     """Add each profile's `cluster`, numbered by lowest `unit_id`, and `distance` from its mean."""
     profiles = freeze(profiles)
-    sample = profiles.orderBy(F.expr(f"xxhash64(bigint({seed}), unit_id)"), "unit_id")
-    sample = sample.limit(_SAMPLE_SIZE).selectExpr(*_PROFILE).collect()
-    if not sample:
+    centres = _with_more_centres(profiles, [], k, seed)
+    if not len(centres):
         return profiles.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
 
     exact_means = (f"double(sum(CAST({name} AS decimal(18, 15)))) / count(*)" for name in _PROFILE)
@@ -56,14 +56,16 @@ def cluster_profiles(profiles: DataFrame, k: int, seed: int) -> DataFrame:
         F.expr("double(sum(CAST(array_min(squares) AS decimal(18, 6)))) AS cost"),
         F.expr(f"array({', '.join(exact_means)}) AS mean"),
     )
-    centres = _starting_centres(np.array(sample), k, np.random.default_rng(seed))
-    for _ in range(_MAX_PASSES):
+    while True:
         assigned = _with_nearest(profiles, centres)
         groups = assigned.groupBy("nearest").agg(*summary).collect()
         groups.sort(key=lambda group: group.first_unit)
         gain = sum(g.size * np.sum((centres[g.nearest - 1] - g.mean) ** 2) for g in groups)
+        lost_a_cluster = len(groups) < len(centres)
         centres = np.array([group.mean for group in groups])
-        if gain <= _MIN_GAIN * sum(group.cost for group in groups):
+        if lost_a_cluster:
+            centres = _with_more_centres(profiles, centres.tolist(), k, seed)
+        elif gain <= _MIN_GAIN * sum(group.cost for group in groups):
             break
 
     order = ", ".join(str(group.nearest) for group in groups)
@@ -89,15 +91,16 @@ def describe_spend_patterns(
     """A name and the outline of the mean profile for each group of `cluster_spend_patterns`.
 
     A pattern is 'creeping' if it climbs from January to December with its median month about half
-    way up, and 'spiking' if its peak stands well above that month. Otherwise the median month makes
-    it 'overspending', 'saving' or 'steady'.
+    way up. A peak well above that month is a 'year-end spike' in the last quarter, and else a
+    'seasonal spike'. Otherwise the median month makes it 'overspending', 'saving' or 'steady'.
     """
     profiles = spend_profiles(open_model(spark, source).opex(year).monthly_cells())
     means = ", ".join(f"double(round(avg(CAST({name} AS decimal(9, 6))), 1))" for name in _PROFILE)
     pattern = f"""
         CASE
             WHEN climb > {2 * NOTABLE_POINTS} AND off_half_way < climb / 4 THEN 'creeping'
-            WHEN peak_pct - median_pct > {2 * NOTABLE_POINTS} THEN 'spiking'
+            WHEN peak_pct - median_pct > {2 * NOTABLE_POINTS}
+                THEN if(peak_month >= 10, 'year-end spike', 'seasonal spike')
             WHEN median_pct > {NOTABLE_POINTS} THEN 'overspending'
             WHEN median_pct < -{NOTABLE_POINTS} THEN 'saving'
             ELSE 'steady'
@@ -113,6 +116,7 @@ def describe_spend_patterns(
             "round((sort_array(mean)[5] + sort_array(mean)[6]) / 2, 2) AS median_pct",
             "abs(median_pct - mean[0] - climb / 2) AS off_half_way",
             "array_max(mean) AS peak_pct",
+            "int(array_position(mean, peak_pct)) AS peak_month",
         )
         .selectExpr(
             "cluster",
@@ -122,24 +126,47 @@ def describe_spend_patterns(
             "median_pct",
             "mean[11] AS december_pct",
             "peak_pct",
-            "int(array_position(mean, peak_pct)) AS peak_month",
+            "peak_month",
         )
     )
 
 
-def _starting_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ draws; fewer than `k` if the sample has fewer profiles."""
+def _with_more_centres(profiles: DataFrame, centres: list, k: int, seed: int) -> np.ndarray:
+    """Add centres by greedy k-means++, until there are `k` or every profile is one.
+
+    Candidates are drawn from all profiles in proportion to their squared distance from the centres
+    so far, so a rare pattern is found however many ordinary profiles surround it. One pass picks
+    the candidate that leaves the least distance, and also draws those for the next centre.
+    """
+    candidates = []
+    while len(centres) < k:
+        options = f"posexplode_outer({_squared_distances(candidates)}) AS (option, square)"
+        trials = (
+            profiles.selectExpr("*", f"array_min({_squared_distances(centres)}) AS gap")
+            .selectExpr("*", options)
+            .withColumn("gap", F.expr("coalesce(least(double(gap), double(square)), 1D)"))
+        )
+        draws = (
+            _weighted_draw(f"bigint({seed}), {len(centres)}, {len(candidates)}, {draw}")
+            for draw in range(_CANDIDATES_PER_CENTRE)
+        )
+        outcomes = trials.groupBy("option").agg(
+            F.expr("sum(CAST(gap AS decimal(18, 6))) AS cost"), F.array(*draws).alias("drawn")
+        )
+        best = min(outcomes.collect(), key=lambda one: (one.cost, one.option), default=None)
+        if candidates:
+            centres = [*centres, candidates[best.option]]
+        if best is None or best.drawn[0] is None:
+            break
+        candidates = best.drawn
+    return np.array(centres)
 
-    def draw() -> tuple[float, list[np.ndarray]]:
-        centres = [rng.choice(sample)]
-        squares = np.sum((sample - centres[0]) ** 2, axis=1)
-        while len(centres) < k and squares.any():
-            centres.append(rng.choice(sample, p=squares / squares.sum()))
-            squares = np.minimum(squares, np.sum((sample - centres[-1]) ** 2, axis=1))
-        return squares.sum(), centres
 
-    _, best = min((draw() for _ in range(_SEEDING_TRIES)), key=lambda drawn: drawn[0])
-    return np.array(best)
+def _weighted_draw(salt: str) -> Column:
+    """A profile drawn in proportion to its `gap`: the first to ring of exponential clocks."""
+    uniform = f"(shiftrightunsigned(xxhash64({salt}, unit_id), 11) + 1) / {2**53}"
+    clock = f"if(gap > {_SAME_PROFILE}, -ln({uniform}) / gap, NULL)"
+    return F.expr(f"min_by(array({', '.join(_PROFILE)}), {clock})")
 
 
 def _with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -150,8 +177,8 @@ def _with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-def _squared_distances(centres: np.ndarray) -> str:
+def _squared_distances(centres: np.ndarray | list) -> str:
     def to_centre(centre: Sequence[float]) -> str:
         return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(_PROFILE, centre))
 
-    return f"array({', '.join(to_centre(centre) for centre in centres.tolist())})"
+    return f"array({', '.join(to_centre(centre) for centre in np.asarray(centres).tolist())})"

@@ -184,7 +184,7 @@ def test_planted_patterns_get_their_names(spark, data_dir):
     shapes = {
         "steady": [1, -1] * 6,
         "creeping": [2 * month for month in range(1, 13)],
-        "spiking": [0] * 9 + [10, 20, 900],
+        "year-end spike": [0] * 9 + [10, 20, 900],
         "saving": [-10] * 12,
         "overspending": [8] * 12,
     }
@@ -199,12 +199,35 @@ def test_planted_patterns_get_their_names(spark, data_dir):
     assert sorted(rows_of(describe_spend_patterns(spark, data))) == [
         (1, "steady", 2, 1, 0, -1, 1, 1),
         (2, "creeping", 2, 2, 13, 24, 24, 12),
-        (3, "spiking", 2, 0, 0, 30, 30, 12),
+        (3, "year-end spike", 2, 0, 0, 30, 30, 12),
         (4, "saving", 2, -10, -10, -10, -10, 1),
         (5, "overspending", 2, 8, 8, 8, 8, 1),
     ]
 
 
+def test_rare_patterns_are_found_among_many_ordinary_departments(spark):
+    pct = """CASE WHEN department_id % 1000 != 7 THEN 0 ELSE element_at(array(
+        30, -30, if(month IN (7, 8), 30, 0), if(month >= 11, 30, 0)
+    ), int(department_id div 1000 % 4 + 1)) END"""
+    units = spark.range(20_000).selectExpr("id AS department_id", "'' AS department_name")
+    cells = units.selectExpr("department_id", "2025 AS year", "explode(sequence(1, 12)) AS month")
+    spend = cells.withColumn("actual_amount", as_money(f"100 + {pct}"))
+    plan = cells.withColumn("budgeted_amount", as_money("100"))
+    model = Model(spark, dim_department=units, budget_opex=plan, actual_opex=spend)
+
+    found = sorted(rows_of(cluster_spend_patterns(spark, model)))
+    assert {row[2:] for row in found} == {(cluster, 0.0) for cluster in range(1, 6)}
+    reordered = model.replacing(actual_opex=spend.repartition(5, "month"))
+    assert sorted(rows_of(cluster_spend_patterns(spark, reordered))) == found
+    assert dict(rows_of(describe_spend_patterns(spark, model), "pattern", "n_departments")) == {
+        "steady": 19_980,
+        "overspending": 5,
+        "saving": 5,
+        "seasonal spike": 5,
+        "year-end spike": 5,
+    }
+
+
 def test_the_overspend_warning_ranks_and_is_calibrated(spark, large):
     result = predict_year_end_overspend(spark, large)
     outcomes = query(
