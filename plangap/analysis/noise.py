@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -13,16 +12,18 @@ from plangap.areas import REVENUE
 from plangap.functions.money import total
 from plangap.functions.variance import is_above, variance_pct
 from plangap.model import CELL, PLAN_YEAR, Source, open_model
+from plangap.operators.align import keep_planned
+from plangap.operators.lookup import join_lines
 from plangap.operators.ranking import top_per_group
+from plangap.sources.workspace import stage
 
 BAND = (0.05, 0.95)
 """The quantiles at which a noise band ends."""
 
-_RESAMPLED_LINES = 12
-_RESAMPLES = 512
+_RESAMPLES = 384
 
-# So many cells are resampled at a time, which keeps their outcomes in the processor's cache.
-_CELLS_PER_BLOCK = 64
+# The lines of a cell are resampled in parts of about this size, so that no task gets all of them.
+_LINES_PER_PART = 256
 
 
 def large_order_sensitivity(
@@ -52,62 +53,72 @@ def variance_noise_bands(
     """A band around each monthly revenue variance within which chance alone could move it.
 
     This is a Poisson bootstrap: each line might as well have occurred any number of times, once
-    on average. Only a cell's largest lines are resampled one by one. The others, each small
-    beside those, enter through their exact mean and variance, so that a cell of any size is one
-    short row. A cell is beyond noise if its whole band lies outside the tolerance.
+    on average. The counts come from a hash of the line's id, so the result does not depend on how
+    lines are split up. A cell is beyond noise if its whole band lies outside the tolerance.
     """
     revenue = open_model(spark, source).revenue(year)
-    cells = revenue.monthly_cells(F.expr("sum(actual * actual) AS squares")).where("budget > 0")
-    largest = (
-        top_per_group(revenue.actuals, CELL, [F.abs("actual").desc(), "actual"], _RESAMPLED_LINES)
+    summary = stage(revenue.all_cells(F.expr("count(actual) AS n_lines")))
+    low, high = _band_ends("sort_array(collect_list(revenue))")
+    bands = (
+        _resampled_parts(revenue.actuals, summary, seed)
+        .selectExpr(*CELL, "posexplode(revenues) AS (resample, revenue)")
+        .groupBy(*CELL, "resample")
+        .agg(F.expr("sum(CAST(revenue AS decimal(28, 2))) AS revenue"))
         .groupBy(*CELL)
-        .agg(
-            F.expr("sort_array(collect_list(double(actual)), false) AS largest"),
-            F.expr("sum(actual) AS largest_sum"),
-            F.expr("sum(actual * actual) AS largest_squares"),
-        )
+        .agg(F.expr(f"{low} AS low"), F.expr(f"{high} AS high"))
     )
-    terms = [f"get(largest, {index})" for index in range(_RESAMPLED_LINES)]
-    terms += ["sqrt(squares - largest_squares)", "double(actual - largest_sum)"]
-    band = _bootstrap_band(seed)(F.struct(*(F.expr(f"coalesce({term}, 0)") for term in terms)))
+    cells = revenue.labelled(keep_planned(summary)).where("budget > 0")
+    is_beyond_noise = f"low_pct > {REVENUE.tolerance} OR high_pct < -{REVENUE.tolerance}"
     return (
-        cells.join(largest, list(CELL), "left")
-        .withColumns({"band": band, "variance_pct": variance_pct()})
-        .selectExpr(
-            "unit_id AS region_id",
+        cells.join(bands, list(CELL), "left")
+        .select(
+            F.expr("unit_id AS region_id"),
             "month",
-            "variance_pct",
-            "100 * ((band.low - budget) / budget) AS low_pct",
-            "100 * ((band.high - budget) / budget) AS high_pct",
-            f"low_pct > {REVENUE.tolerance} OR high_pct < -{REVENUE.tolerance} AS is_beyond_noise",
+            variance_pct().alias("variance_pct"),
+            variance_pct("zeroifnull(low)").alias("low_pct"),
+            variance_pct("zeroifnull(high)").alias("high_pct"),
         )
+        .withColumn("is_beyond_noise", F.expr(is_beyond_noise))
+    )
+
+
+def _resampled_parts(lines: DataFrame, summary: DataFrame, seed: int) -> DataFrame:
+    """The `revenues` of each part of a cell's lines, one for each resample.
+
+    Nothing will be added to a cell's only part, so of that just the band's two ends go on.
+    """
+    large = summary.where(f"n_lines > {_LINES_PER_PART}")
+    large = large.selectExpr(*CELL, f"ceil(n_lines / {_LINES_PER_PART}) AS n_parts")
+    lines = lines.selectExpr(*CELL, f"xxhash64(bigint({seed}), transaction_id) AS draw", "actual")
+    ends = f"array({', '.join(_band_ends('sort_array(revenues)'))})"
+    return (
+        join_lines(lines, large, CELL, "draw", "left")
+        .groupBy(*CELL, F.expr("pmod(draw, n_parts) AS part"))
+        .agg(F.expr("sort_array(collect_list(struct(draw, double(actual) AS amount))) AS lines"))
+        .withColumn("revenues", _poisson_resampler()("lines.draw", "lines.amount"))
+        .withColumn("revenues", F.expr(f"if(part IS NULL, {ends}, revenues)"))
     )
 
 
-def _bootstrap_band(seed: int) -> Callable[[Column], Column]:
-    """A vectorised function from a cell's terms to the `low` and `high` ends of its revenue."""
-    multipliers = _resampling_multipliers(seed)
-    ranks = [int(quantile * _RESAMPLES) for quantile in BAND]
+def _band_ends(ordered: str) -> list[str]:
+    return [f"{ordered}[int({quantile} * size({ordered}))]" for quantile in BAND]
 
-    @F.pandas_udf("low double, high double")
-    def band(terms: pd.DataFrame) -> pd.DataFrame:
-        blocks = np.array_split(terms.to_numpy(), len(terms) // _CELLS_PER_BLOCK + 1)
-        ends = np.vstack([np.sort(block @ multipliers)[:, ranks] for block in blocks])
-        return pd.DataFrame(ends.round(2), columns=["low", "high"])
 
-    return band
+def _poisson_resampler() -> Callable[[str, str], Column]:
+    """A vectorised function from lists of draws and amounts to their resampled sums."""
+    chances = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
+    count_of = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    steps = np.arange(_RESAMPLES // 4, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
+    def resample(draws: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        # Each draw seeds a SplitMix64 sequence, and every 16 bits of that pick a count.
+        bits = draws.view(np.uint64)[:, None] + steps
+        bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+        return amounts @ count_of.take((bits ^ bits >> 31).view(np.uint16))
 
-def _resampling_multipliers(seed: int) -> np.ndarray:
-    """What each term is multiplied by in each resample.
+    @F.pandas_udf("array<double>")
+    def resampled(draws: pd.Series, amounts: pd.Series) -> pd.Series:
+        return pd.Series(list(map(resample, draws, amounts)))
 
-    That is a Poisson count for each large line, a normal score for the spread of the other lines,
-    and 1 for their sum. Each row holds evenly spaced quantiles in a shuffled order (a Latin
-    hypercube), which pins the tails down far better than as many independent draws would.
-    """
-    levels = (np.arange(_RESAMPLES) + 0.5) / _RESAMPLES
-    poisson_chances = [math.exp(-1) / math.factorial(count) for count in range(10)]
-    counts = np.searchsorted(np.cumsum(poisson_chances), levels)
-    scores = [NormalDist().inv_cdf(level) for level in levels]
-    rows = np.array([*[counts] * _RESAMPLED_LINES, scores, np.ones(_RESAMPLES)])
-    return np.random.default_rng(seed).permuted(rows, axis=1)
+    return resampled

@@ -23,9 +23,11 @@ from plangap.sources.workspace import freeze
 TOLERANCE = 1e-11
 """How far, as a fraction, a month's balanced total may stay from its target."""
 
-_MAX_PASSES = 500
 _MAX_LOG_STEP = 4.0
 
+# A step this small moves no total by more than a fraction of the tolerance.
+_STALLED_STEP = TOLERANCE / 100
+
 
 @dataclass(frozen=True)
 class _Guess:
@@ -84,16 +86,18 @@ def _shares(units: DataFrame, factors: Sequence[float]) -> DataFrame:
 
 
 def _month_factors(units: DataFrame, targets_by_month: Mapping[int, float]) -> np.ndarray:
-    """The factors under which the monthly totals meet their targets."""
+    """The factors under which the monthly totals meet their targets, however long that takes."""
     targets = np.array(list(targets_by_month.values()))
     if len(targets) < 2:
         return np.ones_like(targets)
     guess, damping = _try_factors(units, np.zeros_like(targets)), 1.0
-    for _ in range(_MAX_PASSES):
+    while True:
         miss = targets - guess.totals
         if np.max(np.abs(miss) / targets) <= TOLERANCE:
             return np.exp(guess.log_factors)
         step = damping * _newton_step(guess, targets)
+        if not np.max(np.abs(step)) > _STALLED_STEP:
+            raise ArithmeticError("the plan cannot be balanced any closer in double precision")
         trial = _try_factors(units, guess.log_factors + step)
         # The totals are the gradient of a convex function, so along the step the miss only falls.
         # A step has gone too far if the miss has turned well negative by its end.
@@ -101,7 +105,6 @@ def _month_factors(units: DataFrame, targets_by_month: Mapping[int, float]) -> n
             guess, damping = trial, min(1.0, 2 * damping)
         else:
             damping /= 2
-    raise ArithmeticError(f"the plan did not balance within {_MAX_PASSES} passes")
 
 
 def _try_factors(units: DataFrame, log_factors: np.ndarray) -> _Guess:

@@ -6,9 +6,11 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from plangap import Model
 from plangap.analysis import estimates
 from plangap.analysis.noise import variance_noise_bands
 from tests.compare import query, rows_of
+from tests.tables import write_cells
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -107,3 +109,23 @@ def test_noise_bands_agree_with_a_bootstrap_of_every_line(spark, request, data):
         assert band.is_beyond_noise == (band.low_pct > 10 or band.high_pct < -10)
         assert any(amounts) or band.low_pct == band.high_pct == -100
     assert np.mean(is_close) >= 0.99
+
+
+def test_noise_bands_of_cells_with_one_line_a_few_and_very_many(spark, data_dir):
+    sizes = {1: 1, 2: 13, 3: 100_000}
+    data = write_cells(data_dir, [(unit, 1, [10 * n], []) for unit, n in sizes.items()], [])
+    lines = spark.range(sum(sizes.values())).selectExpr(
+        "id AS transaction_id",
+        "1 + bigint(id > 0) + bigint(id > 13) AS region_id",
+        "20250101 AS date_key",
+        "10.00 AS net_revenue",
+    )
+    bands, again = (
+        sorted(variance_noise_bands(spark, Model(spark, data, fact_sales=rows)).collect())
+        for rows in (lines, lines.repartition(3))
+    )
+    assert bands == again
+    for band, n in zip(bands, sizes.values(), strict=True):
+        resampled = 100 * (np.random.default_rng(n).poisson(n, 100_000) / n - 1)
+        p1, p10, p90, p99 = np.percentile(resampled, [1, 10, 90, 99])
+        assert p1 <= band.low_pct <= p10 and p90 <= band.high_pct <= p99
