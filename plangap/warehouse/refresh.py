@@ -1,26 +1,36 @@
-"""Keeping the monthly revenue actuals current without summing the whole fact again."""
+"""Keeping the monthly revenue actuals current without summing the whole fact again.
 
-from collections.abc import Iterator, Sequence
+A run first takes in all that is new, in one scan: the lines of posting periods not yet covered, and
+any earlier lines in files not yet seen. It publishes their sums by batch together with the list of
+files, and then applies the batches in order. So a run that stops is finished from its own sums,
+whatever has arrived since.
+"""
+
+from collections.abc import Sequence
 from datetime import UTC, datetime
-from itertools import pairwise
+from itertools import filterfalse, pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total, sum_lines
-from plangap.model import PLAN_YEAR, Source, open_model
+from plangap.model import PLAN_YEAR, Model, Source, open_model
+from plangap.operators.align import stack
+from plangap.sources import folders
 from plangap.sources.batches import KeyedTable
-from plangap.sources.pins import pin_terms
-from plangap.sources.workspace import concurrently, output_location, stage
+from plangap.sources.parquet import table_path
+from plangap.sources.pins import TermsChanged, pin_terms
+from plangap.sources.schemas import SCHEMAS
+from plangap.sources.versions import batches_in, current_version, new_version
+from plangap.sources.workspace import output_location, write_tables
 
 Period = tuple[datetime | None, datetime | None]
 """From a start up to but excluding an end; None leaves that side open."""
 
 _KEY = ["region_id", "year", "month"]
-_SCHEMA = (
-    "region_id bigint, year int, month int, n_lines bigint, actual decimal(28, 2),"
-    " opening_actual decimal(28, 2), n_refreshes int"
-)
+_SUMS = "region_id bigint, year int, month int, n_lines bigint, actual decimal(28, 2)"
+_SCHEMA = f"{_SUMS}, opening_actual decimal(28, 2), n_refreshes int"
 
 
 def monthly_actuals_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -28,14 +38,8 @@ def monthly_actuals_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, _SCHEMA, _KEY)
 
 
-def monthly_sums(lines: DataFrame) -> DataFrame:
-    """Dated sales lines by region and month of sale, staged so that a small batch is broadcast."""
-    sums = F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual")
-    return stage(lines.groupBy(_KEY).agg(*sums))
-
-
 def add_batch(table: KeyedTable, sums: DataFrame, batch_id: int) -> None:
-    """Add a batch's `monthly_sums` to the stored months, however long ago those were.
+    """Add a batch's sums by region and month to the stored months, however long ago those were.
 
     The first batch opens the table. A batch that is already in changes nothing.
     """
@@ -71,29 +75,76 @@ def refresh_actuals_incremental(
     was posted before October, followed by each month of the last quarter and then all the rest.
     Times without a time zone are in UTC.
 
-    A scheduled run ends its last batch at `until`, a time up to which all lines have arrived. The
-    next run adds that time to the cutoffs, and reads only what was posted since.
+    A scheduled run may end its last batch at `until`; the next one adds that time to the cutoffs.
+    Lines that arrive after their period was applied form a further batch, so a rerun always equals
+    a full rebuild up to that time. For this the fact must be Parquet files that are only added to.
+    If one that was taken in has changed or gone, the run stops with `TermsChanged`.
     """
     if cutoffs is None:
         starts = (year, 10), (year, 11), (year, 12), (year + 1, 1)
         cutoffs = [datetime(*month, 1) for month in starts]
     location = output_location(spark, output_dir, "monthly_actuals")
     table = monthly_actuals_table(spark, location)
-    sales = open_model(spark, source).sales(year - 1, year)
-    pending = {}
-    for batch_id, (start, end) in enumerate(_posting_periods(cutoffs, until)):
-        pin_terms(spark, location, year=year, **{f"period_{batch_id}": f"{start} to {end}"})
-        if not table.has_batch(batch_id):
-            pending[batch_id] = _posted_between(sales, start, end)
-    for batch_id, sums in zip(pending, concurrently(spark, monthly_sums, pending.values())):
-        add_batch(table, sums, batch_id)
+    periods = _posting_periods(cutoffs, until)
+    terms = {f"period_{n}": f"{start} to {end}" for n, (start, end) in enumerate(periods)}
+    pin_terms(spark, location, year=year, **terms)
+
+    intake = f"{location}/intake"
+    _apply_intake(spark, table, intake)
+    _take_in(open_model(spark, source), year, periods, intake)
+    _apply_intake(spark, table, intake)
     return table.read()
 
 
-def _posting_periods(cutoffs: Sequence[datetime], until: datetime | None) -> Iterator[Period]:
+def _take_in(model: Model, year: int, periods: Sequence[Period], location: str) -> None:
+    """Publish the sums of all lines that no earlier intake covers, if there can be any."""
+    spark, sales = model.spark, model.sales(year - 1, year)
+    files = spark.read.format("binaryFile").load(list(map(unquote, sales.inputFiles())))
+    files = files.select("path", "length", "modificationTime")
+    first_batch, n_covered, batches = 0, 0, []
+    if earlier := current_version(spark, location):
+        first_batch = batches_in(earlier).stop
+        n_covered = int(*folders.names_in(spark, f"{earlier}/n_periods"))
+        if n_covered > len(periods):
+            return
+        if unseen := _unseen(files, earlier):
+            arrived = spark.read.schema(SCHEMAS["fact_sales"]).parquet(*unseen)
+            late = model.replacing(fact_sales=arrived).sales(year - 1, year)
+            late = _posted_between(late, None, periods[n_covered - 1][1])
+            batches = [] if late.isEmpty() else [late.withColumn("batch_id", F.lit(first_batch))]
+
+    next_batch, pending = first_batch + len(batches), periods[n_covered:]
+    if pending:
+        passed = ((F.col("posted_at") >= start).cast("int") for start, _ in pending[1:])
+        recent = _posted_between(sales, pending[0][0], pending[-1][1])
+        batches.append(recent.withColumn("batch_id", sum(passed, F.lit(next_batch))))
+    if batches:
+        sums = F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual")
+        with new_version(spark, location, range(first_batch, next_batch + len(pending))) as folder:
+            write_tables(folder, sums=stack(batches).groupBy("batch_id", *_KEY).agg(*sums), files=files)
+            folders.touch(spark, f"{folder}/n_periods/{len(periods)}")
+
+
+def _unseen(files: DataFrame, intake: str) -> list[str]:
+    """The paths of the files that were not there at an earlier intake."""
+    seen = files.sparkSession.read.schema(files.schema).parquet(table_path(intake, "files"))
+    if gone := seen.subtract(files).first():
+        raise TermsChanged(f"{gone.path} has changed since it was taken in; use a new output folder")
+    return [file.path for file in files.subtract(seen).collect()]
+
+
+def _apply_intake(spark: SparkSession, table: KeyedTable, location: str) -> None:
+    """Add those batches of the latest intake that the table does not have yet."""
+    if intake := current_version(spark, location):
+        sums = spark.read.schema(f"batch_id int, {_SUMS}").parquet(table_path(intake, "sums"))
+        for batch_id in filterfalse(table.has_batch, batches_in(intake)):
+            add_batch(table, sums.where(f"batch_id = {batch_id}").drop("batch_id"), batch_id)
+
+
+def _posting_periods(cutoffs: Sequence[datetime], until: datetime | None) -> list[Period]:
     end = until and _in_utc(until)
     starts = sorted(start for start in map(_in_utc, cutoffs) if end is None or start < end)
-    return pairwise([None, *starts, end])
+    return list(pairwise([None, *starts, end]))
 
 
 def _in_utc(time: datetime) -> datetime:

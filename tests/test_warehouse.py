@@ -170,6 +170,29 @@ def test_a_scheduled_refresh_adds_what_was_posted_since_its_last_run(spark, data
     assert refresh([april, may], None) == [(1, 2025, 3, 3, 140, 100, 2)]
 
 
+def test_a_rerun_folds_in_new_files_whenever_their_lines_were_posted(
+    spark, data_dir, output_dir, stop_before_publishing
+):
+    data = write_model(data_dir, fact_sales=[sale(1, 20250310, 100, posted_at=utc(2025, 3, 10))])
+
+    def refresh():
+        return rows_of(refresh_actuals_incremental(spark, data, output_dir=output_dir))
+
+    with stop_before_publishing("actuals/v.*batch-2"):
+        refresh()
+    add_file(data, "fact_sales", [sale(1, 20250311, 1, posted_at=utc(2025, 10, 2))])
+    assert refresh() == [(1, 2025, 3, 2, 101, 100, 1)]
+    times = utc(2025, 3, 12), utc(2026, 2, 2)
+    add_file(data, "fact_sales", [sale(1, 20250312, 50, posted_at=time) for time in times])
+    assert refresh() == refresh() == [(1, 2025, 3, 4, 201, 100, 2)]
+    assert monthly_actuals_table(spark, f"{output_dir}/monthly_actuals").last_batch == 6
+
+    first_file = data_dir / "fact_sales.parquet" / "part-00000.parquet"
+    pq.write_table(pq.read_table(first_file).slice(0, 0), first_file)
+    with pytest.raises(TermsChanged, match="part-00000"):
+        refresh()
+
+
 def test_a_rebuild_writes_reports_that_agree_with_its_own_model(spark, small, output_dir):
     full_rebuild(spark, small, output_dir=output_dir)
     folder = Path(current_version(spark, f"{output_dir}/rebuild"))
