@@ -18,11 +18,28 @@ def apply_changes(
     return upserts.unionByName(untouched)
 
 
-def change_origins(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Each changed `key` with its `origin`: 'updated' if the table has it, else 'inserted'."""
-    changed = changes.select(key)
-    known = table.join(changed, key, "left_semi").selectExpr(key, "'updated' AS origin")
-    return changed.join(known, key, "left").fillna({"origin": "inserted"})
+def merge_changes(
+    table: DataFrame, changes: DataFrame, key: str, deleted_when: str = "false"
+) -> DataFrame:
+    """Like `apply_changes`, but also tell each row's `origin` and its `previous` values.
+
+    The origin is 'kept', 'updated' or 'inserted'. One full outer join gives all of this, so the
+    table is read and shuffled once however many changes there are.
+    """
+    values = [name for name in table.columns if name != key]
+    row = f"struct({', '.join(values)})"
+    changed = changes.selectExpr(key, f"{row} AS change", f"{deleted_when} AS is_deleted")
+    return (
+        table.selectExpr(key, f"{row} AS previous")
+        .join(changed, key, "full")
+        .where("is_deleted IS NOT TRUE")
+        .withColumns({name: F.expr(f"coalesce(change, previous).{name}") for name in values})
+        .selectExpr(
+            *table.columns,
+            "if(change IS NULL, 'kept', if(previous IS NULL, 'inserted', 'updated')) AS origin",
+            "previous",
+        )
+    )
 
 
 def have_same_rows(one: DataFrame, other: DataFrame) -> bool:

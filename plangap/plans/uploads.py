@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from plangap.model import Model, Source, open_model
 from plangap.operators.align import stack
-from plangap.operators.merge import apply_changes
+from plangap.operators.merge import apply_changes, merge_changes
 from plangap.operators.ranking import latest_per_key
-from plangap.sources.parquet import write_table
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import publishing
 from plangap.sources.workspace import stage, write_tables
@@ -44,28 +43,16 @@ def type_lines(uploads: DataFrame) -> DataFrame:
     return lines.withColumn("fields", fields).withColumns(typed).drop("fields")
 
 
-def plan_changes(plan: DataFrame, lines: DataFrame) -> DataFrame:
-    """The latest valid line for each `budget_id`, unless the plan already says the same."""
+def deciding_lines(lines: DataFrame) -> DataFrame:
+    """The latest valid line for each `budget_id`."""
     valid = lines.where("is_valid").select("received_at", "line_id", *FIELD_PATTERNS)
-    latest = latest_per_key(valid, ["budget_id"], ["received_at", "line_id"])
-    row = f"struct({', '.join(FIELD_PATTERNS)})"
-    stored = plan.selectExpr("budget_id", f"{row} AS stored")
-    return (
-        latest.join(stored, "budget_id", "left")
-        .where(f"NOT stored <=> {row}")
-        .selectExpr(
-            *FIELD_PATTERNS,
-            "stored.budgeted_amount AS previous_amount",
-            "if(stored IS NULL, 'inserted', 'updated') AS origin",
-            "line_id",
-        )
-    )
+    return latest_per_key(valid, ["budget_id"], ["received_at", "line_id"])
 
 
 def with_uploads_applied(model: Model) -> Model:
     """The model as it would be once its uploads were merged into the cost plan."""
     plan = model.table("budget_opex").select(*FIELD_PATTERNS)
-    changes = stage(plan_changes(plan, type_lines(model.table("budget_uploads"))))
+    changes = stage(deciding_lines(type_lines(model.table("budget_uploads"))))
     return model.replacing(budget_opex=apply_changes(plan, changes, "budget_id"))
 
 
@@ -93,23 +80,21 @@ def merge_budget_uploads(
 ) -> DataFrame:
     """Publish the cost plan with the uploads applied, and say what became of each row.
 
-    Of several lines for one `budget_id`, the one received last decides. The merged plan, the
-    changes that were made and the quarantined lines are published together.
+    Of several lines for one `budget_id`, the one received last decides. The merged plan, which
+    keeps each row's origin and previous amount, is published together with the quarantined lines.
     """
     model = open_model(spark, source)
     plan = model.table("budget_opex").select(*FIELD_PATTERNS)
     lines = type_lines(model.table("budget_uploads"))
-    with publishing(spark, output_dir, "merged_opex_plan") as folder:
-        changes, _ = write_tables(
-            folder, changes=plan_changes(plan, lines), quarantine=_quarantine(lines)
-        )
-        merged = write_table(apply_changes(plan, changes, "budget_id"), folder, "budget_opex")
-    outcomes = changes.select("budget_id", "previous_amount", "origin")
-    return merged.join(outcomes, "budget_id", "left").selectExpr(
+    is_same = " AND ".join(f"{name} <=> previous.{name}" for name in plan.drop("budget_id").columns)
+    merged = merge_changes(plan, deciding_lines(lines), "budget_id").selectExpr(
         *FIELD_PATTERNS,
-        "if(origin IS NULL, budgeted_amount, previous_amount) AS previous_amount",
-        "coalesce(origin, 'kept') AS origin",
+        "previous.budgeted_amount AS previous_amount",
+        f"if({is_same}, 'kept', origin) AS origin",
     )
+    with publishing(spark, output_dir, "merged_opex_plan") as folder:
+        stored, _ = write_tables(folder, budget_opex=merged, quarantine=_quarantine(lines))
+    return stored
 
 
 def _quarantine(lines: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from plangap.model import PLAN_YEAR, Model, Source, open_model
 from plangap.operators.align import stack
 from plangap.operators.facts import attach_date_key, line_economics
 from plangap.operators.lookup import join_lines
-from plangap.operators.merge import apply_changes, change_origins
+from plangap.operators.merge import merge_changes
 from plangap.operators.ranking import latest_per_key
 from plangap.sources.schemas import FACT_COLUMNS, SCHEMAS
 from plangap.sources.versions import publishing
 from plangap.sources.workspace import write_tables
-from plangap.warehouse.load import store_tables
+from plangap.warehouse.load import store_table
 
 NEWEST_VERSION = ("posted_at", "event_id")
 """What orders the versions of a transaction, once their `sent_at` has become `posted_at`."""
@@ -119,9 +119,8 @@ def merge_sales_feed(
 ) -> DataFrame:
     """Publish the sales fact with the feed applied, and say where each of its lines came from.
 
-    The merged fact is published together with the events that decided it, whether each updated or
-    inserted a line, and the quarantined events. The fact only ever meets the changed ids, so it is
-    not shuffled as long as those can be broadcast.
+    The merged fact, which keeps each line's `origin`, is published together with the events that
+    decided it and the quarantined events.
     """
     model = open_model(spark, source)
     fact = model.table("fact_sales").selectExpr(*FACT_COLUMNS)
@@ -130,17 +129,8 @@ def merge_sales_feed(
         changes, _ = write_tables(
             folder, changes=current_versions(checked), quarantine=rejected_events(checked)
         )
-        merged, origins = store_tables(
-            folder,
-            fact_sales=apply_changes(fact, changes, "transaction_id", deleted_when="is_void"),
-            origins=change_origins(fact, changes.where("NOT is_void"), "transaction_id"),
-        )
-    return merged.join(origins, "transaction_id", "left").selectExpr(
-        "transaction_id",
-        "date_key",
-        "product_id",
-        "region_id",
-        "quantity",
-        "net_revenue",
-        "coalesce(origin, 'kept') AS origin",
+        merged = merge_changes(fact, changes, "transaction_id", deleted_when="is_void")
+        stored = store_table(merged.drop("previous"), folder, "fact_sales")
+    return stored.selectExpr(
+        "transaction_id", "date_key", "product_id", "region_id", "quantity", "net_revenue", "origin"
     )
