@@ -12,7 +12,7 @@ from plangap.controls.ledger import CLOSING_DAY
 from plangap.functions.money import sum_lines
 from plangap.functions.periods import utc_date
 from plangap.model import Source, open_model
-from plangap.operators.align import align
+from plangap.operators.align import align, stack
 from plangap.operators.lookup import join_lines
 from plangap.operators.running import running_totals
 from plangap.sources.workspace import concurrently, stage
@@ -102,20 +102,27 @@ def rare_habits(counts: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def score_lines(ledger: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each line's `actual_id` and `usual_amount`, its four surprises and their sum, `score`."""
+    """Each line's `actual_id` and `usual_amount`, its four surprises and their sum, `score`.
+
+    Lines meet two tables: one row for each department, and the rare wordings, of which a single
+    department may have any number. So they are shuffled at most twice.
+    """
     lines = stage(line_traits(ledger))
     summaries = department_norms(lines), habit_counts(lines), overruns(lines, plan)
     norms, counts, overspent = concurrently(ledger.sparkSession, stage, summaries)
     rare = stage(rare_habits(counts, norms))
-    scored = join_lines(lines, norms, ["department_id"], "actual_id")
-    scored = join_lines(scored, overspent, _CELL, "actual_id", "left", origin=lines)
-    scored = _amount_surprises(scored)
-    for habit in _HABITS:
-        surprises = rare.where(f"habit = '{habit}'").selectExpr(
-            "department_id", f"value AS {habit}", f"surprise AS {habit}_surprise"
-        )
-        key = ["department_id", habit]
-        scored = join_lines(scored, surprises, key, "actual_id", "left", origin=lines)
+    outlines = stage(_department_outlines(norms, overspent, rare.where("habit = 'timing'")))
+    wordings = rare.where("habit = 'wording'").selectExpr(
+        "department_id", "value AS wording", "surprise AS wording_surprise"
+    )
+    outlined = join_lines(lines, outlines, ["department_id"], "actual_id").selectExpr(
+        "* EXCEPT (overruns, timings)",
+        "overruns[struct(year, month)].budget AS budget",
+        "overruns[struct(year, month)].overrun AS overrun",
+        "timings[timing] AS timing_surprise",
+    )
+    key = ["department_id", "wording"]
+    scored = join_lines(_amount_surprises(outlined), wordings, key, "actual_id", "left", origin=lines)
     score = " + ".join(f"coalesce({surprise}, 0)" for surprise in REASONS)
     return scored.selectExpr("actual_id", "usual_amount", *REASONS, f"round({score}, 6) AS score")
 
@@ -143,6 +150,21 @@ def unusual_ledger_lines(
     return ranked.selectExpr("position", *listed.columns).orderBy("position")
 
 
+def _department_outlines(norms: DataFrame, overspent: DataFrame, timings: DataFrame) -> DataFrame:
+    """Each department's norms, with maps of its `overruns` by period and of its rare `timings`."""
+    parts = [
+        norms.selectExpr("department_id", "struct(n_lines, size_sum, size_squares) AS norms"),
+        overspent.selectExpr("department_id", "((year, month), (budget, overrun)) AS overrun"),
+        timings.selectExpr("department_id", "(value, surprise) AS timing"),
+    ]
+    outlines = stack(parts).groupBy("department_id")
+    return outlines.agg(
+        F.expr("max(norms) AS norms"),
+        F.expr("map_from_entries(collect_list(overrun)) AS overruns"),
+        F.expr("map_from_entries(collect_list(timing)) AS timings"),
+    ).select("department_id", "norms.*", "overruns", "timings")
+
+
 def _amount_surprises(lines: DataFrame) -> DataFrame:
     """Judge a line's size, and how much less surprising its month would be without it."""
     # The second term keeps a few lines that happen to agree from making any other look extreme.

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plangap.operators.lookup import join_lines
-from plangap.sources.workspace import freeze, stage
+from plangap.operators.lookup import hot_key_condition
 
-_SALTS = 1024
+_SALTS = 4096
 
 
 def later_copies(lines: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
@@ -17,31 +16,27 @@ def later_copies(lines: DataFrame, key: str, content: Sequence[str]) -> DataFram
     The first is the one with the earliest `posted_at`, then the lowest key, and is given as
     `original_id`. In the content columns, null equals null.
 
-    Originals are found by an aggregation that combines before it shuffles. The join back to the
-    lines is salted, and an original is repeated only for the salts that its copies have, so even
-    a posting that was repeated millions of times is spread over many tasks.
+    The lines are shuffled once, by a hash of their content. A sketch finds the postings that were
+    repeated very often. Those are salted over many tasks, and their originals come from an
+    aggregation that combines before it shuffles.
     """
-    candidates = _with_shared_fingerprint(lines, key, content).selectExpr(
+    lines = lines.selectExpr(
         key,
         "posted_at",
         f"struct({', '.join(content)}) AS content",
-        f"int(pmod(xxhash64({key}), {_SALTS})) AS salt",
+        f"xxhash64({', '.join(content)}) AS fingerprint",
     )
-    candidates = freeze(candidates)
-    originals = (
-        candidates.groupBy("content")
-        .agg(
-            F.expr(f"min(struct(posted_at, {key})).{key} AS original_id"),
-            F.expr("collect_set(salt) AS salts"),
-        )
-        .selectExpr("content", "explode(salts) AS salt", "original_id")
+    is_hot = hot_key_condition(lines, ["fingerprint"])
+    original = f"""first({key}) OVER (
+        PARTITION BY fingerprint, salt, content ORDER BY posted_at, {key} ROWS UNBOUNDED PRECEDING)"""
+    matched = (
+        lines.withColumn("salt", F.expr(f"if({is_hot}, pmod(hash({key}), {_SALTS}), 0)"))
+        .repartition("fingerprint", "salt")
+        .withColumn("original_id", F.expr(original))
     )
-    copies = candidates.join(originals, ["content", "salt"]).where(f"{key} != original_id")
-    return copies.selectExpr(key, "original_id", "content.*")
-
-
-def _with_shared_fingerprint(lines: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
-    """Rule out most lines by shuffling only a hash of each. A chance match is harmless here."""
-    hashed = lines.withColumn("_fingerprint", F.xxhash64(*content))
-    shared = hashed.groupBy("_fingerprint").count().where("count > 1").drop("count")
-    return join_lines(hashed, stage(shared), ["_fingerprint"], key, "left_semi")
+    if is_hot != "false":
+        earliest = F.expr(f"min(struct(posted_at, {key})).{key} AS earliest_id")
+        hot_originals = lines.where(is_hot).groupBy("content").agg(earliest)
+        matched = matched.join(F.broadcast(hot_originals), "content", "left")
+        matched = matched.withColumn("original_id", F.coalesce("earliest_id", "original_id"))
+    return matched.where(f"{key} != original_id").selectExpr(key, "original_id", "content.*")

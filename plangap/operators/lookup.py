@@ -13,18 +13,22 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 # In memory, a row takes this much for its header and for each field, apart from any text.
 _WORD_BYTES = 8
+_ENTRY_BYTES = 128
 
 # A key is hot if it holds more than one in this many lines, and is then cut into this many parts.
 _SALTS = 256
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor.
+    """Measure whether a table is small enough to send to every executor.
 
     Neither a row count nor a file size would tell, because names can be long and compress well.
+    Columns may be single values, or maps whose entries are a few numbers.
     """
     texts = (f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string")
-    row_bytes = " + ".join([f"{_WORD_BYTES * (len(table.columns) + 1)}L", *texts])
+    maps = (name for name, kind in table.dtypes if kind.startswith("map"))
+    entries = (f"{_ENTRY_BYTES} * greatest(size({name}), 0)" for name in maps)
+    row_bytes = " + ".join([f"{_WORD_BYTES * (len(table.columns) + 1)}L", *texts, *entries])
     return table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= MAX_BROADCAST_BYTES
 
 
@@ -52,15 +56,15 @@ def join_lines(
     """
     if fits_broadcast(table) if is_small is None else is_small:
         return lines.join(F.broadcast(table), list(key), how)
-    is_hot = _is_hot(lines if origin is None else origin, key)
+    is_hot = hot_key_condition(lines if origin is None else origin, key)
     salt = F.expr(f"if({is_hot}, pmod(hash({line_id}), {_SALTS}), 0)")
     every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {_SALTS - 1}, 0)))")
     salted, repeated = lines.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _is_hot(lines: DataFrame, key: Sequence[str]) -> str:
-    """A condition that holds for the hot values of a key, found by a sketch."""
+def hot_key_condition(lines: DataFrame, key: Sequence[str]) -> str:
+    """A condition that holds for the at most 256 hot values of a key; "false" if none is."""
     # The two sides may hold the same number in different widths, which would hash differently.
     kinds = dict(lines.dtypes)
     parts = (name if kinds[name] == "string" else f"bigint({name})" for name in key)

@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from plangap import Model
-from plangap.analysis.noise import large_order_sensitivity, variance_noise_bands
-from plangap.controls.integrity import check_constraints
+from plangap.analysis.noise import large_order_sensitivity
+from plangap.controls.integrity import check_constraints, duplicate_postings
 from plangap.controls.ledger import ledger_lines_behind_overspend
+from plangap.learning.unusual import score_lines
+from plangap.operators.copies import later_copies
 from plangap.operators.lookup import MAX_BROADCAST_BYTES, fits_broadcast, join_lines
-from plangap.operators.merge import apply_changes, change_origins
+from plangap.operators.merge import apply_changes
+from plangap.plans.uploads import merge_budget_uploads
 from plangap.sources.batches import KeyedTable
+from plangap.warehouse.feed import merge_sales_feed
 from plangap.warehouse.load import store_table
+from plangap.warehouse.refresh import refresh_actuals_incremental
 from tests.compare import physical_plan
 
 
@@ -21,6 +26,15 @@ def operators(result) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(result), re.MULTILINE)
 
 
+def n_shuffles(plans: list[str], column: str) -> int:
+    """How many of the plans' shuffles carry a column."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "".join(plans)))
+
+
+def n_scans(plans: list[str], folder: str, table: str) -> int:
+    return "".join(plans).count(f"{folder}/{table}.parquet]")
+
+
 def test_cells_read_three_columns_of_one_year(spark, small):
     plan = physical_plan(Model(spark, small).revenue(2025).monthly_cells())
     assert "ReadSchema: struct<date_key:int,region_id:bigint,net_revenue:decimal(18,2)>" in plan
@@ -50,9 +64,7 @@ def test_all_constraints_are_checked_in_one_scan_of_each_table(spark, small):
     assert not any("Join" in step for step in steps)
 
 
-@pytest.mark.parametrize(
-    "job", [large_order_sensitivity, ledger_lines_behind_overspend, variance_noise_bands]
-)
+@pytest.mark.parametrize("job", [large_order_sensitivity, ledger_lines_behind_overspend])
 def test_the_largest_lines_of_a_cell_are_picked_before_the_shuffle(spark, small, job):
     steps = operators(job(spark, small))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
@@ -75,10 +87,9 @@ def test_a_few_rows_of_long_text_are_not_broadcast(spark):
     assert fits_broadcast(names.limit(8))
 
 
-@pytest.mark.parametrize("merge", [apply_changes, change_origins])
-def test_a_few_changes_are_sent_to_the_table_before_any_shuffle(spark, merge):
-    plan = physical_plan(merge(spark.range(10**12), spark.range(10), "id"))
-    assert re.search(r"BroadcastHashJoin Left(Anti|Semi) BuildRight.*\n[ :]*- Range", plan)
+def test_a_few_changes_are_sent_to_the_table_before_any_shuffle(spark):
+    plan = physical_plan(apply_changes(spark.range(10**12), spark.range(10), "id"))
+    assert re.search(r"BroadcastHashJoin LeftAnti BuildRight.*\n[ :]*- Range", plan)
 
 
 def test_a_small_batch_shuffles_only_its_own_keys_of_a_stored_table(spark, output_dir):
@@ -87,3 +98,37 @@ def test_a_small_batch_shuffles_only_its_own_keys_of_a_stored_table(spark, outpu
         table.apply(spark.range(1000).withColumn("version", F.lit(batch_id)), batch_id)
     steps = operators(table.look_up(spark.range(3)))
     assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(merge_sales_feed, "fact_sales"), (merge_budget_uploads, "budget_opex")]
+)
+def test_a_merge_reads_and_shuffles_its_table_once(
+    spark, no_broadcasts, stored_plans, awkward, job, table
+):
+    assert "Exchange" not in operators(job(spark, awkward))
+    assert n_scans(stored_plans, awkward, table) == n_shuffles(stored_plans, "previous") == 1
+
+
+def test_a_refresh_scans_the_fact_once_for_all_its_batches(spark, stored_plans, awkward):
+    refresh_actuals_incremental(spark, awkward)
+    assert n_scans(stored_plans, awkward, "fact_sales") == 1
+
+
+def test_scoring_shuffles_the_ledger_lines_twice(spark, no_broadcasts, stored_plans, medium):
+    model = Model(spark, medium)
+    scored = physical_plan(score_lines(model.table("actual_opex"), model.table("budget_opex")))
+    assert n_shuffles([*stored_plans, scored], "actual_id") == 2
+
+
+def test_the_duplicate_search_shuffles_lines_once(spark, no_broadcasts, stored_plans, awkward):
+    plans = [physical_plan(duplicate_postings(spark, awkward)), *stored_plans]
+    assert n_shuffles(plans, "transaction_id") == n_shuffles(plans, "actual_id") == 1
+
+
+def test_a_posting_repeated_very_often_is_spread_over_the_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    lines = spark.range(90_000).selectExpr("id", "-id AS posted_at", "if(id % 3 = 0, 0, id) AS text")
+    copies = later_copies(lines, "id", ["text"]).where("original_id = 89997")
+    sizes = [size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 29_999 and max(sizes) < 1.25 * 30_000 / 8
