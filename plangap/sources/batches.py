@@ -8,6 +8,7 @@ while a row is rewritten only a handful of times, however long a stream runs.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,18 @@ FOLD_EVERY = 8
 
 
 class BatchLog:
-    """A table that only grows. `schema` lists its columns in SQL."""
+    """A table that only grows. `schema` lists its columns in SQL.
+
+    With `partition_by`, a reader that filters on those columns opens only the files that match.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, fold_every: int = FOLD_EVERY
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        fold_every: int = FOLD_EVERY,
+        partition_by: Sequence[str] = (),
     ):
         if fold_every < 2:
             raise ValueError("it takes at least two batches to fold them")
@@ -30,6 +39,7 @@ class BatchLog:
         self._location = location
         self._schema = f"{schema}, batch_id bigint"
         self._fold_every = fold_every
+        self._partition_by = list(partition_by)
         self._folders = live_versions(spark, location)
 
     @property
@@ -66,11 +76,17 @@ class BatchLog:
         return rows
 
     def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        reader = self._spark.read.schema(self._schema)
+        if self._partition_by and folders:
+            # Spark discovers partitions under only one root at a time.
+            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
+        return reader.parquet(*folders)
 
     def _publish(self, rows: DataFrame, batches: range) -> str:
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
         with new_version(self._spark, self._location, batches) as folder:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, partitionBy=self._partition_by or None)
         return folder
 
 

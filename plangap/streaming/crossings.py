@@ -1,6 +1,6 @@
 """The ledger line with which a department's month first went over budget."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.areas import OPEX
@@ -11,13 +11,14 @@ from plangap.operators.running import running_totals
 from plangap.sources.batches import BatchLog, KeyedTable
 from plangap.sources.parquet import read_table, stream_table
 from plangap.sources.pins import fingerprint, pin_terms
-from plangap.sources.workspace import freeze, output_location, stage
+from plangap.sources.workspace import output_location, stage
 from plangap.streaming.runner import FILES_PER_BATCH, run_stream
 
 _CELL = ["department_id", "year", "month"]
+_SHELF = ["year", "month", "bucket"]
 _LINE_SCHEMA = (
     "actual_id bigint, department_id bigint, year int, month int, actual_amount decimal(18, 2),"
-    " posted_at timestamp"
+    " posted_at timestamp, bucket int"
 )
 _CROSSING_SCHEMA = (
     "department_id bigint, year int, month int, budget decimal(28, 2), actual_id bigint,"
@@ -55,28 +56,27 @@ def first_crossings(lines: DataFrame, threshold: float) -> DataFrame:
 
 
 def lines_to_replay(
-    ledger: DataFrame, budgets: DataFrame, threshold: float, batch_id: int
+    ledger: DataFrame, budgets: DataFrame, threshold: float, batch: DataFrame, batch_id: int
 ) -> DataFrame:
     """All lines, with their `budget`, of the cells whose crossing the batch may have changed.
 
     A cell whose charges stay within the limit even without any of its reversals has no crossing
-    in any order, and never had one. Files of periods before the batch's earliest are skipped.
+    in any order, and never had one. Only the files of the batch's own periods and buckets are read.
     """
-    batch = ledger.where(f"batch_id = {batch_id}")
-    year, month = batch.selectExpr("min(struct(year, month))").first()[0] or (0, 0)
-    recent = ledger.where(f"year > {year} OR (year = {year} AND month >= {month})")
+    touched = batch.select(_SHELF).distinct().collect()
+    nearby = ledger.where(_is_among(touched, _SHELF))
     at_risk = (
-        recent.groupBy(_CELL)
+        nearby.groupBy(_CELL)
         .agg(
             sum_lines("actual_amount", "actual_amount > 0").alias("charges"),
             F.expr("max(batch_id) AS last_batch"),
         )
         .where(f"last_batch = {batch_id}")
-        .join(budgets, _CELL)
+        .join(budgets.where(_is_among(touched, ["year", "month"])), _CELL)
         .where(is_above(threshold, "charges"))
         .select(*_CELL, "budget")
     )
-    return join_lines(recent.drop("batch_id"), freeze(at_risk), _CELL, "actual_id")
+    return join_lines(nearby.drop("batch_id", "bucket"), stage(at_risk), _CELL, "actual_id")
 
 
 def stream_overspend_crossings(
@@ -84,6 +84,7 @@ def stream_overspend_crossings(
     data_dir: str,
     *,
     threshold: float = OPEX.tolerance,
+    buckets: int = 4,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
@@ -92,23 +93,33 @@ def stream_overspend_crossings(
 
     A late line takes its place by `posted_at`, and can move or cancel a crossing. No summary of a
     cell can answer that, so its lines are kept, in a table and not in memory, and each batch
-    replays only the cells that it touches and that can be over the limit.
+    replays only the cells that it touches and that can be over the limit. The lines are laid out
+    by period and by `buckets` of departments. A late line costs a read of its own bucket in its own
+    month, so choose as many as keep that near a gigabyte.
     """
     location = output_location(spark, output_dir, "overspend_crossings")
-    ledger = BatchLog(spark, f"{location}/lines", _LINE_SCHEMA)
+    ledger = BatchLog(spark, f"{location}/lines", _LINE_SCHEMA, partition_by=_SHELF)
     crossings = crossings_table(spark, location)
     plan = read_table(spark, data_dir, "budget_opex")
     budgets = plan.groupBy(_CELL).agg(total("budgeted_amount").alias("budget"))
-    budgets = stage(budgets.where("budget > 0"))
-    pin_terms(spark, location, plan=fingerprint(budgets), threshold=float(threshold))
+    budgets = stage(budgets.where("budget > 0"), partition_by=["year", "month"])
+    terms = {"plan": fingerprint(budgets), "threshold": float(threshold), "buckets": buckets}
+    pin_terms(spark, location, **terms)
+    bucket = F.expr(f"pmod(hash(department_id), {buckets})")
 
     def replay(lines: DataFrame, batch_id: int) -> None:
         if crossings.has_batch(batch_id):
             return
-        ledger.apply(lines.drop("memo"), batch_id)
-        replayed = lines_to_replay(ledger.read(), budgets, threshold, batch_id)
+        batch = lines.drop("memo").withColumn("bucket", bucket)
+        ledger.apply(batch, batch_id)
+        replayed = lines_to_replay(ledger.read(), budgets, threshold, batch, batch_id)
         crossings.apply(first_crossings(replayed, threshold), batch_id)
 
     postings = stream_table(spark, data_dir, "actual_opex", files_per_batch)
     run_stream(postings, location, replay, poll_seconds)
     return crossings.read()
+
+
+def _is_among(rows: list[Row], names: list[str]) -> Column:
+    """Whether some columns have the values of one of the rows, in a form that prunes folders."""
+    return F.concat_ws("/", *names).isin(["/".join(str(row[name]) for name in names) for row in rows])
