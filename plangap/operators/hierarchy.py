@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plangap.operators.align import stack
 from plangap.operators.lookup import fits_broadcast, join_lines
-from plangap.sources.workspace import stage
+from plangap.sources.workspace import stage, stage_observed
 
 
 def branch_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -31,10 +31,12 @@ def branch_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     is_small = fits_broadcast(start)
     state, n_reached_before = start, None
     while True:
-        state = stage(_double(state, amounts, is_small))
-        n_climbing, n_reached, n_relabelled = state.selectExpr(
-            "count(ancestor)", "count_if(is_reached)", "count_if(is_reached AND is_relabelled)"
-        ).first()
+        state, (n_climbing, n_reached, n_relabelled) = stage_observed(
+            _double(state, amounts, is_small),
+            "count(ancestor)",
+            "count_if(is_reached)",
+            "count_if(is_reached AND is_relabelled)",
+        )
         if n_climbing == 0:
             return state.selectExpr("id", "int(chain_length - 1) AS depth", *amounts)
         # When twice the steps still reach the same nodes, those nodes all lie on loops.

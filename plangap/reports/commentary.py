@@ -75,8 +75,7 @@ WORDING = {
 
 
 def findings(cells: DataFrame, k: int = UNITS_PER_TOPIC) -> DataFrame:
-    """The findings on a year's stacked cells, with at most `k` units named on each topic."""
-    cells = freeze(cells)
+    """The findings on a year's stacked and stored cells, naming at most `k` units per topic."""
     units = freeze(_unit_years(cells))
     areas = freeze(_area_years(units))
     subjects = {
@@ -104,7 +103,7 @@ def variance_commentary(
 
     Each finding carries its subject and that subject's full-year variance, so it can be checked.
     """
-    return findings(open_model(spark, source).cells(year), k)
+    return findings(freeze(open_model(spark, source).cells(year)), k)
 
 
 def _unit_years(cells: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def stream_exception_alerts(
 
     def store(cells: DataFrame, batch_id: int) -> None:
         judged = freeze(cells.withColumns(verdict).drop("has_lines"))
-        changes = alert_changes(judged, alerts.look_up(broadcast_if_small(judged.select(_KEY))))
+        open_before = alerts.look_up(broadcast_if_small(judged.select(_KEY)))
+        changes = freeze(alert_changes(judged, open_before))
         # The log goes first: until the alerts are updated, a restart finds the same changes again.
         log.apply(changes.where("event IS NOT NULL").drop("is_open"), batch_id)
         alerts.apply(changes.drop("event"), batch_id)

@@ -1,7 +1,6 @@
 """Line-level work on the stored sales fact: cutting, labelling, revaluing and repairing it."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +42,13 @@ def enrich_star(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -
         "customer_id": model.table("dim_customer").drop("region_id"),
         "region_id": model.table("dim_region"),
         "product_id": model.table("dim_product"),
-        "date_key": facts.calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31)),
     }
     labelled = facts.enrich_star(model.sales(year - 1, year), dimensions, optional=["customer_id"])
     return labelled.selectExpr(
         "transaction_id",
-        "full_date",
-        "quarter",
-        "year_month",
+        "make_date(year, month, day) AS full_date",
+        "int((month + 2) div 3) AS quarter",
+        "lpad(year, 4, '0') || '-' || lpad(month, 2, '0') AS year_month",
         "region_name",
         "country",
         "product_name",
