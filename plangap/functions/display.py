@@ -9,9 +9,9 @@ _FORMATS = {
     "": "string({0})",
     "count": "format_number({0}, 0)",
     "dollars": "'$' || format_number(round(abs({0})), 0)",
-    "points": "format_number(round({0}, 1), 1)",
-    "pct": "format_number(round({0}, 1), 1) || '%'",
-    "change": "if({0} < 0, '-', '+') || format_number(round(abs({0}), 1), 1) || '%'",
+    "points": "format_number(round({0}, 1) + 0, 1)",
+    "pct": "format_number(round({0}, 1) + 0, 1) || '%'",
+    "change": "if(round({0}, 1) < 0, '-', '+') || format_number(round(abs({0}), 1), 1) || '%'",
 }
 
 

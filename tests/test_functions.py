@@ -121,3 +121,8 @@ def test_phrases_format_their_values_and_vanish_without_them(spark):
     row = spark.sql("SELECT -1234567.5 AS gap, 10.05D AS pct, double(NULL) AS missing")
     said = row.select(phrase("It's {gap:dollars} \\ {pct:change}"), phrase("up {missing:pct}"))
     assert rows_of(said) == [("It's $1,234,568 \\ +10.1%", None)]
+
+
+def test_a_percentage_that_rounds_to_zero_has_no_minus_sign(spark):
+    said = spark.sql("SELECT -0.04D AS pct").select(phrase("{pct:change} {pct:pct} {pct:points}"))
+    assert rows_of(said) == [("+0.0% 0.0% 0.0",)]
