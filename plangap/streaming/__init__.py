@@ -5,6 +5,7 @@ running until it is stopped. Started again with the same `output_dir`, it takes
 off. There are no watermarks, because in accounting a late line still counts. State is kept per
 cell, so it does not grow with the number of lines.
 
-A job refuses to resume with another plan, threshold or year, which need a new `output_dir`. Prices
-and countries are those that applied when a line was taken in.
+A job refuses to resume with another plan, threshold or year, which need a new `output_dir`. To
+change a plan while lines keep arriving, send revisions to `stream_plan_revisions`. Prices and
+countries are those that applied when a line was taken in.
 """

@@ -3,15 +3,18 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from plangap.crosscheck import crosscheck_sql
 from plangap.sources.pins import TermsChanged
-from plangap.streaming.alerts import alert_log, stream_exception_alerts
+from plangap.streaming.alerts import alert_log, open_alerts_table, stream_exception_alerts
 from plangap.streaming.crossings import stream_overspend_crossings
 from plangap.streaming.ingest import quarantine_table, stream_sales_ingest
 from plangap.streaming.revenue import cells_table, stream_revenue_variance, stream_trailing_revenue
+from plangap.streaming.revisions import invalid_revisions_table, stream_plan_revisions
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import (
@@ -20,15 +23,17 @@ from tests.tables import (
     department,
     event,
     expense,
+    money,
     product,
     region,
     revenue_plan,
+    revision,
     sale,
     utc,
     write_model,
 )
 
-STREAMED_TABLES = ("fact_sales", "actual_opex", "sales_feed")
+STREAMED_TABLES = ("fact_sales", "actual_opex", "sales_feed", "revenue_revisions", "opex_revisions")
 
 
 @pytest.mark.parametrize(
@@ -39,6 +44,7 @@ STREAMED_TABLES = ("fact_sales", "actual_opex", "sales_feed")
         (stream_exception_alerts, "open"),
         (stream_overspend_crossings, "crossings"),
         (stream_trailing_revenue, "windows"),
+        (stream_plan_revisions, "cells"),
     ],
 )
 def test_a_stream_that_stops_and_resumes_gives_the_batch_answer(
@@ -159,6 +165,58 @@ def test_a_late_line_moves_or_cancels_a_crossing(spark, data_dir, output_dir):
         assert rows_of(crossings, "actual_id", "spend_at_crossing", "final_actual") == expected
 
 
+def test_a_late_line_reads_only_its_own_period_and_bucket(spark, data_dir, output_dir):
+    years = 2024, 2025
+    cells = [(unit, month, 100, year) for unit in range(20) for month in (1, 2) for year in years]
+    plan, ledger = ([row(*cell) for cell in cells] for row in (cost_plan, expense))
+    data = write_model(data_dir, budget_opex=plan, actual_opex=ledger)
+    assert stream_overspend_crossings(spark, data, output_dir=output_dir).isEmpty()
+
+    # All other stored lines are made unreadable on purpose, so that opening one would fail.
+    n_readable = 0
+    for file in Path(output_dir, "overspend_crossings", "lines").rglob("*.parquet"):
+        units = pq.ParquetFile(file).read()["department_id"].to_pylist()
+        if "year=2024/month=1/" in str(file) and 7 in units:
+            n_readable += len(units)
+        else:
+            file.write_bytes(b"unreadable")
+    add_file(data, "actual_opex", [expense(7, 1, 6, 2024, posted_at=utc(2026, 1, 1))])
+    crossings = stream_overspend_crossings(spark, data, output_dir=output_dir)
+    assert rows_of(crossings, "department_id", "spend_at_crossing") == [(7, 106)]
+    assert n_readable < len(ledger) / 8
+
+
+def test_revisions_raise_and_clear_alerts_once_without_replaying_lines(
+    spark, data_dir, output_dir, stop_before_publishing
+):
+    row, location = revenue_plan(1, 1, 100), f"{output_dir}/plan_revisions/2025"
+    sales = [sale(1, 20250110, 100), sale(1, 20250210, 50)]
+    data = write_model(data_dir, dim_region=[region(1)], budget_revenue=[row], fact_sales=sales)
+
+    def run():
+        cells = stream_plan_revisions(spark, data, output_dir=output_dir)
+        return rows_of(cells, "month", "approved_budget", "budget", "actual", "is_alert")
+
+    assert run() == [(1, 100, 100, 100, False)]
+    # The sales are made unreadable on purpose: from here on they must not be needed.
+    (data_dir / "fact_sales.parquet" / "part-00000.parquet").write_bytes(b"unreadable")
+
+    doubled, invalid = revision(row, 2, budgeted_revenue=money(200)), revision(row, 9, month=13)
+    add_file(data, "revenue_revisions", [doubled, invalid, invalid])
+    with stop_before_publishing("/revisions/"):
+        run()
+    assert run() == [(1, 100, 200, 100, True)]
+    assert rows_of(open_alerts_table(spark, location).read(), "variance_pct") == [(-50.0,)]
+
+    moved = revision(row, 3, month=2, budgeted_revenue=money(50))
+    add_file(data, "revenue_revisions", [moved, doubled, revision(row, 1, is_removed=True), invalid])
+    assert run() == [(2, None, 50, 50, False)]
+    assert open_alerts_table(spark, location).read().isEmpty()
+    log = rows_of(alert_log(spark, location).read(), "batch_id", "month", "event")
+    assert sorted(log) == [(2, 1, "raised"), (3, 1, "cleared")]
+    assert rows_of(invalid_revisions_table(spark, location).read(), "month") == [(13,)]
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, data_dir, output_dir):
     data = write_model(data_dir, budget_revenue=[revenue_plan(1, 1, 100)], dim_region=[region(1)])
 
