@@ -1,7 +1,8 @@
 """Every job by name.
 
 A job is a public function of `(spark, source)` with keyword options. Those that need the input
-files themselves, to copy or to stream them, take `(spark, data_dir)` instead.
+files themselves, to copy or to stream them, take `(spark, data_dir)` instead, and those that read
+files from elsewhere take `(spark, delivery_dir)`.
 """
 
 import inspect
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("reports", "warehouse", "plans", "controls", "analysis", "learning", "streaming")
+_SIGNATURES = [["spark", folder] for folder in ("source", "data_dir", "delivery_dir")]
 
 
 def all_jobs() -> dict[str, Job]:
@@ -35,5 +37,5 @@ def _is_job(function: Callable, module_name: str) -> bool:
     return (
         function.__module__ == module_name
         and not function.__name__.startswith("_")
-        and inspect.getfullargspec(function).args in (["spark", "source"], ["spark", "data_dir"])
+        and inspect.getfullargspec(function).args in _SIGNATURES
     )

@@ -3,17 +3,25 @@
 Keeping budgets and actuals apart is what lets the tool slice them without multiplying a budget.
 """
 
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plangap.functions.money import as_total, sum_lines
+from plangap.areas import OPEX, REVENUE
+from plangap.functions.money import as_total, sum_lines, total
 from plangap.functions.periods import date_key
+from plangap.functions.variance import variance_pct
 from plangap.model import PLAN_YEAR, Model, Source, open_model
-from plangap.operators.align import stack_tagged
+from plangap.operators.align import align, stack_tagged, stack_variances
 from plangap.operators.merge import have_same_rows
-from plangap.sources.csv import read_typed_csv, write_report_csv
-from plangap.sources.schemas import ID, INT, SCHEMAS, TOTAL, columns
+from plangap.sources import folders
+from plangap.sources.csv import read_header, read_typed_csv, write_report_csv
+from plangap.sources.parquet import write_table
+from plangap.sources.schemas import ID, INT, SCHEMAS, TEXT, TOTAL, columns
 from plangap.sources.versions import publishing
 from plangap.sources.workspace import concurrently
 
@@ -37,6 +45,17 @@ _RECORDS = {
     "actual_opex": ("actual_id", "department_id", "actual_amount"),
 }
 
+# For each area: its dimension, the attribute shown beside a name, its budgets and its actuals.
+_RELATIONS = {
+    REVENUE: ("dim_region", "country", "budget_revenue", "actual_revenue_by_region_month"),
+    OPEX: ("dim_department", "cost_center", "budget_opex", "actual_opex"),
+}
+_OPTIONAL_COLUMNS = ("parent_id",)
+
+
+class BadDelivery(ValueError):
+    """A delivered file is missing, lacks a column or has a record that cannot be typed."""
+
 
 class ExportMismatch(RuntimeError):
     """An export does not read back as the rows that were written."""
@@ -53,7 +72,7 @@ def export_bi_model(
     with publishing(spark, output_dir, "bi_model") as folder:
 
         def export(name: str) -> None:
-            rows = _rows_to_export(model, name, year)
+            rows = bi_table(model, name, year)
             write_report_csv(rows, f"{folder}/{name}.csv")
             if name not in _RECORDS and not have_same_rows(rows, _read(spark, folder, name)):
                 raise ExportMismatch(f"{name} changed on its way through CSV")
@@ -71,12 +90,38 @@ def export_bi_model(
     return stack_tagged("export_name", records)
 
 
-def import_bi_model(spark: SparkSession, folder: str, year: int) -> Model:
+def import_bi_model(
+    spark: SparkSession, delivery_dir: str, *, year: int = PLAN_YEAR, output_dir: str | None = None
+) -> DataFrame:
+    """Type and store a BI model's six CSV tables, and sum them up by region and department.
+
+    Each table is `<name>.csv`, a file or a folder. Columns are found by name, and `parent_id` may
+    be absent. A faulty delivery raises `BadDelivery` and leaves the earlier import in force.
+    Records of unknown units make one further row per area, without id or name.
+    """
+    with publishing(spark, output_dir, "imported_bi_model") as folder:
+
+        def store(name: str) -> DataFrame:
+            rows = _read_delivered(spark, delivery_dir, name)
+            try:
+                return write_table(rows, folder, name)
+            except (PySparkException, Py4JJavaError) as error:
+                if not re.search("FAILED_READ_FILE|a CSV record has no", str(error)):
+                    raise
+                raise BadDelivery(f"{name}.csv has a malformed record") from error
+
+        tables = dict(zip(BI_SCHEMAS, concurrently(spark, store, BI_SCHEMAS)))
+    return stack_variances(
+        {area.name: _summary(tables, year, *relation) for area, relation in _RELATIONS.items()}
+    )
+
+
+def open_bi_model(spark: SparkSession, folder: str, year: int) -> Model:
     """A model of six such tables, each `<name>.csv`, for the variance reports and the dashboard.
 
     A region's month of revenue becomes a single sales line, dated the first of that month.
     """
-    tables = {name: _read(spark, folder, name) for name in BI_SCHEMAS}
+    tables = {name: _read_delivered(spark, folder, name) for name in BI_SCHEMAS}
     sales = tables.pop("actual_revenue_by_region_month").select(
         "region_id",
         date_key(str(year), "month", "1").alias("date_key"),
@@ -85,7 +130,8 @@ def import_bi_model(spark: SparkSession, folder: str, year: int) -> Model:
     return Model(spark, fact_sales=sales, **tables)
 
 
-def _rows_to_export(model: Model, name: str, year: int) -> DataFrame:
+def bi_table(model: Model, name: str, year: int) -> DataFrame:
+    """One of the six tables, as it is exported for a year."""
     if name in SCHEMAS:
         return model.table(name, year).selectExpr(*BI_SCHEMAS[name].names)
     revenue = sum_lines("net_revenue").alias("actual_revenue")
@@ -95,3 +141,39 @@ def _rows_to_export(model: Model, name: str, year: int) -> DataFrame:
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     required = BI_SCHEMAS[name].names if name in _RECORDS else ()
     return read_typed_csv(spark, f"{folder}/{name}.csv", BI_SCHEMAS[name], required)
+
+
+def _read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table from elsewhere, whose columns may be more or in another order."""
+    path, schema = f"{folder}/{name}.csv", BI_SCHEMAS[name]
+    if not folders.exists(spark, path):
+        raise BadDelivery(f"{name}.csv is missing from {folder}")
+    header, line_end = read_header(spark, path)
+    absent = [field for field in schema if field.name not in header]
+    if missing := [field.name for field in absent if field.name not in _OPTIONAL_COLUMNS]:
+        raise BadDelivery(f"{name}.csv lacks {missing}")
+    types = {field.name: field.dataType for field in schema}
+    delivered = columns(**{column: types.get(column, TEXT) for column in header})
+    required = schema.names if name in _RECORDS else schema.names[:1]
+    rows = read_typed_csv(spark, path, delivered, required, line_end)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    return rows.withColumns(nulls).select(schema.names)
+
+
+def _summary(
+    tables: dict[str, DataFrame], year: int, dimension: str, detail: str, plan: str, actuals: str
+) -> DataFrame:
+    def amounts(name: str, side: str) -> DataFrame:
+        _, unit_id, amount = _RECORDS[name]
+        rows = tables[name].where(f"year = {year}" if "year" in tables[name].columns else "true")
+        return rows.selectExpr(f"{unit_id} AS unit_id", f"{amount} AS {side}")
+
+    n_records = F.expr("count(*) AS n_records")
+    sums = align(amounts(plan, "budget"), amounts(actuals, "actual"), ["unit_id"], n_records)
+    unit_id, unit = tables[dimension].columns[:2]
+    return (
+        sums.join(tables[dimension], F.expr(f"unit_id = {unit_id}"), "left")
+        .groupBy(F.col(unit_id).alias("unit_id"), F.col(unit).alias("unit"), F.col(detail).alias("detail"))
+        .agg(F.sum("n_records").alias("n_records"), *(total(x).alias(x) for x in ("budget", "actual")))
+        .withColumn("variance_pct", F.zeroifnull(variance_pct()))
+    )

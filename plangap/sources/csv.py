@@ -4,6 +4,7 @@ A null is an empty field and empty text is `""`. Quotes, commas, line breaks, ba
 outer spaces all come back as they were written.
 """
 
+import csv
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -30,6 +31,13 @@ def write_report_csv(rows: DataFrame, path: str, order_by: Sequence[Column | str
     writer.csv(path, lineSep="\n")
 
 
+def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names in the first line of CSV files, and the characters that end that line."""
+    first = spark.read.text(path, lineSep="\n").first()
+    line = first.value.removeprefix("\ufeff") if first else ""
+    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
+
+
 def read_typed_csv(
     spark: SparkSession,
     path: str,

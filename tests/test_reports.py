@@ -6,7 +6,7 @@ from plangap import Model
 from plangap.analysis.trends import ytd_variance
 from plangap.controls.coverage import reconcile_revenue_reports
 from plangap.reports import bi, dashboard, exports, heatmaps, pages, variance
-from plangap.reports.bi_model import export_bi_model, import_bi_model
+from plangap.reports.bi_model import export_bi_model, open_bi_model
 from plangap.reports.commentary import variance_commentary
 from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import current_version
@@ -23,6 +23,7 @@ from tests.tables import (
     region,
     revenue_plan,
     sale,
+    write_cells,
     write_model,
 )
 
@@ -65,20 +66,6 @@ REPORTS = [
 ]
 
 
-def write_cells(folder, revenue_cells, cost_cells, year: int = 2025) -> str:
-    return write_model(
-        folder,
-        dim_region=[region(unit) for unit in range(1, 6)],
-        dim_department=[department(unit) for unit in range(1, 6)],
-        budget_revenue=[revenue_plan(u, m, x, year) for u, m, xs, _ in revenue_cells for x in xs],
-        fact_sales=[
-            sale(u, year * 10000 + m * 100 + 1, x) for u, m, _, xs in revenue_cells for x in xs
-        ],
-        budget_opex=[cost_plan(u, m, x, year) for u, m, xs, _ in cost_cells for x in xs],
-        actual_opex=[expense(u, m, x, year) for u, m, _, xs in cost_cells for x in xs],
-    )
-
-
 @pytest.fixture(scope="module")
 def worked_year(tmp_path_factory) -> str:
     cells = (
@@ -270,7 +257,7 @@ def test_the_bi_model_keeps_names_as_they_are(spark, awkward, output_dir):
 
 def test_the_bi_model_is_enough_to_reproduce_the_reports(spark, awkward, output_dir):
     export_bi_model(spark, awkward, output_dir=output_dir)
-    imported = import_bi_model(spark, current_version(spark, f"{output_dir}/bi_model"), 2025)
+    imported = open_bi_model(spark, current_version(spark, f"{output_dir}/bi_model"), 2025)
     for report in (variance.revenue_variance_annual, variance.exceptions_report):
         assert rows_of(report(spark, imported)) == rows_of(report(spark, awkward))
 
