@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.random import Generator
 
 from plangap.llm.characters import letter_codes, passages
 
@@ -22,7 +23,7 @@ _FILTERS_PER_WIDTH = 4
 _STRETCH_WORDS = 64
 
 _MIN_TEXTS_PER_TERM = 2
-_PRIOR_TEXTS = 4.0
+_PRIOR_TEXTS = 2.0
 _EPOCHS = 2
 _MIN_STEPS = 2000
 _WORD_DROPOUT = 0.2
@@ -154,7 +155,7 @@ def fit_classifier(
     return model
 
 
-def _initial_model(texts: Sequence, labels: np.ndarray, random: np.random.Generator) -> TextClassifier:
+def _initial_model(texts: Sequence, labels: np.ndarray, random: Generator) -> TextClassifier:
     """Start the first dimension at each term's evidence, and one filter per width reading it.
 
     Gradients reach only the words that win the pooling. From a random start those are arbitrary,
