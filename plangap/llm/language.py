@@ -42,7 +42,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language of a whole text and its probability; ('und', 0) without letters."""
+        """A whole text's likeliest language and its probability; ('und', 0) without letters."""
         table, weights = self._narrowest
         total, n_subwords = np.zeros(table.shape[1]), 0
         for buckets in map(subword_buckets, passages(text)):
@@ -75,20 +75,18 @@ def subword_buckets(text: str) -> np.ndarray:
 
 
 def fit_language_model(texts: Sequence[str], labels: Sequence[str], seed: int = 0) -> LanguageModel:
-    """Fit by stochastic gradient descent, taking the languages in turn.
+    """Fit by stochastic gradient descent.
 
     Each step sees a snippet from anywhere in a text, so the model also learns short texts.
     """
     random, languages = np.random.default_rng(seed), tuple(sorted(set(labels)))
-    by_language = [[text for text, label in zip(texts, labels) if label == one] for one in languages]
     embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(0, _DIMENSIONS**-0.5, (_DIMENSIONS, len(languages))).astype(np.float32)
 
     n_steps = _STEPS_PER_LANGUAGE * len(languages)
     lengths = np.exp(random.uniform(*np.log(_SNIPPET_CHARS), n_steps)).astype(int).tolist()
     for step, (which, where) in enumerate(random.random((n_steps, 2)).tolist()):
-        language = step % len(languages)
-        text = by_language[language][int(which * len(by_language[language]))]
+        text, label = texts[int(which * len(texts))], labels[int(which * len(texts))]
         start = int(where * max(len(text) - lengths[step] + 1, 1))
         subwords = subword_buckets(text[start : start + lengths[step]])
         buckets, counts = np.unique(subwords, return_counts=True)
@@ -96,7 +94,7 @@ def fit_language_model(texts: Sequence[str], labels: Sequence[str], seed: int =
 
         average = shares @ embeddings[buckets]
         error = _softmax(average @ weights)
-        error[language] -= 1
+        error[languages.index(label)] -= 1
         error *= 1 - step / n_steps
         embeddings[buckets] -= _EMBEDDING_RATE * np.outer(shares, weights @ error)
         weights -= _OUTPUT_RATE * np.outer(average, error)
@@ -132,8 +130,8 @@ def identify_languages(
     model = fit_language_model(sample.texts.to_pylist(), sample.labels)
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = map_texts(texts, lambda text: shared.value.predict(text), "lang_pred string, score double")
-    scored = stage(scored)
+    columns = "lang_pred string, score double"
+    scored = stage(map_texts(texts, lambda text: shared.value.predict(text), columns))
     trials = unseen(scored, sample).where("label IS NOT NULL AND score > 0")
     trials = trials.withColumn("cost", F.expr(f"if(lang_pred = label, -1D, {error_cost}D)"))
     threshold = cheapest_thresholds(trials, [], min_score, min_score).first().threshold
