@@ -64,6 +64,6 @@ def _rename(
     origin: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the values of a column for which `names`, a table of (old, new), has a row."""
-    names = names.toDF(column, "new_name")
-    named = join_lines(rows, names, [column], salt, "left", origin=origin, is_small=are_few(n_names))
+    names, is_small = names.toDF(column, "new_name"), are_few(n_names)
+    named = join_lines(rows, names, [column], salt, "left", origin=origin, is_small=is_small)
     return named.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -125,10 +125,12 @@ def _prefixes(places: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _occurrences(places: DataFrame, windows: DataFrame) -> DataFrame:
     """A row for each occurrence of a window, and at least one for each document."""
+    # The document must be long enough, and have room for the window on both sides of the shingle.
+    length_bound = "size(words) >= size(passage)"
+    positional_bound = "place >= lead AND size(words) - place >= size(passage) - lead"
+    is_verified = "slice(words, place - lead + 1, size(passage)) = passage"
     contains = F.expr(
-        """shingle = prefix
-        AND CASE WHEN place >= lead AND place - lead + size(passage) <= size(words)
-            THEN slice(words, place - lead + 1, size(passage)) = passage END"""
+        f"shingle = prefix AND if({length_bound} AND {positional_bound}, {is_verified}, false)"
     )
     span = "named_struct('start', place - lead, 'end', place - lead + size(passage))"
     return (

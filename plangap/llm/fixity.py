@@ -108,10 +108,11 @@ def tree_nodes(file: WarcFile) -> Iterator[Node]:
 
     def leaves() -> Iterator[Node]:
         for span in file.spans():
+            offset, length, is_record, target_uri = span
             digest = sha256()
             for part in file.content(span):
                 digest.update(part)
-            yield Node(0, span.offset, span.length, digest.digest(), span.is_record, span.target_uri)
+            yield Node(0, offset, length, digest.digest(), is_record, target_uri)
 
     return reduce(_with_parents, range(1, len(RANGE_BYTES) + 1), leaves())
 

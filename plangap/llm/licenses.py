@@ -56,8 +56,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty table gives no rows. Other columns are ignored.
     """
     standing = "filter(detections, found -> NOT found.suppressed AND found.label IS NOT NULL)"
-    scanned = map_texts(keyed_texts(docs), scan_text, f"n_words long, detections array<{_DETECTION}>")
-    return scanned.withColumns(
+    columns = f"n_words long, detections array<{_DETECTION}>"
+    return map_texts(keyed_texts(docs), scan_text, columns).withColumns(
         {
             "labels": F.expr(f"sort_array(array_distinct({standing}.label))"),
             "score": F.expr(f"coalesce(array_max({standing}.confidence), 0D)"),

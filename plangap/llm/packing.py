@@ -72,8 +72,8 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     cut = partial(_cut_pieces, read_tokenizer(tokenizer_path), end_id, window)
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    numbered = map_batches(texts, cut, schema).withColumn("piece_id", F.monotonically_increasing_id())
-    pieces = stage(numbered)
+    piece_id = F.monotonically_increasing_id()
+    pieces = stage(map_batches(texts, cut, schema).withColumn("piece_id", piece_id))
 
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = _slot_table(docs.sparkSession, plan_packing(histogram, window, max_depth))

@@ -24,7 +24,8 @@ passages AS (
 hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS items
     FROM (
-        SELECT doc.id, item.id::VARCHAR AS item, unnest(range(doc.place, doc.place + doc.size)) AS word
+        SELECT doc.id, item.id::VARCHAR AS item,
+               unnest(range(doc.place, doc.place + doc.size)) AS word
         FROM passages AS doc JOIN passages AS item USING (passage)
         WHERE item.is_item AND NOT doc.is_item
     )

@@ -39,7 +39,8 @@ def score_toxicity(
     marks = stage(marks.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS label")))
     texts = keyed_texts(docs, F.coalesce("lang", F.lit("")).alias("lang"))
     sizes = stage(texts.select(*ROW_KEY, F.octet_length("text").alias("n_bytes")))
-    sample = draw_sample(docs, sizes.where("n_bytes > 0").join(marks, "doc_id"), max_rows, max_bytes)
+    labelled = sizes.where("n_bytes > 0").join(marks, "doc_id")
+    sample = draw_sample(docs, labelled, max_rows, max_bytes)
     toxic_share = sample.population.get(1, 0) / max(sum(sample.population.values()), 1)
     model = fit_classifier(sample.texts, sample.labels, toxic_share)
 

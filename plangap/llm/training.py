@@ -1,4 +1,4 @@
-"""What the two classifiers share: a bounded sample to fit on, and thresholds from all other rows."""
+"""What the classifiers share: a bounded sample to fit on, and thresholds from all other rows."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plangap.llm.rows import ROW_KEY, among, whole_text
 
-SCORE_BINS = 200
+_SCORE_BINS = 200
 
 # One text in this many is never fitted on, so that thresholds always have unseen rows to rest on.
 _RESERVED_ONE_IN = 10
@@ -56,21 +56,20 @@ def unseen(rows: DataFrame, sample: Sample) -> DataFrame:
     return rows.join(F.broadcast(sample.keys.select("text_hash")), "text_hash", "left_anti")
 
 
-def score_bin() -> Column:
-    return F.expr(f"int(least(floor(score * {SCORE_BINS}), {SCORE_BINS - 1})) AS bin")
-
-
-def cheapest_thresholds(scored: DataFrame, by: list[str], default: float, floor: float) -> DataFrame:
+def cheapest_thresholds(
+    scored: DataFrame, by: list[str], default: float, floor: float
+) -> DataFrame:
     """For each group, the `threshold` from `floor` up at which its rows cost least.
 
     A row with a `score` of at least the threshold costs `cost`, which is negative if it belongs
     there. Leaving `default` is charged for, so it takes a few rows' evidence to move a threshold.
     """
-    bins = scored.groupBy(*by, score_bin()).agg(F.sum("cost").alias("cost"))
-    threshold = f"cut / {SCORE_BINS}"
+    score_bin = F.expr(f"int(least(floor(score * {_SCORE_BINS}), {_SCORE_BINS - 1})) AS bin")
+    bins = scored.groupBy(*by, score_bin).agg(F.sum("cost").alias("cost"))
+    threshold = f"cut / {_SCORE_BINS}"
     cost = "aggregate(bins, 0D, (total, one) -> total + if(one.bin >= cut, one.cost, 0))"
     options = f"""transform(
-        sequence({round(floor * SCORE_BINS)}, {SCORE_BINS - 1}),
+        sequence({round(floor * _SCORE_BINS)}, {_SCORE_BINS - 1}),
         cut -> struct({cost} + 5 * abs({threshold} - {default}D), {threshold} AS threshold))"""
     return (
         bins.groupBy(*by)

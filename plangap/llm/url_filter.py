@@ -156,8 +156,8 @@ def _node(url: Column) -> Column:
     """128 bits that all spellings of an address share; empty for an address without a host."""
     host = F.regexp_replace(_host(url), r"^(?:www|m)\.(?=.+\.)|:(?:80|443)$", "")
     path = F.rtrim(_part(url, _HOST_AND_PATH, 2), F.lit("/"))
-    query = F.rtrim(F.regexp_replace(_part(url, r"^[^?#]*(\?[^#]*)", 1), _TRACKING, ""), F.lit("?&"))
-    digest = F.substring(F.sha2(F.concat(host, path, query), 256), 1, 32)
+    query = F.regexp_replace(_part(url, r"^[^?#]*(\?[^#]*)", 1), _TRACKING, "")
+    digest = F.substring(F.sha2(F.concat(host, path, F.rtrim(query, F.lit("?&"))), 256), 1, 32)
     return F.when(_host(url) != "", digest).otherwise("")
 
 

@@ -55,7 +55,8 @@ def write_warc(
     dealt = pages.repartition(n_files, "page_id", "url").sortWithinPartitions(*pages.columns)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = "page_id long, file string, offset long, length long"
-    return write_table(map_batches(dealt, partial(_write_file, folder, date), schema), folder, "index")
+    index = map_batches(dealt, partial(_write_file, folder, date), schema)
+    return write_table(index, folder, "index")
 
 
 def resource_record(record_id: str, url: bytes | None, date: str, content: bytes) -> bytes:
@@ -150,7 +151,9 @@ class WarcFile:
         return self._window[at - self._window_at : end - self._window_at]
 
 
-def _write_file(folder: str, date: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    folder: str, date: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     batches = iter(batches)
     if (first := next(batches, None)) is None:
         return

@@ -32,7 +32,7 @@ def test_subwords_include_the_ends_of_a_word_and_never_cross_them():
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_order(spark):
-    docs = documents(spark, [(n, f"text {n:04}", "rare" if n < 99 else "usual") for n in range(2000)])
+    docs = documents(spark, [(n, f"text {n:04}", "xx" if n < 99 else "yy") for n in range(2000)])
 
     def draw(rows, max_rows, max_bytes):
         labelled = keyed_texts(rows, F.col("lang").alias("label"), F.lit(9).alias("n_bytes"))
@@ -40,14 +40,14 @@ def test_a_sample_is_bounded_balanced_and_independent_of_order(spark):
 
     sample, by_bytes = draw(docs, 100, 10**6), draw(docs.repartition(5), 10**4, 900)
     assert sample.texts == by_bytes.texts and len(sample.labels) == 100
-    assert 35 < sample.labels.count("rare") < 65
-    assert [str(text) < "text 0099" for text in sample.texts] == [x == "rare" for x in sample.labels]
+    assert 35 < sample.labels.count("xx") < 65
+    assert [str(text) < "text 0099" for text in sample.texts] == [x == "xx" for x in sample.labels]
 
 
 def test_thresholds_follow_the_evidence_of_each_group(spark):
     rows = [("noisy", 0.55, 1.0), ("noisy", 0.9, -2.0), ("shy", 0.1, -2.0), ("shy", 0.01, 1.0)] * 9
     rows += [("clear", 0.0, 1.0), ("clear", 1.0, -2.0), ("thin", 0.8, 1.0)]
-    scored = table(spark, rows, "lang string, s double, cost double").withColumn("score", F.col("s"))
+    scored = spark.createDataFrame(rows, "lang string, score double, cost double")
     found = dict(rows_of(cheapest_thresholds(scored, ["lang"], default=0.3, floor=0.05)))
     assert found == {"noisy": 0.555, "shy": 0.1, "clear": 0.3, "thin": 0.3}
 
@@ -105,7 +105,8 @@ def test_toxicity_of_unlabelled_and_odd_rows(spark):
     rows += [(None, f"{prose(rng, 30_000)} {insulting(rng, prose(rng, 500))}", "aa")] * 2
     rows += [(1000 + n, text, "aa") for n, text in enumerate([*ODD_TEXTS, prose(rng, 30_000)])]
     marks = [(n, int(n % 6 == 0)) for n in range(700)] + [(0, 0), (1, None), (None, 1), (1000, 0)]
-    found = score_toxicity(documents(spark, rows), table(spark, marks, LABELS)).sort("doc_id").collect()
+    scored = score_toxicity(documents(spark, rows), table(spark, marks, LABELS))
+    found = scored.sort("doc_id").collect()
     assert [row.doc_id for row in found if row.rejected] == [None, None, *range(0, 900, 6)]
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert [row.score for row in found[902:905]] == [0.0] * 3

@@ -62,7 +62,7 @@ def test_least_squares_places_most_of_a_huge_corpus_in_a_small_plan():
 def test_every_token_lies_once_in_a_gapless_sequence(spark, token_ids):
     rows, window = awkward_rows(), 256
     packing = pack_documents(documents(spark, rows), TOKENIZER, end_id=1, window=window)
-    pieces = packing.placed("doc_id", "start", "length", "doc_tokens", "ids").sort("offset").collect()
+    pieces = packing.placed("doc_id", "start", "length", "doc_tokens", "ids").collect()
     expected = Counter(
         (doc_id, start, len(ids), np.array(ids[start : start + window], "<u4").tobytes())
         for doc_id, ids in ((doc_id, [*token_ids(text), 1]) for doc_id, text in rows)
@@ -71,7 +71,7 @@ def test_every_token_lies_once_in_a_gapless_sequence(spark, token_ids):
     assert Counter((p.doc_id, p.start, p.doc_tokens, bytes(p.ids)) for p in pieces) == expected
 
     by_sequence = defaultdict(list)
-    for piece in pieces:
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
         by_sequence[piece.sequence_id].append(piece)
     sequences = packing.sequences(pad_id=0).collect()
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(by_sequence)))
@@ -85,7 +85,8 @@ def test_every_token_lies_once_in_a_gapless_sequence(spark, token_ids):
 
 def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     docs = documents(spark, [(n, "word " * (300 + n % 3 * 500)) for n in range(60)])
-    assert sorted(rows_of(packed_layout(docs))) == sorted(rows_of(packed_layout(docs.repartition(3))))
+    one, other = (sorted(rows_of(packed_layout(rows))) for rows in (docs, docs.repartition(3)))
+    assert one == other
 
 
 def test_no_documents_give_no_sequences(spark):

@@ -31,7 +31,8 @@ def test_checksums_and_fingerprints_are_unsigned(spark, small, token_ids):
     ids = [np.array([*token_ids(doc["text"]), 2], "<u4") for doc in docs]
     starts = accumulate(map(len, ids), initial=0)
     assert sorted(rows_of(queries.stored_token_ids(spark, small))) == [
-        (doc["doc_id"], start, len(own), zlib.crc32(own)) for doc, start, own in zip(docs, starts, ids)
+        (doc["doc_id"], start, len(own), zlib.crc32(own))
+        for doc, start, own in zip(docs, starts, ids)
     ]
     assert dict(rows_of(queries.simhash_components(spark, small), "doc_id", "fingerprint")) == {
         doc["doc_id"]: f"{fingerprint(doc['text']) % 2**64:016x}" for doc in docs

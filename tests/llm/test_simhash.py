@@ -49,7 +49,7 @@ def test_clustered_fingerprints(spark, settings, max_distance, chunk_rows):
         flips = (rng.sample(range(64), rng.randint(0, max_distance + 1)) for _ in range(size))
         values += [(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips]
     prints = list(enumerate(rng.sample(values, len(values))))
-    stored = table(spark, prints, "doc_id long, value long").selectExpr("doc_id", "value fingerprint")
+    stored = spark.createDataFrame(prints, "doc_id long, fingerprint long")
     found = rows_of(group_fingerprints(stored, max_distance, chunk_rows), "doc_id", "component_id")
     assert dict(found) == all_pairs_components(prints, max_distance)
 

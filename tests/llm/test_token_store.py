@@ -47,7 +47,8 @@ def test_a_tokenizer_that_keeps_case_and_spaces_gets_whole_texts():
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     encoder = Encoder(definition)
     assert not encoder.by_words
-    assert encoder.encode(pa.array(texts), 9)[0].tolist() == [n for e in expected for n in (*e.ids, 9)]
+    ids, _ = encoder.encode(pa.array(texts), 9)
+    assert ids.tolist() == [n for encoding in expected for n in (*encoding.ids, 9)]
 
 
 @trials(deadline=None)
@@ -73,8 +74,8 @@ def test_a_store_holds_every_row_in_id_order(spark, output_dir, token_ids):
     rows = awkward_rows()
     write_token_store(documents(spark, rows), output_dir, TOKENIZER, end_id=2)
     rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
-    stream = []
-    for row, found in zip(rows, read_token_store(spark, output_dir).sort("start").collect(), strict=True):
+    stored, stream = read_token_store(spark, output_dir).sort("start").collect(), []
+    for row, found in zip(rows, stored, strict=True):
         ids = [*token_ids(row[1]), 2]
         assert (found.doc_id, found.start, found.n_tokens) == (row[0], len(stream), len(ids))
         assert np.frombuffer(found.ids, "<u4").tolist() == ids

@@ -50,13 +50,15 @@ def test_blocks_reach_all_aliases_but_the_explicitly_allowed(spark, no_broadcast
         ("http://bad.net/fr/9", canonical("/de/9"), None),
         ("http://bad.net/de/9", canonical("#self"), "net/fr/"),
         ("http://a.org/1?page=2", f'<a href="{banned}"><link rel="next" href="{banned}">', None),
-        ("http://d.org/", f"<!-- {canonical(banned)} --><script>{canonical(banned)}</script>", None),
+        ("http://d.org/1", f"<!-- {canonical(banned)} -->", None),
+        ("http://d.org/2", f"<script>{canonical(banned)}</script>", None),
         ("http://e.org/1", canonical("2"), None),
         ("http://e.org/2", canonical("./1"), None),
         (None, canonical(banned), None),
     ]
     hops = ["http://c.org/start", "http://short.org/1", "http://short.org/2", "http://bad.net/fr/"]
-    judged = judge(spark, [case[:2] for case in cases], redirects=[*zip(hops, hops[1:]), (None, None)])
+    redirects = [*zip(hops, hops[1:]), (None, None)]
+    judged = judge(spark, [case[:2] for case in cases], redirects=redirects)
     assert rows_of(judged, "url", "verdict", "blocked_by") == [
         (url, "block" if cause or url == "http://bad.net/fr/9" else "allow", cause)
         for url, _, cause in cases
