@@ -54,7 +54,7 @@ def backtest_alert_rules(
 
 
 def _breach(span: str, threshold: Threshold = TOLERANCE) -> Column:
-    """1 if the span's actual is above its budget by more than the threshold, -1 if below, else 0."""
+    """1 if the span is above budget by more than the threshold, -1 if so far below, else 0."""
     actual, budget = f"{span}_actual", f"{span}_budget"
     direction = F.expr(f"int(sign({actual} - {budget}))")
     return F.when(is_beyond(threshold, actual, budget), direction).otherwise(0)

@@ -121,8 +121,8 @@ def score_lines(ledger: DataFrame, plan: DataFrame) -> DataFrame:
         "overruns[struct(year, month)].overrun AS overrun",
         "timings[timing] AS timing_surprise",
     )
-    key = ["department_id", "wording"]
-    scored = join_lines(_amount_surprises(outlined), wordings, key, "actual_id", "left", origin=lines)
+    scored, key = _amount_surprises(outlined), ["department_id", "wording"]
+    scored = join_lines(scored, wordings, key, "actual_id", "left", origin=lines)
     score = " + ".join(f"coalesce({surprise}, 0)" for surprise in REASONS)
     return scored.selectExpr("actual_id", "usual_amount", *REASONS, f"round({score}, 6) AS score")
 

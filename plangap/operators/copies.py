@@ -27,8 +27,8 @@ def later_copies(lines: DataFrame, key: str, content: Sequence[str]) -> DataFram
         f"xxhash64({', '.join(content)}) AS fingerprint",
     )
     is_hot = hot_key_condition(lines, ["fingerprint"])
-    original = f"""first({key}) OVER (
-        PARTITION BY fingerprint, salt, content ORDER BY posted_at, {key} ROWS UNBOUNDED PRECEDING)"""
+    original = f"""first({key}) OVER (PARTITION BY fingerprint, salt, content
+        ORDER BY posted_at, {key} ROWS UNBOUNDED PRECEDING)"""
     matched = (
         lines.withColumn("salt", F.expr(f"if({is_hot}, pmod(hash({key}), {_SALTS}), 0)"))
         .repartition("fingerprint", "salt")

@@ -171,9 +171,14 @@ def _summary(
     n_records = F.expr("count(*) AS n_records")
     sums = align(amounts(plan, "budget"), amounts(actuals, "actual"), ["unit_id"], n_records)
     unit_id, unit = tables[dimension].columns[:2]
+    units = tables[dimension].select(unit_id, unit, detail).toDF("unit_id", "unit", "detail")
     return (
-        sums.join(tables[dimension], F.expr(f"unit_id = {unit_id}"), "left")
-        .groupBy(F.col(unit_id).alias("unit_id"), F.col(unit).alias("unit"), F.col(detail).alias("detail"))
-        .agg(F.sum("n_records").alias("n_records"), *(total(x).alias(x) for x in ("budget", "actual")))
+        sums.join(units, sums["unit_id"] == units["unit_id"], "left")
+        .groupBy(units["unit_id"], "unit", "detail")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            total("budget").alias("budget"),
+            total("actual").alias("actual"),
+        )
         .withColumn("variance_pct", F.zeroifnull(variance_pct()))
     )

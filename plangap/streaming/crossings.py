@@ -122,4 +122,5 @@ def stream_overspend_crossings(
 
 def _is_among(rows: list[Row], names: list[str]) -> Column:
     """Whether some columns have the values of one of the rows, in a form that prunes folders."""
-    return F.concat_ws("/", *names).isin(["/".join(str(row[name]) for name in names) for row in rows])
+    wanted = {"/".join(str(row[name]) for name in names) for row in rows}
+    return F.concat_ws("/", *names).isin(wanted)

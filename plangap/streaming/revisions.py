@@ -155,7 +155,8 @@ class _Tables:
             replacing.selectExpr("area", "replaced.*", "-1 AS n_plan_rows"),
         ]
         if self.cells.last_batch is None:
-            rows.append(self._approved.selectExpr("*", "1 AS n_plan_rows", "budget approved_budget"))
+            opening = "1 AS n_plan_rows", "budget AS approved_budget"
+            rows.append(self._approved.selectExpr("*", *opening))
         counted = stack(rows).where(f"is_removed IS NOT TRUE AND year = {self._year}")
         return counted.withColumn("budget", F.expr("n_plan_rows * budget"))
 

@@ -78,12 +78,13 @@ def closed_cells(spark: SparkSession, location: str) -> DataFrame:
 def _booked_lines(book: Book) -> DataFrame:
     """Each line with its `own_month` and the `month` to which it is booked."""
     line_id = "actual_id" if book.area.is_cost else "transaction_id"
+    booked_month = F.least(F.greatest("month", _earliest_open_month()), F.lit(ADJUSTMENT_MONTH))
     return book.actuals.where(f"month BETWEEN 1 AND {ADJUSTMENT_MONTH}").select(
         F.col(line_id).alias("line_id"),
         "unit_id",
         "posted_at",
         F.col("month").alias("own_month"),
-        F.least(F.greatest("month", _earliest_open_month()), F.lit(ADJUSTMENT_MONTH)).alias("month"),
+        booked_month.alias("month"),
         "actual",
     )
 

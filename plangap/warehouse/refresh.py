@@ -120,8 +120,9 @@ def _take_in(model: Model, year: int, periods: Sequence[Period], location: str)
         batches.append(recent.withColumn("batch_id", sum(passed, F.lit(next_batch))))
     if batches:
         sums = F.expr("count(*) AS n_lines"), sum_lines("net_revenue").alias("actual")
+        by_batch = stack(batches).groupBy("batch_id", *_KEY).agg(*sums)
         with new_version(spark, location, range(first_batch, next_batch + len(pending))) as folder:
-            write_tables(folder, sums=stack(batches).groupBy("batch_id", *_KEY).agg(*sums), files=files)
+            write_tables(folder, sums=by_batch, files=files)
             folders.touch(spark, f"{folder}/n_periods/{len(periods)}")
 
 
@@ -129,7 +130,7 @@ def _unseen(files: DataFrame, intake: str) -> list[str]:
     """The paths of the files that were not there at an earlier intake."""
     seen = files.sparkSession.read.schema(files.schema).parquet(table_path(intake, "files"))
     if gone := seen.subtract(files).first():
-        raise TermsChanged(f"{gone.path} has changed since it was taken in; use a new output folder")
+        raise TermsChanged(f"{gone.path} was taken in and has changed; use a new output folder")
     return [file.path for file in files.subtract(seen).collect()]
 
 

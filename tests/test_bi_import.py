@@ -8,10 +8,14 @@ from tests.compare import assert_same_rows, rows_of
 from tests.tables import read_rows
 
 DELIVERY = {
-    "dim_region": '﻿region_id,region_name,country\r\n1,"N, ""W""\nx\\",\r\n2,Idle,A\r\n',
+    "dim_region": '\ufeffregion_id,region_name,country\r\n1,"N, ""W""\nx\\",\r\n2,Idle,A\r\n',
     "dim_department": 'department_id,department_name,cost_center\n1, Öl ,""\n',
-    "budget_revenue": "budget_id,region_id,year,month,budgeted_revenue\n1,1,2025,1,80\n2,1,2024,1,9\n",
-    "actual_revenue_by_region_month": "month,region_id,note,actual_revenue\n2,1,,100.0\n1,8,,1\n1,9,,2\n",
+    "budget_revenue": (
+        "budget_id,region_id,year,month,budgeted_revenue\n1,1,2025,1,80\n2,1,2024,1,9\n"
+    ),
+    "actual_revenue_by_region_month": (
+        "month,region_id,note,actual_revenue\n2,1,,100.0\n1,8,,1\n1,9,,2\n"
+    ),
     "budget_opex": "budget_id,department_id,year,month,budgeted_amount\n",
     "actual_opex": "actual_id,department_id,year,month,actual_amount\n1,1,2025,13,5.25\n",
 }
@@ -34,7 +38,8 @@ def test_a_delivery_is_typed_stored_and_summed(spark, data_dir, output_dir):
             ("OpEx", 1, " Öl ", "", 1, 0, 5.25, 0.0),
         ],
     )
-    [department] = read_rows(current_version(spark, f"{output_dir}/imported_bi_model"), "dim_department")
+    stored = current_version(spark, f"{output_dir}/imported_bi_model")
+    [department] = read_rows(stored, "dim_department")
     assert (department["department_id"], department["parent_id"]) == (1, None)
 
 

@@ -128,7 +128,7 @@ def test_the_duplicate_search_shuffles_lines_once(spark, no_broadcasts, stored_p
 
 def test_a_posting_repeated_very_often_is_spread_over_the_tasks(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    lines = spark.range(90_000).selectExpr("id", "-id AS posted_at", "if(id % 3 = 0, 0, id) AS text")
-    copies = later_copies(lines, "id", ["text"]).where("original_id = 89997")
+    lines = spark.range(90_000).selectExpr("id", "-id AS posted_at", "if(id % 3 = 0, 0, id) AS x")
+    copies = later_copies(lines, "id", ["x"]).where("original_id = 89997")
     sizes = [size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 29_999 and max(sizes) < 1.25 * 30_000 / 8

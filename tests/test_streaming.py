@@ -209,7 +209,8 @@ def test_revisions_raise_and_clear_alerts_once_without_replaying_lines(
     assert rows_of(open_alerts_table(spark, location).read(), "variance_pct") == [(-50.0,)]
 
     moved = revision(row, 3, month=2, budgeted_revenue=money(50))
-    add_file(data, "revenue_revisions", [moved, doubled, revision(row, 1, is_removed=True), invalid])
+    outdated = revision(row, 1, is_removed=True)
+    add_file(data, "revenue_revisions", [moved, doubled, outdated, invalid])
     assert run() == [(2, None, 50, 50, False)]
     assert open_alerts_table(spark, location).read().isEmpty()
     log = rows_of(alert_log(spark, location).read(), "batch_id", "month", "event")

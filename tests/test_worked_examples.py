@@ -290,12 +290,14 @@ def test_a_negative_budget_does_not_flip_favorability(spark, data_dir):
 
 def test_the_outlook_ignores_the_actuals_of_the_last_quarter(spark, data_dir):
     data = write_cells(data_dir, [(1, 9, [100], [80]), (1, 10, [300], [999])], [])
-    assert rows_of(JOBS["full_year_outlook"](spark, data)) == [("Revenue", 1, 400, 100, 80, 380, 320)]
+    outlook = JOBS["full_year_outlook"](spark, data)
+    assert rows_of(outlook) == [("Revenue", 1, 400, 100, 80, 380, 320)]
 
 
 def test_shortfalls_add_up_in_order_and_cancel_the_gains(spark, data_dir):
     cells = [(1, 1, [100], [90]), (2, 1, [100], [70]), (3, 1, [100], [180]), (4, 1, [100], [90])]
-    assert sorted(rows_of(JOBS["shortfall_concentration"](spark, write_cells(data_dir, cells, [])))) == [
+    shortfalls = JOBS["shortfall_concentration"](spark, write_cells(data_dir, cells, []))
+    assert sorted(rows_of(shortfalls)) == [
         (1, 2, 10, 40, 80.0, 50.0),
         (2, 1, 30, 30, 60.0, 37.5),
         (4, 3, 10, 50, 100.0, 62.5),
@@ -314,7 +316,8 @@ def test_one_outsized_order_does_not_hide_a_softening_region(spark, data_dir):
 def test_a_callers_channels_replace_the_standard_ones_if_they_are_sound(spark, company):
     def names(*rows):
         channels = spark.createDataFrame(rows, "channel_id int, channel_name string")
-        return set(rows_of(JOBS["channel_gross_to_net"](spark, company, channels=channels), "channel_name"))
+        walked = JOBS["channel_gross_to_net"](spark, company, channels=channels)
+        return set(rows_of(walked, "channel_name"))
 
     assert names((9, "fair")) == {("fair",), (None,)}
     for faulty in [(9, "again"), (None, "nobody"), (1, None)]:
