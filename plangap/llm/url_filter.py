@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plangap.llm.components import connected_components
 from plangap.llm.rows import are_few
 from plangap.operators.lookup import join_lines
-from plangap.sources.workspace import stage, stage_counted
+from plangap.sources.workspace import stage, stage_counted, stage_observed
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -102,21 +102,28 @@ def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
             }
         )
     )
-    rules = rules.where("verdict IN ('allow', 'block') AND host != ''").select(
-        "verdict",
-        _lower(F.col("host")).alias("domain"),
-        F.coalesce("path", F.lit("")).alias("prefix"),
+    prefix = F.coalesce("path", F.lit(""))
+    rules, [depth] = stage_observed(
+        rules.where("verdict IN ('allow', 'block') AND host != ''")
+        .groupBy(_lower(F.col("host")).alias("domain"), prefix.alias("prefix"))
+        .agg(F.expr("min(verdict) AS verdict")),
+        "max(size(split(domain, '[.]')))",
     )
-    depth = rules.selectExpr("zeroifnull(max(size(split(domain, '[.]'))))").first()[0]
     domains = (
         parsed.selectExpr("row_id", "path", "split(host, '[.]') AS labels")
-        .withColumn("n", F.expr(f"explode(sequence(1, least(size(labels), {max(depth, 1)})))"))
+        .withColumn("n", F.expr(f"explode(sequence(1, least(size(labels), {depth or 1})))"))
         .selectExpr("row_id", "path", "array_join(slice(labels, -n, n), '.') AS domain")
     )
+    # A path is looked up once for each length that its domain's rules have, not once for each rule.
+    lengths = rules.selectExpr("domain", "length(prefix) AS n_chars").distinct()
+    prefixes = (
+        join_lines(domains, lengths, ["domain"], "row_id")
+        .where("n_chars <= length(path)")
+        .selectExpr("row_id", "domain", "left(path, n_chars) AS prefix")
+    )
     rank = "length(domain || prefix), verdict = 'allow', length(domain)"
     winners = (
-        join_lines(domains, rules, ["domain"], "row_id")
-        .where("startswith(path, prefix)")
+        join_lines(prefixes, rules, ["domain", "prefix"], "row_id")
         .groupBy("row_id")
         .agg(F.expr(f"max(struct({rank}, domain || prefix AS rule, verdict)) AS winner"))
         .select("row_id", "winner.rule", "winner.verdict")
@@ -135,19 +142,19 @@ def _declared_targets() -> Column:
     return F.array_remove(F.transform(tags, target), "").alias("targets")
 
 
-def _resolved(base: Column, reference: Column) -> Column:
-    """The absolute address that a reference on the page `base` stands for."""
+def _resolved(base: Column, link: Column) -> Column:
+    """The absolute address that a link on the page `base` stands for."""
     origin = _part(base, "^[^/?#]*://[^/?#]*", 0)
-    steps = _part(reference, r"^(?:\.\.?/)*+", 0)
+    steps = _part(link, r"^(?:\.\.?/)*+", 0)
     folders = F.split(F.regexp_replace(_part(base, _HOST_AND_PATH, 2), "^/", ""), "/")
     n_kept = F.greatest(F.size(folders) - 1 - F.regexp_count(steps, F.lit(r"\.\./")), F.lit(0))
-    rest = F.substr(reference, F.length(steps) + 1)
+    rest = F.substr(link, F.length(steps) + 1)
     return (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(_part(base, "^[^:/]*:", 0), reference))
-        .when(reference.startswith("/"), F.concat(origin, reference))
-        .when(reference.startswith("?"), F.concat(_part(base, "^[^?#]*", 0), reference))
-        .when(reference.rlike("^[^#]"), F.concat_ws("/", origin, F.slice(folders, 1, n_kept), rest))
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(_part(base, "^[^:/]*:", 0), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.startswith("?"), F.concat(_part(base, "^[^?#]*", 0), link))
+        .when(link.rlike("^[^#]"), F.concat_ws("/", origin, F.slice(folders, 1, n_kept), rest))
         .otherwise(base)
     )
 
