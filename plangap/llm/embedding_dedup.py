@@ -6,6 +6,7 @@ cosine by at most e(x) + e(y) + e(x) e(y). That settles almost every pair. Only
 leaves possibly above the threshold, but not surely so, are recomputed in double precision.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ from plangap.llm.tiles import deal_tiles, merge_links
 from plangap.operators.lookup import join_lines
 from plangap.sources.workspace import stage, stage_counted
 
-_STRIP_ROWS = 256
-_NUMBERS_AT_ONCE = 2**21
+# So many vectors are multiplied with so many at a time, which keeps the products in the cache.
+_BLOCK_ROWS = 512
 
 # Far more than the few single-precision roundings in scaling a product and adding its bounds.
 _ROUNDING = 1e-5
@@ -54,19 +55,23 @@ def quantise(vectors: np.ndarray) -> Quantised:
     return Quantised(codes, scales, errors.astype(np.float32))
 
 
-def cosine_bounds(left: Quantised, right: Quantised) -> tuple[np.ndarray, np.ndarray]:
-    """A lower and an upper bound on the cosine of every left with every right vector."""
+def possible_pairs(left: Quantised, right: Quantised, threshold: float) -> tuple[np.ndarray, ...]:
+    """The two indexes of each pair whose cosine may reach the threshold, and whether it must."""
     # NumPy has no fast integer product, but floats add whole numbers below 2**24 exactly.
     exact = np.float32 if left.codes.shape[1] * 127**2 < 2**24 else np.float64
     products = left.codes.astype(exact) @ right.codes.astype(exact).T
-    products *= left.scales[:, None]
     products *= right.scales
-    margins = np.outer(1 + left.errors, 1 + right.errors) - (1 - _ROUNDING)
-    return products - margins, products + margins
+    # A row's widest margin rules out nearly all of it, before each pair's own margin is needed.
+    least = (threshold - _margin(left.errors, right.errors.max())) / left.scales
+    rows, columns = np.divmod(np.flatnonzero(products >= least[:, None]), len(right.codes))
+    estimates = products[rows, columns] * left.scales[rows]
+    margins = _margin(left.errors[rows], right.errors[columns])
+    may = estimates + margins >= threshold
+    return rows[may], columns[may], (estimates - margins >= threshold)[may]
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.93, chunk_rows: int = 4096
+    embeddings: DataFrame, threshold: float = 0.93, chunk_numbers: int = 2**20
 ) -> DataFrame:
     """One row per input row: vec_id, n_links, component_id and `kept`.
 
@@ -74,7 +79,7 @@ def embedding_groups(
     `threshold`; none is missed. `n_links` counts a row's direct links, the component is the
     smallest id that links lead to, and that one is kept. Exact copies are compared only once.
     Beyond that the work grows with the square of a label's size, in tasks that each hold about
-    twice `chunk_rows` vectors, so labels should be clusters of moderate size.
+    twice `chunk_numbers` components, so labels should be clusters of moderate size.
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero, or
     has a null or non-finite component. Vectors of different lengths are not compared. Repeated
@@ -86,7 +91,7 @@ def embedding_groups(
     rows = embeddings.select("vec_id", "label", "embedding").withColumn(
         "digest", F.expr(f"if({_IS_USABLE}, {_DIGEST}, NULL)")
     )
-    classes, n_classes = stage_counted(
+    classes = stage(
         rows.where(_IS_USABLE)
         .groupBy("digest", F.expr("md5(concat(size(embedding), ':', string(label))) AS block"))
         .agg(
@@ -97,8 +102,8 @@ def embedding_groups(
     )
     ship_package(embeddings.sparkSession)
     node_type = classes.schema["node"].dataType.simpleString()
-    compared = stage(
-        deal_tiles(classes, ["block"], "digest", chunk_rows)
+    compared, n_compared = stage_counted(
+        deal_tiles(classes, ["block"], "digest", chunk_numbers, "size(embedding)")
         .groupBy("block", "low", "high")
         .applyInArrow(
             lambda tile: _compare_tile(tile, threshold),
@@ -113,7 +118,7 @@ def embedding_groups(
     )
     keys = rows.select("vec_id", F.coalesce("digest", F.lit("")).alias("digest"))
     return (
-        join_lines(keys, outcomes, ["digest"], "vec_id", "left", is_small=are_few(n_classes))
+        join_lines(keys, outcomes, ["digest"], "vec_id", "left", is_small=are_few(n_compared))
         .selectExpr(
             "vec_id",
             "zeroifnull(n_links) AS n_links",
@@ -136,27 +141,37 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     n_low = np.count_nonzero(tile["chunk"].to_numpy() == low)
     n_links = copies - 1 if low == high else np.zeros_like(copies)
     roots = np.arange(len(tile))
-    for first in range(0, n_low, _STRIP_ROWS):
-        strip = slice(first, min(first + _STRIP_ROWS, n_low))
-        others = slice(first if low == high else n_low, None)
-        left, right = _linked_pairs(vectors, quantised, strip, others, threshold)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        roots = merge_links(roots, left, right)
+    for strip in _blocks(0, n_low):
+        others = _blocks(strip.start if low == high else n_low, len(tile))
+        for left, right in _linked_pairs(vectors, quantised, strip, others, threshold):
+            np.add.at(n_links, left, copies[right])
+            np.add.at(n_links, right, copies[left])
+            roots = merge_links(roots, left, right)
     columns = [tile["digest"], tile["node"], tile["node"].take(roots), n_links]
     return pa.table(columns, names=["digest", "node", "root", "n_links"]).filter(n_links > 0)
 
 
 def _linked_pairs(
-    vectors: np.ndarray, quantised: Quantised, strip: slice, others: slice, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of each vector in `strip` and each later one in `others` that it links with."""
-    lower, upper = cosine_bounds(quantised.rows(strip), quantised.rows(others))
-    rows, columns = np.nonzero(upper >= threshold)
-    left, right = rows + strip.start, columns + others.start
-    is_linked = left < right
-    doubtful = np.flatnonzero(is_linked & (lower[rows, columns] < threshold))
-    for some in np.array_split(doubtful, 1 + len(doubtful) * vectors.shape[1] // _NUMBERS_AT_ONCE):
-        x, y = vectors[left[some]], vectors[right[some]]
-        is_linked[some] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y)) >= threshold
-    return left[is_linked], right[is_linked]
+    vectors: np.ndarray, quantised: Quantised, strip: slice, others: list[slice], threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the indexes of the vectors in `strip` and of later ones that they link."""
+    for block in others:
+        found = possible_pairs(quantised.rows(strip), quantised.rows(block), threshold)
+        left, right, is_certain = found[0] + strip.start, found[1] + block.start, found[2]
+        is_linked = left < right
+        doubtful = np.flatnonzero(is_linked & ~is_certain)
+        for some in _blocks(0, len(doubtful)):
+            x, y = vectors[left[doubtful[some]]], vectors[right[doubtful[some]]]
+            cosines = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+            is_linked[doubtful[some]] = cosines >= threshold
+        if is_linked.any():
+            yield left[is_linked], right[is_linked]
+
+
+def _blocks(start: int, end: int) -> list[slice]:
+    return [slice(first, min(first + _BLOCK_ROWS, end)) for first in range(start, end, _BLOCK_ROWS)]
+
+
+def _margin(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How far the product of two quantised vectors with these errors can be from their cosine."""
+    return one + other + one * other + _ROUNDING

@@ -15,13 +15,17 @@ from plangap.operators.lookup import join_lines
 from plangap.sources.workspace import stage_counted
 
 
-def deal_tiles(rows: DataFrame, group: Sequence[str], member: str, chunk_rows: int) -> DataFrame:
+def deal_tiles(
+    rows: DataFrame, group: Sequence[str], member: str, chunk_size: int, row_size: str = "1"
+) -> DataFrame:
     """Add each row's `chunk`, and repeat the row for every tile (`low`, `high`) of that chunk.
 
-    A group of up to `chunk_rows` rows is one chunk and one tile. A larger one is cut into chunks of
-    about that size by a hash of `member`, and has a tile for each chunk and each pair of chunks.
+    A group whose `row_size` adds up to at most `chunk_size` is one chunk and one tile. A larger one
+    is cut into chunks of about that size by a hash of `member`, and has a tile for each chunk and
+    each pair of chunks.
     """
-    sizes = rows.groupBy(*group).agg(F.expr(f"int(ceil(count(*) / {chunk_rows})) AS n_chunks"))
+    n_chunks = F.expr(f"int(ceil(sum({row_size}) / {chunk_size})) AS n_chunks")
+    sizes = rows.groupBy(*group).agg(n_chunks)
     large, n_large = stage_counted(sizes.where("n_chunks > 1"))
     return (
         join_lines(rows, large, group, member, "left", is_small=are_few(n_large))

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from plangap.llm.embedding_dedup import cosine_bounds, embedding_groups, quantise
+from plangap.llm.embedding_dedup import embedding_groups, possible_pairs, quantise
 from tests.compare import rows_of
 from tests.llm.corpus import smallest_reachable, table
 
@@ -17,29 +17,33 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 def test_the_bounds_hold_and_are_narrow(dimensions):
     vectors = np.random.default_rng(0).standard_t(5, (200, dimensions))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    lower, upper = cosine_bounds(quantise(vectors), quantise(vectors))
-    assert (lower <= units @ units.T).all() and (units @ units.T <= upper).all()
-    assert np.median(upper - lower) < 0.08
+    cosines, quantised = units @ units.T, quantise(vectors)
+    for threshold in np.linspace(-1, 1, 201).tolist():
+        left, right, is_certain = possible_pairs(quantised, quantised, threshold)
+        possible = cosines[left, right]
+        assert np.count_nonzero(possible >= threshold) == np.count_nonzero(cosines >= threshold)
+        assert (possible[is_certain] >= threshold).all()
+        assert (np.abs(possible[~is_certain] - threshold) < 0.15).all()
 
 
-@pytest.mark.parametrize("chunk_rows", [4096, 40])
-def test_pairs_on_either_side_of_the_threshold(spark, chunk_rows):
+@pytest.mark.parametrize("chunk_numbers", [2**20, 1600])
+def test_pairs_on_either_side_of_the_threshold(spark, chunk_numbers):
     random = np.random.default_rng(2)
-    centres = random.normal(size=(6, 16))[random.integers(6, size=400)]
-    vectors = centres + random.normal(size=(400, 16)) * 0.28
-    vectors[300:] = vectors[0]
-    labels = (random.random(400) < 0.1).astype(int).tolist()
+    centres = random.normal(size=(6, 16))[random.integers(6, size=800)]
+    vectors = centres + random.normal(size=(800, 16)) * 0.28
+    vectors[700:] = vectors[0]
+    labels = (random.random(800) < 0.1).astype(int).tolist()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T
     assert np.count_nonzero(np.abs(cosines - 0.93) < 0.001) > 50
 
-    pairs = combinations(range(400), 2)
+    pairs = combinations(range(800), 2)
     links = [(a, b) for a, b in pairs if labels[a] == labels[b] and cosines[a, b] >= 0.93]
     degrees = Counter(node for link in links for node in link)
-    components = smallest_reachable(range(400), links)
-    rows = table(spark, zip(range(400), vectors.tolist(), labels), SCHEMA)
-    assert sorted(rows_of(embedding_groups(rows, chunk_rows=chunk_rows))) == [
-        (n, degrees[n], components[n], components[n] == n) for n in range(400)
+    components = smallest_reachable(range(800), links)
+    rows = table(spark, zip(range(800), vectors.tolist(), labels), SCHEMA)
+    assert sorted(rows_of(embedding_groups(rows, chunk_numbers=chunk_numbers))) == [
+        (n, degrees[n], components[n], components[n] == n) for n in range(800)
     ]
 
 
