@@ -16,6 +16,7 @@ SLICE_BYTES = 4 * 2**20
 
 _REMEMBERED_BYTES = 48 * 2**20
 _TEXTS_PER_CALL = 2048
+_WORDS_AT_ONCE = 2**20
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _PROBE = "One  two,\tThree.\r\nIt's 3.14, e.g. U.S.A... Été\v(Größe), 世界 a,b\f"
 
@@ -74,12 +75,14 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _cut_words(texts)
-        words = words.dictionary_encode()
-        places, uses = self._remember(words.dictionary), words.indices.to_numpy()
-        starts = self._bounds[places]
-        counts = (self._bounds[places + 1] - starts).take(uses)
-        ids_before = np.concatenate([[0], np.cumsum(counts)])
-        return self._ids.take(ranges(starts.take(uses), counts)), np.diff(ids_before[first_words])
+        ids, counts = [np.empty(0, "<u4")], [[0]]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(first, _WORDS_AT_ONCE).dictionary_encode()
+            places, uses = self._remember(some.dictionary), some.indices.to_numpy()
+            starts = self._bounds[places]
+            counts.append((self._bounds[places + 1] - starts).take(uses))
+            ids.append(self._ids.take(ranges(starts.take(uses), counts[-1])))
+        return np.concatenate(ids), np.diff(np.concatenate(counts).cumsum()[first_words])
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in memory, after encoding those that were not there."""

@@ -27,7 +27,7 @@ class Sample:
 
 
 def draw_sample(docs: DataFrame, labelled: DataFrame, max_rows: int, max_bytes: int) -> Sample:
-    """Draw up to `max_rows` distinct whole texts, of up to `max_bytes` in all, to the driver.
+    """Draw and collect up to `max_rows` distinct whole texts, of up to `max_bytes` in all.
 
     `labelled` is a stored table of doc_id, text_hash, n_bytes and a non-null `label`. The draw is
     by the texts' hashes, so it depends on neither order nor partitioning. Each label gets an equal

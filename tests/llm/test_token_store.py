@@ -38,7 +38,8 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, token_ids, text
 
 def test_an_encoder_that_must_forget_gives_the_same_ids(monkeypatch, encoder, token_ids):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 0)
-    for text in ("one two", "two three"):
+    monkeypatch.setattr(tokens, "_WORDS_AT_ONCE", 2)
+    for text in ("one two", "two three, two four"):
         assert encoder.encode(pa.array([text]), 2)[0].tolist() == [*token_ids(text), 2]
 
 
