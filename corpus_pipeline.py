@@ -6,6 +6,8 @@ and with all their columns, whatever those are named. They tell rows apart by id
 or repeated id does not share another row's fate. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plangap.llm.decontamination import find_contamination
@@ -14,8 +16,10 @@ from plangap.llm.queries import corpus_table, packed_layout
 from plangap.llm.rows import without
 from plangap.llm.simhash import drop_near_copies, simhash_groups
 from plangap.llm.toxicity import score_toxicity
+from plangap.session import build_session
 from plangap.sources.parquet import write_table
-from plangap.sources.workspace import output_location
+from plangap.sources.versions import current_version, publishing
+from plangap.sources.workspace import cleaning_up, output_location
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +58,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result, and return that of the last."""
-    folder = output_location(spark, output_dir, "corpus")
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        docs = write_table(apply_stage(spark, docs, sf_dir), folder, name)
+def run(
+    spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, after: str | None = None
+) -> DataFrame:
+    """Apply the stages to `documents`, and return the result of the last.
+
+    Each result is published under its stage's name, and read back for the next stage. A run that
+    was stopped can go on `after` the last stage that it published in `output_dir`.
+    """
+    if after is None:
+        docs, stages = corpus_table(spark, sf_dir, "documents"), STAGES
+    elif published := current_version(spark, output_location(spark, output_dir, after)):
+        n_done = [name for name, _ in STAGES].index(after) + 1
+        docs, stages = corpus_table(spark, published, "rows"), STAGES[n_done:]
+    else:
+        raise ValueError(f"the stage {after} has published nothing in {output_dir}")
+    for name, apply_stage in stages:
+        with publishing(spark, output_dir, name) as folder, cleaning_up(spark):
+            docs = write_table(apply_stage(spark, docs, sf_dir), folder, "rows")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where each stage publishes its result")
+    parser.add_argument("--after", choices=dict(STAGES), help="resume after this stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, output_dir=options.output_dir, after=options.after)
