@@ -9,16 +9,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from plangap.crosscheck import with_shared_views
-from plangap.sources.schemas import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
