@@ -5,7 +5,9 @@ import random
 import pytest
 
 import corpus_pipeline
+from plangap.llm.queries import corpus_table
 from plangap.sources.parquet import table_path
+from plangap.sources.versions import current_version
 from tests.compare import rows_of
 from tests.llm.corpus import SYLLABLES, documents, insulting, prose, table
 
@@ -42,12 +44,15 @@ def test_each_stage_removes_its_own_cases(spark, data_dir, output_dir, token_ids
     for name, removed in planted.items():
         for row in removed:
             rows.remove(row)
-        kept = spark.read.parquet(table_path(f"{output_dir}/corpus", name))
+        kept = corpus_table(spark, current_version(spark, f"{output_dir}/{name}"), "rows")
         assert kept.columns == documents(spark, []).columns
         assert sorted(rows_of(kept, "doc_id", "text", "lang"), key=str) == sorted(rows, key=str)
     packed = dict(rows_of(pieces.groupBy("doc_id").sum("length")))
     assert packed == {doc_id: len(token_ids(text)) + 1 for doc_id, text, _ in clean}
 
+    resumed = corpus_pipeline.run(spark, "unused", output_dir=output_dir, after="decontamination")
+    assert set(resumed.collect()) == set(pieces.collect())
+
 
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_empty_tables_pass_through_every_stage(spark, data_dir, name, apply_stage):

@@ -3,7 +3,6 @@
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,18 +11,12 @@ from plangap.llm import queries
 from plangap.llm.crosscheck import corpus_sql
 from plangap.llm.simhash import fingerprint
 from plangap.sources.parquet import table_path
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 
 @pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.embedding_components])
 def test_query_agrees_with_its_sql(spark, medium, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "embeddings"):
-            connection.read_parquet(table_path(medium, name)).create_view(name)
-        expected = connection.sql(corpus_sql(query))
-        result = query(spark, medium)
-        assert result.columns == expected.columns
-        assert_same_rows(rows_of(result), expected.fetchall())
+    assert_matches_sql(query(spark, medium), medium, corpus_sql(query))
 
 
 def test_checksums_and_fingerprints_are_unsigned(spark, small, token_ids):
