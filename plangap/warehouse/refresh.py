@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total, sum_lines
-from plangap.model import PLAN_YEAR, Model, Source, open_model
+from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.align import stack
 from plangap.sources import folders
 from plangap.sources.batches import KeyedTable
 from plangap.sources.parquet import table_path
 from plangap.sources.pins import TermsChanged, pin_terms
-from plangap.sources.schemas import SCHEMAS
 from plangap.sources.versions import batches_in, current_version, new_version
 from plangap.sources.workspace import output_location, write_tables
 
@@ -77,7 +76,7 @@ def refresh_actuals_incremental(
 
     A scheduled run may end its last batch at `until`; the next one adds that time to the cutoffs.
     Lines that arrive after their period was applied form a further batch, so a rerun always equals
-    a full rebuild up to that time. For this the fact must be Parquet files that are only added to.
+    a full rebuild up to that time. For this the fact must be files that are only added to.
     If one that was taken in has changed or gone, the run stops with `TermsChanged`.
     """
     if cutoffs is None:
@@ -91,16 +90,14 @@ def refresh_actuals_incremental(
 
     intake = f"{location}/intake"
     _apply_intake(spark, table, intake)
-    _take_in(open_model(spark, source), year, periods, intake)
+    _take_in(open_model(spark, source).sales(year - 1, year), periods, intake)
     _apply_intake(spark, table, intake)
     return table.read()
 
 
-def _take_in(model: Model, year: int, periods: Sequence[Period], location: str) -> None:
+def _take_in(sales: DataFrame, periods: Sequence[Period], location: str) -> None:
     """Publish the sums of all lines that no earlier intake covers, if there can be any."""
-    spark, sales = model.spark, model.sales(year - 1, year)
-    files = spark.read.format("binaryFile").load(list(map(unquote, sales.inputFiles())))
-    files = files.select("path", "length", "modificationTime")
+    spark, files = sales.sparkSession, _input_files(sales)
     first_batch, n_covered, batches = 0, 0, []
     if earlier := current_version(spark, location):
         first_batch = batches_in(earlier).stop
@@ -108,9 +105,8 @@ def _take_in(model: Model, year: int, periods: Sequence[Period], location: str)
         if n_covered > len(periods):
             return
         if unseen := _unseen(files, earlier):
-            arrived = spark.read.schema(SCHEMAS["fact_sales"]).parquet(*unseen)
-            late = model.replacing(fact_sales=arrived).sales(year - 1, year)
-            late = _posted_between(late, None, periods[n_covered - 1][1])
+            arrived = sales.where(F.col("_metadata.file_path").isin(unseen))
+            late = _posted_between(arrived, None, periods[n_covered - 1][1])
             batches = [] if late.isEmpty() else [late.withColumn("batch_id", F.lit(first_batch))]
 
     next_batch, pending = first_batch + len(batches), periods[n_covered:]
@@ -126,12 +122,18 @@ def _take_in(model: Model, year: int, periods: Sequence[Period], location: str)
             folders.touch(spark, f"{folder}/n_periods/{len(periods)}")
 
 
+def _input_files(rows: DataFrame) -> DataFrame:
+    """The path, size and time of each file behind some rows. No file is opened for this."""
+    listing = rows.sparkSession.read.format("binaryFile").load([*map(unquote, rows.inputFiles())])
+    return listing.select("_metadata.*").select("file_path", "file_size", "file_modification_time")
+
+
 def _unseen(files: DataFrame, intake: str) -> list[str]:
     """The paths of the files that were not there at an earlier intake."""
     seen = files.sparkSession.read.schema(files.schema).parquet(table_path(intake, "files"))
     if gone := seen.subtract(files).first():
-        raise TermsChanged(f"{gone.path} was taken in and has changed; use a new output folder")
-    return [file.path for file in files.subtract(seen).collect()]
+        raise TermsChanged(f"{gone.file_path} has changed or gone; use a new output folder")
+    return [file.file_path for file in files.subtract(seen).collect()]
 
 
 def _apply_intake(spark: SparkSession, table: KeyedTable, location: str) -> None:

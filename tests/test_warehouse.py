@@ -193,6 +193,12 @@ def test_a_rerun_folds_in_new_files_whenever_their_lines_were_posted(
         refresh()
 
 
+def test_a_refresh_takes_lines_that_are_not_in_files(spark):
+    lines = spark.createDataFrame([sale(1, 20250310, 100)], SCHEMAS["fact_sales"])
+    refreshed = refresh_actuals_incremental(spark, Model(spark, fact_sales=lines), cutoffs=[])
+    assert rows_of(refreshed) == [(1, 2025, 3, 1, 100, 100, 0)]
+
+
 def test_a_rebuild_writes_reports_that_agree_with_its_own_model(spark, small, output_dir):
     full_rebuild(spark, small, output_dir=output_dir)
     folder = Path(current_version(spark, f"{output_dir}/rebuild"))
