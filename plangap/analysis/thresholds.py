@@ -14,6 +14,7 @@ from plangap.functions.money import total
 from plangap.functions.variance import is_beyond, tolerance_needed, variance_pct
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators.grains import REGION_GRAINS, at_grains
+from plangap.operators.running import running_totals
 
 CANDIDATE_THRESHOLDS = range(5, 101, 5)
 
@@ -84,17 +85,14 @@ def size_banded(cells: DataFrame) -> DataFrame:
 def fit_thresholds(cells: DataFrame, coverage_pct: int) -> DataFrame:
     """Per area and size band, the least whole threshold that so many of the cells stay within.
 
-    The quantile is exact, and its window runs over a histogram of whole percentages, not cells.
+    The quantile is exact. It comes from the running total of a histogram of whole percentages.
     """
-    band = "PARTITION BY area, size_band"
     histogram = cells.groupBy("area", "size_band", tolerance_needed().alias("needed")).count()
-    is_enough = F.expr(
-        f"100 * sum(count) OVER ({band} ORDER BY needed)"
-        f" >= {coverage_pct} * sum(count) OVER ({band})"
+    counted = running_totals(
+        histogram, ["needed"], {"n_within": "count"}, {"n_cells": "count"}, by=["area", "size_band"]
     )
     return (
-        histogram.withColumn("is_enough", is_enough)
-        .where("is_enough")
+        counted.where(f"100 * n_within >= {coverage_pct} * n_cells")
         .groupBy("area", "size_band")
         .agg(F.expr("bigint(min(needed)) AS learned"))
     )
