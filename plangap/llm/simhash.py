@@ -23,7 +23,7 @@ from plangap.llm.rows import ROW_KEY, among, are_few, keyed_texts, without
 from plangap.llm.tasks import map_batches, map_texts, ranges, runs_of_weight
 from plangap.llm.tiles import deal_tiles, merge_links
 from plangap.operators.lookup import join_lines
-from plangap.sources.workspace import stage, stage_counted
+from plangap.sources.workspace import stage, stage_observed
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
@@ -67,20 +67,29 @@ def simhash_groups(
     return group_fingerprints(stage(prints), max_distance, chunk_rows)
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = 3, chunk_rows: int = 512) -> DataFrame:
-    """Add `component_id` to stored rows of doc_id and fingerprint. Equal ones are indexed once."""
+def group_fingerprints(prints: DataFrame, max_distance: int, chunk_rows: int) -> DataFrame:
+    """Add `component_id` to stored rows of doc_id and fingerprint.
+
+    Equal fingerprints are indexed once, and only those with a copy or a link are joined back.
+    """
     if not 0 <= max_distance < 8:
         raise ValueError("only a distance of 0 to 7 bits guarantees an equal byte")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    classes, n_classes = stage_counted(classes.where("node IS NOT NULL"))
-    members, n_members = connected_components(_links(classes, max_distance, chunk_rows))
-    members = F.broadcast(members) if are_few(n_members) else members
-    components = classes.join(members, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    classes, [n_copied] = stage_observed(
+        prints.groupBy("fingerprint")
+        .agg(F.expr("min(doc_id) AS node"), F.expr("count(*) > 1 AS is_copied"))
+        .where("node IS NOT NULL"),
+        "count_if(is_copied)",
+    )
+    links = _links(classes.drop("is_copied"), max_distance, chunk_rows)
+    members, n_members = connected_components(links)
+    shared = (
+        classes.join(F.broadcast(members) if are_few(n_members) else members, "node", "left")
+        .where("is_copied OR component IS NOT NULL")
+        .selectExpr("fingerprint", "coalesce(component, node) AS component")
     )
-    prints, is_small = prints.drop("component_id"), are_few(n_classes)
-    grouped = join_lines(prints, components, ["fingerprint"], "doc_id", "left", is_small=is_small)
-    return grouped.select(*prints.columns, "component_id")
+    is_small = are_few(n_copied + n_members)
+    grouped = join_lines(prints, shared, ["fingerprint"], "doc_id", "left", is_small=is_small)
+    return grouped.selectExpr(*prints.columns, "coalesce(component, doc_id) AS component_id")
 
 
 def drop_near_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:

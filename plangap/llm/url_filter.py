@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plangap.llm.components import connected_components
 from plangap.llm.rows import are_few
 from plangap.operators.lookup import join_lines
-from plangap.sources.workspace import stage, stage_counted, stage_observed
+from plangap.sources.workspace import stage, stage_observed
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -75,11 +75,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         .withColumn("component", F.coalesce("component", "node"))
         .drop("node")
     )
-    blocks, n_blocks = stage_counted(
-        classed.where("verdict = 'block'").groupBy("component").agg(F.min("rule").alias("cause"))
+    blocks = stage(
+        classed.where("verdict = 'block' OR (verdict IS NULL AND is_page)")
+        .groupBy("component")
+        .agg(F.expr("min(rule) AS cause"), F.expr("bool_or(rule IS NULL) AS has_open_page"))
+        .where("cause IS NOT NULL AND has_open_page")
     )
-    judged = classed.where("is_page")
-    judged = join_lines(judged, blocks, ["component"], "row_id", "left", is_small=are_few(n_blocks))
+    judged = join_lines(classed.where("is_page"), blocks, ["component"], "row_id", "left")
     return judged.selectExpr(
         "page_id",
         "url",

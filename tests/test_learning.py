@@ -10,6 +10,7 @@ from plangap import Model
 from plangap.analysis.estimates import flash_revenue_estimate
 from plangap.analysis.noise import variance_noise_bands
 from plangap.functions.money import as_money
+from plangap.learning import patterns
 from plangap.learning.effects import region_month_effects
 from plangap.learning.forecast import forecast_revenue
 from plangap.learning.formula_fit import fit_opex_formula
@@ -228,6 +229,16 @@ def test_rare_patterns_are_found_among_many_ordinary_departments(spark):
     }
 
 
+def test_a_cluster_that_ends_up_empty_is_seeded_again(spark, monkeypatch, small):
+    draw, far_apart = patterns._with_more_centres, np.array([[0.0] * 12, [999.0] * 12])
+
+    def start_badly(profiles, centres, k, seed):
+        return draw(profiles, centres, k, seed) if centres else far_apart
+
+    monkeypatch.setattr(patterns, "_with_more_centres", start_badly)
+    assert set(rows_of(cluster_spend_patterns(spark, small, k=2), "cluster")) == {(1,), (2,)}
+
+
 def test_the_overspend_warning_ranks_and_is_calibrated(spark, large):
     result = predict_year_end_overspend(spark, large)
     outcomes = query(
