@@ -105,7 +105,7 @@ def identify_languages(
     docs: DataFrame,
     known_language: Column | str = "lang",
     min_score: float = 0.5,
-    error_cost: float = 4.0,
+    error_cost: float = 1.0,
     max_rows: int = 4000,
     max_bytes: int = 16 * 2**20,
 ) -> DataFrame:
@@ -115,7 +115,8 @@ def identify_languages(
     `known_language` is not null. A prediction depends on nothing but the text. The threshold is
     calibrated on all other rows with a known language: it is the cheapest from `min_score` up, if
     accepting a wrong language costs `error_cost` times as much as rejecting a right one. A row is
-    rejected if its score is below that.
+    rejected if its score is below that. By default the threshold thus rises only past scores whose
+    guesses are mostly wrong, which keeps short texts and those that quote another language.
 
     Texts of any length are read whole. One that is null, empty or without a letter is 'und' with a
     score of 0, and rejected; so is every text if no language is known. Ties go to the language

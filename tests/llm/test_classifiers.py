@@ -81,6 +81,21 @@ def test_held_out_languages_of_the_sample_corpus(spark, medium):
     assert held_out.selectExpr("avg(int(lang_pred = lang AND NOT rejected))").first()[0] > 0.98
 
 
+def test_uncertain_languages_are_rejected_only_as_far_as_errors_are_costly(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 40, one), one) for n, one in enumerate(["aa", "bb"] * 1500)]
+    # Texts that lean towards the first language, which is the right one for two in three.
+    mixed = (f"{prose(rng, 330, 'aa')} {prose(rng, 200, 'bb')}" for _ in range(90))
+    rows += [(3000 + n, text, "aa" if n % 3 else "bb") for n, text in enumerate(mixed)]
+
+    def rejected(**options) -> list[int]:
+        found = identify_languages(documents(spark, rows), max_rows=300, **options)
+        return [row.doc_id for row in found.where("rejected").collect()]
+
+    strictly = rejected(error_cost=10)
+    assert len(rejected()) < 10 and len(strictly) > 60 and min(strictly) >= 3000
+
+
 def test_a_learning_step_follows_the_gradient_of_the_loss():
     rng = random.Random(2)
     texts = [insulting(rng, prose(rng, 150)), prose(rng, 150)] * 2
