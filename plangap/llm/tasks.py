@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 
 _PACKAGE = Path(__file__).parents[1]
 
+# Each task holds its batch several times outside the heap, and texts fill Spark's default of 64 MB.
+_BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, unless it came as an archive."""
@@ -32,8 +36,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for a function that needs this library."""
-    ship_package(rows.sparkSession)
+    """`mapInArrow` for a function that needs this library.
+
+    A session that has not chosen a size for Arrow batches is given one that suits texts.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    ship_package(spark)
     return rows.mapInArrow(function, schema)
 
 
