@@ -1,6 +1,6 @@
 """Sharing costs and sales among regions by their allocation weights."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total
@@ -8,6 +8,7 @@ from plangap.functions.periods import IS_CALENDAR_MONTH, every_month
 from plangap.model import PLAN_YEAR, Source, open_model
 from plangap.operators import allocation
 from plangap.operators.align import align, stack, zero_filled
+from plangap.operators.running import running_totals
 from plangap.sources.workspace import stage
 
 
@@ -20,23 +21,20 @@ def usable_weights(region_weights: DataFrame, *grain: str) -> DataFrame:
 def weight_buckets(spark: SparkSession, source: Source) -> DataFrame:
     """Lay the region weights end to end as half-open intervals, within each year and overall."""
     weights = usable_weights(open_model(spark, source).table("region_weights"), "year", "region_id")
-    buckets = allocation.weight_buckets(weights, ["region_id"], by=["year"])
-    # This window has no partitions, and sees one row per year.
-    earlier_years = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    year_starts = (
-        weights.groupBy("year")
-        .agg(F.expr("sum(weight) AS total"))
-        .select("year", F.zeroifnull(F.sum("total").over(earlier_years)).alias("year_start"))
+    overall = running_totals(weights, ["year", "region_id"], {"overall_upper": "weight"})
+    overall = overall.withColumn("overall_lower", F.expr("overall_upper - weight"))
+    years = overall.groupBy("year").agg(
+        F.expr("min(overall_lower) AS year_start"), F.expr("sum(weight) AS total")
     )
-    return buckets.join(stage(year_starts), "year").selectExpr(
+    return overall.join(stage(years), "year").selectExpr(
         "year",
         "region_id",
         "weight",
-        "lower_bound",
-        "upper_bound",
+        "overall_lower - year_start AS lower_bound",
+        "overall_upper - year_start AS upper_bound",
         "total",
-        "year_start + lower_bound AS overall_lower",
-        "year_start + upper_bound AS overall_upper",
+        "overall_lower",
+        "overall_upper",
     )
 
 
