@@ -57,10 +57,14 @@ def test_a_table_that_lacks_a_column_is_refused_by_the_jobs_that_read_it(data_di
 
 def test_a_job_can_clean_up_what_it_staged(spark, small, output_dir):
     scratch = Path(shared_folder(spark).removeprefix("file:"))
-    staged_before = set(scratch.rglob("stage-*"))
+    # Other applications may be staging in the same folder.
+    own_tables = f"*{spark.sparkContext.applicationId}/**/stage-*"
+    staged_before = set(scratch.glob(own_tables))
     cli.main(["softening_regions", small, "--save", output_dir, "--clean-up"])
     assert pq.read_table(current_version(spark, output_dir)).num_rows > 0
-    assert set(scratch.rglob("stage-*")) == staged_before
+    assert set(scratch.glob(own_tables)) == staged_before
+    cli.main(["softening_regions", small, "--save", output_dir])
+    assert set(scratch.glob(own_tables)) > staged_before
 
 
 def test_any_result_can_be_saved(spark, small, output_dir):
