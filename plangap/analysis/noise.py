@@ -58,14 +58,15 @@ def variance_noise_bands(
     """
     revenue = open_model(spark, source).revenue(year)
     summary = stage(revenue.all_cells(F.expr("count(actual) AS n_lines")))
-    low, high = _band_ends("sort_array(collect_list(revenue))")
+    low, high = (f"ordered[int({quantile} * size(ordered))]" for quantile in BAND)
     bands = (
         _resampled_parts(revenue.actuals, summary, seed)
         .selectExpr(*CELL, "posexplode(revenues) AS (resample, revenue)")
         .groupBy(*CELL, "resample")
         .agg(F.expr("sum(CAST(revenue AS decimal(28, 2))) AS revenue"))
         .groupBy(*CELL)
-        .agg(F.expr(f"{low} AS low"), F.expr(f"{high} AS high"))
+        .agg(F.expr("sort_array(collect_list(revenue)) AS ordered"))
+        .selectExpr(*CELL, f"{low} AS low", f"{high} AS high")
     )
     cells = revenue.labelled(keep_planned(summary)).where("budget > 0")
     is_beyond_noise = f"low_pct > {REVENUE.tolerance} OR high_pct < -{REVENUE.tolerance}"
@@ -90,35 +91,32 @@ def _resampled_parts(lines: DataFrame, summary: DataFrame, seed: int) -> DataFra
     large = summary.where(f"n_lines > {_LINES_PER_PART}")
     large = large.selectExpr(*CELL, f"ceil(n_lines / {_LINES_PER_PART}) AS n_parts")
     lines = lines.selectExpr(*CELL, f"xxhash64(bigint({seed}), transaction_id) AS draw", "actual")
-    ends = f"array({', '.join(_band_ends('sort_array(revenues)'))})"
+    revenues = _poisson_resampler()("lines.draw", "lines.amount", F.isnull("part"))
     return (
         join_lines(lines, large, CELL, "draw", "left")
         .groupBy(*CELL, F.expr("pmod(draw, n_parts) AS part"))
         .agg(F.expr("sort_array(collect_list(struct(draw, double(actual) AS amount))) AS lines"))
-        .withColumn("revenues", _poisson_resampler()("lines.draw", "lines.amount"))
-        .withColumn("revenues", F.expr(f"if(part IS NULL, {ends}, revenues)"))
+        .withColumn("revenues", revenues)
     )
 
 
-def _band_ends(ordered: str) -> list[str]:
-    return [f"{ordered}[int({quantile} * size({ordered}))]" for quantile in BAND]
-
-
-def _poisson_resampler() -> Callable[[str, str], Column]:
-    """A vectorised function from lists of draws and amounts to their resampled sums."""
+def _poisson_resampler() -> Callable[[str, str, Column], Column]:
+    """A vectorised function from draws and amounts to resampled sums, or a whole cell's band."""
+    ends = [int(quantile * _RESAMPLES) for quantile in BAND]
     chances = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
     count_of = np.searchsorted(chances, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
     steps = np.arange(_RESAMPLES // 4, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
-    def resample(draws: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    def resample(draws: np.ndarray, amounts: np.ndarray, is_whole: bool) -> np.ndarray:
         # Each draw seeds a SplitMix64 sequence, and every 16 bits of that pick a count.
         bits = draws.view(np.uint64)[:, None] + steps
         bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
         bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
-        return amounts @ count_of.take((bits ^ bits >> 31).view(np.uint16))
+        sums = amounts @ count_of.take((bits ^ bits >> 31).view(np.uint16))
+        return np.sort(sums)[ends] if is_whole else sums
 
     @F.pandas_udf("array<double>")
-    def resampled(draws: pd.Series, amounts: pd.Series) -> pd.Series:
-        return pd.Series(list(map(resample, draws, amounts)))
+    def resampled(draws: pd.Series, amounts: pd.Series, is_whole: pd.Series) -> pd.Series:
+        return pd.Series(list(map(resample, draws, amounts, is_whole)))
 
     return resampled
