@@ -28,6 +28,7 @@ from plangap.sources.workspace import stage, stage_observed
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 _PAIRS_AT_ONCE = 2**19
+_MATCHES_AT_ONCE = 2**17
 _TILE = ("anchor", "anchor_bytes", "low", "high")
 
 
@@ -125,9 +126,10 @@ def _links(classes: DataFrame, max_distance: int, chunk_rows: int) -> DataFrame:
 def _link_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entries, tiles in _whole_tiles(batches):
         prints = entries["fingerprint"].to_numpy().view("<u8")
-        left, right = _candidates(prints, entries["anchor"].to_numpy(), tiles, 8 - max_distance)
-        near = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
-        roots = merge_links(np.arange(len(entries)), left[near], right[near])
+        anchor, roots = entries["anchor"].to_numpy(), np.arange(len(entries))
+        for left, right in _candidates(prints, anchor, tiles, 8 - max_distance):
+            near = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
+            roots = merge_links(roots, left[near], right[near])
         linked = np.flatnonzero(roots != np.arange(len(entries)))
         nodes = entries["node"]
         yield pa.record_batch({"a": nodes.take(roots[linked]), "b": nodes.take(linked)})
@@ -135,8 +137,8 @@ def _link_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterato
 
 def _candidates(
     prints: np.ndarray, anchor: np.ndarray, tiles: np.ndarray, min_matches: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows within a tile whose tally of shared positional bytes is high enough."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few rows at a time, the later rows of their tile that share enough positional bytes."""
     # All rows of a tile share its anchor's bytes, so these count without being listed. One stays
     # listed if the anchor alone is enough, since a pair is found only through some list.
     credited = np.array(anchors(min_matches))[anchor, : min_matches - 1]
@@ -147,9 +149,12 @@ def _candidates(
 
     following = np.arange(1, len(rows) + 1)
     n_later = np.searchsorted(lists, lists, side="right") - following
-    shared = np.repeat(rows, n_later) * len(prints) + rows[ranges(following, n_later)]
-    pairs, tally = np.unique(shared, return_counts=True)
-    return np.divmod(pairs[tally + credited.shape[1] >= min_matches], len(prints))
+    n_matches = np.bincount(rows, n_later).astype(np.int64)
+    for first, end in runs_of_weight(n_matches, _MATCHES_AT_ONCE):
+        own = np.flatnonzero((rows >= first) & (rows < end))
+        left, right = np.repeat(rows[own], n_later[own]), rows[ranges(following[own], n_later[own])]
+        pairs, tally = np.unique(left * len(prints) + right, return_counts=True)
+        yield np.divmod(pairs[tally + credited.shape[1] >= min_matches], len(prints))
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
