@@ -54,6 +54,16 @@ def test_clustered_fingerprints(spark, settings, max_distance, chunk_rows):
     assert dict(found) == all_pairs_components(prints, max_distance)
 
 
+def test_a_tile_too_full_for_one_tally_loses_no_link(spark):
+    # All share their low half, and so their tiles. Links are so sparse that nearly each one counts.
+    rng = random.Random(9)
+    prints = [(n, sum(1 << bit for bit in rng.sample(range(32, 63), 5))) for n in range(700)]
+    stored = spark.createDataFrame(prints, "doc_id long, fingerprint long")
+    found = dict(rows_of(group_fingerprints(stored, 3, 1024), "doc_id", "component_id"))
+    assert found == all_pairs_components(prints, 3)
+    assert 350 < len(set(found.values())) < 650
+
+
 def test_odd_rows_have_their_fingerprint_and_component(spark, no_broadcasts):
     rows = awkward_rows()
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
