@@ -43,7 +43,7 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item
     shorter than a window is one window. The windows are measured and broadcast in blocks of about
-    `block_bytes`; a larger benchmark takes more scans, and gives the same result.
+    `block_bytes`, one at a time; a larger benchmark takes more scans, and gives the same result.
 
     Texts of any length are read whole. A null or empty text has no words, and such an item no
     window. Rows that repeat both id and text give one row, and a null id is an id like any other.
@@ -56,8 +56,10 @@ def find_contamination(
     n_bytes, widths = windows.selectExpr(f"sum({_WINDOW_BYTES})", "collect_set(width)").first()
     n_blocks = -(-(n_bytes or 1) // block_bytes)
     places = _document_shingles(docs, sorted(widths) or [_SHINGLE_WORDS])
-    blocks = (windows.where(f"pmod(xxhash64(passage), {n_blocks}) = {n}") for n in range(n_blocks))
-    found = reduce(DataFrame.union, (_occurrences(places, block) for block in blocks))
+    blocks = [windows.where(f"pmod(xxhash64(passage), {n_blocks}) = {n}") for n in range(n_blocks)]
+    # A query holds all its broadcasts at once, so each further block gets a query of its own.
+    hits = [stage(_occurrences(places, block).where("span IS NOT NULL")) for block in blocks[1:]]
+    found = reduce(DataFrame.union, hits, _occurrences(places, blocks[0]))
     return (
         found.groupBy(*ROW_KEY, "n_words")
         .agg(

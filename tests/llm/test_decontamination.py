@@ -70,6 +70,16 @@ def test_a_tiny_vocabulary_makes_many_candidates_and_no_false_hit(spark):
     assert outcome(search(spark, rows, items)) == brute_force(rows, items)
 
 
+def test_no_query_broadcasts_more_than_one_block_of_windows(spark, stored_plans):
+    rng = random.Random(6)
+    items = [(n, prose(rng, 30)) for n in range(4)]
+    result = search(spark, items, items, block_bytes=2**13)
+    assert outcome(result) == brute_force(items, items)
+    plans = [*stored_plans, physical_plan(result.select("*"))]
+    searches = [len(re.findall(r"Join condition: .*slice\(words", plan)) for plan in plans]
+    assert sum(searches) > 1 and max(searches) == 1
+
+
 def test_spans_name_the_words_of_each_occurrence_and_no_python_runs(spark):
     result = search(spark, [(1, "x a b c x a b")], [(9, "a b c")], window_words=2)
     assert [tuple(span) for span in result.first().spans] == [(1, 3), (2, 4), (5, 7)]
