@@ -6,11 +6,13 @@ pairs that reach that minimum have their bits compared.
 
 One list for the whole corpus would hold a 256th of it. The index is therefore sharded by *anchors*,
 a few positional bytes taken together, chosen so that every pair with the minimum shares one.
+Billions of fingerprints get wider anchors, which make smaller shards and find the same pairs.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,11 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 _PAIRS_AT_ONCE = 2**19
 _MATCHES_AT_ONCE = 2**17
+_SHARDS_OF_THREE_BYTES = 256**3
 _TILE = ("anchor", "anchor_bytes", "low", "high")
 
+Anchors = list[tuple[int, ...]]
+
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
     """The SimHash of a text as a signed 64-bit number; 0 if the text has no word.
@@ -75,13 +80,15 @@ def group_fingerprints(prints: DataFrame, max_distance: int, chunk_rows: int) ->
     """
     if not 0 <= max_distance < 8:
         raise ValueError("only a distance of 0 to 7 bits guarantees an equal byte")
-    classes, [n_copied] = stage_observed(
+    classes, [n_classes, n_copied] = stage_observed(
         prints.groupBy("fingerprint")
         .agg(F.expr("min(doc_id) AS node"), F.expr("count(*) > 1 AS is_copied"))
         .where("node IS NOT NULL"),
+        "count(*)",
         "count_if(is_copied)",
     )
-    links = _links(classes.drop("is_copied"), max_distance, chunk_rows)
+    shard_by = anchors(8 - max_distance, wide=n_classes > _SHARDS_OF_THREE_BYTES * chunk_rows)
+    links = _links(classes.drop("is_copied"), shard_by, max_distance, chunk_rows)
     members, n_members = connected_components(links)
     shared = (
         classes.join(F.broadcast(members) if are_few(n_members) else members, "node", "left")
@@ -104,30 +111,36 @@ def drop_near_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return single.union(among(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def anchors(min_matches: int) -> list[tuple[int, ...]]:
+def anchors(min_matches: int, wide: bool = False) -> Anchors:
     """Sets of byte positions such that any `min_matches` positions include one of the sets.
 
-    One half of a fingerprint has at least half of the matches.
+    One half of a fingerprint has at least half of the matches. Where that gives 8 sets of three
+    positions, `wide` gives 14 sets of four: among any five of 0 to 7, the XOR of some four is 0.
     """
     size = -(-min_matches // 2)
+    if wide and size == 3:
+        return [chosen for chosen in combinations(range(8), 4) if reduce(xor, chosen) == 0]
     return [chosen for half in (range(4), range(4, 8)) for chosen in combinations(half, size)]
 
 
-def _links(classes: DataFrame, max_distance: int, chunk_rows: int) -> DataFrame:
-    masks = (sum(0xFF << 8 * position for position in one) for one in anchors(8 - max_distance))
+def _links(classes: DataFrame, shard_by: Anchors, max_distance: int, chunk_rows: int) -> DataFrame:
+    masks = (sum(0xFF << 8 * position for position in one) for one in shard_by)
     masked = ", ".join(f"fingerprint & {np.uint64(mask).astype(np.int64)}L" for mask in masks)
     entries = classes.selectExpr("*", f"posexplode(array({masked})) AS (anchor, anchor_bytes)")
     tiles = deal_tiles(entries, ["anchor", "anchor_bytes"], "fingerprint", chunk_rows)
     ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
     node_type = classes.schema["node"].dataType.simpleString()
-    return map_batches(ordered, partial(_link_tiles, max_distance), f"a {node_type}, b {node_type}")
+    link = partial(_link_tiles, shard_by, max_distance)
+    return map_batches(ordered, link, f"a {node_type}, b {node_type}")
 
 
-def _link_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(
+    shard_by: Anchors, max_distance: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for entries, tiles in _whole_tiles(batches):
         prints = entries["fingerprint"].to_numpy().view("<u8")
-        anchor, roots = entries["anchor"].to_numpy(), np.arange(len(entries))
-        for left, right in _candidates(prints, anchor, tiles, 8 - max_distance):
+        anchored, roots = np.array(shard_by)[entries["anchor"].to_numpy()], np.arange(len(entries))
+        for left, right in _candidates(prints, anchored, tiles, 8 - max_distance):
             near = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
             roots = merge_links(roots, left[near], right[near])
         linked = np.flatnonzero(roots != np.arange(len(entries)))
@@ -136,12 +149,12 @@ def _link_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterato
 
 
 def _candidates(
-    prints: np.ndarray, anchor: np.ndarray, tiles: np.ndarray, min_matches: int
+    prints: np.ndarray, anchored: np.ndarray, tiles: np.ndarray, min_matches: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few rows at a time, the later rows of their tile that share enough positional bytes."""
     # All rows of a tile share its anchor's bytes, so these count without being listed. One stays
     # listed if the anchor alone is enough, since a pair is found only through some list.
-    credited = np.array(anchors(min_matches))[anchor, : min_matches - 1]
+    credited = anchored[:, : min_matches - 1]
     rows, positions = np.nonzero((credited[:, :, None] != np.arange(8)).all(axis=1))
     lists = (tiles[rows] * 8 + positions) * 256 + prints.view(np.uint8)[rows * 8 + positions]
     order = np.argsort(lists, kind="stable")

@@ -34,14 +34,22 @@ def all_pairs_components(prints: list[tuple[int, int]], max_distance: int) -> di
     return smallest_reachable(dict(prints), links)
 
 
+@pytest.fixture(params=["narrow anchors", "wide anchors"])
+def either_anchors(request, monkeypatch):
+    """Run a test as it is, and again with the index of a corpus of billions."""
+    if request.param == "wide anchors":
+        monkeypatch.setattr("plangap.llm.simhash._SHARDS_OF_THREE_BYTES", 0)
+
+
+@pytest.mark.parametrize("wide", [False, True])
 @pytest.mark.parametrize("min_matches", range(1, 9))
-def test_any_minimum_of_equal_bytes_includes_an_anchor(min_matches):
+def test_any_minimum_of_equal_bytes_includes_an_anchor(min_matches, wide):
     for equal in combinations(range(8), min_matches):
-        assert any(set(anchor) <= set(equal) for anchor in anchors(min_matches))
+        assert any(set(anchor) <= set(equal) for anchor in anchors(min_matches, wide))
 
 
 @pytest.mark.parametrize(("max_distance", "chunk_rows"), [(3, 512), (3, 8), (7, 64)])
-def test_clustered_fingerprints(spark, settings, max_distance, chunk_rows):
+def test_clustered_fingerprints(spark, settings, either_anchors, max_distance, chunk_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     rng, values = random.Random(max_distance), []
     for size in [150, *[5] * 40]:
@@ -54,7 +62,7 @@ def test_clustered_fingerprints(spark, settings, max_distance, chunk_rows):
     assert dict(found) == all_pairs_components(prints, max_distance)
 
 
-def test_a_tile_too_full_for_one_tally_loses_no_link(spark):
+def test_a_tile_too_full_for_one_tally_loses_no_link(spark, either_anchors):
     # All share their low half, and so their tiles. Links are so sparse that nearly each one counts.
     rng = random.Random(9)
     prints = [(n, sum(1 << bit for bit in rng.sample(range(32, 63), 5))) for n in range(700)]
