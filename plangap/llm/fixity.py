@@ -75,14 +75,16 @@ def hash_replica(spark: SparkSession, folder: str, output_dir: str | None = None
 def compare_trees(trees: dict[str, DataFrame]) -> DataFrame:
     """The records in which named replicas differ, one row for each replica that is at fault.
 
-    Returns replica, file, offset, length, target_uri, problem, expected_digest, found_digest and
-    `repair_from`, a replica that is right. What belongs at an offset is settled by a vote, in which
-    a sound record beats any number of damaged ones. Ties go to a record over none, and then to
-    the replica named first.
+    Returns replica, file, offset, length, target_uri, problem, expected_digest, found_digest,
+    `repair_from`, a replica that is right, and `only_moved`. What belongs at an offset is settled
+    by a vote, in which a sound record beats any number of damaged ones. Ties go to a record over
+    none, and then to the replica named first.
 
     The problem is 'corrupt' for bytes that are no record, 'altered' for another record than
     expected, 'missing' if nothing begins there, and 'unexpected' if nothing should. Bytes that are
-    inserted or removed move all later records of their file, which are then reported too.
+    inserted or removed move all later records of their file, which are then reported too. Such rows
+    are `only_moved`: every replica has their records in that file, intact and equally often. The
+    other rows are where bytes were lost, added or changed.
 
     An empty or absent file lacks all its records. Equal replicas give no rows, even if they are
     empty or equally damaged; the latter shows in a root that is not `is_sound`.
@@ -100,7 +102,8 @@ def compare_trees(trees: dict[str, DataFrame]) -> DataFrame:
         children = nodes.where(f"level = {level}")
         children = children.withColumn("parent", F.expr(f"offset - offset % {range_bytes}"))
         suspects = children.join(parents, ["file", "parent"], "left_semi")
-    return _faults(suspects, list(trees))
+    suspects = stage(suspects)
+    return _with_moves(_faults(suspects, list(trees)), suspects, len(trees))
 
 
 def tree_nodes(file: WarcFile) -> Iterator[Node]:
@@ -168,3 +171,18 @@ def _faults(records: DataFrame, replicas: list[str]) -> DataFrame:
             "if(expected.is_sound <=> false, NULL, repair_from) AS repair_from",
         )
     )
+
+
+def _with_moves(faults: DataFrame, records: DataFrame, n_replicas: int) -> DataFrame:
+    """Add `only_moved`. Only `records` of differing branches count, as the others cancel out."""
+    counts = f"array({', '.join(f'count_if(rank = {rank})' for rank in range(n_replicas))})"
+    is_everywhere = F.expr(f"bool_and(is_sound) AND array_min({counts}) = array_max({counts})")
+    held = records.groupBy("file", F.lower(F.hex("digest"))).agg(is_everywhere)
+    marked = faults
+    for side in ("expected", "found"):
+        # An absent record gets a key of its own, so that a lost file's rows do not share one.
+        keyed = marked.withColumn("key", F.expr(f"coalesce({side}_digest, string(offset))"))
+        known = held.toDF("file", "key", f"{side}_is_everywhere")
+        marked = keyed.join(known, ["file", "key"], "left")
+    only_moved = "expected_is_everywhere IS NOT FALSE AND found_is_everywhere IS NOT FALSE"
+    return marked.selectExpr(*faults.columns, f"{only_moved} AS only_moved")

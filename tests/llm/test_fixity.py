@@ -80,6 +80,33 @@ def test_each_kind_of_damage_is_located_in_the_right_replica(spark, tmp_path):
     ]
 
 
+def test_damage_is_told_from_the_records_that_it_only_moved(spark, tmp_path):
+    plain = [record(n, b"x" * (5000 + 7 * n)) for n in range(100)]
+    replicas = store(
+        tmp_path,
+        first={"a.warc": [*plain[:10], b"stray bytes", *plain[10:]], "b.warc": plain},
+        second={"a.warc": plain, "b.warc": [*plain[:40], *plain[41:]]},
+        third={"a.warc": plain, "b.warc": plain},
+    )
+    at = list(accumulate(map(len, plain), initial=0))
+    faults = audit_replicas(spark, replicas).collect()
+    assert sorted((r.replica, r.file, r.offset, r.problem) for r in faults if not r.only_moved) == [
+        ("first", "a.warc", at[10], "corrupt"),
+        ("second", "b.warc", at[40], "altered"),
+    ]
+    assert {(r.file, r.target_uri) for r in faults if r.only_moved} == {
+        (name, f"http://a.org/{n}")
+        for name, first in (("a.warc", 10), ("b.warc", 41))
+        for n in range(first, 100)
+    }
+
+
+def test_a_lost_copy_of_a_repeated_record_has_not_just_moved(spark, tmp_path):
+    replicas = store(tmp_path, whole={"a.warc": [record(1)] * 2}, cut={"a.warc": [record(1)]})
+    faults = rows_of(audit_replicas(spark, replicas), "replica", "problem", "only_moved")
+    assert faults == [("cut", "missing", False)]
+
+
 def test_records_below_equal_nodes_are_never_compared(spark, tmp_path):
     tree = hash_replica(spark, store(tmp_path, only={"a.warc": [record(1)]})["only"])
     forged = tree.withColumn("digest", F.expr("if(level = 0, X'00', digest)"))
