@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def table_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The path, length and time of change of every file of some tables, none of which is opened."""
+    paths = [table_path(folder, name) for name in names]
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that arrive in it."""
     path = table_path(folder, name)

@@ -34,8 +34,22 @@ def new_version(spark: SparkSession, location: str, batches: range | None = None
     taken = [int(_VERSION.match(name)[1]) for name in _version_names(spark, location)]
     folder = f"{location}/v{max(taken, default=0) + 1:08d}-{uuid4().hex[:8]}{suffix}"
     yield folder
-    folders.touch(spark, f"{folder}/{PUBLISHED_MARKER}")
-    _log.info("published %s", folder)
+    _publish(spark, folder)
+
+
+@contextmanager
+def resumed_version(spark: SparkSession, location: str, milestone: str) -> Iterator[str]:
+    """Like `new_version`, but go on in the last run's folder if it stopped after `milestone`.
+
+    A milestone is a file that a run puts into its folder when a costly part of the work is done.
+    """
+    last = next(iter(_newest_first(spark, location)), None)
+    if last and not _is_published(spark, last) and folders.exists(spark, f"{last}/{milestone}"):
+        yield last
+        _publish(spark, last)
+    else:
+        with new_version(spark, location) as folder:
+            yield folder
 
 
 @contextmanager
@@ -78,6 +92,11 @@ def superseded_versions(spark: SparkSession, location: str) -> list[str]:
     return [folder for folder in everything if live and folder < live[-1] and folder not in live]
 
 
+def _publish(spark: SparkSession, folder: str) -> None:
+    folders.touch(spark, f"{folder}/{PUBLISHED_MARKER}")
+    _log.info("published %s", folder)
+
+
 def _is_published(spark: SparkSession, folder: str) -> bool:
     return folders.exists(spark, f"{folder}/{PUBLISHED_MARKER}")
 

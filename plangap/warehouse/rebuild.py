@@ -14,10 +14,12 @@ from plangap.plans.derive import expand_assumptions, grow_prior_year
 from plangap.reports import variance
 from plangap.reports.dashboard import headline_figures
 from plangap.reports.exports import dashboard_extracts, export_extracts
+from plangap.sources import folders
 from plangap.sources.csv import write_report_csv
-from plangap.sources.parquet import read_table
-from plangap.sources.versions import publishing
-from plangap.sources.workspace import concurrently
+from plangap.sources.parquet import read_table, table_files
+from plangap.sources.pins import fingerprint
+from plangap.sources.versions import new_version, resumed_version
+from plangap.sources.workspace import concurrently, output_location
 from plangap.warehouse.load import copy_tables, store_tables
 
 _COPIED_TABLES = ("fact_sales", "actual_opex", "dim_region", "dim_department")
@@ -29,13 +31,23 @@ def full_rebuild(
     """Store the model, derive both plans, and write the reports, extracts and KPIs against them.
 
     Everything is published in one step at the end, so a run that stops leaves the previous
-    rebuild in force and can simply be started again. Returns the unrounded annual variances.
+    rebuild in force and can simply be started again. If it had stored the model, and the year and
+    the input files are still the same, the next run goes on from there and copies no fact again.
+
+    A published rebuild holds the folder `model`, and all else in the current version of `results`.
+    Returns the unrounded annual variances.
     """
-    with publishing(spark, output_dir, "rebuild") as folder:
-        model = build_model(spark, data_dir, f"{folder}/model", year)
-        revenue, opex = concurrently(spark, Book.summarised, model.books(year))
-        writers = write_reports, write_dashboard_files
-        concurrently(spark, lambda write: write(spark, revenue, opex, folder), writers)
+    inputs = fingerprint(table_files(spark, data_dir, (*_COPIED_TABLES, "opex_assumptions")))
+    stored = f"_MODEL_OF_{year}_FROM_{inputs}"
+    with resumed_version(spark, output_location(spark, output_dir, "rebuild"), stored) as folder:
+        if not folders.exists(spark, f"{folder}/{stored}"):
+            build_model(spark, data_dir, f"{folder}/model", year)
+            folders.touch(spark, f"{folder}/{stored}")
+        books = Model(spark, f"{folder}/model").books(year)
+        revenue, opex = concurrently(spark, Book.summarised, books)
+        with new_version(spark, f"{folder}/results") as results:
+            writers = write_reports, write_dashboard_files
+            concurrently(spark, lambda write: write(spark, revenue, opex, results), writers)
     annual = stack_variances(
         {
             REVENUE.name: flag_symmetric(revenue.annual_cells(), REVENUE.tolerance),
@@ -47,17 +59,15 @@ def full_rebuild(
     )
 
 
-def build_model(spark: SparkSession, data_dir: str, folder: str, year: int) -> Model:
+def build_model(spark: SparkSession, data_dir: str, folder: str, year: int) -> None:
     """Store the actuals and their dimensions, the calendar and the two derived plans."""
     copy_tables(spark, data_dir, folder, _COPIED_TABLES)
-    model = Model(spark, folder)
     store_tables(
         folder,
         dim_date=calendar_days(spark, date(year - 1, 1, 1), date(year, 12, 31)),
-        budget_revenue=grow_prior_year(model.sales(year - 1), year),
+        budget_revenue=grow_prior_year(Model(spark, folder).sales(year - 1), year),
         budget_opex=expand_assumptions(read_table(spark, data_dir, "opex_assumptions"), year),
     )
-    return model
 
 
 def write_reports(spark: SparkSession, revenue: Book, opex: Book, folder: str) -> None:

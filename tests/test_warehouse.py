@@ -199,10 +199,42 @@ def test_a_refresh_takes_lines_that_are_not_in_files(spark):
     assert rows_of(refreshed) == [(1, 2025, 3, 1, 100, 100, 0)]
 
 
+def test_a_rebuild_that_stopped_late_goes_on_from_its_model(
+    spark, small, output_dir, stop_before_publishing
+):
+    def stored_facts() -> set[Path]:
+        return set(Path(output_dir).glob("rebuild/*/model/fact_sales.parquet/*/*.parquet"))
+
+    with stop_before_publishing("/results/"):
+        full_rebuild(spark, small, output_dir=output_dir)
+    assert current_version(spark, f"{output_dir}/rebuild") is None
+    before = stored_facts()
+    resumed = full_rebuild(spark, small, output_dir=output_dir)
+    assert_matches_sql(resumed, small, crosscheck_sql(full_rebuild))
+    assert before and stored_facts() == before
+    rebuild = current_version(spark, f"{output_dir}/rebuild")
+    assert len(list(published_versions(spark, f"{rebuild}/results"))) == 1
+
+    full_rebuild(spark, small, output_dir=output_dir)
+    assert stored_facts() > before
+
+
+def test_a_stopped_rebuild_starts_afresh_when_lines_have_arrived(
+    spark, data_dir, output_dir, stop_before_publishing
+):
+    data = write_model(data_dir, fact_sales=[sale(1, 20250310, 100)])
+    with stop_before_publishing("/results/"):
+        full_rebuild(spark, data, output_dir=output_dir)
+    add_file(data_dir, "fact_sales", [sale(2, 20250311, 50)])
+    full_rebuild(spark, data, output_dir=output_dir)
+    rebuild = current_version(spark, f"{output_dir}/rebuild")
+    assert Model(spark, f"{rebuild}/model").sales(2025).count() == 2
+
+
 def test_a_rebuild_writes_reports_that_agree_with_its_own_model(spark, small, output_dir):
     full_rebuild(spark, small, output_dir=output_dir)
-    folder = Path(current_version(spark, f"{output_dir}/rebuild"))
-    model = str(folder / "model")
+    rebuild = current_version(spark, f"{output_dir}/rebuild")
+    model, folder = f"{rebuild}/model", Path(current_version(spark, f"{rebuild}/results"))
     assert len(read_rows(model, "dim_date")) == 731
     assert len(list((folder / "extracts").iterdir())) == 4
     reports = list((folder / "reports").iterdir())
