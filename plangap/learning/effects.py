@@ -4,6 +4,9 @@ A median moves with any constant that is added to its values. So after each swee
 effect is simply the median of its percentages less the month effects, and the other way round.
 The month effects are therefore the only state between sweeps: region effects are worked out anew
 within each region's own row, and the table is never shuffled again.
+
+Nothing limits the month numbers that a plan holds. If there are too many to keep as such a state,
+both effects are tables that are joined to the cells, with the same result.
 """
 
 from collections.abc import Mapping
@@ -13,22 +16,30 @@ from pyspark.sql import functions as F
 
 from plangap.functions.variance import variance_pct
 from plangap.model import PLAN_YEAR, Source, open_model
-from plangap.operators.median import exact_medians
-from plangap.sources.workspace import freeze
+from plangap.operators.lookup import join_lines
+from plangap.operators.median import exact_medians, ranked_medians
+from plangap.sources.workspace import freeze, stage, stage_observed
 
 NEGLIGIBLE_PCT = 1e-6
 """Percentages of a smaller magnitude are rounding noise, and are reported as 0."""
 
+_MONTHS_IN_MEMORY = 64
+
 
 def median_polish(cells: DataFrame, sweeps: int) -> DataFrame:
     """Add `unit_effect` and `month_effect` to rows of `unit_id`, `month` and `variance_pct`."""
+    cells, [n_cells, n_months] = stage_observed(
+        cells.select("unit_id", "month", "variance_pct"), "count(*)", "approx_count_distinct(month)"
+    )
+    if n_months > _MONTHS_IN_MEMORY:
+        return _polish_by_joins(cells, sweeps)
     units = freeze(
         cells.groupBy("unit_id").agg(F.expr("collect_list(struct(month, variance_pct)) AS months"))
     )
-    n_units, month_effects = units.count(), {}
+    month_effects = {}
     for _ in range(sweeps):
         polished = _with_unit_effects(units, month_effects)
-        month_effects = exact_medians(polished, "month", "variance_pct - unit_effect", n_units)
+        month_effects = exact_medians(polished, "month", "variance_pct - unit_effect", n_cells)
     return polished.withColumn("month_effect", F.expr(_effect_of("month", month_effects)))
 
 
@@ -55,6 +66,18 @@ def region_month_effects(
     )
 
 
+def _polish_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
+    def with_medians(rows: DataFrame, by: str, across: str, value: str, name: str) -> DataFrame:
+        medians = stage(ranked_medians(rows, by, value, across).toDF(by, name))
+        return stage(join_lines(rows.drop(name), medians, [by], across))
+
+    rows = cells.withColumn("month_effect", F.lit(0.0))
+    for _ in range(sweeps):
+        rows = with_medians(rows, "unit_id", "month", "variance_pct - month_effect", "unit_effect")
+        rows = with_medians(rows, "month", "unit_id", "variance_pct - unit_effect", "month_effect")
+    return rows
+
+
 def _with_unit_effects(units: DataFrame, month_effects: Mapping[int, float]) -> DataFrame:
     residual = f"cell.variance_pct - {_effect_of('cell.month', month_effects)}"
     ordered = F.expr(f"sort_array(transform(months, cell -> {residual}))")

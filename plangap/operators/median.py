@@ -12,6 +12,8 @@ from collections.abc import Hashable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from plangap.operators.running import running_totals
+
 MAX_VALUES_IN_MEMORY = 200_000
 
 _GRID_STEPS = 1000
@@ -42,6 +44,17 @@ def exact_medians(
     return dict(values.groupBy("member").agg(F.expr("median(value)")).collect())
 
 
+def ranked_medians(rows: DataFrame, by: str, value: str, tie_break: str) -> DataFrame:
+    """A table of `by` and the `median` of `value`, for any number of groups of any size.
+
+    This sorts all rows. None of the three may be null, and `tie_break` is unique within a group.
+    """
+    values = rows.selectExpr(by, tie_break, f"double({value}) AS value")
+    ranked = running_totals(values, ["value", tie_break], {"nth": "1"}, {"n": "1"}, by=[by])
+    middle = ranked.where("2 * nth BETWEEN n AND n + 2")
+    return middle.groupBy(by).agg(F.expr("avg(value) AS median"))
+
+
 def _narrow_brackets(values: DataFrame, max_values: int) -> dict[Hashable, Bracket]:
     """Brackets that hold each group's middle, with at most `max_values` strictly inside."""
     inside = "if(value > low AND value < high, value, NULL)"

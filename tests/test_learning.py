@@ -91,6 +91,13 @@ def test_effects_equal_five_plain_sweeps_of_median_polish(spark, request, data):
     assert found == pytest.approx(cells.sort_values(["unit", "month"]).to_numpy(), 1e-9, 1e-6)
 
 
+def test_effects_are_the_same_when_the_months_are_too_many_to_hold(spark, awkward, monkeypatch):
+    held = rows_of(region_month_effects(spark, awkward, sweeps=2))
+    monkeypatch.setattr("plangap.learning.effects._MONTHS_IN_MEMORY", 0)
+    joined = rows_of(region_month_effects(spark, awkward, sweeps=2))
+    assert held and np.array(sorted(joined)) == pytest.approx(np.array(sorted(held)))
+
+
 def test_the_fitted_formula_is_the_least_squares_solution(spark, awkward):
     spend = query(
         awkward,
