@@ -16,6 +16,7 @@ from plangap.model import PLAN_YEAR, Book, Source, open_model
 from plangap.operators.align import align, stack, stack_variances, zero_filled
 from plangap.operators.grains import REGION_GRAINS, at_grains
 from plangap.operators.measures import variance_measures
+from plangap.sources.workspace import concurrently, stage
 
 GRAINS = {
     **REGION_GRAINS,
@@ -69,29 +70,25 @@ def drill_through(
     name, the one with the worst full-year variance in dollars is shown.
     """
     books = zip(open_model(spark, source).books(year), (region, department))
-    detail = stack_variances({book.area.name: unit_detail(book, unit) for book, unit in books})
+    details = concurrently(spark, lambda chosen: unit_detail(*chosen), books)
+    detail = stack_variances({area.name: months for area, months in zip(AREAS, details)})
     return variance_measures(detail, on_zero=0.0).drop("variance_dollar")
 
 
 def unit_detail(book: Book, member: int | str | None = None) -> DataFrame:
     """The months of the worst unit among those that `member`, an id or a name, selects.
 
-    Each unit's dozen summed months travel in its row, which spares a second scan of the lines.
+    The summed months are staged, which spares a second scan of the lines.
     """
-    years = (
-        zero_filled(book.all_cells(), "budget", "actual")
-        .groupBy("unit_id")
-        .agg(
-            F.expr(f"{book.area.polarity} * sum(actual - budget) AS favorable_variance"),
-            F.expr("collect_list(struct(month, budget, actual)) AS months"),
-        )
-    )
-    candidates = book.labelled(years)
+    cells = stage(zero_filled(book.all_cells(), "budget", "actual"))
+    favorable = F.expr(f"{book.area.polarity} * sum(actual - budget) AS favorable_variance")
+    candidates = book.labelled(cells.groupBy("unit_id").agg(favorable))
     if member is not None:
         chosen_by = "unit" if isinstance(member, str) else "unit_id"
         candidates = candidates.where(F.col(chosen_by) == member)
     worst = candidates.orderBy("favorable_variance", "unit_id").limit(1)
-    return worst.selectExpr("unit_id", "unit", "inline(sort_array(months))")
+    months = cells.join(F.broadcast(worst.select("unit_id", "unit")), "unit_id")
+    return months.select("unit_id", "unit", "month", "budget", "actual").orderBy("month")
 
 
 def monthly_trend(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
