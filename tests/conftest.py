@@ -22,7 +22,8 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
