Cut words more cheaply in benchmark_overlap (op3)

Symptom: Searching documents for benchmark passages took 365 CPU seconds per GB, nearly all in the two corpus scans.
Evidence: On 0.51 GB the scans took 88 and 91 s of JVM CPU. Timed step by step, most of it went into a regex class made of ranges, and then into translate on every character.
Fix: List the separators, so that Java looks them up in one table, and use lower for texts that are all ASCII. The words and the search are the same.
Effect: at 0.6 GB of input CPU 863 -> 454 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6422 -> 2116 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 74 -> 30 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 373 -> 336 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -17,9 +17,12 @@ from plangap.llm.rows import ROW_KEY
 from plangap.sources.workspace import stage
 
 _SHINGLE_WORDS = 3
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Java looks up listed characters in one table, but would test ranges of them one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+
 # A window's memory: 64 bytes, and the text plus 16 bytes for each of its words and item ids.
 _WINDOW_BYTES = """64 + 16 * (size(passage) + size(items))
     + octet_length(concat_ws('', passage, CAST(items AS array<string>)))"""
@@ -71,7 +74,11 @@ def find_contamination(
 
 
 def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), _CAPITALS, _CAPITALS.lower())
+    text = F.coalesce("text", F.lit(""))
+    # `lower` is much cheaper than `translate`, but outside ASCII it changes more than A-Z.
+    is_ascii = F.length(text) == F.octet_length(text)
+    translated = F.translate(text, _CAPITALS, _CAPITALS.lower())
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(translated)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 

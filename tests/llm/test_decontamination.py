@@ -70,6 +70,33 @@ def test_a_tiny_vocabulary_makes_many_candidates_and_no_false_hit(spark):
     assert outcome(search(spark, rows, items)) == brute_force(rows, items)
 
 
+def test_only_ascii_signs_part_words_and_only_ascii_capitals_are_lowered(spark):
+    signs = [*map(chr, range(256)), "\u0130", "\u03a3", "\u2003", "\u212a", "🙂"]
+    rows = [(n, f"Up{sign}DOWN") for n, sign in enumerate(signs)]
+    rows += [rows[0], (0, "é UP down"), (None, "UP DOWN"), (None, None), (-1, "")]
+    items = [(n, f"up{sign.lower()}down") for n, sign in enumerate(signs)]
+    assert outcome(search(spark, rows, items)) == brute_force(rows, items)
+
+
+def test_broken_bytes_count_as_replacement_characters(spark):
+    # The corrupted texts are made up for the test.
+    rows = [(1, b"A\xffB C"), (2, b"A\x80B C \xc3\x89"), (3, b"AB C\xc3")]
+    docs = table(spark, rows, "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    benchmark = table(spark, [(9, "a\ufffdb c")], "item_id long, text string")
+    expected = [(1, 2, 2, (9,)), (2, 3, 2, (9,)), (3, 2, 0, ())]
+    assert outcome(find_contamination(docs, benchmark)) == Counter(expected)
+
+
+def test_words_are_cut_without_character_ranges_and_ascii_is_not_translated(spark, tmp_path):
+    folder = str(tmp_path / "documents")
+    documents(spark, [(1, "A b")]).write.parquet(folder)
+    benchmark = table(spark, [(9, "a B")], "item_id long, text string")
+    plan = physical_plan(find_contamination(spark.read.parquet(folder), benchmark))
+    [separators] = re.findall(r"regexp_extract_all\(.*\[\^(\S+)\]\+", plan)
+    assert "-" not in separators
+    assert re.search(r"THEN lower\(.* ELSE translate\(", plan)
+
+
 def test_no_query_broadcasts_more_than_one_block_of_windows(spark, stored_plans):
     rng = random.Random(6)
     items = [(n, prose(rng, 30)) for n in range(4)]
