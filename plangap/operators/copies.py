Shuffle each line only once in duplicate_postings

Symptom: Finding repeated postings shuffled 355 MB for 0.09 GB of input.
Evidence: The 2.8 million sales lines crossed two exchanges in a row, of 141 and 145 MB. With no hot posting the salt is a constant, so the window's keys no longer matched the repartition. Each line also carried a hash and a struct.
Fix: Partition the bare columns by content, add the salt only if a posting is hot, and compute the hash for the sort after the shuffle.
Effect: at 1 GB of input CPU 405 -> 356 s, shuffle 3.68 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 268 MB; at 6 GB of input CPU 1186 -> 965 s, shuffle 22.26 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.67 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 1 GB of input CPU 360 -> 264 s, shuffle 3.65 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 268 MB.

@@ -16,27 +16,30 @@ def later_copies(lines: DataFrame, key: str, content: Sequence[str]) -> DataFram
     The first is the one with the earliest `posted_at`, then the lowest key, and is given as
     `original_id`. In the content columns, null equals null.
 
-    The lines are shuffled once, by a hash of their content. A sketch finds the postings that were
-    repeated very often. Those are salted over many tasks, and their originals come from an
-    aggregation that combines before it shuffles.
+    The lines are shuffled once, by their content. A sketch finds the postings that were repeated
+    very often. Those are salted over many tasks, and their originals come from an aggregation
+    that combines before it shuffles.
     """
-    lines = lines.selectExpr(
-        key,
-        "posted_at",
-        f"struct({', '.join(content)}) AS content",
-        f"xxhash64({', '.join(content)}) AS fingerprint",
-    )
+    fingerprint = F.xxhash64(*content)
+    lines = lines.select(key, "posted_at", *content, fingerprint.alias("fingerprint"))
     is_hot = hot_key_condition(lines, ["fingerprint"])
-    original = f"""first({key}) OVER (PARTITION BY fingerprint, salt, content
+    # Spark would drop a constant salt from the window's keys only, and then shuffle a second time.
+    group = content if is_hot == "false" else [*content, "salt"]
+    original = f"""first({key}) OVER (PARTITION BY fingerprint, {", ".join(group)}
         ORDER BY posted_at, {key} ROWS UNBOUNDED PRECEDING)"""
     matched = (
         lines.withColumn("salt", F.expr(f"if({is_hot}, pmod(hash({key}), {_SALTS}), 0)"))
-        .repartition("fingerprint", "salt")
+        .drop("fingerprint")
+        .repartition(*group)
+        # The hash speeds up the sort, but does not compress, so it is computed again here.
+        .withColumn("fingerprint", fingerprint)
         .withColumn("original_id", F.expr(original))
     )
     if is_hot != "false":
         earliest = F.expr(f"min(struct(posted_at, {key})).{key} AS earliest_id")
-        hot_originals = lines.where(is_hot).groupBy("content").agg(earliest)
-        matched = matched.join(F.broadcast(hot_originals), "content", "left")
+        hot_content = F.struct(*content).alias("hot_content")
+        hot_originals = lines.where(is_hot).groupBy(hot_content).agg(earliest)
+        is_same = F.struct(*content) == F.col("hot_content")
+        matched = matched.join(F.broadcast(hot_originals), is_same, "left")
         matched = matched.withColumn("original_id", F.coalesce("earliest_id", "original_id"))
-    return matched.where(f"{key} != original_id").selectExpr(key, "original_id", "content.*")
+    return matched.where(f"{key} != original_id").select(key, "original_id", *content)

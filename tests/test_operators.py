@@ -158,6 +158,16 @@ def test_copies_point_at_the_earliest_line_even_in_a_huge_group(spark):
     assert_same_rows(later_copies(lines, "key", ["a", "b"]).collect(), expected)
 
 
+@pytest.mark.parametrize("n_others", [0, 2000], ids=["hot", "rare"])
+def test_copies_among_null_and_repeated_keys(spark, n_others):
+    rows = [(1, 5, None, None), (2, None, None, None), (3, 1, 7, None), (4, 1, None, 7)]
+    rows += [(5, 1, 1, 1), (5, 1, 1, 1), (6, 2, 1, 1), (6, 2, 1, 1), (None, 3, 1, 1)]
+    rows += [(None, 1, 2, 2), (7, 2, 2, 2), *((n, 0, n, n) for n in range(10, 10 + n_others))]
+    lines = spark.createDataFrame(rows, "key long, posted_at int, a int, b int")
+    expected = [(1, 2, None, None), (6, 5, 1, 1), (6, 5, 1, 1)]
+    assert_same_rows(later_copies(lines, "key", ["a", "b"]).collect(), expected)
+
+
 def test_planted_violations_are_counted(spark):
     rows = [(1, 1, "a"), (1, 9, None), (1, 9, ""), (2, None, None)]
     tables = {

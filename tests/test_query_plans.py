@@ -126,6 +126,15 @@ def test_the_duplicate_search_shuffles_lines_once(spark, no_broadcasts, stored_p
     assert n_shuffles(plans, "transaction_id") == n_shuffles(plans, "actual_id") == 1
 
 
+@pytest.mark.parametrize("x", ["id div 2", "if(id % 3 = 0, 0, id)"], ids=["even", "hot"])
+def test_copies_are_found_in_one_shuffle_of_the_bare_columns(spark, x):
+    lines = spark.range(3000).selectExpr("id", "-id AS posted_at", f"{x} AS x")
+    plans = [physical_plan(later_copies(lines, "id", ["x"]))]
+    assert n_shuffles(plans, "posted_at") == 1
+    assert n_shuffles(plans, "fingerprint") == 0
+    assert not re.search(r"\) Sort\nInput .*content#", plans[0])
+
+
 def test_a_posting_repeated_very_often_is_spread_over_the_tasks(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     lines = spark.range(90_000).selectExpr("id", "-id AS posted_at", "if(id % 3 = 0, 0, id) AS x")
