Shuffle sales lines once in monthly_reporting_pack

Symptom: The reporting pack shuffled 202 MB for 0.08 GB of input.
Evidence: Summing by customer, month and category left 2.4 of 2.8 million rows and shuffled 88 MB. The sums, in wider decimals, then took another 111 MB to reach their customer.
Fix: Send lines straight to their customer and count buyers in the window that was already there. A sketch finds the frequent buyers, whose lines are still summed first; if summing would shrink all lines, it is done for all.
Effect: at 1 GB of input CPU 478 -> 396 s, shuffle 1.99 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.86 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 340 MB; at 6 GB of input CPU 1935 -> 1130 s, shuffle 12.06 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 5.17 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 503 -> 273 MB; with hot keys, at 1 GB of input CPU 515 -> 482 s, shuffle 1.94 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.86 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 340 MB.

@@ -1,6 +1,6 @@
 """Sales summarised by region, country, product, channel and customer segment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions.money import as_total, percent_of, shown_percent, sum_lines, total
@@ -24,6 +24,15 @@ PACK_GRAINS = {
     "category_segment": ("year", "month", "category", "segment"),
 }
 
+# What one customer bought of one category in one month.
+_PURCHASE = ("year", "month", "category", "customer_id")
+
+# A row of sums has wider decimals, and takes about as much room as this many single lines.
+_LINES_PER_SUM = 1.5
+
+# How many of the largest customers to look for. The sketch tracks ten times as many.
+_MIN_LEADERS, _MAX_LEADERS = 1_000, 100_000
+
 
 def actuals_by_grain(spark: SparkSession, source: Source, *, year: int = PLAN_YEAR) -> DataFrame:
     """The year's sales lines counted and summed by region, by month and by both."""
@@ -120,29 +129,23 @@ def monthly_reporting_pack(
     Buyers are counted exactly without a distinct count per subtotal. A customer has one segment,
     so counts add up across segments; across categories, only the first of a customer's
     categories in the month counts.
+
+    Lines are shuffled once, to their customer. Summing them first takes a shuffle of its own, so
+    that is done only for frequent buyers.
     """
     model = open_model(spark, source)
     amounts = ("net_revenue", "gross_revenue", "discount_amt", "gross_profit")
     sums = [total(name).alias(name) for name in amounts]
+    line_sums = [sum_lines(name).alias(name) for name in amounts]
     sales = model.sales(year - 1, year)
     categories = model.table("dim_product").select("product_id", "category")
-    is_first = F.expr(
-        "row_number() OVER (PARTITION BY customer_id, year, month ORDER BY category) = 1"
-    )
-    finest = (
-        join_lines(sales, categories, ["product_id"], "transaction_id", "left")
-        .groupBy("customer_id", "year", "month", "category")
-        .agg(*(sum_lines(name).alias(name) for name in amounts))
-        # One shuffle by customer serves both the window and the join.
-        .repartition("customer_id")
-        .withColumn("is_first", is_first)
-        .join(model.table("dim_customer"), "customer_id", "left")
-        .groupBy(*PACK_GRAINS["category_segment"])
-        .agg(
-            F.expr("count(customer_id) AS n_buyers"),
-            F.expr("count_if(is_first AND customer_id IS NOT NULL) AS n_first"),
-            *sums,
-        )
+    customers = model.table("dim_customer")
+    lines = join_lines(sales, categories, ["product_id"], "transaction_id", "left")
+    is_frequent = _frequent_buyer_condition(lines)
+    frequent = lines.where(is_frequent).groupBy(*_PURCHASE).agg(*line_sums)
+    occasional = lines.where(~is_frequent).select(*_PURCHASE, *amounts)
+    finest = _by_category_and_segment(frequent, customers.where(is_frequent), *sums).union(
+        _by_category_and_segment(occasional, customers, *line_sums)
     )
     n_customers = F.expr("if(grouping(category) = 1, sum(n_first), sum(n_buyers)) AS n_customers")
     return at_grains(finest, PACK_GRAINS, n_customers, *sums).select(
@@ -153,3 +156,40 @@ def monthly_reporting_pack(
         percent_of("discount_amt", "gross_revenue").alias("discount_pct"),
         percent_of("gross_profit", "net_revenue").alias("margin_pct"),
     )
+
+
+def _frequent_buyer_condition(lines: DataFrame) -> Column:
+    """Whose lines to sum before they go to their customer. No result depends on the choice.
+
+    These are the customers, null included, with over a thousandth of the lines or over a quarter
+    of a shuffle partition. If summing would shrink the other lines as well, it is all customers.
+    """
+    n_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_leaders = min(max(4 * n_partitions, _MIN_LEADERS), _MAX_LEADERS)
+    buyer = "xxhash64(bigint(customer_id))"
+    n_lines, n_purchases, leaders = lines.select(
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64(*_PURCHASE)),
+        F.expr(f"approx_top_k({buyer}, {n_leaders}, {10 * n_leaders})"),
+    ).first()
+    hot = {f"{value}L": count for value, count in leaders if count * n_leaders > n_lines}
+    if n_lines - sum(hot.values()) > _LINES_PER_SUM * n_purchases:
+        return F.lit(True)
+    return F.expr(f"{buyer} IN ({', '.join(hot)})") if hot else F.lit(False)
+
+
+def _by_category_and_segment(rows: DataFrame, customers: DataFrame, *sums: Column) -> DataFrame:
+    """Monthly `sums` and `n_buyers`, of whom `n_first` bought no earlier category that month."""
+    by_category = "OVER (PARTITION BY customer_id, year, month ORDER BY category)"
+    return (
+        # One shuffle by customer serves both the window and the join.
+        rows.repartition("customer_id")
+        .selectExpr("*", f"row_number() {by_category} AS place", f"rank() {by_category} AS rank")
+        .join(customers, "customer_id", "left")
+        .groupBy(*PACK_GRAINS["category_segment"])
+        .agg(
+            F.expr("count_if(place = rank AND customer_id IS NOT NULL) AS n_buyers"),
+            F.expr("count_if(place = 1 AND customer_id IS NOT NULL) AS n_first"),
+            *sums,
+        )
+    )
